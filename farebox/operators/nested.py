@@ -7,6 +7,7 @@ after its path, with one row per item; scalar items go into the column ``value``
 """
 
 import re
+import uuid
 from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import count
@@ -47,8 +48,21 @@ def discover_shape(documents: DataFrame) -> Shape:
 
     This takes one scan, and one more for each place that mixes different kinds of values.
     """
-    merged = documents.agg(F.schema_of_variant_agg(DOCUMENT)).first()[0]
-    return _shape_of(_parse_type(merged), documents, ())
+    exact = _case_sensitive(documents.select(DOCUMENT))
+    (merged,) = exact.agg(F.schema_of_variant_agg(DOCUMENT)).first()
+    return _shape_of(_parse_type(merged), exact, ())
+
+
+def _case_sensitive(rows: DataFrame) -> DataFrame:
+    """Move a table to a session of its own, in which Spark doesn't merge the fields ``Key`` and ``key``."""
+    session = rows.sparkSession.newSession()
+    session.conf.set("spark.sql.caseSensitive", True)
+    view = f"documents_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"global_temp.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
 
 
 def _parse_type(variant_schema: str) -> T.DataType:

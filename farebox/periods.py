@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from farebox.functions.times import time_literal
 
-Grain = Literal["day", "month", "year"]
+Grain = Literal["day", "week", "month", "year"]
 
 
 def first_day(day: date, grain: Grain) -> date:
-    """Return the first day of the day, month or year that holds ``day``."""
+    """Return the first day of the day, week, month or year that holds ``day``. Weeks start on Monday."""
+    if grain == "week":
+        return first_day(day - timedelta(days=day.weekday()), "day")
     return date(day.year, 1 if grain == "year" else day.month, day.day if grain == "day" else 1)
 
 
 def next_first_day(day: date, grain: Grain) -> date:
-    """Return the first day after the day, month or year that holds ``day``."""
-    longest = {"day": 1, "month": 31, "year": 366}[grain]
+    """Return the first day after the day, week, month or year that holds ``day``."""
+    longest = {"day": 1, "week": 7, "month": 31, "year": 366}[grain]
     return first_day(first_day(day, grain) + timedelta(days=longest), grain)
 
 
@@ -37,7 +39,7 @@ class Period:
 
     @classmethod
     def spanning(cls, first: date, last: date, grain: Grain) -> Self:
-        """Cover whole days, months or years, from the one of ``first`` through the one of ``last``."""
+        """Cover whole units of the calendar, from the one of ``first`` through the one of ``last``."""
         return cls.between(first_day(first, grain), next_first_day(last, grain))
 
     @classmethod
@@ -64,7 +66,7 @@ class Period:
         return self.start <= other.start and other.end <= self.end
 
     def widened(self, grain: Grain) -> Self:
-        """Extend both ends to whole days, months or years. An empty period stays empty."""
+        """Extend both ends to whole units of the calendar. An empty period stays empty."""
         if self.start >= self.end:
             return self
         return self.spanning(self.start, self.end - timedelta.resolution, grain)

@@ -1,6 +1,6 @@
 """Reading CSV files by what their headers say, for files whose layout isn't known beforehand."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.names import SPELLINGS, header_names, header_position
@@ -49,29 +49,39 @@ def unite_by_header(
 def infer_types(lines: DataFrame, sample_lines: int | None = SAMPLE_LINES) -> DataFrame:
     """Propose a type for every header field of every file, from its first lines or, with None, from all.
 
-    Lines are grouped by their number of fields too. Only the header's group is kept, which sets lines
-    of another width aside without a join.
+    Lines are tallied per number of fields, and only the tally that matches the header's is used. So no
+    line has to be joined with its header.
     """
     sample = lines if sample_lines is None else lines.where(F.col("line_no") <= sample_lines + 1)
     cells = sample.withColumn("fields", F.split("line_text", ",")).select(
+        "file_name", "line_no", F.size("fields").alias("width"), F.posexplode("fields").alias("column_index", "text")
+    )
+    column = ["file_name", "width", "column_index"]
+    kinds = cells.where("line_no > 1").groupBy(*column, _narrowest_type(F.col("text")).alias("kind")).count()
+    tallies = kinds.groupBy(*column).agg(
+        F.array_sort(F.collect_set("kind")).alias("kinds"), F.expr("sum(count) FILTER (WHERE kind IS NULL) AS empty")
+    )
+    common_type = """
+        CASE WHEN size(kinds) = 1 THEN kinds[0] WHEN kinds = array('bigint', 'double') THEN 'double' ELSE 'string' END
+    """
+    header = cells.where("line_no = 1").withColumnRenamed("text", "column_name")
+    return header.join(tallies, column, "left").selectExpr(
         "file_name",
-        F.expr("line_no = 1").alias("is_header"),
-        F.size("fields").alias("width"),
-        F.posexplode("fields").alias("column_index", "text"),
+        "column_index",
+        "column_name",
+        f"{common_type} AS inferred_type",
+        "zeroifnull(empty) AS empty_values",
     )
-    value = F.expr("CASE WHEN NOT is_header AND text <> '' THEN text END")
-    fits = {
-        "bigint": is_spelled_as(value, "bigint"),
-        "double": is_spelled_as(value, "double"),
-        "timestamp": F.when(value.isNotNull(), parse_field(value, "timestamp_ntz").isNotNull()),
-    }
-    narrowest = F.coalesce(*[F.when(F.every(fit), name) for name, fit in fits.items()], F.lit("string"))
-    columns = cells.groupBy("file_name", "width", "column_index").agg(
-        F.expr("max(text) FILTER (WHERE is_header)").alias("column_name"),
-        narrowest.alias("inferred_type"),
-        F.expr("count_if(NOT is_header AND text = '')").alias("empty_values"),
+
+
+def _narrowest_type(text: Column) -> Column:
+    """Name the first type that a field fits. An empty field has none."""
+    return (
+        F.when(is_spelled_as(text, "bigint"), "bigint")
+        .when(is_spelled_as(text, "double"), "double")
+        .when(parse_field(text, "timestamp_ntz").isNotNull(), "timestamp")
+        .when(text != "", "string")
     )
-    return columns.where("column_name IS NOT NULL").drop("width")
 
 
 def csv_union_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

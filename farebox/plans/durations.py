@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.user_code import BatchModel, predict
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_table, read_trips
 from farebox.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -37,8 +37,8 @@ def score_in_batches(trips: DataFrame, model: BatchModel = distance_rule) -> Dat
 
 
 def usable_trips(trips: DataFrame) -> DataFrame:
-    """Add ``actual_duration`` in minutes, and keep the trips whose distance and duration are plausible."""
-    elapsed = F.expr("CAST(lpep_dropoff_datetime - lpep_pickup_datetime AS decimal(18, 6))")
+    """Add ``actual_duration`` in minutes to canonical trips, and keep those of plausible length and time."""
+    elapsed = F.expr("CAST(dropoff_datetime - pickup_datetime AS decimal(18, 6))")
     timed = trips.withColumn("actual_duration", elapsed.cast("double") / 60)
     miles, minutes = F.col("trip_distance"), F.col("actual_duration")
     return timed.where((miles > 0) & (miles < MAX_MILES) & (minutes > 0) & (minutes <= MAX_MINUTES))
@@ -47,8 +47,8 @@ def usable_trips(trips: DataFrame) -> DataFrame:
 def _with_features(trips: DataFrame) -> DataFrame:
     """Describe a trip by its length and by the traffic of its time, as smooth waves over the day."""
     log_miles = f"ln(greatest(trip_distance, {_SHORTEST_MILES}D))"
-    angle = "2 * pi() * (hour(lpep_pickup_datetime) * 60 + minute(lpep_pickup_datetime)) / 1440"
-    terms = [log_miles, f"pow({log_miles}, 2)", "double(weekday(lpep_pickup_datetime) >= 5)"]
+    angle = "2 * pi() * (hour(pickup_datetime) * 60 + minute(pickup_datetime)) / 1440"
+    terms = [log_miles, f"pow({log_miles}, 2)", "double(weekday(pickup_datetime) >= 5)"]
     terms += [f"{wave}({harmonic} * {angle})" for harmonic in _DAILY_HARMONICS for wave in ("sin", "cos")]
     columns = {f"_term_{index}": F.expr(f"coalesce({term}, 0)") for index, term in enumerate(terms)}
     assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
@@ -106,7 +106,7 @@ def batch_duration_scoring(spark: SparkSession, data_dir: str, model: BatchModel
 
 def trip_duration_model(spark: SparkSession, data_dir: str, first_scored_month: date = date(2025, 1, 1)) -> DataFrame:
     """Train a duration model on earlier green files, and return its predictions for the newest ones."""
-    trips = read_table(spark, data_dir, "green_trips")
+    trips = read_trips(spark, data_dir, "green")
     scored, _ = train_and_score(trips, new_folder(spark, "duration-model"), first_scored_month)
     return scored.select("row_no", "actual_duration", "predicted_duration")
 

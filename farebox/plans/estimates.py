@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from farebox.functions.times import seconds_between
 from farebox.sources.tables import read_services
 
-# 2^14 registers give a standard error of 0.8 percent.
+# A theta sketch keeps the 2^14 smallest hashes. It is exact up to that many values, has a standard error of
+# 0.8 percent beyond, and unlike Spark's HLL sketch doesn't depend on the order of the rows.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 2000
@@ -23,12 +24,12 @@ def estimate_routes(trips: DataFrame) -> DataFrame:
     sketches = {"approx_pickup_locations": F.col(origin), "approx_routes": route}
     monthly = trips.groupBy("service_type", "file_month").agg(
         F.count("*").alias("trip_count"),
-        *[F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in sketches.items()],
+        *[F.theta_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in sketches.items()],
     )
     levels = monthly.groupingSets([["service_type", "file_month"], ["service_type"]], "service_type", "file_month")
     return levels.agg(
         F.sum("trip_count").alias("trip_count"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches],
+        *[F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in sketches],
     )
 
 

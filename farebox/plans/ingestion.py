@@ -10,7 +10,6 @@ from farebox.functions.times import month_of
 from farebox.layouts import DELIVERED_TRIP, TAXI_SERVICES
 from farebox.operators.frames import conform, empty_frame, local_frame, union_all, union_labelled
 from farebox.operators.ordering import with_position
-from farebox.operators.quality import require_columns
 from farebox.periods import Period
 from farebox.sinks.tables import AppendOnlyTable
 from farebox.sources.monthly import MonthlySource, file_name
@@ -71,12 +70,11 @@ def ingest_whole_files(
     found = source.read(table.spark, services, period, skip_missing=True)
     if not found:
         return
-    checked = {service: require_columns(trips, "pickup_datetime") for service, trips in found.items()}
     provenance = {
         "source_file": file_name("taxi_type", "file_month"),
         "extracted_at": F.lit(datetime.now(UTC).isoformat()),
     }
-    table.append(union_labelled("taxi_type", checked).withColumns(provenance))
+    table.append(union_labelled("taxi_type", found).withColumns(provenance))
 
 
 def ingest_numbered(

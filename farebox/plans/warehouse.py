@@ -104,12 +104,12 @@ def raw_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("yellow_trips", "green_trips", "taxi_zones")]
 
 
-def staged(spark: SparkSession, data_dir: str, service: str, period: Period = MODEL_PERIOD) -> DataFrame:
+def staged(spark: SparkSession, data_dir: str, service: str, period: Period) -> DataFrame:
     """Plan one service's staging model over a data folder."""
     return stage_trips(read_table(spark, data_dir, f"{service}_trips"), service, period)
 
 
-def united(spark: SparkSession, data_dir: str, period: Period = MODEL_PERIOD) -> DataFrame:
+def united(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     """Plan the union of both staging models over a data folder."""
     return unite_trips(staged(spark, data_dir, "yellow", period), staged(spark, data_dir, "green", period))
 

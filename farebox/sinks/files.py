@@ -1,10 +1,19 @@
 """Parquet folders that are rebuilt as a whole."""
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.frames import local_frame
+
+# How many rows a writing task takes at most, how many make one worth starting, and what a file costs in rows.
+_MAX_TASK_ROWS = 4_000_000
+_MIN_TASK_ROWS = 20_000
+_FILE_COST_ROWS = 4_000
+
 
 def store(
     rows: DataFrame,
@@ -47,6 +56,28 @@ def balance(rows: DataFrame, folders: Sequence[str], files: int | None, identity
     return rows.repartitionById(teams * files, task.cast("int"))
 
 
+def pack(rows: DataFrame, folder: str) -> DataFrame:
+    """Give all writing tasks equal work, with as few files as that allows.
+
+    The values of the column ``folder`` are lined up with their row counts, and the line is cut evenly: a
+    small folder goes to one task, a hot one to many. There must be few enough values to be folders.
+    Counting reads ``rows`` once more, though only that column.
+    """
+    spark = rows.sparkSession
+    counted = rows.groupBy(F.col(folder).alias("_folder")).agg(F.count("*").alias("_rows"))
+    counts = counted.collect()
+    *starts, total = accumulate((count + _FILE_COST_ROWS for _, count in counts), initial=0)
+    worthwhile = min(spark.sparkContext.defaultParallelism, total // _MIN_TASK_ROWS)
+    tasks = max(1, worthwhile, math.ceil(total / _MAX_TASK_ROWS))
+    line = [(*entry, start) for entry, start in zip(counts, starts)]
+    places = local_frame(spark, line, {**dict(counted.dtypes), "_start": "bigint"})
+    # Exact copies are spread by the task that they come from, which is the same when that task runs again.
+    place = F.col("_start") + F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_rows")
+    placed = rows.join(places, F.col(folder).eqNullSafe(F.col("_folder")), "left")
+    assigned = placed.select(*rows.columns, (place * tasks / max(1, total)).cast("int").alias("_task"))
+    return assigned.repartitionById(tasks, "_task").drop("_task")
+
+
 def file_stats(stored: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Measure each folder of a stored table: ``row_count``, ``file_count`` and the mean size ``avg_mb``."""
     files = stored.groupBy(*folders, "_metadata.file_path", "_metadata.file_size").count()

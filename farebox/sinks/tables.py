@@ -1,12 +1,12 @@
 """Parquet tables that are maintained run by run.
 
-A table is a plain folder, partitioned by the day, month or year of one of its times. A change reads and
+A table is a plain folder, partitioned by the day, week, month or year of one of its times. A change reads and
 writes only the partitions it touches. A table has one writer at a time; a change that spans partitions
 is not atomic for readers, but a stop loses no stored row and repeating the change completes it.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,7 +17,7 @@ from farebox import storage
 from farebox.layouts import Layout, ddl
 from farebox.operators.frames import conform, empty_frame
 from farebox.periods import Grain, Period, first_day
-from farebox.sinks.files import store
+from farebox.sinks.files import pack, store
 from farebox.workspace import scratch
 
 PARTITION = "partition_start"
@@ -40,68 +40,75 @@ class CalendarTable:
     grain: Grain = "month"
 
     def read(self, period: Period | None = None) -> DataFrame:
-        """Read all rows, or those of a period from just its partitions. A missing table is empty."""
-        return self._scan_period(period).select(*self.layout)
+        """Read all rows, or those of a period without even listing other partitions. A missing table is empty."""
+        if period is None:
+            return self._scan([self.path] if storage.exists(self.spark, self.path) else [])
+        starts = Period.between(first_day(period.start, self.grain), period.end)
+        inside = starts.holds(PARTITION) & period.holds(F.expr(self.time))
+        return self._scan(map(self._folder, self._overlapping(period)), inside)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Read the stored rows of just the partitions that ``rows`` fall into."""
-        return self._scan_partitions(self._partitions_of(rows) if storage.exists(self.spark, self.path) else ())
+        return self._read_partitions(self._partitions_around(rows))
 
     def truncate(self) -> None:
         """Remove all rows."""
         if storage.exists(self.spark, self.path):
             store(empty_frame(self.spark, self._stored_layout()), self.path, [PARTITION])
 
-    def partitions(self) -> dict[Partition, str]:
-        """Map the stored partitions to the names of their folders."""
-        values = [path.rpartition("=")[2] for path in storage.glob(self.spark, f"{self.path}/{PARTITION}=*")]
-        return {None if v == _NULL_FOLDER else date.fromisoformat(v): f"{PARTITION}={v}" for v in values}
+    def partitions(self) -> set[Partition]:
+        """List the stored partitions."""
+        return {_parse_partition(folder) for folder in storage.glob(self.spark, f"{self.path}/{PARTITION}=*")}
 
     def _stored_layout(self) -> Layout:
         return {**self.layout, PARTITION: "date"}
 
-    def _partition(self) -> Column:
-        day = F.to_date(F.expr(self.time))
-        return day if self.grain == "day" else F.trunc(day, self.grain)
+    def _folder(self, partition: Partition) -> str:
+        return f"{self.path}/{PARTITION}={partition or _NULL_FOLDER}"
 
-    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """Find the partitions that rows fall into. The calendar bounds their number."""
-        return {row[0] for row in rows.select(self._partition()).distinct().collect()}
+    def _span(self, partition: date) -> Period:
+        return Period.spanning(partition, partition, self.grain)
 
-    def _scan(self) -> DataFrame:
-        if not storage.exists(self.spark, self.path):
-            return empty_frame(self.spark, self._stored_layout())
-        return self.spark.read.schema(ddl(self._stored_layout())).parquet(self.path)
+    def _overlapping(self, period: Period) -> list[date]:
+        return [day for day in self.partitions() if day and period.overlaps(self._span(day))]
 
-    def _scan_period(self, period: Period | None) -> DataFrame:
-        if period is None:
-            return self._scan()
-        folders = Period.between(first_day(period.start, self.grain), period.end)
-        return self._scan().where(folders.holds(PARTITION) & period.holds(F.expr(self.time)))
+    def _partitions_around(self, rows: DataFrame) -> set[Partition]:
+        """Find the stored partitions that rows fall into. The calendar bounds what is collected."""
+        stored = self.partitions()
+        return stored and stored & {day for (day,) in self._placed(rows).select(PARTITION).distinct().collect()}
 
-    def _scan_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        tests = [f"{PARTITION} IS NULL"] if None in partitions else []
-        if days := [f"DATE '{day}'" for day in partitions if day is not None]:
-            tests.append(f"{PARTITION} IN ({', '.join(days)})")
-        return self._scan().where(" OR ".join(tests) or "false").select(*self.layout)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        day = F.to_date(F.expr(self.time))
+        return rows.withColumn(PARTITION, day if self.grain == "day" else F.trunc(day, self.grain))
 
-    def _write(self, rows: DataFrame, subfolders: Sequence[str] = ()) -> None:
-        """Write the folders that the rows fall into. Spark builds each aside and moves it in whole.
+    def _read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        return self._scan(map(self._folder, partitions))
 
-        Rebalancing gives few files to a small partition and splits a hot one over many tasks.
-        """
-        balanced = rows.withColumn(PARTITION, self._partition()).hint("rebalance", PARTITION)
-        writer = balanced.write.option("partitionOverwriteMode", "dynamic")
+    def _scan(self, folders: Iterable[str], condition: Column | str = "true") -> DataFrame:
+        if not (paths := sorted(folders)):
+            return empty_frame(self.spark, self.layout)
+        reader = self.spark.read.schema(ddl(self._stored_layout())).option("basePath", self.path)
+        return reader.parquet(*paths).where(condition).select(*self.layout)
+
+    def _save(self, placed: DataFrame, *subfolders: str, overwrite: str = "dynamic") -> None:
+        """Write the folders that the rows fall into. Spark builds each aside and moves it in whole."""
+        writer = placed.write.option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path, mode="overwrite", partitionBy=[PARTITION, *subfolders])
 
 
+def _parse_partition(folder: str) -> Partition:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_FOLDER else date.fromisoformat(value)
+
+
 class AppendOnlyTable(CalendarTable):
     """A table that only grows. Each load adds its own subfolder to the partitions it has rows for."""
 
     def append(self, rows: DataFrame) -> str:
         """Add all rows, also if they are stored already, and return the id of the load."""
         load_id = uuid.uuid4().hex
-        self._write(conform(rows, self.layout).withColumn(LOAD_ID, F.lit(load_id)), [LOAD_ID])
+        packed = pack(self._placed(conform(rows, self.layout)), PARTITION)
+        self._save(packed.withColumn(LOAD_ID, F.lit(load_id)), LOAD_ID)
         return load_id
 
     def insert_new(self, rows: DataFrame, key: str, delivery: str) -> str:
@@ -127,7 +134,7 @@ class AppendOnlyTable(CalendarTable):
 
     def read_load(self, load_id: str) -> DataFrame:
         """Read the rows that one load added."""
-        return self._scan().where(F.col(LOAD_ID) == load_id).select(*self.layout)
+        return self._scan(storage.glob(self.spark, f"{self.path}/{PARTITION}=*/{LOAD_ID}={load_id}"))
 
     def _stored_layout(self) -> Layout:
         return {**super()._stored_layout(), LOAD_ID: "string"}
@@ -138,23 +145,19 @@ class MutableTable(CalendarTable):
 
     def rebuild(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
         """Replace the whole table. Ordering each file by ``cluster_by`` lets readers skip most of it."""
-        placed = conform(rows, self.layout).withColumn(PARTITION, self._partition())
-        ordered = placed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *cluster_by)
-        writer = ordered.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy=PARTITION)
+        packed = pack(self._placed(conform(rows, self.layout)), PARTITION)
+        self._save(packed.sortWithinPartitions(PARTITION, *cluster_by), overwrite="static")
 
     def replace_period(self, rows: DataFrame, period: Period) -> None:
         """Make the rows inside ``period`` the table's content there. Rows outside it are ignored."""
         self.finish_stopped_change()
         inside = period.holds(F.expr(self.time))
         fresh = conform(rows, self.layout).where(inside)
-        spans = {day: Period.spanning(day, day, self.grain) for day in self.partitions() if day is not None}
-        touched = [day for day, span in spans.items() if period.overlaps(span)]
-        cut = [day for day in touched if not period.covers(spans[day])]
-        if cut:
-            self.rewrite(touched, self._scan_partitions(cut).where(~inside).union(fresh))
+        touched = self._overlapping(period)
+        if cut := [day for day in touched if not period.covers(self._span(day))]:
+            self.rewrite(touched, self._read_partitions(cut).where(~inside).union(fresh))
         else:
-            self._overwrite(self._folders(touched), fresh)
+            self._overwrite(touched, fresh)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` has a row for, and leave the others alone."""
@@ -164,33 +167,30 @@ class MutableTable(CalendarTable):
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Delete the stored rows whose key occurs in ``rows``, then insert ``rows``. Nulls match.
 
-        With unique keys this is a merge; with repeated keys, a delete and insert. A row may move to
-        another partition. ``rows`` is read several times.
+        With unique keys this is a merge; with repeated keys, a delete and insert. Unless the time is part
+        of the key, a row may move, and the stored keys are searched to find from where. ``rows`` is read
+        several times.
         """
         self.finish_stopped_change()
         fresh = conform(rows, self.layout)
-        fresh_keys = fresh.selectExpr(*[f"{key} AS _fresh_{key}" for key in keys]).distinct()
+        fresh_keys = fresh.selectExpr(*[f"{key} AS _fresh_{key}" for key in keys])
         same_key = F.expr(" AND ".join(f"{key} <=> _fresh_{key}" for key in keys))
-        touched = set(self.partitions())
-        if touched and self.time in keys:
-            touched &= self._partitions_of(fresh)
-        elif touched:
-            touched &= self._partitions_of(fresh.union(self.read().join(fresh_keys, same_key, "left_semi")))
-        self.rewrite(touched, self._scan_partitions(touched).join(fresh_keys, same_key, "left_anti").union(fresh))
+        changed = fresh if self.time in keys else fresh.union(self.read().join(fresh_keys, same_key, "left_semi"))
+        touched = self._partitions_around(changed)
+        self.rewrite(touched, self._read_partitions(touched).join(fresh_keys, same_key, "left_anti").union(fresh))
 
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Replace the stored ``partitions`` by rows derived from them, which may also open new ones.
 
-        The rows are saved beside the table first. Whatever then happens to the partitions,
-        ``finish_stopped_change`` can write them again.
+        The rows are saved beside the table first, with a note of the partitions. Whatever then happens to
+        those, ``finish_stopped_change`` can write them again.
         """
         if not partitions:
             self._write(rows)
             return
         with scratch(self.spark, f"{self.path}/_changes") as change:
             rows.write.parquet(f"{change.folder}/rows")
-            pending = ["rows", *self._folders(partitions)]
-            storage.write_text(self.spark, f"{change.folder}/pending", "\n".join(pending))
+            storage.write_text(self.spark, f"{change.folder}/pending", "\n".join(map(self._folder, partitions)))
             self._publish(change.folder)
 
     def finish_stopped_change(self) -> None:
@@ -199,19 +199,19 @@ class MutableTable(CalendarTable):
             self._publish(change)
 
     def _publish(self, change: str) -> None:
-        """Carry out a saved change. Its note names the saved rows and the folders they replace."""
-        if pending := storage.read_text(self.spark, f"{change}/pending").split():
-            saved, *folders = pending
-            self._overwrite(folders, self.spark.read.schema(ddl(self.layout)).parquet(f"{change}/{saved}"))
+        if pending := storage.read_text(self.spark, f"{change}/pending").splitlines():
+            saved = self.spark.read.schema(ddl(self.layout)).parquet(f"{change}/rows")
+            self._overwrite(self.partitions() & set(map(_parse_partition, pending)), saved)
             storage.write_text(self.spark, f"{change}/pending", "")
 
-    def _folders(self, partitions: Collection[Partition]) -> list[str]:
-        return [folder for partition, folder in self.partitions().items() if partition in partitions]
-
-    def _overwrite(self, folders: Sequence[str], rows: DataFrame) -> None:
-        """Write the rows, then empty those of ``folders`` that got none and so still hold an old file."""
-        old_files = {folder: storage.any_entry(self.spark, f"{self.path}/{folder}") for folder in folders}
+    def _overwrite(self, partitions: Iterable[Partition], rows: DataFrame) -> None:
+        """Write the rows, then empty those of the stored partitions that got none and so kept an old file."""
+        old_files = {folder: storage.any_entry(self.spark, folder) for folder in map(self._folder, partitions)}
         self._write(rows)
         for folder, old_file in old_files.items():
             if old_file and storage.exists(self.spark, old_file):
-                store(empty_frame(self.spark, self.layout), f"{self.path}/{folder}")
+                store(empty_frame(self.spark, self.layout), folder)
+
+    def _write(self, rows: DataFrame) -> None:
+        """Replace the rows' partitions. Rebalancing splits a hot one without computing the rows twice."""
+        self._save(self._placed(rows).hint("rebalance", PARTITION))

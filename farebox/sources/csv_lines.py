@@ -8,21 +8,28 @@ Parquet table that already holds their lines. A file's name, without ``.gz``, id
 """
 
 import logging
+import re
 from collections.abc import Sequence
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.parsing import parse_field
 from farebox.layouts import RAW_TABLES, Layout, ddl
-from farebox.operators.frames import with_computed_once
+from farebox.operators.frames import empty_frame, local_frame, with_computed_once
 from farebox.periods import Period
+from farebox.workspace import lasting_scratch
 
 log = logging.getLogger(__name__)
 
 _LINES = RAW_TABLES["trip_csv_lines"]
-_MONTHLY_NAME = r"^([a-z]+)_tripdata_(\d{4})[-_](\d\d)"
-_MONTHLY_FOLDER = r"[/=]([a-z]+)/(?:\w+=)?(\d{4})/(?:\w+=)?(\d\d?)/[^/]+$"
+_FILES = {"uri": "string", "file_name": "string", "service": "string", "file_month": "date"}
+_MONTHLY_NAME = re.compile(r"([a-z]+)_tripdata_(\d{4})[-_](0[1-9]|1[0-2])")
+_MONTHLY_FOLDER = re.compile(r"[/=]([a-z]+)/(?:\w+=)?(\d{4})/(?:\w+=)?(0?[1-9]|1[0-2])$")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_LINES_PER_SHARE = 10_000
 _NAMES_IN_LOG = 20
 
 
@@ -36,39 +43,47 @@ def read_lines(spark: SparkSession, source: str, files: Column | None = None) ->
     files = F.lit(True) if files is None else files
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(ddl(_LINES)).parquet(source).where(files)
-    text = spark.read.text(source, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
-    name = _file_name()
-    service, year, month = (F.regexp_extract(name, _MONTHLY_NAME, group) for group in (1, 2, 3))
-    lines = text.select(
-        name.alias("file_name"),
-        F.col("value").alias("line_text"),
-        F.nullif(service, F.lit("")).alias("service"),
-        F.concat_ws("-", year, month).try_cast("date").alias("file_month"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-    )
-    return _with_line_no(lines.where(files)).select(*_LINES)
-
-
-def _file_name() -> Column:
-    name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
-    service, year, month = (F.regexp_extract(path, _MONTHLY_FOLDER, group) for group in (1, 2, 3))
-    by_folder = F.format_string("%s_tripdata_%s-%s_%s", service, year, F.lpad(month, 2, "0"), name)
-    needs_folder = ~name.rlike(_MONTHLY_NAME) & path.rlike(_MONTHLY_FOLDER)
-    return F.regexp_replace(F.when(needs_folder, by_folder).otherwise(name), r"\.gz$", "")
-
-
-def _with_line_no(lines: DataFrame) -> DataFrame:
+    found = spark.read.text(source, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}").inputFiles()
+    chosen = local_frame(spark, [_describe_file(uri) for uri in found], _FILES).where(files)
+    uris = [row.uri for row in chosen.collect()]
+    if not uris:
+        return empty_frame(spark, _LINES)
+    lines = _numbered_lines(spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]), chosen)
+    if any(uri.endswith(".gz") for uri in uris):
+        # One task must unpack a whole gzip file, but all can share the much greater work of parsing it.
+        return lines.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_SHARE))
+    return lines
+
+
+def _describe_file(uri: str) -> tuple[str, str, str | None, date | None]:
+    folder, _, name = unquote(uri).removesuffix(".gz").rpartition("/")
+    by_name = _MONTHLY_NAME.match(name)
+    if not (found := by_name or _MONTHLY_FOLDER.search(folder)):
+        return uri, name, None, None
+    service, month = found[1], date(int(found[2]), int(found[3]), 1)
+    return uri, name if by_name else f"{service}_tripdata_{month:%Y-%m}_{name}", service, month
+
+
+def _numbered_lines(text: DataFrame, files: DataFrame) -> DataFrame:
     """Number the lines of each file, although a large one is read as many blocks.
 
     A task counts up within a block, so a first pass need only find each block's first count and length.
     """
     block = ["file_path", "file_block_start"]
-    counted = lines.withColumn("counter", F.monotonically_increasing_id())
+    counted = text.selectExpr(
+        "value AS line_text", *[f"_metadata.{name}" for name in block], "monotonically_increasing_id() AS counter"
+    )
     blocks = counted.groupBy(*block).agg(F.min("counter").alias("first"), F.count("*").alias("length"))
     lines_so_far = F.sum("length").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     shifts = blocks.select(*block, (lines_so_far - F.col("length") - F.col("first") + 1).alias("shift"))
-    return counted.join(shifts, block).withColumn("line_no", F.expr("counter + shift"))
+    described = shifts.join(files, _without_scheme("file_path") == _without_scheme("uri"))
+    per_block = lasting_scratch(text.sparkSession).keep(described)
+    return counted.join(per_block, block).withColumn("line_no", F.expr("counter + shift")).select(*_LINES)
+
+
+def _without_scheme(uri: str) -> Column:
+    """Spark spells the same file as ``file:/a`` in one place and ``file:///a`` in another."""
+    return F.regexp_replace(uri, "^[^/]*/+", "")
 
 
 def read_monthly_lines(

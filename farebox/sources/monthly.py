@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +13,7 @@ from farebox import storage
 from farebox.concurrency import for_each
 from farebox.layouts import Layout
 from farebox.operators.frames import conform, union_all, with_canonical_names
+from farebox.operators.quality import require_columns
 from farebox.periods import Period
 from farebox.sources.tables import table_path
 
@@ -28,28 +29,21 @@ def file_name(service: str, month: str) -> Column:
     return F.concat(service, F.lit("_tripdata_"), F.substring(month, 1, len("yyyy-MM")), F.lit(".parquet"))
 
 
-def read_drifting(
-    spark: SparkSession, paths: Sequence[str], unify: Callable[[DataFrame], DataFrame] = with_canonical_names
-) -> DataFrame:
-    """Read Parquet files or folders of different schemas as one table.
+def read_matching(spark: SparkSession, pattern: str, layout: Layout | None = None) -> DataFrame:
+    """Read all Parquet files or folders that match a glob pattern as one table, with canonical names.
 
-    Spark's own schema merging gives up when a column changes type. Here each path's footer is read,
-    paths of equal schema share a scan, and each scan goes through ``unify`` before the union.
+    Spark's own schema merging gives up when a column changes type. Here one footer is read per match, and
+    matches of equal schema share a scan. Absent columns are null. The types are those of ``layout``, or
+    else the widest that occur.
     """
+    paths = [path for path in storage.glob(spark, pattern) if not path.rpartition("/")[2].startswith(("_", "."))]
+    if not paths:
+        raise MissingFilesError(f"Nothing matches {pattern}")
     paths_by_schema = defaultdict(list)
     for path, schema in for_each(spark, paths, lambda path: spark.read.parquet(path).schema).items():
         paths_by_schema[schema].append(path)
-    scans = (spark.read.schema(schema).parquet(*group) for schema, group in paths_by_schema.items())
-    return union_all(map(unify, scans))
-
-
-def read_matching(spark: SparkSession, pattern: str, layout: Layout) -> DataFrame:
-    """Read the trips in all files or folders that match a glob pattern, in one canonical layout."""
-    paths = storage.glob(spark, pattern)
-    paths = [path for path in paths if not path.rpartition("/")[2].startswith(("_", "."))]
-    if not paths:
-        raise MissingFilesError(f"Nothing matches {pattern}")
-    return read_drifting(spark, paths, lambda scan: conform(with_canonical_names(scan), layout))
+    scans = [spark.read.schema(schema).parquet(*group) for schema, group in paths_by_schema.items()]
+    return union_all(conform(scan, layout) if layout else scan for scan in map(with_canonical_names, scans))
 
 
 @dataclass(frozen=True)
@@ -74,7 +68,8 @@ class MonthlySource:
         """Read the whole files of the months that overlap ``period``, for each service that has any.
 
         Columns get canonical names; ``file_month`` and ``row_no`` say where a row came from. A missing
-        file is logged if ``skip_missing`` is set and raises ``MissingFilesError`` otherwise.
+        file is logged if ``skip_missing`` is set and raises ``MissingFilesError`` otherwise. A file without
+        a column for the pickup time is always an error.
         """
         months = period.months()
         if not months:
@@ -105,7 +100,7 @@ class MonthlySource:
         archive = spark.read.parquet(self._path(service=service))
         trips = archive.where(F.col("file_month").between(months[0], months[-1]))
         present = {row.file_month for row in trips.select("file_month").distinct().collect()}
-        return with_canonical_names(trips), present
+        return _as_trips(trips), present
 
     def _read_files(
         self, spark: SparkSession, service: str, months: Sequence[date]
@@ -114,13 +109,16 @@ class MonthlySource:
             path = self._path(service=service, year=month.year, month=f"{month:%m}", month_no=month.month)
             if not storage.exists(spark, path):
                 return None
-            trips = with_canonical_names(_with_row_no(spark.read.parquet(path)))
-            return trips.withColumn("file_month", F.lit(month))
+            return _as_trips(_with_row_no(spark.read.parquet(path))).withColumn("file_month", F.lit(month))
 
         files = {month: rows for month, rows in for_each(spark, months, read_month).items() if rows is not None}
         return union_all(files.values()) if files else None, set(files)
 
 
+def _as_trips(scan: DataFrame) -> DataFrame:
+    return require_columns(with_canonical_names(scan), "pickup_datetime")
+
+
 def _with_row_no(scan: DataFrame) -> DataFrame:
     """Order the rows of one monthly file by part and then by stored position, unless they bring an order."""
     if "row_no" in scan.columns:

@@ -35,7 +35,7 @@ from farebox.workspace import lasting_scratch, new_folder, scratch
 LATENESS_STEPS = (0, 5, 60, 300, 3600, 86400)
 
 _COUNTS = {"num_trips": "bigint", "late_trips": "bigint"}
-_STORED_COUNTS = {"window_start": "timestamp_ntz", "pulocationid": "bigint", **_COUNTS, "last_batch": "bigint"}
+_STORED_COUNTS = {**PICKUP_KEY, **_COUNTS, "last_batch": "bigint"}
 
 
 class Progress(NamedTuple):
@@ -86,7 +86,7 @@ def late_counts_job(messages: DataFrame, folder: str, lateness: timedelta = LATE
     Each row notes the last batch that was added to it, so a repeated batch is not added twice.
     """
     spark = messages.sparkSession
-    table = MutableTable(spark, f"{folder}/table", _STORED_COUNTS, "window_start")
+    table = MutableTable(spark, f"{folder}/table", _STORED_COUNTS, "window_start", "week")
 
     def add(events: DataFrame, batch_id: int, _watermark: datetime) -> None:
         table.finish_stopped_change()
@@ -99,7 +99,7 @@ def late_counts_job(messages: DataFrame, folder: str, lateness: timedelta = LATE
                 *[f"new.{name} + zeroifnull(stored.{name}) AS {name}" for name in _COUNTS],
                 f"{batch_id} AS last_batch",
             )
-            table.upsert(totals, PICKUP_KEY)
+            table.upsert(totals, list(PICKUP_KEY))
 
     return StreamJob(_in_arrival_order(messages, folder, lateness, add), lambda: table.read().drop("last_batch"))
 

@@ -12,7 +12,7 @@ from farebox.sinks.files import store
 from farebox.sources.tables import read_table, table_path
 from farebox.streaming.messages import FIELDS, encode_trips
 from farebox.streaming.topics import FolderTopic, Topic
-from farebox.streaming.windows import hourly_tips_job, pickup_counts_job
+from farebox.streaming.windows import hourly_tips_job, pickup_counts_job, pickup_counts_table
 from farebox.workspace import new_folder
 
 
@@ -35,7 +35,9 @@ def compare_by_day(trips: DataFrame, counts: DataFrame, tips: DataFrame) -> Data
     """Set each pickup date's located trips and tips beside what the two stream results hold for it."""
     sides = [
         trips.selectExpr(
-            "lpep_pickup_datetime AS moment", "int(isnotnull(pulocationid)) AS source_trips", "tip_amount AS source_tips"
+            "lpep_pickup_datetime AS moment",
+            "int(isnotnull(pulocationid)) AS source_trips",
+            "tip_amount AS source_tips",
         ),
         counts.selectExpr("window_start AS moment", "num_trips AS streamed_trips"),
         tips.selectExpr("window_start AS moment", "total_tip_amount AS streamed_tips"),
@@ -52,8 +54,12 @@ def replay_and_reconcile(trips: DataFrame, folder: str) -> tuple[DataFrame, Data
     spark = trips.sparkSession
     topic = FolderTopic(f"{folder}/topic")
     topic.publish(encode_trips(trips))
-    jobs = {"counts": pickup_counts_job, "tips": hourly_tips_job}
-    results = for_each(spark, jobs, lambda name: jobs[name](topic.stream(spark), f"{folder}/{name}", None).drain())
+    years_of_counts = pickup_counts_table(spark, f"{folder}/counts/table", "month")
+    jobs = {
+        "counts": pickup_counts_job(topic.stream(spark), f"{folder}/counts", lateness=None, table=years_of_counts),
+        "tips": hourly_tips_job(topic.stream(spark), f"{folder}/tips", lateness=None),
+    }
+    results = for_each(spark, jobs, lambda name: jobs[name].drain())
     days = store(compare_by_day(trips, **results), f"{folder}/reconciliation")
     return days, run_checks({"reconciliation": days}, RECONCILIATION_CHECKS)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from farebox.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,17 @@ def sample_dir() -> str:
 def folder(tmp_path) -> str:
     """An empty folder, as text."""
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder of edge cases."""
+    data_dir = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(data_dir)
+    return data_dir
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the two data folders in turn."""
+    return request.getfixturevalue(request.param)
