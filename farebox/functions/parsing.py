@@ -12,7 +12,7 @@ _CSV_FORMATS = {
     "int": _INTEGER,
     "bigint": _INTEGER,
     "double": r"\A-?(?:\d++\.?\d*+|\.\d++)\z",
-    "timestamp_ntz": r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z",
+    "timestamp_ntz": r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z",
 }
 _JSON_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _LARGEST_EXACT_DOUBLE = 2**53

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.frames import local_frame
-
-_SLICES_PER_TASK = 4
+from farebox.session import shuffle_partitions
 
 
 def with_position(rows: DataFrame, name: str, files: Sequence[str], order: str) -> DataFrame:
@@ -45,18 +44,20 @@ def greater(left, right):
 
 def _with_slice(rows: DataFrame, order: str) -> DataFrame:
     """Add ``_slice``, which never falls as ``order`` rises. Fixed cuts keep it stable when tasks rerun."""
-    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(rows.sparkSession)
     cuts = rows.approxQuantile(order, [step / slices for step in range(1, slices)], 0.25 / slices)
     splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
-    return Bucketizer(splits=splits, inputCol=order, outputCol="_slice").transform(rows)
+    sliced = Bucketizer(splits=splits, inputCol=order, outputCol="_slice").transform(rows)
+    return sliced.withColumn("_slice", F.col("_slice").cast("int"))
 
 
 def _with_inherited(
     sliced: DataFrame, cells: Sequence[str], summary: Column, combine: Callable, initial: object
 ) -> DataFrame:
-    """Add ``_inherited``: the summaries of all earlier cells, folded with ``combine``."""
+    """Add ``_inherited``: the summaries of all earlier cells, folded with ``combine``. Give each slice a task."""
     summaries = sliced.groupBy(*cells).agg(summary.alias("_inherited"))
     ordered = sorted(summaries.collect(), key=lambda cell: cell[:-1])
     running = accumulate([initial, *(cell[-1] for cell in ordered)], combine)
     inherited = [(*cell[:-1], value) for cell, value in zip(ordered, running)]
-    return sliced.join(local_frame(sliced.sparkSession, inherited, dict(summaries.dtypes)), list(cells))
+    joined = sliced.join(local_frame(sliced.sparkSession, inherited, dict(summaries.dtypes)), list(cells))
+    return joined.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")

@@ -57,9 +57,9 @@ class Period:
         moment = F.col(moment) if isinstance(moment, str) else moment
         return (moment >= time_literal(self.start)) & (moment < time_literal(self.end))
 
-    def overlaps(self, other: Self) -> bool:
-        """Tell whether the two periods share a moment."""
-        return max(self.start, other.start) < min(self.end, other.end)
+    def touches(self, first: date, grain: Grain) -> bool:
+        """Tell whether the period shares a moment with the unit of the calendar that begins on ``first``."""
+        return first >= first_day(self.start, grain) and max(datetime.combine(first, time()), self.start) < self.end
 
     def covers(self, other: Self) -> bool:
         """Tell whether ``other`` lies wholly inside this period."""
@@ -75,7 +75,7 @@ class Period:
         """List the first days of all months that overlap the period, partly covered ones included."""
         months = []
         month = first_day(self.start, "month")
-        while max(datetime.combine(month, time()), self.start) < self.end:
+        while self.touches(month, "month"):
             months.append(month)
             month = next_first_day(month, "month")
         return months

@@ -6,7 +6,7 @@ by one in name order.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,42 +53,38 @@ def target_table(spark: SparkSession, folder: str, service: str) -> AppendOnlyTa
 
 
 def merge_files(spark: SparkSession, source: str, folder: str, service: str, months: Period | None = None) -> DataFrame:
-    """Merge a service's files, of all or some months, into its target. Return the verdict on each file."""
+    """Merge a service's files, of all or some months, into its target, and report on each file.
+
+    ``source`` is a tree of plain or gzip CSV files, or a table of their lines. ``rows_inserted`` counts a
+    file's rows in the target, whichever run put them there, so a repeated run gives the same report.
+    """
     lines = read_monthly_lines(spark, source, [service], months)
     layout = file_layout(service)
     hashed = ["vendorid", *_time_columns(service), "pulocationid", "dolocationid", "fare_amount", "trip_distance"]
     row_id = row_hash({name: layout[name] for name in hashed})
+    run_log = f"{folder}/{service}_runs/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     with scratch(spark) as work:
         validated = work.keep(validate_lines(lines, layout).withColumn("unique_row_id", row_id))
-        verdicts = store(judge_files(lines, validated, max_bad_lines=0), f"{folder}/{service}_last_run")
+        verdicts = store(judge_files(lines, validated, max_bad_lines=0), run_log)
         rows = accepted_lines(validated, verdicts).withColumnRenamed("file_name", "filename")
-        target_table(spark, folder, service).insert_new(rows, key="unique_row_id", delivery="filename")
+        stored = target_table(spark, folder, service).insert_new(rows, key="unique_row_id", delivery="filename")
     log_rejected(verdicts)
-    return verdicts
+    report = verdicts.join(stored.groupBy(F.col("filename").alias("file_name")).count(), "file_name", "left")
+    inserted = F.zeroifnull("count").alias("rows_inserted")
+    return report.select("file_name", "service", "file_month", "status", "data_lines", inserted)
 
 
 def backfill(
     spark: SparkSession, source: str, folder: str, services: Sequence[str], first_month: date, last_month: date
 ) -> DataFrame:
-    """Merge a range of months, both ends included, and report on each of its files.
-
-    ``rows_inserted`` counts a file's rows in the target, whichever run put them there. A backfill that
-    was stopped is therefore simply started again, and ends with the same targets and the same report.
-    """
+    """Merge a range of months, both ends included, and report on its files. After a stop, run it again."""
     months = Period.spanning(first_month, last_month, "month")
-
-    def merge_and_count(service: str) -> DataFrame:
-        verdicts = merge_files(spark, source, folder, service, months)
-        stored = target_table(spark, folder, service).read().groupBy(F.col("filename").alias("file_name"))
-        return verdicts.join(stored.count(), "file_name", "left")
-
-    report = union_all(for_each(spark, services, merge_and_count).values())
-    inserted = F.zeroifnull("count").alias("rows_inserted")
-    return report.select("file_name", "service", "file_month", "status", "data_lines", inserted)
+    reports = for_each(spark, services, lambda service: merge_files(spark, source, folder, service, months))
+    return union_all(reports.values())
 
 
 def load_month(spark: SparkSession, source: str, folder: str, service: str, year: int, month: int) -> DataFrame:
-    """Merge the files of one service and month, and report on them as ``backfill`` does."""
+    """Merge the files of one service and month, and report on them."""
     return backfill(spark, source, folder, [service], date(year, month, 1), date(year, month, 1))
 
 

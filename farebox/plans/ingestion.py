@@ -1,6 +1,7 @@
 """Appending monthly trip files to ingestion tables. Ingestion never deduplicates; staging does."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,8 @@ def ingest_whole_files(
 ) -> None:
     """Append every row of the files that overlap ``period``, noting its file and the time of the run.
 
-    Months that aren't published are skipped and logged. Files without a pickup time stop the run.
+    Months that aren't published are skipped and logged. Files without a pickup time stop the run. Columns
+    that the table's layout doesn't know yet are stored too, and show once they are added to it.
     """
     found = source.read(table.spark, services, period, skip_missing=True)
     if not found:
@@ -74,7 +76,9 @@ def ingest_whole_files(
         "source_file": file_name("taxi_type", "file_month"),
         "extracted_at": F.lit(datetime.now(UTC).isoformat()),
     }
-    table.append(union_labelled("taxi_type", found).withColumns(provenance))
+    trips = union_labelled("taxi_type", found).withColumns(provenance).drop("file_month")
+    new_columns = dict(trips.drop(*table.layout).dtypes)
+    replace(table, layout={**table.layout, **new_columns}).append(trips)
 
 
 def ingest_numbered(

@@ -53,7 +53,7 @@ def quarantine_invalid(trips: DataFrame, path: str, checks: Sequence[RowCheck] =
 
 
 def sharing_a_journey(trips: DataFrame, work: Scratch) -> DataFrame:
-    """Set aside the great majority of rows, whose journey is unique, by shuffling only a short hash.
+    """Set aside the great majority of rows, whose journey is unique, by counting a short hash of it.
 
     Journeys that merely share a hash stay in, so the caller must still compare full keys.
     """

@@ -1,4 +1,4 @@
-"""The Spark session of the command line."""
+"""Starting a Spark session, and reading its settings."""
 
 from collections.abc import Mapping
 
@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that takes an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job of many steps generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,3 +21,8 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings above. The library also works in any other session."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("farebox").config(map=settings).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return how many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

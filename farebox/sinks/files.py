@@ -4,34 +4,50 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox import storage
 from farebox.operators.frames import local_frame
+from farebox.session import shuffle_partitions
 
 # How many rows a writing task takes at most, how many make one worth starting, and what a file costs in rows.
 _MAX_TASK_ROWS = 4_000_000
 _MIN_TASK_ROWS = 20_000
 _FILE_COST_ROWS = 4_000
 
+# What a finished or a stopped Spark write leaves in its folder.
+_SIGNS_OF_A_TABLE = ("_SUCCESS", "part-*", "_temporary", ".spark-staging-*")
+
 
 def store(
-    rows: DataFrame,
-    path: str,
-    folders: Sequence[str] = (),
-    *,
-    overwrite: bool = True,
-    compression: str | None = None,
+    rows: DataFrame, path: str, folders: Sequence[str] = (), *, overwrite: bool = True, compression: str | None = None
 ) -> DataFrame:
     """Create or replace a Parquet folder and return what was written.
 
     ``folders`` names the columns that become subfolders. Without ``overwrite``, an existing path is an
-    error.
+    error. With it, only an earlier table is replaced, so a mistyped path can't wipe other files.
     """
+    save(rows, path, folders, overwrite=overwrite, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def save(
+    rows: DataFrame, path: str, folders: Sequence[str] = (), *, overwrite: bool = True, compression: str | None = None
+) -> None:
+    """Write like ``store``, without listing the result afterwards."""
+    if overwrite and _holds_other_files(rows.sparkSession, path, folders):
+        raise FileExistsError(f"{path} holds something other than a table, and is left as it is")
     writer = rows.write.option("partitionOverwriteMode", "static")
     mode = "overwrite" if overwrite else "errorifexists"
     writer.parquet(path, mode=mode, partitionBy=list(folders), compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def _holds_other_files(spark: SparkSession, path: str, folders: Sequence[str]) -> bool:
+    if not storage.exists(spark, path) or not storage.any_entry(spark, path):
+        return False
+    signs = [*_SIGNS_OF_A_TABLE, *[f"{column}=*" for column in folders]]
+    return not storage.glob(spark, f"{path}/{{{','.join(signs)}}}")
 
 
 def store_single_file(report: DataFrame, path: str) -> DataFrame:
@@ -51,7 +67,7 @@ def balance(rows: DataFrame, folders: Sequence[str], files: int | None, identity
     if files < 1:
         raise ValueError(f"A folder needs at least one file, not {files}")
     # Each folder is written by one team of `files` tasks; there are as many teams as tasks allow.
-    teams = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // files)
+    teams = max(1, shuffle_partitions(rows.sparkSession) // files)
     task = F.pmod(F.xxhash64(*folders), teams) * files + F.pmod(F.xxhash64(*identity), files)
     return rows.repartitionById(teams * files, task.cast("int"))
 

@@ -17,7 +17,7 @@ from farebox import storage
 from farebox.layouts import Layout, ddl
 from farebox.operators.frames import conform, empty_frame
 from farebox.periods import Grain, Period, first_day
-from farebox.sinks.files import pack, store
+from farebox.sinks.files import pack, save
 from farebox.workspace import scratch
 
 PARTITION = "partition_start"
@@ -54,7 +54,7 @@ class CalendarTable:
     def truncate(self) -> None:
         """Remove all rows."""
         if storage.exists(self.spark, self.path):
-            store(empty_frame(self.spark, self._stored_layout()), self.path, [PARTITION])
+            save(empty_frame(self.spark, self._stored_layout()), self.path, [PARTITION])
 
     def partitions(self) -> set[Partition]:
         """List the stored partitions."""
@@ -66,11 +66,8 @@ class CalendarTable:
     def _folder(self, partition: Partition) -> str:
         return f"{self.path}/{PARTITION}={partition or _NULL_FOLDER}"
 
-    def _span(self, partition: date) -> Period:
-        return Period.spanning(partition, partition, self.grain)
-
     def _overlapping(self, period: Period) -> list[date]:
-        return [day for day in self.partitions() if day and period.overlaps(self._span(day))]
+        return [day for day in self.partitions() if day and period.touches(day, self.grain)]
 
     def _partitions_around(self, rows: DataFrame) -> set[Partition]:
         """Find the stored partitions that rows fall into. The calendar bounds what is collected."""
@@ -90,9 +87,9 @@ class CalendarTable:
         reader = self.spark.read.schema(ddl(self._stored_layout())).option("basePath", self.path)
         return reader.parquet(*paths).where(condition).select(*self.layout)
 
-    def _save(self, placed: DataFrame, *subfolders: str, overwrite: str = "dynamic") -> None:
+    def _write_folders(self, placed: DataFrame, *subfolders: str) -> None:
         """Write the folders that the rows fall into. Spark builds each aside and moves it in whole."""
-        writer = placed.write.option("partitionOverwriteMode", overwrite)
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=[PARTITION, *subfolders])
 
 
@@ -108,19 +105,21 @@ class AppendOnlyTable(CalendarTable):
         """Add all rows, also if they are stored already, and return the id of the load."""
         load_id = uuid.uuid4().hex
         packed = pack(self._placed(conform(rows, self.layout)), PARTITION)
-        self._save(packed.withColumn(LOAD_ID, F.lit(load_id)), LOAD_ID)
+        self._write_folders(packed.withColumn(LOAD_ID, F.lit(load_id)), LOAD_ID)
         return load_id
 
-    def insert_new(self, rows: DataFrame, key: str, delivery: str) -> str:
-        """Add the rows whose non-null ``key`` is new, and return the id of the load.
+    def insert_new(self, rows: DataFrame, key: str, delivery: str) -> DataFrame:
+        """Add the rows whose non-null ``key`` is new, and return what their partitions hold then.
 
         ``rows`` may hold many deliveries, which count in ascending order of the column ``delivery``. A
         key belongs to the first delivery that brings it, and all its rows in that delivery are added.
         Equal keys must fall into the same partition, so that only the partitions of ``rows`` need to
         be searched and a stop can't separate them. ``rows`` is read several times.
         """
+        searched = self._partitions_around(rows)
+        elsewhere = self.partitions() - searched
         claims = rows.selectExpr(key, f"{delivery} AS _delivery", "false AS _stored")
-        claims = claims.union(self.read_around(rows).selectExpr(key, "NULL", "true"))
+        claims = claims.union(self._read_partitions(searched).selectExpr(key, "NULL", "true"))
         claimed = claims.groupBy(F.col(key).alias("_key")).agg(
             F.min("_delivery").alias("_first"),
             F.max("_delivery").alias("_last"),
@@ -130,7 +129,8 @@ class AppendOnlyTable(CalendarTable):
             # Few keys are contested, so the wide rows usually pass this join without a shuffle.
             contested = work.keep(claimed.where("_first < _last OR (_stored AND _first IS NOT NULL)"))
             beaten = F.expr(f"{key} = _key AND (_stored OR {delivery} > _first)")
-            return self.append(rows.join(contested, beaten, "left_anti"))
+            self.append(rows.join(contested, beaten, "left_anti"))
+        return self._read_partitions(self.partitions() - elsewhere)
 
     def read_load(self, load_id: str) -> DataFrame:
         """Read the rows that one load added."""
@@ -146,7 +146,7 @@ class MutableTable(CalendarTable):
     def rebuild(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
         """Replace the whole table. Ordering each file by ``cluster_by`` lets readers skip most of it."""
         packed = pack(self._placed(conform(rows, self.layout)), PARTITION)
-        self._save(packed.sortWithinPartitions(PARTITION, *cluster_by), overwrite="static")
+        save(packed.sortWithinPartitions(PARTITION, *cluster_by), self.path, [PARTITION])
 
     def replace_period(self, rows: DataFrame, period: Period) -> None:
         """Make the rows inside ``period`` the table's content there. Rows outside it are ignored."""
@@ -154,7 +154,7 @@ class MutableTable(CalendarTable):
         inside = period.holds(F.expr(self.time))
         fresh = conform(rows, self.layout).where(inside)
         touched = self._overlapping(period)
-        if cut := [day for day in touched if not period.covers(self._span(day))]:
+        if cut := [day for day in touched if not period.covers(Period.spanning(day, day, self.grain))]:
             self.rewrite(touched, self._read_partitions(cut).where(~inside).union(fresh))
         else:
             self._overwrite(touched, fresh)
@@ -210,8 +210,8 @@ class MutableTable(CalendarTable):
         self._write(rows)
         for folder, old_file in old_files.items():
             if old_file and storage.exists(self.spark, old_file):
-                store(empty_frame(self.spark, self.layout), folder)
+                save(empty_frame(self.spark, self.layout), folder)
 
     def _write(self, rows: DataFrame) -> None:
         """Replace the rows' partitions. Rebalancing splits a hot one without computing the rows twice."""
-        self._save(self._placed(rows).hint("rebalance", PARTITION))
+        self._write_folders(self._placed(rows).hint("rebalance", PARTITION))

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from farebox import storage
 from farebox.concurrency import for_each
 from farebox.layouts import Layout
-from farebox.operators.frames import conform, union_all, with_canonical_names
+from farebox.operators.frames import conform, local_frame, union_all, with_canonical_names
 from farebox.operators.quality import require_columns
 from farebox.periods import Period
 from farebox.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+_MAX_PART_ROWS = 2**36
+
 
 class MissingFilesError(FileNotFoundError):
     """A run needs monthly files that the source does not have."""
@@ -58,7 +61,7 @@ class MonthlySource:
     template: str
 
     @classmethod
-    def in_data_folder(cls, data_dir: str) -> "MonthlySource":
+    def in_data_folder(cls, data_dir: str) -> Self:
         """Use the archives of a data folder."""
         return cls(table_path(data_dir, "{service}_trips"))
 
@@ -123,6 +126,9 @@ def _with_row_no(scan: DataFrame) -> DataFrame:
     """Order the rows of one monthly file by part and then by stored position, unless they bring an order."""
     if "row_no" in scan.columns:
         return scan
+    numbered = scan.selectExpr("*", "_metadata.row_index AS row_no", "_metadata.file_name AS _part")
     parts = sorted(path.rpartition("/")[2] for path in scan.inputFiles())
-    part_no = F.array_position(F.split(F.lit("/".join(parts)), "/"), F.col("_metadata.file_name")) - 1
-    return scan.withColumn("row_no", F.shiftleft(part_no, 40) + F.col("_metadata.row_index"))
+    if len(parts) > 1:
+        places = local_frame(scan.sparkSession, list(enumerate(parts)), {"_part_no": "bigint", "_part": "string"})
+        numbered = numbered.join(places, "_part").withColumn("row_no", F.expr(f"_part_no * {_MAX_PART_ROWS} + row_no"))
+    return numbered.drop("_part", "_part_no")

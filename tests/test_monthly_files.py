@@ -1,5 +1,6 @@
 """Ingestion, the daily jobs and the revenue report on real monthly Parquet files."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pytest
@@ -76,6 +77,23 @@ def test_trips_are_numbered_before_the_period_filters_them(spark, source, folder
     assert ingestion.ingest_numbered(source, table, Period.between("2022-01-15", "2022-01-15")).isEmpty()
 
 
+def test_a_month_of_several_parts_is_numbered_part_by_part(spark, tmp_path):
+    month = tmp_path / "yellow" / "2022" / "1"
+    for part, distances in {"b": [2.0, 3.0], "a": [0.0, 1.0]}.items():
+        write_month(month, "yellow", part, [{"pickup": "2022-01-05", "trip_distance": miles} for miles in distances])
+    source = MonthlySource(str(tmp_path) + "/{service}/{year}/{month_no}")
+    loaded = ingestion.ingest_numbered(source, ingestion.numbered_table(spark, f"{tmp_path}/t"), JANUARY, ["yellow"])
+    assert_rows(loaded.select("trip_id", "trip_distance"), [(n, n) for n in range(4)])
+
+
+def test_a_new_column_of_a_monthly_file_is_not_lost(spark, source, folder):
+    layout = {"tpep_pickup_datetime": "timestamp_ntz", "Tunnel Fee": "double"}
+    write_rows(f"{folder}/files/yellow_tripdata_2022-03.parquet", layout, [(None, 1.5)])
+    table = ingestion.whole_files_table(spark, f"{folder}/table")
+    ingestion.ingest_whole_files(source, table, Period.year(2022))
+    assert_rows(replace(table, layout={"tunnel_fee": "double"}).read().dropna(), [(1.5,)])
+
+
 def test_the_volume_job_writes_nothing_if_a_file_is_missing(spark, source, lookup, tmp_path):
     with pytest.raises(MissingFilesError, match="green 2022-01"):
         DailyVolumeJob(spark, str(tmp_path / "job")).run(source, lookup, JANUARY)

@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state gives the rows of that SQL, on ordinary and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from farebox.plans import (
@@ -114,6 +116,19 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Start the selected queries a few at a time, since one alone can't keep the cores busy on small tables."""
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["query"], case["tables"]): pool.submit(case["query"], spark, request.getfixturevalue(case["tables"]))
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+def test_query_matches_its_sql(request, results, query, tables):
+    assert_matches_sql(results[query, tables].result(), STATED_IN_SQL[query], request.getfixturevalue(tables))

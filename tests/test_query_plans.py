@@ -3,12 +3,18 @@
 import contextlib
 import io
 import re
+import subprocess
+import sys
+
+from pyspark import cloudpickle
 
 from farebox.layouts import FOR_HIRE_CSV
+from farebox.operators.ordering import with_position
 from farebox.periods import Period
-from farebox.plans import high_volume_reports, mart_reports, table_layouts
+from farebox.plans import durations, high_volume_reports, mart_reports, table_layouts
 from farebox.plans.daily_volume import stage_latest
 from farebox.sources.csv_lines import validate_lines
+from farebox.sources.pages import UrlTemplate
 from farebox.sources.tables import read_table
 from farebox.streaming.sessions import stretches
 from farebox.streaming.windows import located_pickups
@@ -33,8 +39,9 @@ def test_the_period_and_the_few_needed_columns_reach_the_scan_through_all_models
 
 def test_a_date_range_prunes_partitions(spark, odd_dir, folder):
     table = table_layouts.partition_by_dropoff(read_table(spark, odd_dir, "yellow_trips"), folder)
-    filters = detail(plan_of(table.read(Period.between("2024-03-01 12:00", "2024-03-15"))), "PartitionFilters")
-    assert ">= 2024-03-01" in filters and "< 2024-03-15" in filters
+    listed = table.read(Period.between("2024-03-01 12:00", "2024-03-15")).inputFiles()
+    days = {re.search(r"=([\d-]+)/", path)[1] for path in listed}
+    assert min(days) == "2024-03-01" and max(days) < "2024-03-15"
 
 
 def test_labels_need_neither_python_nor_a_shuffle(spark, odd_dir):
@@ -46,6 +53,17 @@ def test_choosing_the_latest_row_reduces_before_its_only_shuffle(spark, odd_dir)
     assert "partial_max" in plan and plan.count("hashpartitioning") == 1 and "BroadcastHashJoin" in plan
 
 
+def test_numbering_takes_one_shuffle_and_no_single_task(spark):
+    plan = plan_of(with_position(spark.range(1000).selectExpr("id", "id % 2 AS file"), "position", ["file"], "id"))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1 and "SinglePartition" not in plan
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    task_code = cloudpickle.dumps([durations.distance_rule, UrlTemplate("https://example.org/{page_no}")])
+    load = "import pickle, sys; sys.modules['farebox'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task_code, cwd=tmp_path, check=True)
+
+
 def test_filters_do_not_parse_a_message_again(spark, odd_dir):
     plan = plan_of(stretches(located_pickups(read_table(spark, odd_dir, "trip_messages"))))
     assert plan.count("from_json") == 1

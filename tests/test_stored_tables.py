@@ -1,6 +1,6 @@
 """Incrementally maintained tables: what a change touches, and what is left when it is stopped."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -33,7 +33,7 @@ def table(spark, folder, rows):
 
 
 def files_of(table, day):
-    return sorted(Path(table.path, f"{PARTITION}={day}").glob("*.parquet"))
+    return sorted(Path(table.path, f"{PARTITION}={day}").rglob("*.parquet"))
 
 
 def test_a_table_that_was_never_written_reads_as_typed_and_empty(spark, folder):
@@ -92,9 +92,33 @@ def test_new_keys_belong_to_their_first_delivery_with_all_its_copies(spark, fold
     table = AppendOnlyTable(spark, f"{folder}/table", LAYOUT, "moment")
     first = [(1, None, "b"), (1, None, "b"), (2, at("2022-01-01"), "c")]
     table.insert_new(rows(*first, (1, None, "c")), key="id", delivery="note")
-    load_id = table.insert_new(rows(*first, (1, None, "a"), (3, None, "a")), key="id", delivery="note")
+    around = table.insert_new(rows(*first[:2], (1, None, "a"), (3, None, "a")), key="id", delivery="note")
     assert_rows(table.read(), [*first, (3, None, "a")])
-    assert_rows(table.read_load(load_id), [(3, None, "a")])
+    assert_rows(around, [*first[:2], (3, None, "a")])
+
+
+def test_loads_can_be_read_apart_and_placeholder_dates_do_no_harm(spark, folder, rows):
+    table = AppendOnlyTable(spark, f"{folder}/table", LAYOUT, "moment")
+    extremes = [(8, datetime.min, None), (9, datetime.max, None)]
+    table.append(rows(MORNING))
+    assert_rows(table.read_load(table.append(rows(*extremes, EVENING))), [*extremes, EVENING])
+    assert_rows(table.read(Period.year(2022)), [MORNING, EVENING])
+
+
+def test_a_hot_partition_of_exact_copies_is_written_by_several_tasks(spark, folder):
+    table = AppendOnlyTable(spark, f"{folder}/table", LAYOUT, "moment", "day")
+    days = "make_timestamp_ntz(2022, 1, if(id % 1000 = 0, 2, 1), 0, 0, 0) AS moment"
+    table.append(spark.range(0, 200_000, 1, 32).selectExpr(days))
+    assert len(files_of(table, "2022-01-01")) > 1 and table.read().count() == 200_000
+
+
+def test_a_folder_that_is_no_table_is_never_overwritten(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("kept")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            store(spark.range(1), str(path))
+    assert notes.read_text() == "kept"
 
 
 def test_scratch_removes_its_own_folder_and_nothing_else(spark, tmp_path):

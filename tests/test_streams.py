@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from farebox.layouts import GREEN_CSV, ZONES
 from farebox.operators.frames import conform, local_frame
-from farebox.sinks.database import EMBEDDED, DatabaseTable
+from farebox.sinks.database import Database, DatabaseTable
 from farebox.sinks.tables import PARTITION, MutableTable
 from farebox.sources.tables import table_path
 from farebox.streaming import events, lateness, replay, sessions, windows
@@ -89,7 +89,7 @@ def test_live_input_drops_only_messages_whose_window_has_closed(messages, topic,
 
 
 def test_windows_can_be_kept_in_a_database(spark, messages, topic, folder):
-    table = DatabaseTable(spark, EMBEDDED, "tips_by_hour")
+    table = DatabaseTable(spark, Database.embedded(f"{folder}/database"), "tips_by_hour")
     for batch in ([("2025-10-01 00:10:00", 1, 0.1)], [("2025-10-01 00:20:00", None, 0.2), ("2025-10-01 01:00:00", 1)]):
         send(topic, *batch)
         tips = windows.hourly_tips_job(messages, folder, table=table).drain()

@@ -10,7 +10,7 @@ from farebox.layouts import RAW_TABLES, ZONES
 from farebox.operators.frames import local_frame
 from farebox.plans import database_load, table_layouts, warehouse
 from farebox.sinks.catalog import ensure_table, insert_rows, new_database, replace_table
-from farebox.sinks.database import EMBEDDED, DatabaseTable
+from farebox.sinks.database import Database, DatabaseTable
 from farebox.sources.seeds import read_seed
 from farebox.sources.tables import read_table
 from tests.builders import at, write_csv, write_month
@@ -84,13 +84,14 @@ def test_a_seed_with_an_unfit_id_is_refused(spark, tmp_path):
 
 
 def test_a_database_load_replaces_the_table_and_nulls_invalid_times(spark, folder):
-    table = DatabaseTable(spark, EMBEDDED, "replaced_trips")
+    table = DatabaseTable(spark, Database.embedded(f"{folder}/database"), "replaced_trips")
     table.replace(spark.range(3))
     layout = {"lpep_pickup_datetime": "string", "flag": "string"}
     write_rows(f"{folder}/trips.parquet", layout, [("2020-03-08 02:30:00", " n"), ("never", None)])
-    assert database_load.load_trips(spark, EMBEDDED, table.name, f"{folder}/trips.parquet") == 2
+    assert database_load.load_trips(spark, table.database, table.name, f"{folder}/trips.parquet") == 2
     assert_rows(table.read(), [(at("2020-03-08 02:30"), " n"), (None, None)])
 
 
-def test_a_table_can_be_saved_through_another_connector(spark):
-    assert_rows(replace_table(spark.range(2), "exported", "jdbc", {"url": EMBEDDED.url}), [(0,), (1,)])
+def test_a_table_can_be_saved_through_another_connector(spark, folder):
+    url = Database.embedded(f"{folder}/database").url
+    assert_rows(replace_table(spark.range(2), "exported", "jdbc", {"url": url}), [(0,), (1,)])
