@@ -312,11 +312,11 @@ def apply_deliveries(
 ) -> Outcome:
     """Apply the delivered runs, from a first one on, to a trip table."""
     delivered, schedule = (spark.read.parquet(path).where(f"run_id >= {first_run}") for path in (landing, runs))
-    table = deliveries.trip_table(spark, f"{folder}/trips")
     if strategy == "merge":
+        table = deliveries.merge_table(spark, f"{folder}/merged_trips")
         return Outcome(deliveries.merge_deliveries(delivered, table, f"{folder}/rejected_keys"))
     apply = deliveries.replace_delivered_dates if strategy == "replace-dates" else deliveries.replace_run_windows
-    apply(delivered, schedule, table)
+    apply(delivered, schedule, deliveries.daily_table(spark, f"{folder}/trips"))
     return Outcome()
 
 

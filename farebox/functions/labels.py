@@ -17,12 +17,13 @@ def base_label(column: str) -> Column:
     """Label a dispatching base by the number after its first character: ``B00021`` gives ``s/015``.
 
     The prefix is ``s/`` for multiples of 7, ``a/`` for other multiples of 3 and ``e/`` for the rest.
-    The number follows in hexadecimal. A base without a number of 1 to 18 digits has no label.
+    The number follows as at least three hexadecimal digits. A base without 1 to 18 digits has no label.
     """
     digits = F.regexp_extract(column, r"(?s)\A. *(\d{1,18}) *\z", 1)
-    number = digits.cast("bigint")
-    prefix = F.when(number % 7 == 0, "s").when(number % 3 == 0, "a").otherwise("e")
-    return F.when(digits != "", F.format_string("%s/%03x", prefix, number))
+    number = F.nullif(digits, F.lit("")).cast("bigint")
+    prefix = F.when(number % 7 == 0, "s/").when(number % 3 == 0, "a/").otherwise("e/")
+    hexadecimal = F.lower(F.hex(number))
+    return F.concat(prefix, F.repeat(F.lit("0"), 3 - F.length(hexadecimal)), hexadecimal)
 
 
 def translate_code(column: str, names: Mapping[str, str]) -> Column:

@@ -12,15 +12,16 @@ from farebox.functions.names import canonical_names
 from farebox.layouts import Layout, ddl
 
 
-def conform(rows: DataFrame, layout: Layout) -> DataFrame:
+def conform(rows: DataFrame, layout: Layout, *, lenient: bool = False) -> DataFrame:
     """Select exactly the columns of ``layout``, with its types.
 
-    Absent columns are null. An invalid time becomes null; any other invalid value fails the job.
+    Absent columns are null. An invalid time becomes null; any other invalid value fails the job, unless
+    ``lenient`` is set.
     """
     present = {name.lower() for name in rows.columns}
 
     def typed(name: str, data_type: str) -> str:
-        cast = "try_cast" if data_type == "timestamp_ntz" else "cast"
+        cast = "try_cast" if lenient or data_type == "timestamp_ntz" else "cast"
         value = f"`{name}`" if name.lower() in present else "NULL"
         return f"{cast}({value} AS {data_type}) AS `{name}`"
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.labels import translate_code
-from farebox.operators.frames import union_labelled
-from farebox.operators.nested import PARENT_ID, ROW_ID, Shape, split_documents
+from farebox.operators.nested import DOCUMENT, PARENT_ID, ROW_ID, Shape, split_documents
 from farebox.plans.books import DOCUMENTS_SQL, ROOT, captured_search, search_documents
 from farebox.workspace import lasting_scratch
 
@@ -58,18 +57,24 @@ def books_per_year(spark: SparkSession, data_dir: str, first: int = 1997, last:
     """Count the books per year of first publication, from ``first`` through ``last``."""
     years = _book_tables(spark, data_dir)[ROOT].selectExpr("first_publish_year AS publish_year")
     chosen = years.where(F.col("publish_year").between(first, last))
-    return chosen.groupBy("publish_year").agg(F.count("*").alias("books"))
+    return chosen.groupBy("publish_year").agg(F.count("*").alias("books")).orderBy("publish_year")
 
 
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the books, the distinct authors and the distinct languages."""
-    tables = _book_tables(spark, data_dir)
-    counted = {
-        "total_books": tables[ROOT].select(),
-        "total_authors": tables["books__author_name"].select("value").dropna().distinct(),
-        "total_languages": tables["books__language"].select("value").dropna().distinct(),
-    }
-    return union_labelled("total", counted).agg(*[F.count_if(F.col("total") == name).alias(name) for name in counted])
+    """Count the books, the distinct authors and the distinct languages, parsing each document once."""
+    lists = f"""map(
+        'book', array(''),
+        'author', try_variant_get({DOCUMENT}, '$.author_name', 'array<string>'),
+        'language', try_variant_get({DOCUMENT}, '$.language', 'array<string>')
+    )"""
+    kinds = _documents(spark, data_dir).select(F.explode(F.expr(lists)).alias("kind", "items"))
+    items = kinds.select("kind", F.explode("items").alias("item"))
+    distinct_items = items.groupBy("kind", "item").count()
+    return distinct_items.selectExpr(
+        "zeroifnull(sum(count) FILTER (WHERE kind = 'book')) AS total_books",
+        "count(item) FILTER (WHERE kind = 'author') AS total_authors",
+        "count(item) FILTER (WHERE kind = 'language') AS total_languages",
+    )
 
 
 def book_edition_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +91,17 @@ def book_edition_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.groupBy("book_key", "language_code").agg(F.count_distinct("edition_key").alias("edition_count"))
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search_documents(captured_search(spark, data_dir), None, lasting_scratch(spark))
+
+
 def _book_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Plan the tables that a load would store, for just the fields that the reports use.
 
     Naming the fields saves the scan that discovers them, and gives a table even to a list that is never
     filled.
     """
-    documents = search_documents(captured_search(spark, data_dir), None, lasting_scratch(spark))
-    return split_documents(documents, ROOT, _REPORTED_FIELDS)
+    return split_documents(_documents(spark, data_dir), ROOT, _REPORTED_FIELDS)
 
 
 def _items_sql(field: str) -> str:

@@ -101,7 +101,8 @@ def captured_search(spark: SparkSession, data_dir: str) -> CapturedPages:
 def books_api_load(spark: SparkSession, data_dir: str, terms: Sequence[str] | None = None) -> DataFrame:
     """Load the documents of the captured searches, and return the stored root table of books."""
     books = BookCatalog(spark, new_folder(spark, "books")).load(captured_search(spark, data_dir), terms)[ROOT]
-    return conform(books.withColumnsRenamed({"key": "book_key", ROW_ID: "row_id", LOAD_ID: "load_id"}), _BOOK)
+    named = books.withColumnsRenamed({"key": "book_key", ROW_ID: "row_id", LOAD_ID: "load_id"})
+    return conform(named, _BOOK, lenient=True)
 
 
 def books_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,11 +38,16 @@ def delivery(landing: DataFrame, run_id: int) -> DataFrame:
     return landing.where(F.col("run_id") == run_id)
 
 
-def trip_table(spark: SparkSession, path: str) -> MutableTable:
-    """Open a table of delivered trips, with one partition per pickup date."""
+def daily_table(spark: SparkSession, path: str) -> MutableTable:
+    """Open a table of delivered trips with one partition per pickup date, for replacing dates or windows."""
     return MutableTable(spark, path, DELIVERED_TRIP, "pickup_datetime", "day")
 
 
+def merge_table(spark: SparkSession, path: str) -> MutableTable:
+    """Open a table for merges. Corrections scatter over many days, so daily partitions would only add files."""
+    return MutableTable(spark, path, DELIVERED_TRIP, "pickup_datetime", "week")
+
+
 def merge_deliveries(landing: DataFrame, table: MutableTable, rejected_path: str) -> DataFrame:
     """Merge each run into the table on ``trip_id``, and return the rejected keys of all runs.
 
@@ -62,8 +67,10 @@ def merge_deliveries(landing: DataFrame, table: MutableTable, rejected_path: str
 def replace_delivered_dates(landing: DataFrame, runs: DataFrame, table: MutableTable) -> None:
     """Let each run replace every pickup date for which it has a trip inside its window.
 
-    The table is partitioned by that date, so no stored row needs to be read.
+    The table must be partitioned by that date. Then no stored row needs to be read.
     """
+    if table.grain != "day":
+        raise ValueError(f"Replacing dates needs a table partitioned by day, not by {table.grain}")
     for run_id, window in run_windows(runs).items():
         table.replace_partitions(delivery(landing, run_id).where(window.holds("pickup_datetime")))
 
@@ -104,21 +111,21 @@ def publish_payment_view(payment_types: DataFrame, database: str) -> tuple[str,
 def trips_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all deliveries on the trip id, and return the current row of each trip."""
     folder = new_folder(spark, "deliveries")
-    table = trip_table(spark, f"{folder}/trips")
+    table = merge_table(spark, f"{folder}/trips")
     merge_deliveries(read_table(spark, data_dir, "trip_batches"), table, f"{folder}/rejected_keys")
     return table.read()
 
 
 def trips_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the pickup dates of each delivery in turn, and return the final table."""
-    table = trip_table(spark, new_folder(spark, "deliveries"))
+    table = daily_table(spark, new_folder(spark, "deliveries"))
     replace_delivered_dates(*_inputs(spark, data_dir), table)
     return table.read().withColumn("trip_date", F.to_date("pickup_datetime"))
 
 
 def trips_replace_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the window of each run in turn, and return the final table."""
-    table = trip_table(spark, new_folder(spark, "deliveries"))
+    table = daily_table(spark, new_folder(spark, "deliveries"))
     replace_run_windows(*_inputs(spark, data_dir), table)
     return table.read()
 

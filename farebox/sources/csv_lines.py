@@ -9,6 +9,7 @@ Parquet table that already holds their lines. A file's name, without ``.gz``, id
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 from urllib.parse import unquote
@@ -43,13 +44,20 @@ def read_lines(spark: SparkSession, source: str, files: Column | None = None) ->
     files = F.lit(True) if files is None else files
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(ddl(_LINES)).parquet(source).where(files)
+    return _read_files(spark, source, files)
+
+
+def _read_files(spark: SparkSession, source: str, condition: Column) -> DataFrame:
     found = spark.read.text(source, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}").inputFiles()
-    chosen = local_frame(spark, [_describe_file(uri) for uri in found], _FILES).where(files)
-    uris = [row.uri for row in chosen.collect()]
-    if not uris:
+    chosen = local_frame(spark, [_describe_file(uri) for uri in found], _FILES).where(condition)
+    files = chosen.collect()
+    if not files:
         return empty_frame(spark, _LINES)
-    lines = _numbered_lines(spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]), chosen)
-    if any(uri.endswith(".gz") for uri in uris):
+    if repeated := [name for name, count in Counter(file.file_name for file in files).items() if count > 1]:
+        raise ValueError(f"Several files below {source} go by the name {repeated[0]}")
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file.uri)) for file in files]
+    lines = _numbered_lines(spark.read.text(paths), chosen)
+    if any(path.endswith(".gz") for path in paths):
         # One task must unpack a whole gzip file, but all can share the much greater work of parsing it.
         return lines.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_SHARE))
     return lines

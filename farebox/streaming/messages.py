@@ -44,22 +44,19 @@ def encode_trips(trips: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame, columns: Sequence[str] = tuple(FIELDS)) -> DataFrame:
     """Add ``is_object`` and the chosen typed columns, in a batch or a stream.
 
-    Fields are read untyped first, because numbers may arrive quoted. One that is missing or unfit is
+    Fields are read as text first, because numbers may arrive quoted. One that is missing or unfit is
     null and leaves the others intact. If the payload is no complete JSON object, all are null.
     """
     sources = {name: FIELDS[name] for name in columns}
-    untyped = ddl({field: "string" if kind == "timestamp_ntz" else "variant" for field, kind in sources.values()})
+    texts = ddl({field: "string" for field, _ in sources.values()})
     # Spark's parser ignores what follows the first value. Inside an envelope, the closing mark is reached
     # only if the payload is exactly one whole value.
     envelope = F.concat(F.lit('{"message":'), "payload", F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"message struct<{untyped}>, closed boolean", _STANDARD_JSON)
+    parsed = F.from_json(envelope, f"message struct<{texts}>, closed boolean", _STANDARD_JSON)
     opened = with_computed_once(messages, "_envelope", parsed).withColumn(
         "_message", F.expr("if(_envelope.closed, _envelope.message, NULL)")
     )
-    typed = [
-        parse_json_field(F.expr(f"CAST(_message.{field} AS string)"), data_type).alias(name)
-        for name, (field, data_type) in sources.items()
-    ]
+    typed = [parse_json_field(F.col(f"_message.{field}"), kind).alias(name) for name, (field, kind) in sources.items()]
     decoded = with_computed_once(opened, "_typed", F.struct(F.isnotnull("_message").alias("is_object"), *typed))
     return decoded.select(*messages.columns, "_typed.*")
 

@@ -53,6 +53,13 @@ def test_files_of_other_services_are_never_opened(spark, tmp_path):
     assert_rows(lines, [("green_tripdata_2020-04_part.csv", 1, "header", "green", date(2020, 4, 1))])
 
 
+def test_a_file_beside_its_own_archive_is_not_loaded_twice(spark, tmp_path):
+    for name in ("trips.csv", "trips.csv.gz"):
+        write_csv(tmp_path / name, ["header"])
+    with pytest.raises(ValueError, match="trips.csv"):
+        read_lines(spark, str(tmp_path))
+
+
 def test_monthly_loads_skip_redelivered_trips_and_reject_damaged_files(spark, raw, folder, caplog):
     def load(month):
         report = csv_merge.load_month(spark, raw, folder, "yellow", 2021, month)

@@ -37,6 +37,11 @@ def test_the_period_and_the_few_needed_columns_reach_the_scan_through_all_models
     assert "TakeOrderedAndProject" in plan
 
 
+def test_a_period_of_file_months_reaches_the_scan(spark, odd_dir):
+    files = read_table(spark, odd_dir, "yellow_trips").where(Period.year(2024).holds("file_month"))
+    assert "LessThan(file_month,2025-01-01)" in detail(plan_of(files), "PushedFilters")
+
+
 def test_a_date_range_prunes_partitions(spark, odd_dir, folder):
     table = table_layouts.partition_by_dropoff(read_table(spark, odd_dir, "yellow_trips"), folder)
     listed = table.read(Period.between("2024-03-01 12:00", "2024-03-15")).inputFiles()

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from farebox.layouts import RAW_TABLES, ZONES
 from farebox.operators.frames import local_frame
-from farebox.plans import database_load, table_layouts, warehouse
+from farebox.plans import database_load, table_layouts, warehouse, zone_reports
 from farebox.sinks.catalog import ensure_table, insert_rows, new_database, replace_table
 from farebox.sinks.database import Database, DatabaseTable
 from farebox.sources.seeds import read_seed
@@ -77,6 +77,13 @@ def test_seed_text_is_taken_literally(spark, tmp_path):
     assert_rows(dimension, [(1, "NA", "N/A", ""), (2, None, ' Ülm, "Old" \\', "two\nlines")])
 
 
+def test_zone_ids_may_arrive_as_text(spark, tmp_path):
+    write_csv(tmp_path / "zones.csv", ["LocationID,Borough,zone_name,service_zone", "07,Isle,Quay,Core"])
+    untyped = spark.read.csv(str(tmp_path / "zones.csv"), header=True)
+    trips = spark.range(7, 9).toDF("pickup_location_id")
+    assert_rows(zone_reports.with_zone(trips, untyped, "pickup", "left"), [(7, "Quay"), (8, None)])
+
+
 def test_a_seed_with_an_unfit_id_is_refused(spark, tmp_path):
     write_csv(tmp_path / "zones.csv", ["LocationID,Borough,Zone,service_zone", "one,a,b,c"])
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
