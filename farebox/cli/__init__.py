@@ -1,17 +1,17 @@
-"""The command line. Each command is a function in ``commands``, and its parameters are the options."""
+"""The command line. Each command and each ready-made query is a function, and its parameters are the options."""
 
 import argparse
-import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
-from types import UnionType
-from typing import Literal, get_args, get_origin
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from farebox.cli.commands import COMMANDS
+from farebox.cli.commands import COMMANDS, Outcome
+from farebox.cli.options import add_subcommand
+from farebox.queries import Query, ready_made_queries
 from farebox.session import build_session
+from farebox.sinks.files import store
 
 _ROWS_SHOWN = 50
 
@@ -28,46 +28,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Derive one subcommand from the signature and docstring of each command."""
+    """Offer the commands and, below ``query``, the ready-made queries."""
     parser = argparse.ArgumentParser(prog="farebox", description="Loads, reports and stream jobs for taxi data.")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        description = inspect.getdoc(command)
-        subparser = subparsers.add_parser(
-            command.__name__.replace("_", "-"),
-            help=description.splitlines()[0],
-            description=description,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        subparser.set_defaults(command=command)
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            subparser.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        add_subcommand(commands.add_parser, command.__name__.replace("_", "-"), command).set_defaults(command=command)
+    query_parser = commands.add_parser("query", help="Run a ready-made query over a data folder.")
+    queries = query_parser.add_subparsers(required=True, metavar="name")
+    for name, query in sorted(ready_made_queries().items()):
+        subparser = add_subcommand(queries.add_parser, name, query)
+        subparser.add_argument("--output", help="a new folder to store the result in")
+        subparser.set_defaults(command=partial(_run_query, query))
     return parser
 
 
-def _option(parameter: inspect.Parameter) -> dict[str, object]:
-    kind = parameter.annotation
-    if kind is bool:
-        return {"action": "store_true"}
-    if parameter.default is parameter.empty:
-        option = {"required": True}
-    else:
-        option = {"default": parameter.default, "help": "default: %(default)s"}
-    if get_origin(kind) is UnionType:
-        kind, _ = get_args(kind)
-    if get_origin(kind) is Sequence:
-        (kind,) = get_args(kind)
-        option["nargs"] = "+"
-    if get_origin(kind) is Literal:
-        return {**option, "choices": get_args(kind)}
-    return {**option, "type": _converter(kind)}
-
-
-def _converter(kind: type) -> Callable[[str], object]:
-    return {datetime: datetime.fromisoformat, date: month}.get(kind, kind)
-
-
-def month(text: str) -> date:
-    """Read ``yyyy-MM`` as the month's first day."""
-    return date.fromisoformat(f"{text}-01")
+def _run_query(query: Query, spark: SparkSession, output: str | None, **arguments: object) -> Outcome:
+    result = query(spark, **arguments)
+    return Outcome(store(result, output, overwrite=False) if output else result)

@@ -12,6 +12,7 @@ from farebox.layouts import PAYMENT_TYPES, RAW_TABLES, TAXI_SERVICES, ZONES
 from farebox.operators.quality import all_passed, run_checks
 from farebox.periods import Period
 from farebox.plans import (
+    book_reports,
     books,
     csv_conversion,
     csv_headers,
@@ -31,11 +32,10 @@ from farebox.plans import (
 from farebox.plans.daily_fare import DailyFareJob
 from farebox.plans.daily_volume import DailyVolumeJob
 from farebox.plans.warehouse_models import MODEL_PERIOD
-from farebox.queries import ready_made_queries
 from farebox.sinks.database import Database, DatabaseTable
 from farebox.sinks.files import file_stats, store
 from farebox.sources.csv_lines import read_lines
-from farebox.sources.monthly import MonthlySource, read_matching
+from farebox.sources.monthly import MissingFilesError, MonthlySource, read_matching
 from farebox.sources.pages import CapturedPages, LivePages, PageSource, UrlTemplate
 from farebox.sources.seeds import read_seed
 from farebox.streaming import events, lateness, replay, revenue_mart, sessions, windows
@@ -74,6 +74,13 @@ def _json_file(path: str | None) -> dict[str, str]:
     return json.loads(Path(path).read_text()) if path else {}
 
 
+def _monthly_trips(spark: SparkSession, source: str, service: str, period: Period) -> DataFrame:
+    found = MonthlySource(source).read(spark, [service], period, skip_missing=True)
+    if not found:
+        raise MissingFilesError(f"{source} has no {service} file in the period")
+    return found[service]
+
+
 def _page_source(spark: SparkSession, source: str, connections: int) -> PageSource:
     if "{page_" in source:
         return LivePages(spark, UrlTemplate(source), connections)
@@ -87,16 +94,6 @@ def _streamed(job: StreamJob, follow: bool) -> Outcome:
     return Outcome(job.drain())
 
 
-@command
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> Outcome:
-    """Run a ready-made query over a data folder, and optionally store its result in a new folder."""
-    queries = ready_made_queries()
-    if name not in queries:
-        raise SystemExit(f"Unknown query {name}. Choose from: {', '.join(sorted(queries))}")
-    result = queries[name](spark, data_dir)
-    return Outcome(store(result, output, overwrite=False) if output else result)
-
-
 @command
 def build_warehouse(
     spark: SparkSession,
@@ -149,7 +146,7 @@ def backfill(
     last_month: date,
     services: Sequence[TaxiService] = TAXI_SERVICES,
 ) -> Outcome:
-    """Merge the CSV files of a range of months, given as yyyy-MM. After a stop, run it again."""
+    """Merge the CSV files of a range of months. After a stop, run it again."""
     return _judged(csv_merge.backfill(spark, source, folder, services, first_month, last_month))
 
 
@@ -236,8 +233,8 @@ def rebalance(
     files: int = 4,
 ) -> Outcome:
     """Rewrite monthly Parquet files as folders of even files. See ingest for the source."""
-    found = MonthlySource(source).read(spark, [service], Period(start, end), skip_missing=True)
-    return Outcome(table_layouts.rebalance_months(found[service], output, files) if found else None)
+    trips = _monthly_trips(spark, source, service, Period(start, end))
+    return Outcome(table_layouts.rebalance_months(trips, output, files))
 
 
 @command
@@ -368,7 +365,7 @@ def train_durations(
     spark: SparkSession, source: str, model: str, start: datetime, end: datetime, first_scored_month: date
 ) -> Outcome:
     """Train a duration model on a period's earlier green files and score its later ones."""
-    trips = MonthlySource(source).read(spark, ["green"], Period(start, end), skip_missing=True)["green"]
+    trips = _monthly_trips(spark, source, "green", Period(start, end))
     scored, _ = durations.train_and_score(trips, model, first_scored_month)
     return Outcome(scored.select("file_month", "row_no", "actual_duration", "predicted_duration"))
 
@@ -397,6 +394,14 @@ def load_books(
     return Outcome(catalog.history().orderBy(["load_no", "table_name"], ascending=[False, True]))
 
 
+@command
+def report_books(
+    spark: SparkSession, report: Literal["authors", "languages", "years", "editions", "summary"], folder: str
+) -> Outcome:
+    """Report on the tables that load-books stored."""
+    return Outcome(getattr(book_reports.BookReports(books.BookCatalog(spark, folder).table), report)())
+
+
 @command
 def publish(spark: SparkSession, trips: str, topic: str) -> Outcome:
     """Publish green trips to a topic, which is kafka://host:port/name or a folder."""
@@ -416,7 +421,7 @@ def stream_windows(
     job: Literal["pickup-counts", "hourly-tips"],
     topic: str,
     folder: str,
-    lateness_seconds: float = windows.LATENESS.total_seconds(),
+    allowed_lateness: timedelta = windows.LATENESS,
     backlog: bool = False,
     follow: bool = False,
     database_url: str | None = None,
@@ -430,7 +435,7 @@ def stream_windows(
     table = None
     if database_url:
         table = DatabaseTable(spark, Database(database_url, _json_file(properties_file)), job.replace("-", "_"))
-    allowed = None if backlog else timedelta(seconds=lateness_seconds)
+    allowed = None if backlog else allowed_lateness
     return _streamed(start(open_topic(topic).stream(spark), folder, allowed, table), follow)
 
 
@@ -439,12 +444,12 @@ def stream_sessions(
     spark: SparkSession,
     topic: str,
     folder: str,
-    lateness_seconds: float = windows.LATENESS.total_seconds(),
+    allowed_lateness: timedelta = windows.LATENESS,
     backlog: bool = False,
     follow: bool = False,
 ) -> Outcome:
     """Keep pickup sessions in a keyed table. With --backlog no message is dropped as late."""
-    allowed = None if backlog else timedelta(seconds=lateness_seconds)
+    allowed = None if backlog else allowed_lateness
     return _streamed(sessions.pickup_sessions_job(open_topic(topic).stream(spark), folder, allowed), follow)
 
 
@@ -454,12 +459,12 @@ def stream_in_order(
     job: Literal["late-counts", "closed-sessions"],
     topic: str,
     folder: str,
-    lateness_seconds: float = windows.LATENESS.total_seconds(),
+    allowed_lateness: timedelta = windows.LATENESS,
     follow: bool = False,
 ) -> Outcome:
     """Run a job that judges lateness message by message, on a topic with one order of offsets."""
     start = {"late-counts": lateness.late_counts_job, "closed-sessions": lateness.closed_sessions_job}[job]
-    return _streamed(start(open_topic(topic).stream(spark), folder, timedelta(seconds=lateness_seconds)), follow)
+    return _streamed(start(open_topic(topic).stream(spark), folder, allowed_lateness), follow)
 
 
 @command

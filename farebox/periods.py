@@ -32,6 +32,9 @@ class Period:
     start: datetime
     end: datetime
 
+    def __str__(self) -> str:
+        return f"{self.start.isoformat()}/{self.end.isoformat()}"
+
     @classmethod
     def between(cls, start: str | date, end: str | date) -> Self:
         """Build a period from ISO texts, dates or times. A date means its midnight."""

@@ -1,9 +1,13 @@
 """Reports over the book tables. A repeated book counts each time, and text compares exactly."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.labels import translate_code
+from farebox.operators.frames import union_labelled
 from farebox.operators.nested import DOCUMENT, PARENT_ID, ROW_ID, Shape, split_documents
 from farebox.plans.books import DOCUMENTS_SQL, ROOT, captured_search, search_documents
 from farebox.workspace import lasting_scratch
@@ -22,6 +26,12 @@ LANGUAGE_NAMES = {
     "pol": "Polish",
 }
 
+TOP_AUTHORS = 15
+TOP_LANGUAGES = 10
+FIRST_YEAR = 1997
+LAST_YEAR = 2025
+
+_COUNTED_LISTS = {"author_name": "total_authors", "language": "total_languages"}
 _TEXT = Shape(scalar="string")
 _TEXTS = Shape(items=_TEXT)
 _EDITION = Shape(fields={"key": _TEXT, "language": _TEXTS})
@@ -36,72 +46,96 @@ _REPORTED_FIELDS = Shape(
 )
 
 
-def commonest_items(items: DataFrame, name: str, count: int) -> DataFrame:
-    """Rank the non-null values of a child table by ``book_count``, calling them ``name``."""
-    values = items.where("value IS NOT NULL").groupBy(F.col("value").alias(name))
-    return values.agg(F.count("*").alias("book_count")).orderBy(F.desc("book_count"), name).limit(count)
+@dataclass(frozen=True)
+class BookReports:
+    """The reports over any set of book tables. ``table`` opens one by name, as ``BookCatalog.table`` does."""
+
+    table: Callable[[str], DataFrame]
+
+    def authors(self, count: int = TOP_AUTHORS) -> DataFrame:
+        """Rank the authors by their books."""
+        return self._commonest("books__author_name", "author", count)
+
+    def languages(self, count: int = TOP_LANGUAGES) -> DataFrame:
+        """Rank the books' own languages, not those of their editions, and name them."""
+        codes = self._commonest("books__language", "language_code", count)
+        return codes.withColumn("language_name", translate_code("language_code", LANGUAGE_NAMES))
+
+    def years(self, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
+        """Count the books per year of first publication, from ``first`` through ``last``."""
+        year = F.col("first_publish_year")
+        years = self.table(ROOT).where(year.between(first, last)).groupBy(year.alias("publish_year"))
+        return years.agg(F.count("*").alias("books")).orderBy("publish_year")
+
+    def editions(self) -> DataFrame:
+        """Count each book's distinct editions per language, following the links from child to parent rows."""
+        books = self.table(ROOT).selectExpr(f"{ROW_ID} AS book_id", "key AS book_key")
+        editions = self.table("books__editions__docs").selectExpr(
+            f"{ROW_ID} AS edition_id", f"{PARENT_ID} AS book_id", "key AS edition_key"
+        )
+        languages = self.table("books__editions__docs__language").selectExpr(
+            f"{PARENT_ID} AS edition_id", "value AS language_code"
+        )
+        linked = languages.where("language_code IS NOT NULL").join(editions, "edition_id").join(books, "book_id")
+        return linked.groupBy("book_key", "language_code").agg(F.count_distinct("edition_key").alias("edition_count"))
+
+    def summary(self) -> DataFrame:
+        """Count the books, the distinct authors and the distinct languages."""
+        lists = {kind: self.table(f"{ROOT}__{kind}").select("value") for kind in _COUNTED_LISTS}
+        return _summarize(union_labelled("kind", {ROOT: self.table(ROOT).select(), **lists}))
+
+    def _commonest(self, table: str, name: str, count: int) -> DataFrame:
+        values = self.table(table).where("value IS NOT NULL").groupBy(F.col("value").alias(name))
+        return values.agg(F.count("*").alias("book_count")).orderBy(F.desc("book_count"), name).limit(count)
+
+
+def _summarize(entries: DataFrame) -> DataFrame:
+    """Total a table with a row for each book and for each ``value`` of the counted lists, told by ``kind``."""
+    distinct_values = entries.groupBy("kind", "value").count()
+    return distinct_values.selectExpr(
+        f"zeroifnull(sum(count) FILTER (WHERE kind = '{ROOT}')) AS total_books",
+        *[f"count(value) FILTER (WHERE kind = '{kind}') AS {total}" for kind, total in _COUNTED_LISTS.items()],
+    )
 
 
-def top_authors(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
-    """Find the authors with the most books."""
-    return commonest_items(_book_tables(spark, data_dir)["books__author_name"], "author", count)
+def top_authors(spark: SparkSession, data_dir: str, count: int = TOP_AUTHORS) -> DataFrame:
+    """Find the authors with the most books in the captured searches."""
+    return _captured_reports(spark, data_dir).authors(count)
 
 
-def top_languages(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Find the commonest book languages and give them readable names."""
-    languages = commonest_items(_book_tables(spark, data_dir)["books__language"], "language_code", count)
-    return languages.withColumn("language_name", translate_code("language_code", LANGUAGE_NAMES))
+def top_languages(spark: SparkSession, data_dir: str, count: int = TOP_LANGUAGES) -> DataFrame:
+    """Find the commonest book languages in the captured searches."""
+    return _captured_reports(spark, data_dir).languages(count)
 
 
-def books_per_year(spark: SparkSession, data_dir: str, first: int = 1997, last: int = 2025) -> DataFrame:
-    """Count the books per year of first publication, from ``first`` through ``last``."""
-    years = _book_tables(spark, data_dir)[ROOT].selectExpr("first_publish_year AS publish_year")
-    chosen = years.where(F.col("publish_year").between(first, last))
-    return chosen.groupBy("publish_year").agg(F.count("*").alias("books")).orderBy("publish_year")
+def books_per_year(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
+    """Count the books of the captured searches per year of first publication."""
+    return _captured_reports(spark, data_dir).years(first, last)
 
 
-def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the books, the distinct authors and the distinct languages, parsing each document once."""
-    lists = f"""map(
-        'book', array(''),
-        'author', try_variant_get({DOCUMENT}, '$.author_name', 'array<string>'),
-        'language', try_variant_get({DOCUMENT}, '$.language', 'array<string>')
-    )"""
-    kinds = _documents(spark, data_dir).select(F.explode(F.expr(lists)).alias("kind", "items"))
-    items = kinds.select("kind", F.explode("items").alias("item"))
-    distinct_items = items.groupBy("kind", "item").count()
-    return distinct_items.selectExpr(
-        "zeroifnull(sum(count) FILTER (WHERE kind = 'book')) AS total_books",
-        "count(item) FILTER (WHERE kind = 'author') AS total_authors",
-        "count(item) FILTER (WHERE kind = 'language') AS total_languages",
-    )
+def book_edition_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the languages that each book of the captured searches has editions in."""
+    return _captured_reports(spark, data_dir).editions()
 
 
-def book_edition_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each book's distinct editions per language, following the links from child to parent rows."""
-    tables = _book_tables(spark, data_dir)
-    books = tables[ROOT].selectExpr(f"{ROW_ID} AS book_id", "key AS book_key")
-    editions = tables["books__editions__docs"].selectExpr(
-        f"{ROW_ID} AS edition_id", f"{PARENT_ID} AS book_id", "key AS edition_key"
-    )
-    languages = tables["books__editions__docs__language"].selectExpr(
-        f"{PARENT_ID} AS edition_id", "value AS language_code"
-    )
-    linked = languages.where("language_code IS NOT NULL").join(editions, "edition_id").join(books, "book_id")
-    return linked.groupBy("book_key", "language_code").agg(F.count_distinct("edition_key").alias("edition_count"))
+def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the captured books, authors and languages. Skipping the three tables parses each page only once."""
+    lists = [f"'{kind}', try_variant_get({DOCUMENT}, '$.{kind}', 'array<string>')" for kind in _COUNTED_LISTS]
+    entries = F.explode(F.expr(f"map('{ROOT}', array(''), {', '.join(lists)})")).alias("kind", "items")
+    return _summarize(_documents(spark, data_dir).select(entries).select("kind", F.explode("items").alias("value")))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_documents(captured_search(spark, data_dir), None, lasting_scratch(spark))
 
 
-def _book_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _captured_reports(spark: SparkSession, data_dir: str) -> BookReports:
     """Plan the tables that a load would store, for just the fields that the reports use.
 
     Naming the fields saves the scan that discovers them, and gives a table even to a list that is never
     filled.
     """
-    return split_documents(_documents(spark, data_dir), ROOT, _REPORTED_FIELDS)
+    return BookReports(split_documents(_documents(spark, data_dir), ROOT, _REPORTED_FIELDS).get)
 
 
 def _items_sql(field: str) -> str:

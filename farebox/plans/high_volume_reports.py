@@ -8,21 +8,41 @@ from farebox.functions.times import seconds_between
 from farebox.sources.tables import read_table
 
 
-def longest_duration_days(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Rank days by their longest trip. Nothing is filtered, so the top shows meters left running."""
-    days = read_table(spark, data_dir, "fhvhv_trips").groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
+def days_by_longest_trip(trips: DataFrame, count: int) -> DataFrame:
+    """Rank pickup dates by their greatest duration. Nothing is filtered, so meters left running lead."""
+    days = trips.groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
     seconds = F.max(seconds_between("pickup_datetime", "dropoff_datetime"))
     longest = days.agg(seconds.alias("duration_seconds"), (seconds / 60).alias("duration_minutes"))
     return longest.orderBy(F.desc_nulls_last("duration_seconds"), F.asc_nulls_last("pickup_date")).limit(count)
 
 
-def top_dispatch_bases(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Find the dispatching bases with the most trips. Codes compare exactly, case and padding included."""
-    trips = read_table(spark, data_dir, "fhvhv_trips")
+def busiest_bases(trips: DataFrame, count: int) -> DataFrame:
+    """Rank dispatching bases by their trips. Codes compare exactly, case and padding included."""
     bases = trips.groupBy("dispatching_base_num").agg(F.count("*").alias("trip_count"))
     return bases.orderBy(F.desc("trip_count"), F.asc_nulls_last("dispatching_base_num")).limit(count)
 
 
+def label_by_base(trips: DataFrame) -> DataFrame:
+    """Reduce each trip to the label of its dispatching base, its dates and its locations."""
+    return trips.select(
+        base_label("dispatching_base_num").alias("base_id"),
+        F.to_date("pickup_datetime").alias("pickup_date"),
+        F.to_date("dropoff_datetime").alias("dropoff_date"),
+        "pulocationid",
+        "dolocationid",
+    )
+
+
+def longest_duration_days(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Find the days with the longest high-volume for-hire trips."""
+    return days_by_longest_trip(read_table(spark, data_dir, "fhvhv_trips"), count)
+
+
+def top_dispatch_bases(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Find the dispatching bases with the most high-volume for-hire trips."""
+    return busiest_bases(read_table(spark, data_dir, "fhvhv_trips"), count)
+
+
 def trips_for_license(spark: SparkSession, data_dir: str, license_num: str = "HV0003") -> DataFrame:
     """Extract the times and locations of one operator's trips."""
     trips = read_table(spark, data_dir, "fhvhv_trips").where(F.col("hvfhs_license_num") == license_num)
@@ -30,14 +50,8 @@ def trips_for_license(spark: SparkSession, data_dir: str, license_num: str = "HV
 
 
 def base_id_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each trip by the number of its dispatching base, and reduce its times to dates."""
-    return read_table(spark, data_dir, "fhvhv_trips").select(
-        base_label("dispatching_base_num").alias("base_id"),
-        F.to_date("pickup_datetime").alias("pickup_date"),
-        F.to_date("dropoff_datetime").alias("dropoff_date"),
-        "pulocationid",
-        "dolocationid",
-    )
+    """Label each high-volume for-hire trip with a code derived from its dispatching base."""
+    return label_by_base(read_table(spark, data_dir, "fhvhv_trips"))
 
 
 LONGEST_DURATION_DAYS_SQL = """

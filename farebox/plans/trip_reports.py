@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.times import month_of, seconds_between
-from farebox.sources.tables import TAXI_TRIPS_SQL, read_services, read_trips
+from farebox.periods import Period
+from farebox.sources.tables import TAXI_TRIPS_SQL, picked_up, read_services, read_trips
 
 
-def trips_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trips of each taxi service."""
-    return read_services(spark, data_dir).groupBy("service_type").agg(F.count("*").alias("trip_count"))
-
-
-def trips_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each service's trips per year and per month of their pickup, whichever file they came in."""
-    trips = read_services(spark, data_dir).where("pickup_datetime IS NOT NULL")
+def count_per_year_and_month(trips: DataFrame) -> DataFrame:
+    """Count each service's trips at both grains. The years are added up from the months."""
     months = trips.groupBy("service_type", month_of("pickup_datetime").alias("month")).count()
     periods = months.selectExpr(
         "service_type", "stack(2, 'month', month, 'year', trunc(month, 'year')) AS (grain, period_start)", "count"
@@ -22,32 +17,60 @@ def trips_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.groupBy("service_type", "grain", "period_start").agg(F.sum("count").alias("trip_count"))
 
 
-def trips_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the yellow and the high-volume for-hire trips that start on each day."""
-    trips = read_services(spark, data_dir, ["yellow", "fhvhv"]).where("pickup_datetime IS NOT NULL")
+def count_per_day(trips: DataFrame) -> DataFrame:
+    """Count each service's trips per pickup date."""
     days = trips.groupBy("service_type", F.to_date("pickup_datetime").alias("pickup_date"))
     return days.agg(F.count("*").alias("trip_count"))
 
 
-def short_trips(spark: SparkSession, data_dir: str, miles: float = 1.0) -> DataFrame:
-    """Count each pickup month's green trips of at most ``miles``."""
-    trips = read_trips(spark, data_dir, "green").where("pickup_datetime IS NOT NULL")
+def count_short(trips: DataFrame, miles: float) -> DataFrame:
+    """Count each pickup month's trips of at most ``miles``. A month with only longer ones counts 0."""
     months = trips.groupBy(month_of("pickup_datetime").alias("pickup_month"))
     return months.agg(F.count_if(F.col("trip_distance") <= miles).alias("short_trips"))
 
 
-def longest_distance_day(spark: SparkSession, data_dir: str, implausible_miles: float = 100.0) -> DataFrame:
-    """Find the day of the longest green trip. Distances from ``implausible_miles`` up are meter errors."""
-    trips = read_trips(spark, data_dir, "green").where(F.col("trip_distance") < implausible_miles)
-    days = trips.selectExpr("to_date(pickup_datetime) AS pickup_day", "trip_distance AS max_trip_distance")
+def day_of_farthest_trip(trips: DataFrame, implausible_miles: float) -> DataFrame:
+    """Find the first day with the greatest distance. Those from ``implausible_miles`` up are meter errors."""
+    plausible = trips.where(F.col("trip_distance") < implausible_miles)
+    days = plausible.selectExpr("to_date(pickup_datetime) AS pickup_day", "trip_distance AS max_trip_distance")
     return days.orderBy(F.desc("max_trip_distance"), F.asc_nulls_last("pickup_day")).limit(1)
 
 
+def longest_hours_per_file(trips: DataFrame) -> DataFrame:
+    """Find the greatest positive duration of each ``file_month``."""
+    hours = F.max(seconds_between("pickup_datetime", "dropoff_datetime")) / 3600
+    files = trips.where("dropoff_datetime > pickup_datetime").groupBy("file_month")
+    return files.agg(hours.alias("max_duration_hours"))
+
+
+def trips_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the trips of each taxi service."""
+    return read_services(spark, data_dir).groupBy("service_type").agg(F.count("*").alias("trip_count"))
+
+
+def trips_in_period(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """Count each service's trips per year and per month of their pickup, whichever file they came in."""
+    return count_per_year_and_month(picked_up(read_services(spark, data_dir), period))
+
+
+def trips_on_day(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """Count the yellow and the high-volume for-hire trips that start on each day."""
+    return count_per_day(picked_up(read_services(spark, data_dir, ["yellow", "fhvhv"]), period))
+
+
+def short_trips(spark: SparkSession, data_dir: str, miles: float = 1.0, period: Period | None = None) -> DataFrame:
+    """Count each month's green trips of at most ``miles``."""
+    return count_short(picked_up(read_trips(spark, data_dir, "green"), period), miles)
+
+
+def longest_distance_day(spark: SparkSession, data_dir: str, implausible_miles: float = 100.0) -> DataFrame:
+    """Find the day of the longest plausible green trip."""
+    return day_of_farthest_trip(read_trips(spark, data_dir, "green"), implausible_miles)
+
+
 def longest_trip_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours of the longest trip in each monthly yellow file."""
-    trips = read_trips(spark, data_dir, "yellow").where("dropoff_datetime > pickup_datetime")
-    longest = F.max(seconds_between("pickup_datetime", "dropoff_datetime"))
-    return trips.groupBy("file_month").agg((longest / 3600).alias("max_duration_hours"))
+    return longest_hours_per_file(read_trips(spark, data_dir, "yellow"))
 
 
 TRIPS_PER_SERVICE_SQL = f"SELECT service_type, count(*) AS trip_count FROM ({TAXI_TRIPS_SQL}) GROUP BY ALL"

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from farebox.functions.money import exact_sum, largest_first
 from farebox.functions.times import month_of
 from farebox.operators.dedup import best_per_group
+from farebox.periods import Period
 from farebox.plans.warehouse_models import zone_dimension
-from farebox.sources.tables import read_table, read_trips, table_path
+from farebox.sources.tables import picked_up, read_trips, table_path
 
 
 def with_zone(rows: DataFrame, zones: DataFrame, end: str, how: str) -> DataFrame:
@@ -20,46 +21,67 @@ def with_zone(rows: DataFrame, zones: DataFrame, end: str, how: str) -> DataFram
     return rows.join(names, f"{end}_location_id", how)
 
 
-def top_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for each day, the listed pickup zone whose green trips brought the largest total amount."""
-    trips = read_trips(spark, data_dir, "green").where("pickup_datetime IS NOT NULL")
+def richest_zone_per_day(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Find each day's listed pickup zone with the largest total amount."""
     total = exact_sum("total_amount").alias("total_amount")
     by_id = trips.groupBy(F.to_date("pickup_datetime").alias("pickup_day"), "pickup_location_id").agg(total)
-    named = with_zone(by_id, read_table(spark, data_dir, "taxi_zones"), "pickup", "inner")
-    by_name = named.repartition("pickup_day").groupBy("pickup_day", "pickup_zone").agg(total)
-    return best_per_group(by_name, ["pickup_day"], [largest_first("total_amount"), F.asc_nulls_last("pickup_zone")])
-
-
-def largest_tip_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for each pickup zone and month, where the green trip with the largest tip ended."""
-    zones = read_table(spark, data_dir, "taxi_zones")
-    trips = read_trips(spark, data_dir, "green").where("pickup_datetime IS NOT NULL AND tip_amount IS NOT NULL")
-    routes = trips.groupBy(
-        month_of("pickup_datetime").alias("pickup_month"), "pickup_location_id", "dropoff_location_id"
-    ).agg(F.max("tip_amount").alias("max_tip"))
-    named = with_zone(with_zone(routes, zones, "pickup", "inner"), zones, "dropoff", "inner")
+    # One shuffle by day serves both the sum per name and the ranking.
+    by_name = with_zone(by_id, zones, "pickup", "inner").repartition("pickup_day").groupBy("pickup_day", "pickup_zone")
+    order = [largest_first("total_amount"), F.asc_nulls_last("pickup_zone")]
+    return best_per_group(by_name.agg(total), ["pickup_day"], order)
+
+
+def destination_of_largest_tip(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Find, per month and named pickup zone, the listed dropoff zone of the largest single tip."""
+    month = month_of("pickup_datetime").alias("pickup_month")
+    routes = trips.where("tip_amount IS NOT NULL").groupBy(month, "pickup_location_id", "dropoff_location_id")
+    largest = routes.agg(F.max("tip_amount").alias("max_tip"))
+    named = with_zone(with_zone(largest, zones, "pickup", "inner"), zones, "dropoff", "inner")
     tips = named.where("pickup_zone IS NOT NULL").select("pickup_month", "pickup_zone", "dropoff_zone", "max_tip")
     return best_per_group(tips, ["pickup_month", "pickup_zone"], [F.desc("max_tip"), F.asc_nulls_last("dropoff_zone")])
 
 
-def least_frequent_zones(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Find the zone names with the fewest yellow pickups, among those with any. Lookup ids may be text."""
-    by_id = read_trips(spark, data_dir, "yellow").groupBy("pickup_location_id").count()
-    named = with_zone(by_id, spark.read.parquet(table_path(data_dir, "taxi_zones")), "pickup", "left")
+def quietest_zones(trips: DataFrame, zones: DataFrame, count: int) -> DataFrame:
+    """Rank the zone names that have pickups by how few they have. Nameless locations share null."""
+    named = with_zone(trips.groupBy("pickup_location_id").count(), zones, "pickup", "left")
     by_name = named.groupBy(F.col("pickup_zone").alias("zone_name")).agg(F.sum("count").alias("pickup_count"))
     return by_name.orderBy("pickup_count", F.asc_nulls_first("zone_name")).limit(count)
 
 
-def top_zone_pairs(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Find the commonest routes of high-volume for-hire trips. Those with a nameless end share null."""
-    zones = read_table(spark, data_dir, "taxi_zones")
-    routes = read_trips(spark, data_dir, "fhvhv").groupBy("pickup_location_id", "dropoff_location_id").count()
+def commonest_routes(trips: DataFrame, zones: DataFrame, count: int) -> DataFrame:
+    """Rank the labels ``pickup zone / dropoff zone`` by their trips. Routes with a nameless end share null."""
+    routes = trips.groupBy("pickup_location_id", "dropoff_location_id").count()
     named = with_zone(with_zone(routes, zones, "pickup", "left"), zones, "dropoff", "left")
     label = F.concat("pickup_zone", F.lit(" / "), "dropoff_zone").alias("pu_do_pair")
     pairs = named.groupBy(label).agg(F.sum("count").alias("trip_count"))
     return pairs.orderBy(F.desc("trip_count"), F.asc_nulls_last("pu_do_pair")).limit(count)
 
 
+def top_pickup_zone(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """Find, for each day, the pickup zone whose green trips brought the largest total amount."""
+    return richest_zone_per_day(picked_up(read_trips(spark, data_dir, "green"), period), _zones(spark, data_dir))
+
+
+def largest_tip_dropoff(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """Find, for each pickup zone and month, where the green trip with the largest tip ended."""
+    return destination_of_largest_tip(picked_up(read_trips(spark, data_dir, "green"), period), _zones(spark, data_dir))
+
+
+def least_frequent_zones(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Find the zone names with the fewest yellow pickups."""
+    return quietest_zones(read_trips(spark, data_dir, "yellow"), _zones(spark, data_dir), count)
+
+
+def top_zone_pairs(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Find the commonest pairs of pickup and dropoff zone among high-volume for-hire trips."""
+    return commonest_routes(read_trips(spark, data_dir, "fhvhv"), _zones(spark, data_dir), count)
+
+
+def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the lookup with its stored types, since its ids may be text."""
+    return spark.read.parquet(table_path(data_dir, "taxi_zones"))
+
+
 TOP_PICKUP_ZONE_SQL = """
 SELECT * FROM (
     SELECT lpep_pickup_datetime::DATE AS pickup_day, zone_name AS pickup_zone, sum(total_amount) AS total_amount

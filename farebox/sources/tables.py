@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.layouts import RAW_TABLES, TAXI_SERVICES, ddl
 from farebox.operators.frames import union_labelled, with_canonical_names
+from farebox.periods import Period
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,6 +29,11 @@ def read_services(spark: SparkSession, data_dir: str, services: Sequence[str] =
     return union_labelled("service_type", {name: read_trips(spark, data_dir, name) for name in services})
 
 
+def picked_up(trips: DataFrame, period: Period | None) -> DataFrame:
+    """Keep the trips that start inside ``period`` or, without one, all that have a pickup time."""
+    return trips.where(period.holds("pickup_datetime") if period else "pickup_datetime IS NOT NULL")
+
+
 TAXI_TRIPS_SQL = """
 SELECT 'yellow' AS service_type, 0 AS service_rank,
        * RENAME (tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime)

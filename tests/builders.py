@@ -44,4 +44,6 @@ def send(topic: Path, *messages: tuple) -> None:
     first = 1000 * len(list(topic.glob("*.parquet")))
     names = ("lpep_pickup_datetime", "PULocationID", "tip_amount")
     rows = [(first + index, json.dumps(dict(zip(names, message)))) for index, message in enumerate(messages)]
-    write_rows(str(topic / f"{first}.parquet"), MESSAGE, rows[::-1])
+    unfinished = topic / "_unfinished"
+    write_rows(str(unfinished), MESSAGE, rows[::-1])
+    unfinished.rename(topic / f"{first}.parquet")

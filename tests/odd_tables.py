@@ -223,9 +223,8 @@ def _ride_pages(pick: random.Random) -> Iterator[tuple]:
         "remark": ["[]", [{}]],
     }
     full = [json.dumps([_some_fields(pick, fields) for _ in range(size)]) for size in (30, 2, 30, 5)]
-    responses = [
-        full[0], full[1], "Bad Gateway", full[0][:-9], '{"tip_amount": 1}', "[{}]", full[2], " [ ]\n", full[3], "[]"
-    ]
+    unreadable = ["Bad Gateway", full[0][:-9], '{"tip_amount": 1}']
+    responses = [*full[:2], *unreadable, '[{"tip_amount": "1.5"}, 7, null]', full[2], " [ ]\n", full[3], "[]"]
     yield from zip(range(-3, 100, 3), responses)
 
 

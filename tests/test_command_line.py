@@ -1,6 +1,7 @@
 """Each command runs its job, and its exit status tells whether the data was sound."""
 
 import shlex
+from datetime import date
 
 import pytest
 
@@ -30,7 +31,7 @@ def run(spark, odd_dir, folder):
 @pytest.mark.parametrize(
     ("line", "status", "shown"),
     [
-        ("query --name trips_per_service --data-dir DATA --output OUT", 0, "600"),
+        ("query trips_per_service --data-dir DATA --output OUT", 0, "600"),
         ("load-for-hire --source DATA/fhv_csv_lines.parquet --folder OUT --max-bad-lines 101", 0, "beyond.csv"),
         (f"load-month {LINES} --folder OUT --service green --year 2021 --month 7", 0, "loaded"),
         (f"backfill {LINES} --folder OUT --first-month 2021-01 --last-month 2021-07 --services green", 1, "rejected"),
@@ -48,11 +49,10 @@ def run(spark, odd_dir, folder):
         (f"export-revenue {TRIPS} --year 2020 --table commands_revenue --connector orc", 0, "revenue_monthly_fare"),
         (f"compare-services {TRIPS} {ZONES} --folder OUT --files 2", 0, "Quay"),
         (f"train-durations {MONTHS} {PERIOD} --model OUT --first-scored-month 2022-02", 0, "predicted_duration"),
-        ("load-rides --source DATA/ride_pages.parquet --output OUT", 0, "63"),
-        ("load-books --source DATA/book_pages.parquet --folder OUT --terms 'rare list'", 0, "short_list__jury"),
+        ("load-rides --source DATA/ride_pages.parquet --output OUT", 0, "65"),
         ("publish --trips DATA/green_trips.parquet --topic OUT", 0, ""),
         (f"stream-events {TOPIC} --folder OUT", 0, "status"),
-        (f"stream-windows --job hourly-tips {TOPIC} --folder OUT --lateness-seconds 0.5", 0, "total_tip_amount"),
+        (f"stream-windows --job hourly-tips {TOPIC} --folder OUT --allowed-lateness 0.5", 0, "total_tip_amount"),
         (f"stream-sessions {TOPIC} --folder OUT --backlog", 0, "session_end"),
         (f"stream-in-order --job late-counts {TOPIC} --folder OUT", 0, "late_trips"),
         (f"count-long-trips {TOPIC}", 0, "500"),
@@ -72,6 +72,13 @@ def test_failed_model_tests_fail_the_build_and_a_later_test_run(run):
     assert run(f"build-warehouse {TRIPS} {ZONES} --folder OUT --start 1990-01-01 --end 1991-01-01") == 0
 
 
+def test_loaded_books_can_be_reported_on(run, capsys):
+    assert run("load-books --source DATA/book_pages.parquet --folder OUT --terms whole 'rare list'") == 0
+    assert "books__awards__short_list__jury" in capsys.readouterr().out
+    assert run("report-books --report summary --folder OUT") == 0
+    assert "|42 " in capsys.readouterr().out
+
+
 def test_a_repeated_zone_id_fails_the_seed_load(run, tmp_path):
     write_csv(tmp_path / "zones.csv", ["LocationID,Borough,Zone,service_zone", "1,a,b,c", "1,d,e,f"])
     assert run(f"load-zones --seed {tmp_path}/zones.csv --folder OUT") == 1
@@ -83,6 +90,11 @@ def test_a_nameless_payment_type_fails_a_daily_job_and_its_checks_alone(run, job
     assert run(f"check-daily --job {job} {PERIOD} --folder OUT") == 1
 
 
+def test_a_query_takes_its_parameters_as_options(run, spark, folder):
+    assert run("query short_trips --data-dir DATA --period 2020-03-01/2020-04-01 --miles -8 --output OUT") == 0
+    assert spark.read.parquet(f"{folder}/out").collect() == [(date(2020, 3, 1), 0)]
+
+
 def test_helpers_are_not_offered_as_queries():
     names = ready_made_queries()
     assert "monthly_zone_revenue" in names and not {"united", "raw_inputs", "read_services"} & set(names)

@@ -7,7 +7,7 @@ import pytest
 
 from farebox.layouts import RAW_TABLES
 from farebox.operators.frames import local_frame
-from farebox.plans import books, rides
+from farebox.plans import book_reports, books, rides
 from farebox.sources.pages import CapturedPages, LivePages, UrlTemplate
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -84,3 +84,11 @@ def test_the_audit_counts_the_rows_of_both_loads(spark, odd_dir):
     """
     counts = f"SELECT unnest([1, 2]) AS load_no, table_name, count(*) AS row_count FROM ({tables}) GROUP BY table_name"
     assert_matches_sql(books.books_load_audit(spark, odd_dir).drop("load_id"), counts, odd_dir)
+
+
+def test_reports_over_stored_tables_match_their_sql(spark, odd_dir, folder):
+    catalog = books.BookCatalog(spark, folder)
+    catalog.load(books.captured_search(spark, odd_dir))
+    reports = book_reports.BookReports(catalog.table)
+    assert_matches_sql(reports.summary(), book_reports.CATALOG_SUMMARY_SQL, odd_dir)
+    assert_matches_sql(reports.editions(), book_reports.BOOK_EDITION_LANGUAGES_SQL, odd_dir)

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -9,7 +10,7 @@ from farebox.operators.frames import empty_frame, local_frame
 from farebox.periods import Period
 from farebox.sinks.files import store
 from farebox.sinks.tables import PARTITION, AppendOnlyTable, MutableTable
-from farebox.workspace import scratch
+from farebox.workspace import scratch, shared_root
 from tests.builders import Stop, at
 from tests.comparison import assert_rows
 
@@ -127,3 +128,11 @@ def test_scratch_removes_its_own_folder_and_nothing_else(spark, tmp_path):
     with scratch(spark, str(tmp_path)) as work:
         assert work.keep(spark.range(3)).count() == 3
     assert list(tmp_path.iterdir()) == [neighbour]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_root(named) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))

@@ -88,6 +88,18 @@ def test_live_input_drops_only_messages_whose_window_has_closed(messages, topic,
     assert "Dropped 1 updates" in caplog.text
 
 
+def test_a_followed_job_takes_messages_as_they_arrive(messages, topic, folder):
+    job = windows.hourly_tips_job(messages, folder)
+    query = job.follow("100 milliseconds")
+    try:
+        for total in (1.5, 3.0):
+            send(topic, ("2025-10-01 00:10:00", 1, 1.5))
+            query.processAllAvailable()
+            assert_rows(job.result(), [(at("2025-10-01"), total)])
+    finally:
+        query.stop()
+
+
 def test_windows_can_be_kept_in_a_database(spark, messages, topic, folder):
     table = DatabaseTable(spark, Database.embedded(f"{folder}/database"), "tips_by_hour")
     for batch in ([("2025-10-01 00:10:00", 1, 0.1)], [("2025-10-01 00:20:00", None, 0.2), ("2025-10-01 01:00:00", 1)]):
