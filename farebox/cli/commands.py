@@ -41,6 +41,7 @@ from farebox.sources.seeds import read_seed
 from farebox.streaming import events, lateness, replay, revenue_mart, sessions, windows
 from farebox.streaming.jobs import StreamJob
 from farebox.streaming.topics import open_topic
+from farebox.workspace import scratch
 
 TaxiService = Literal["yellow", "green"]
 
@@ -126,7 +127,8 @@ def load_for_hire(
     spark: SparkSession, source: str, folder: str, max_bad_lines: int = for_hire.MAX_BAD_LINES
 ) -> Outcome:
     """Load concatenated for-hire CSV files within a budget of bad lines, and stage their trips."""
-    raw = for_hire.load_raw(read_lines(spark, source), folder, max_bad_lines)
+    with scratch(spark) as work:
+        raw = for_hire.load_raw(read_lines(spark, source, work), folder, max_bad_lines)
     for_hire.build_staging(raw.trips, folder)
     return _judged(raw.report())
 
@@ -176,14 +178,18 @@ def convert_csv(
 @command
 def unite_csv(spark: SparkSession, source: str, folder: str) -> Outcome:
     """Combine CSV files of any layout by their header names."""
-    store(csv_headers.unite_by_header(read_lines(spark, source), f"{folder}/files"), f"{folder}/trips")
+    with scratch(spark) as work:
+        store(csv_headers.unite_by_header(read_lines(spark, source, work), f"{folder}/files"), f"{folder}/trips")
     return _judged(spark.read.parquet(f"{folder}/files"))
 
 
 @command
-def infer_schema(spark: SparkSession, source: str, sample_lines: int = csv_headers.SAMPLE_LINES) -> Outcome:
-    """Propose column types for CSV files."""
-    types = csv_headers.infer_types(read_lines(spark, source), sample_lines)
+def infer_schema(
+    spark: SparkSession, source: str, output: str, sample_lines: int = csv_headers.SAMPLE_LINES
+) -> Outcome:
+    """Propose column types for CSV files, and store them as a table."""
+    with scratch(spark) as work:
+        types = store(csv_headers.infer_types(read_lines(spark, source, work), sample_lines), output)
     return Outcome(types.orderBy("file_name", "column_index"))
 
 

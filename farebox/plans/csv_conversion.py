@@ -15,7 +15,7 @@ from farebox.operators.frames import union_all
 from farebox.sinks.files import balance, store
 from farebox.sources.csv_lines import parse_lines, parsed_lines_sql, read_monthly_lines
 from farebox.sources.tables import table_path
-from farebox.workspace import new_folder
+from farebox.workspace import new_folder, scratch
 
 FOLDERS = ("service", "file_year", "file_month_no")
 TAXI_FILES_PER_MONTH = 4
@@ -39,14 +39,20 @@ def convert_files(
     ``source`` is a tree of plain or gzip CSV files, or a table of their lines. All months are converted
     by one job. An existing ``output`` is refused unless ``overwrite`` is set.
     """
+    with scratch(spark) as work:
+        trips = _typed_trips(read_monthly_lines(spark, source, work, services), services)
+        balanced = balance(trips, FOLDERS, files, identity=["file_name", "line_no"]).drop("file_name", "line_no")
+        return store(balanced, output, FOLDERS, overwrite=overwrite, compression=compression)
+
+
+def _typed_trips(lines: DataFrame, services: Sequence[str]) -> DataFrame:
+    """Parse each service's lines by its own layout, and put the folder columns first."""
     typed = union_all(
-        parse_lines(read_monthly_lines(spark, source, [name]), MONTHLY_CSV[name]).withColumnsRenamed(_TIME_NAMES)
-        for name in services
+        parse_lines(lines.where(F.col("service") == service), MONTHLY_CSV[service]).withColumnsRenamed(_TIME_NAMES)
+        for service in services
     )
     placed = typed.withColumns({"file_year": F.year("file_month"), "file_month_no": F.month("file_month")})
-    fields = typed.drop("file_name", "line_no", "service", "file_month").columns
-    balanced = balance(placed, FOLDERS, files, identity=["file_name", "line_no"]).select(*FOLDERS, *fields)
-    return store(balanced, output, FOLDERS, overwrite=overwrite, compression=compression)
+    return placed.select(*FOLDERS, *typed.drop("service", "file_month").columns)
 
 
 def taxi_csv_to_parquet(spark: SparkSession, data_dir: str, files: int | None = TAXI_FILES_PER_MONTH) -> DataFrame:

@@ -58,12 +58,12 @@ def merge_files(spark: SparkSession, source: str, folder: str, service: str, mon
     ``source`` is a tree of plain or gzip CSV files, or a table of their lines. ``rows_inserted`` counts a
     file's rows in the target, whichever run put them there, so a repeated run gives the same report.
     """
-    lines = read_monthly_lines(spark, source, [service], months)
     layout = file_layout(service)
     hashed = ["vendorid", *_time_columns(service), "pulocationid", "dolocationid", "fare_amount", "trip_distance"]
     row_id = row_hash({name: layout[name] for name in hashed})
     run_log = f"{folder}/{service}_runs/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     with scratch(spark) as work:
+        lines = read_monthly_lines(spark, source, work, [service], months)
         validated = work.keep(validate_lines(lines, layout).withColumn("unique_row_id", row_id))
         verdicts = store(judge_files(lines, validated, max_bad_lines=0), run_log)
         rows = accepted_lines(validated, verdicts).withColumnRenamed("file_name", "filename")

@@ -75,7 +75,8 @@ class DailyVolumeJob:
         """Refresh all layers for a period, and return the verdicts of the checks.
 
         Every run numbers its trips from 0, so only its own load is staged: in another load the same
-        id may be another trip. Nothing is written if a monthly file is missing.
+        id may be another trip. The period then holds just the given services. Nothing is written if a
+        monthly file is missing.
         """
         loaded = ingest_numbered(source, self.layers.ingestion, period, services)
         self.layers.staging.replace_period(stage_latest(loaded, self.layers.load_lookup(payment_types)), period)

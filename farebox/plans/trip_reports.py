@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.times import month_of, seconds_between
+from farebox.layouts import TAXI_SERVICES
+from farebox.operators.frames import row_counts
 from farebox.periods import Period
 from farebox.sources.tables import TAXI_TRIPS_SQL, picked_up, read_services, read_trips
 
@@ -44,8 +46,9 @@ def longest_hours_per_file(trips: DataFrame) -> DataFrame:
 
 
 def trips_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the trips of each taxi service."""
-    return read_services(spark, data_dir).groupBy("service_type").agg(F.count("*").alias("trip_count"))
+    """Count the trips of each taxi service that has any, without reading a column."""
+    counts = row_counts("service_type", {service: read_trips(spark, data_dir, service) for service in TAXI_SERVICES})
+    return counts.where("row_count > 0").withColumnRenamed("row_count", "trip_count")
 
 
 def trips_in_period(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:

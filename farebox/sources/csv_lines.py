@@ -21,7 +21,7 @@ from farebox.functions.parsing import parse_field
 from farebox.layouts import RAW_TABLES, Layout, ddl
 from farebox.operators.frames import empty_frame, local_frame, with_computed_once
 from farebox.periods import Period
-from farebox.workspace import lasting_scratch
+from farebox.workspace import Scratch, lasting_scratch
 
 log = logging.getLogger(__name__)
 
@@ -30,24 +30,25 @@ _FILES = {"uri": "string", "file_name": "string", "service": "string", "file_mon
 _MONTHLY_NAME = re.compile(r"([a-z]+)_tripdata_(\d{4})[-_](0[1-9]|1[0-2])")
 _MONTHLY_FOLDER = re.compile(r"[/=]([a-z]+)/(?:\w+=)?(\d{4})/(?:\w+=)?(0?[1-9]|1[0-2])$")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-_LINES_PER_SHARE = 10_000
+_LINES_PER_PIECE = 500_000
 _NAMES_IN_LOG = 20
 
 
-def read_lines(spark: SparkSession, source: str, files: Column | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, source: str, work: Scratch | None = None, files: Column | None = None) -> DataFrame:
     """Read ``file_name``, ``line_no`` (from 1), ``line_text``, ``service`` and ``file_month``.
 
     ``files`` is a condition on name, service or month; other files are not opened. Service and month come
     from a name like ``green_tripdata_2020-04.csv``, or else from folders like ``green/2020/04``, which then
-    become the start of the name. Otherwise they are null.
+    become the start of the name. Otherwise they are null. CSV files are unpacked into ``work`` or, without
+    it, into a folder that stays.
     """
     files = F.lit(True) if files is None else files
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(ddl(_LINES)).parquet(source).where(files)
-    return _read_files(spark, source, files)
+    return _read_files(spark, source, files, work or lasting_scratch(spark))
 
 
-def _read_files(spark: SparkSession, source: str, condition: Column) -> DataFrame:
+def _read_files(spark: SparkSession, source: str, condition: Column, work: Scratch) -> DataFrame:
     found = spark.read.text(source, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}").inputFiles()
     chosen = local_frame(spark, [_describe_file(uri) for uri in found], _FILES).where(condition)
     files = chosen.collect()
@@ -56,11 +57,7 @@ def _read_files(spark: SparkSession, source: str, condition: Column) -> DataFram
     if repeated := [name for name, count in Counter(file.file_name for file in files).items() if count > 1]:
         raise ValueError(f"Several files below {source} go by the name {repeated[0]}")
     paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file.uri)) for file in files]
-    lines = _numbered_lines(spark.read.text(paths), chosen)
-    if any(path.endswith(".gz") for path in paths):
-        # One task must unpack a whole gzip file, but all can share the much greater work of parsing it.
-        return lines.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_SHARE))
-    return lines
+    return _numbered_lines(spark.read.text(paths), chosen, work)
 
 
 def _describe_file(uri: str) -> tuple[str, str, str | None, date | None]:
@@ -72,20 +69,20 @@ def _describe_file(uri: str) -> tuple[str, str, str | None, date | None]:
     return uri, name if by_name else f"{service}_tripdata_{month:%Y-%m}_{name}", service, month
 
 
-def _numbered_lines(text: DataFrame, files: DataFrame) -> DataFrame:
+def _numbered_lines(text: DataFrame, files: DataFrame, work: Scratch) -> DataFrame:
     """Number the lines of each file, although a large one is read as many blocks.
 
-    A task counts up within a block, so a first pass need only find each block's first count and length.
+    A task counts up within a block, so each block's first count and length give its line numbers. The
+    counts are written down, because Spark cuts other blocks when executors come or go. That also unpacks a
+    gzip file only once, into pieces that many tasks can parse.
     """
     block = ["file_path", "file_block_start"]
-    counted = text.selectExpr(
-        "value AS line_text", *[f"_metadata.{name}" for name in block], "monotonically_increasing_id() AS counter"
-    )
+    columns = ["value AS line_text", "monotonically_increasing_id() AS counter", *[f"_metadata.{c}" for c in block]]
+    counted = work.keep(text.selectExpr(*columns), max_file_rows=_LINES_PER_PIECE)
     blocks = counted.groupBy(*block).agg(F.min("counter").alias("first"), F.count("*").alias("length"))
     lines_so_far = F.sum("length").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     shifts = blocks.select(*block, (lines_so_far - F.col("length") - F.col("first") + 1).alias("shift"))
-    described = shifts.join(files, _without_scheme("file_path") == _without_scheme("uri"))
-    per_block = lasting_scratch(text.sparkSession).keep(described)
+    per_block = work.keep(shifts.join(files, _without_scheme("file_path") == _without_scheme("uri")))
     return counted.join(per_block, block).withColumn("line_no", F.expr("counter + shift")).select(*_LINES)
 
 
@@ -95,11 +92,11 @@ def _without_scheme(uri: str) -> Column:
 
 
 def read_monthly_lines(
-    spark: SparkSession, source: str, services: Sequence[str], months: Period | None = None
+    spark: SparkSession, source: str, work: Scratch, services: Sequence[str], months: Period | None = None
 ) -> DataFrame:
     """Read the lines of the services' monthly files, optionally only those of some months."""
     files = F.col("service").isin(*services)
-    return read_lines(spark, source, files & months.holds("file_month") if months else files)
+    return read_lines(spark, source, work, files & months.holds("file_month") if months else files)
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:

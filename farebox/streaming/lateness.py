@@ -59,12 +59,20 @@ def _slot(folder: str, name: str, batch_id: int) -> str:
     return f"{folder}/{name}/{batch_id % 2}"
 
 
+def _in_one_order(messages: DataFrame) -> DataFrame:
+    """Fail on a topic with several partitions, whose offsets say nothing about which message came first."""
+    if "msg_partition" not in messages.columns:
+        return messages
+    single = F.assert_true(F.col("msg_partition") == 0, "Arrival order needs a topic with a single partition")
+    return messages.where(single.isNull())
+
+
 def _in_arrival_order(
     messages: DataFrame, folder: str, lateness: timedelta, handle: Callable[[DataFrame, int, datetime], None]
 ) -> DataStreamWriter:
     """Call ``handle`` with each batch's events and their ``watermark``, its number, and the watermark after it."""
     spark = messages.sparkSession
-    decoded = decode_messages(messages, ["event_time", "pulocationid"]).where("event_time IS NOT NULL")
+    decoded = decode_messages(_in_one_order(messages), ["event_time", "pulocationid"]).where("event_time IS NOT NULL")
 
     def stamp(events: DataFrame, batch_id: int) -> None:
         before = Progress.load(spark, _slot(folder, "progress", batch_id - 1)) if batch_id else Progress()
@@ -142,7 +150,7 @@ def closed_sessions_job(
 
 def lateness_profile(messages: DataFrame) -> DataFrame:
     """Count the messages by the least of ``LATENESS_STEPS`` that lets them in; null if none does."""
-    decoded = decode_messages(messages, ["event_time"]).where("event_time IS NOT NULL")
+    decoded = decode_messages(_in_one_order(messages), ["event_time"]).where("event_time IS NOT NULL")
     events = lasting_scratch(messages.sparkSession).keep(decoded.select("msg_offset", "event_time"))
     ordered = with_earlier_max(events, "newest", "event_time", "msg_offset")
     behind = ordered.select(F.greatest(seconds_between("event_time", "newest"), F.lit(0)).alias("behind"))

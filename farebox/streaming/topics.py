@@ -87,8 +87,8 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Reduce the rows of Spark's Kafka source to messages."""
-    return records.selectExpr("offset AS msg_offset", "CAST(value AS string) AS payload")
+    """Reduce the rows of Spark's Kafka source to messages. Their offsets count within ``msg_partition``."""
+    return records.selectExpr("offset AS msg_offset", "CAST(value AS string) AS payload", "partition AS msg_partition")
 
 
 def open_topic(address: str) -> Topic:

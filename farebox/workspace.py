@@ -41,10 +41,10 @@ class Scratch:
     spark: SparkSession
     folder: str
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return the written copy."""
+    def keep(self, rows: DataFrame, max_file_rows: int = 0) -> DataFrame:
+        """Compute ``rows`` once and return the written copy, optionally cut into files of limited length."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.option("maxRecordsPerFile", max_file_rows).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

@@ -37,7 +37,7 @@ def run(spark, odd_dir, folder):
         (f"backfill {LINES} --folder OUT --first-month 2021-01 --last-month 2021-07 --services green", 1, "rejected"),
         (f"convert-csv {LINES} --output OUT --services fhvhv --size-files", 0, "avg_mb"),
         (f"unite-csv {LINES} --folder OUT", 1, "rejected"),
-        (f"infer-schema {LINES}", 0, "timestamp"),
+        (f"infer-schema {LINES} --output OUT", 0, "timestamp"),
         ("load-database --url 'jdbc:derby:memory:commands;create=true' --trips DATA/green_trips.parquet", 0, ""),
         ("set-up-tables --name commands_trips --uri DATA --patterns yellow_*", 0, "external"),
         ("partition-trips --trips DATA/yellow_trips.parquet --output OUT", 0, ""),

@@ -9,6 +9,7 @@ from farebox.plans import csv_conversion, csv_merge, for_hire
 from farebox.sinks.files import file_stats
 from farebox.sinks.tables import AppendOnlyTable
 from farebox.sources.csv_lines import read_lines, read_monthly_lines
+from farebox.workspace import lasting_scratch
 from tests.builders import Stop, at, csv_line, write_csv
 from tests.comparison import assert_rows
 
@@ -46,10 +47,18 @@ def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path, t
     assert_rows(read_lines(spark, str(tmp_path)), expected)
 
 
+def test_line_numbers_hold_when_spark_later_splits_the_file_differently(spark, tmp_path, tiny_blocks):
+    lines = [f"line {number}" for number in range(100)]
+    write_csv(tmp_path / "plain.csv", lines)
+    numbered = read_lines(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    assert_rows(numbered.select("line_no", "line_text"), enumerate(lines, start=1))
+
+
 def test_files_of_other_services_are_never_opened(spark, tmp_path):
     write_csv(tmp_path / "green" / "2020" / "04" / "part.csv.gz", ["header"])
     (tmp_path / "yellow_tripdata_2020_04.csv.gz").write_bytes(b"not gzip")
-    lines = read_monthly_lines(spark, str(tmp_path), ["green"])
+    lines = read_monthly_lines(spark, str(tmp_path), lasting_scratch(spark), ["green"])
     assert_rows(lines, [("green_tripdata_2020-04_part.csv", 1, "header", "green", date(2020, 4, 1))])
 
 

@@ -164,8 +164,16 @@ def test_offsets_keep_rising_from_one_publication_to_the_next(spark, topic):
 
 def test_kafka_addresses_and_records_are_understood(spark):
     assert open_topic("kafka://one:9092,two:9092/trips") == KafkaTopic("one:9092,two:9092", "trips")
-    records = local_frame(spark, [(4, "ü".encode()), (5, None)], {"offset": "bigint", "value": "binary"})
-    assert_rows(from_kafka_records(records), [(4, "ü"), (5, None)])
+    layout = {"partition": "int", "offset": "bigint", "value": "binary"}
+    records = local_frame(spark, [(0, 4, "ü".encode()), (1, 4, None)], layout)
+    assert_rows(from_kafka_records(records), [(4, "ü", 0), (4, None, 1)])
+
+
+def test_arrival_order_is_not_guessed_across_partitions(messages, topic, folder):
+    send(topic, ("2025-10-01 00:00:00", 1), ("2025-10-01 00:00:01", 1))
+    partitioned = messages.selectExpr("*", "msg_offset AS msg_partition")
+    with pytest.raises(StreamingQueryException, match="single partition"):
+        lateness.late_counts_job(partitioned, folder).drain()
 
 
 def test_the_mart_takes_each_file_once_and_rewrites_only_affected_months(spark, tmp_path):

@@ -99,6 +99,19 @@ def test_a_database_load_replaces_the_table_and_nulls_invalid_times(spark, folde
     assert_rows(table.read(), [(at("2020-03-08 02:30"), " n"), (None, None)])
 
 
+def test_a_database_load_that_inserted_rows_twice_is_done_again(spark, folder, monkeypatch):
+    write, loads = DatabaseTable._write, []
+
+    def write_twice_at_first(table, rows, mode):
+        write(table, rows if loads else rows.union(rows), mode)
+        loads.append(mode)
+
+    monkeypatch.setattr(DatabaseTable, "_write", write_twice_at_first)
+    table = DatabaseTable(spark, Database.embedded(f"{folder}/database"), "numbers")
+    assert table.replace(spark.range(2)) == 2
+    assert_rows(table.read(), [(0,), (1,)])
+
+
 def test_a_table_can_be_saved_through_another_connector(spark, folder):
     url = Database.embedded(f"{folder}/database").url
     assert_rows(replace_table(spark.range(2), "exported", "jdbc", {"url": url}), [(0,), (1,)])
