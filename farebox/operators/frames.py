@@ -38,14 +38,12 @@ def with_canonical_names(rows: DataFrame) -> DataFrame:
 
 def empty_frame(spark: SparkSession, layout: Layout) -> DataFrame:
     """Return a typed table without rows."""
-    return conform(spark.range(0).select(), layout).limit(0)
+    return local_frame(spark, [], layout)
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], layout: Layout) -> DataFrame:
     """Turn a few local rows into a table. Going through Arrow lets the planner see its size."""
-    if not rows:
-        return empty_frame(spark, layout)
-    columns = [pa.array(values) for values in zip(*rows)]
+    columns = [pa.array([row[index] for row in rows]) for index in range(len(layout))]
     return spark.createDataFrame(pa.table(columns, names=list(layout)), ddl(layout))
 
 

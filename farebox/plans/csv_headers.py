@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farebox.functions.names import SPELLINGS, header_names, header_position
 from farebox.functions.parsing import is_spelled_as, parse_field
 from farebox.layouts import Layout
+from farebox.operators.salting import count_key_rows, salted_join
 from farebox.sinks.files import store
 from farebox.sources.csv_lines import field_sql, log_rejected, read_lines
 from farebox.sources.tables import table_path
@@ -26,9 +27,10 @@ SAMPLE_LINES = 1000
 def locate_columns(lines: DataFrame, wanted: Layout, required: str) -> DataFrame:
     """Give each file the ``positions`` of the wanted columns, and reject it if it lacks ``required``."""
     headers = lines.where("line_no = 1").select("file_name", header_names(F.col("line_text")).alias("names"))
+    files = lines.groupBy("file_name").agg(count_key_rows()).join(headers, "file_name", "left")
     positions = F.struct(*[header_position(F.col("names"), name).alias(name) for name in wanted])
     status = F.when(F.isnull(f"positions.{required}"), "rejected").otherwise("loaded")
-    return headers.select("file_name", positions.alias("positions")).withColumn("status", status)
+    return files.withColumn("positions", positions).withColumn("status", status).drop("names")
 
 
 def unite_by_header(
@@ -41,7 +43,7 @@ def unite_by_header(
     """
     verdicts = store(locate_columns(lines, wanted, required), verdicts_path)
     log_rejected(verdicts)
-    data = lines.where("line_no <> 1").join(verdicts.where("status = 'loaded'"), "file_name")
+    data = salted_join(lines, verdicts, "file_name", identity=["line_no"]).where("line_no <> 1 AND status = 'loaded'")
     typed = [parse_field(F.get("fields", f"positions.{name}"), wanted[name]).alias(name) for name in wanted]
     return data.withColumn("fields", F.split("line_text", ",")).select("file_name", "line_no", "service", *typed)
 

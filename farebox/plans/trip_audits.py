@@ -18,6 +18,7 @@ from farebox.operators.quality import (
     positive,
     valid_duration,
 )
+from farebox.operators.salting import KEY_ROWS, count_key_rows, salted_join
 from farebox.periods import Period
 from farebox.plans.warehouse import PAYMENT_TYPE_IDS
 from farebox.plans.warehouse_models import JOURNEY, MODEL_PERIOD, TRIP_KEY
@@ -58,8 +59,8 @@ def sharing_a_journey(trips: DataFrame, work: Scratch) -> DataFrame:
     Journeys that merely share a hash stay in, so the caller must still compare full keys.
     """
     hashed = trips.withColumn("journey_hash", F.xxhash64(*JOURNEY))
-    shared = work.keep(hashed.groupBy("journey_hash").count().where("count > 1").drop("count"))
-    return hashed.join(shared, "journey_hash", "left_semi").drop("journey_hash")
+    shared = work.keep(hashed.groupBy("journey_hash").agg(count_key_rows()).where(F.col(KEY_ROWS) > 1))
+    return salted_join(hashed, shared, "journey_hash", identity=["row_no"], how="left_semi").drop("journey_hash")
 
 
 def repeated_keys(trips: DataFrame) -> DataFrame:
@@ -80,14 +81,7 @@ def group_identical_trips(trips: DataFrame, path: str) -> DataFrame:
     """
     with scratch(trips.sparkSession) as work:
         rows = work.keep(_with_both_keys(sharing_a_journey(trips.where("pickup_datetime IS NOT NULL"), work)))
-        # Tying the trip keys of a fare key to the least of them connects them all without pairing them.
-        least = rows.groupBy("fare_key").agg(F.min("trip_key").alias("least"), F.max("trip_key").alias("most"))
-        hubs = work.keep(least.where("least < most").drop("most"))
-        roots = connected_components(rows.join(hubs, "fare_key").select("trip_key", "least"), work)
-        rooted = rows.join(roots, F.expr("trip_key = node"), "left")
-        members = rooted.selectExpr("coalesce(root, trip_key) AS group_id", "member")
-        sizes = members.groupBy("group_id").agg(F.min("member").alias("lead"), F.count("*").alias("group_size"))
-        grouped = members.join(work.keep(sizes.where("group_size > 1")), "group_id").selectExpr(
+        grouped = salted_join(rows, _groups_of_trip_keys(rows, work), "trip_key", identity=["member"]).selectExpr(
             "member.service_type AS taxi_type",
             "member.row_no",
             "lead.service_type AS lead_taxi_type",
@@ -97,6 +91,22 @@ def group_identical_trips(trips: DataFrame, path: str) -> DataFrame:
         return store(grouped, path)
 
 
+def _groups_of_trip_keys(rows: DataFrame, work: Scratch) -> DataFrame:
+    """Give each trip key in a group of two or more rows that group's ``lead`` and ``group_size``.
+
+    Copies collapse into one link between a trip key and a fare key, so their number doesn't weigh here.
+    """
+    links = work.keep(rows.groupBy("trip_key", "fare_key").agg(F.min("member").alias("lead"), count_key_rows()))
+    # Tying the trip keys of a fare key to the least of them connects them all without pairing them.
+    hubs = links.groupBy("fare_key").agg(F.min("trip_key").alias("hub"))
+    roots = connected_components(links.join(hubs, "fare_key").select("trip_key", "hub"), work)
+    totals = [F.min("lead").alias("lead"), F.sum(KEY_ROWS).alias(KEY_ROWS)]
+    keys = links.groupBy("trip_key").agg(*totals).join(roots.toDF("trip_key", "root"), "trip_key", "left")
+    keys = keys.withColumn("root", F.coalesce("root", "trip_key"))
+    groups = keys.groupBy("root").agg(*totals).withColumnRenamed(KEY_ROWS, "group_size")
+    return work.keep(keys.drop("lead").join(groups.where("group_size > 1"), "root").drop("root"))
+
+
 def _with_both_keys(trips: DataFrame) -> DataFrame:
     return trips.withColumn("fare_amount", without_negative_zero("fare_amount")).select(
         F.struct(service_rank("service_type").alias("service_rank"), "row_no", "service_type").alias("member"),

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farebox import storage
 from farebox.layouts import Layout, ddl
@@ -35,8 +36,7 @@ def create_external_table(
         # Spark refuses a location that matches nothing, but accepts a filter that does.
         options = {"path": uri, "pathGlobFilter": any_pattern, "recursiveFileLookup": "true"}
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    schema = conform(spark.range(0), layout).schema
-    return spark.catalog.createTable(name, source="parquet", schema=schema, **options)
+    return spark.catalog.createTable(name, source="parquet", schema=StructType.fromDDL(ddl(layout)), **options)
 
 
 def replace_table(

@@ -89,7 +89,7 @@ def pack(rows: DataFrame, folder: str) -> DataFrame:
     places = local_frame(spark, line, {**dict(counted.dtypes), "_start": "bigint"})
     # Exact copies are spread by the task that they come from, which is the same when that task runs again.
     place = F.col("_start") + F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_rows")
-    placed = rows.join(places, F.col(folder).eqNullSafe(F.col("_folder")), "left")
+    placed = rows.join(F.broadcast(places), F.col(folder).eqNullSafe(F.col("_folder")), "left")
     assigned = placed.select(*rows.columns, (place * tasks / max(1, total)).cast("int").alias("_task"))
     return assigned.repartitionById(tasks, "_task").drop("_task")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from farebox import storage
 from farebox.layouts import Layout, ddl
 from farebox.operators.frames import conform, empty_frame
+from farebox.operators.salting import KEY_ROWS, may_be_hot, salted_join
 from farebox.periods import Grain, Period, first_day
 from farebox.sinks.files import pack, save
 from farebox.workspace import scratch
@@ -104,8 +105,9 @@ class AppendOnlyTable(CalendarTable):
     def append(self, rows: DataFrame) -> str:
         """Add all rows, also if they are stored already, and return the id of the load."""
         load_id = uuid.uuid4().hex
-        packed = pack(self._placed(conform(rows, self.layout)), PARTITION)
-        self._write_folders(packed.withColumn(LOAD_ID, F.lit(load_id)), LOAD_ID)
+        # Columns that won't be stored, such as a line number, still help to spread copies over tasks.
+        packed = pack(self._placed(conform(rows, {**dict(rows.dtypes), **self.layout})), PARTITION)
+        self._write_folders(packed.select(*self.layout, PARTITION, F.lit(load_id).alias(LOAD_ID)), LOAD_ID)
         return load_id
 
     def insert_new(self, rows: DataFrame, key: str, delivery: str) -> DataFrame:
@@ -120,16 +122,18 @@ class AppendOnlyTable(CalendarTable):
         elsewhere = self.partitions() - searched
         claims = rows.selectExpr(key, f"{delivery} AS _delivery", "false AS _stored")
         claims = claims.union(self._read_partitions(searched).selectExpr(key, "NULL", "true"))
-        claimed = claims.groupBy(F.col(key).alias("_key")).agg(
+        claimed = claims.groupBy(key).agg(
             F.min("_delivery").alias("_first"),
             F.max("_delivery").alias("_last"),
             F.max("_stored").alias("_stored"),
+            F.count("_delivery").alias(KEY_ROWS),
         )
+        is_contested = F.expr(f"_first < _last OR (_stored AND {KEY_ROWS} > 0)")
         with scratch(self.spark) as work:
             # Few keys are contested, so the wide rows usually pass this join without a shuffle.
-            contested = work.keep(claimed.where("_first < _last OR (_stored AND _first IS NOT NULL)"))
-            beaten = F.expr(f"{key} = _key AND (_stored OR {delivery} > _first)")
-            self.append(rows.join(contested, beaten, "left_anti"))
+            contested = work.keep(claimed.where(is_contested | may_be_hot()))
+            judged = salted_join(rows, contested, key, identity=rows.columns, how="left")
+            self.append(judged.where(f"_stored IS NULL OR (NOT _stored AND {delivery} = _first)"))
         return self._read_partitions(self.partitions() - elsewhere)
 
     def read_load(self, load_id: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from farebox.functions.parsing import parse_field
 from farebox.layouts import RAW_TABLES, Layout, ddl
 from farebox.operators.frames import empty_frame, local_frame, with_computed_once
+from farebox.operators.salting import KEY_ROWS, salted_join
 from farebox.periods import Period
 from farebox.workspace import Scratch, lasting_scratch
 
@@ -148,8 +149,9 @@ def judge_files(lines: DataFrame, validated: DataFrame, max_bad_lines: int) -> D
 
 def accepted_lines(validated: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Keep the good lines of the files that ``judge_files`` did not reject."""
-    rejected = verdicts.where("status = 'rejected'").select("file_name")
-    return validated.where("defect IS NULL").drop("defect").join(rejected, "file_name", "left_anti")
+    statuses = verdicts.select("file_name", "status", F.col("data_lines").alias(KEY_ROWS))
+    good = salted_join(validated.where("defect IS NULL"), statuses, "file_name", identity=["line_no"])
+    return good.where("status = 'loaded'").drop("defect", "status")
 
 
 def log_rejected(verdicts: DataFrame) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from farebox.layouts import ddl
 from farebox.operators.frames import local_frame, union_all
+from farebox.operators.salting import count_key_rows, salted_join
 from farebox.workspace import Scratch
 
 PAGE_SIZE = 100
@@ -54,9 +55,11 @@ def _answered(pages: DataFrame) -> DataFrame:
     return pages.drop("error")
 
 
-def _totals(first_pages: DataFrame, total_field: str) -> DataFrame:
-    total = F.try_variant_get(F.try_parse_json("response"), f"$.{total_field}", "bigint")
-    return first_pages.select("search_term", total.alias("total"))
+def _totals(pages: DataFrame, total_field: str) -> DataFrame:
+    """Give each search the ``total`` that its first page states. Other pages are only counted."""
+    stated = F.try_variant_get(F.try_parse_json("response"), f"$.{total_field}", "bigint")
+    total = F.max(F.when(F.col("page_offset") == 0, stated))
+    return pages.groupBy("search_term").agg(total.alias("total"), count_key_rows())
 
 
 @dataclass(frozen=True)
@@ -72,8 +75,8 @@ class CapturedPages:
     def search_pages(self, terms: Sequence[str] | None, total_field: str, work: Scratch) -> DataFrame:
         """Select the pages of the given searches, or of all captured ones."""
         pages = self.pages if terms is None else self.pages.where(F.col("search_term").isin(*terms))
-        totals = work.keep(_totals(pages.where("page_offset = 0"), total_field))
-        return pages.join(totals, "search_term").where("page_offset < total").drop("total")
+        joined = salted_join(pages, work.keep(_totals(pages, total_field)), "search_term", identity=["page_offset"])
+        return joined.where("page_offset < total").drop("total")
 
 
 @dataclass(frozen=True)

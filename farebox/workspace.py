@@ -2,8 +2,8 @@
 
 Intermediate results are written as Parquet below the folder that the cluster names in
 ``spark.checkpoint.dir``. That cuts lineage in a way that outlives any executor. It also tells the
-planner the true size of a result, so Spark broadcasts it in a join only when it really is small and
-otherwise falls back to a shuffle whose hot keys adaptive execution splits.
+planner the true size of a result, so Spark broadcasts it in a join only when it really is small, and
+otherwise shuffles.
 """
 
 import tempfile

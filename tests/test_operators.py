@@ -14,6 +14,7 @@ from farebox.operators.dedup import collapse_copies, keep_greatest
 from farebox.operators.frames import conform, local_frame, with_canonical_names
 from farebox.operators.nested import DOCUMENT, PARENT_ID, ROW_ID, discover_shape, split_documents
 from farebox.operators.ordering import with_earlier_max, with_position
+from farebox.operators.salting import count_key_rows, salted_join
 from farebox.operators.user_code import ReduceRules, predict, reduce_by_key
 from farebox.workspace import Scratch
 from tests.builders import at
@@ -27,6 +28,17 @@ def tiny_batches(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan joins as for large tables, and keep their shuffle tasks apart."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 def test_conforming_fills_absent_columns_and_nulls_invalid_times(spark):
     rows = local_frame(spark, [("2020-01-01 10:00:00", "5"), ("soon", None)], {"TIME": "string", "id": "string"})
     typed = conform(rows, {"id": "bigint", "time": "timestamp_ntz", "fee": "double"})
@@ -75,6 +87,16 @@ def test_long_chains_in_any_order_become_one_component_each(spark, folder):
     assert_rows(roots, [(node, 0) for node in range(1, 40)] + [(node, 100) for node in range(101, 140)])
 
 
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, folder, no_broadcasts):
+    rows = spark.range(90_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN nullif(id % 50, 0) ELSE -1 END AS key")
+    per_key = rows.groupBy("key").agg(count_key_rows(), F.max("id").alias("last")).where("key <> 7")
+    joined = salted_join(rows, Scratch(spark, folder).keep(per_key), "key", identity=["id"], how="left")
+    plain = rows.join(per_key.select("key", "last"), "key", "left")
+    assert joined.count() == 90_000 and joined.exceptAll(plain).isEmpty()
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("last")).collect()
+    assert max(count for _, count in per_task) < 45_000
+
+
 def test_a_custom_combine_rule_sees_every_value_of_hot_and_null_keys(spark, tiny_batches):
     pick = random.Random(3)
     rows = [(pick.choice([None, 0, 0, 0, pick.randint(1, 30)]), pick.getrandbits(62)) for _ in range(400)]
