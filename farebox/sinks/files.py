@@ -3,8 +3,10 @@
 import math
 from collections.abc import Sequence
 from itertools import accumulate
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox import storage
@@ -26,7 +28,7 @@ def store(
     """Create or replace a Parquet folder and return what was written.
 
     ``folders`` names the columns that become subfolders. Without ``overwrite``, an existing path is an
-    error. With it, only an earlier table is replaced, so a mistyped path can't wipe other files.
+    error. With it, only an earlier table is replaced, so a mistyped path can't wipe other files or the input.
     """
     save(rows, path, folders, overwrite=overwrite, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -36,18 +38,24 @@ def save(
     rows: DataFrame, path: str, folders: Sequence[str] = (), *, overwrite: bool = True, compression: str | None = None
 ) -> None:
     """Write like ``store``, without listing the result afterwards."""
-    if overwrite and _holds_other_files(rows.sparkSession, path, folders):
-        raise FileExistsError(f"{path} holds something other than a table, and is left as it is")
+    if overwrite:
+        _require_replaceable(rows, path, folders)
     writer = rows.write.option("partitionOverwriteMode", "static")
     mode = "overwrite" if overwrite else "errorifexists"
     writer.parquet(path, mode=mode, partitionBy=list(folders), compression=compression)
 
 
-def _holds_other_files(spark: SparkSession, path: str, folders: Sequence[str]) -> bool:
-    if not storage.exists(spark, path) or not storage.any_entry(spark, path):
-        return False
+def _require_replaceable(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
+    """Spark empties a path before it computes the rows, whatever the path holds."""
+    spark = rows.sparkSession
+    if not storage.exists(spark, path) or not (entry := storage.any_entry(spark, path)):
+        return
     signs = [*_SIGNS_OF_A_TABLE, *[f"{column}=*" for column in folders]]
-    return not storage.glob(spark, f"{path}/{{{','.join(signs)}}}")
+    if not storage.glob(spark, f"{path}/{{{','.join(signs)}}}"):
+        raise FileExistsError(f"{path} holds something other than a table, and is left as it is")
+    table = PurePosixPath(entry).parent
+    if any(PurePosixPath(unquote(uri)).is_relative_to(table) for uri in rows.inputFiles()):
+        raise FileExistsError(f"{path} holds this job's own input, and is left as it is")
 
 
 def store_single_file(report: DataFrame, path: str) -> DataFrame:

@@ -122,6 +122,13 @@ def test_a_folder_that_is_no_table_is_never_overwritten(spark, tmp_path):
     assert notes.read_text() == "kept"
 
 
+def test_a_job_cannot_overwrite_its_own_input(spark, folder):
+    stored = store(spark.range(3), f"{folder}/my trips")
+    with pytest.raises(FileExistsError, match="own input"):
+        store(stored.where("id > 0"), f"{folder}/my trips")
+    assert stored.count() == 3
+
+
 def test_scratch_removes_its_own_folder_and_nothing_else(spark, tmp_path):
     neighbour = tmp_path / "neighbour.txt"
     neighbour.write_text("kept")
