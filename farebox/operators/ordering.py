@@ -25,14 +25,14 @@ def with_position(rows: DataFrame, name: str, files: Sequence[str], order: str)
     number that is unique within a file.
     """
     cells = [*files, "_slice"]
-    sliced = _with_inherited(_with_slice(rows, order), cells, F.count("*"), add, 0)
+    sliced = _with_inherited(with_slice(rows, order), cells, F.count("*"), add, 0)
     inside = F.row_number().over(Window.partitionBy(*cells).orderBy(order))
     return sliced.select(*rows.columns, (F.col("_inherited") + inside - 1).alias(name))
 
 
 def with_earlier_max(rows: DataFrame, name: str, value: str, order: str, initial: object = None) -> DataFrame:
     """Add the greatest ``value`` among ``initial`` and all rows earlier in the unique number ``order``."""
-    sliced = _with_inherited(_with_slice(rows, order), ["_slice"], F.max(value), greater, initial)
+    sliced = _with_inherited(with_slice(rows, order), ["_slice"], F.max(value), greater, initial)
     earlier = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return sliced.select(*rows.columns, F.greatest("_inherited", F.max(value).over(earlier)).alias(name))
 
@@ -42,7 +42,7 @@ def greater(left, right):
     return max((value for value in (left, right) if value is not None), default=None)
 
 
-def _with_slice(rows: DataFrame, order: str) -> DataFrame:
+def with_slice(rows: DataFrame, order: str) -> DataFrame:
     """Add ``_slice``, which never falls as ``order`` rises. Fixed cuts keep it stable when tasks rerun."""
     slices = shuffle_partitions(rows.sparkSession)
     cuts = rows.approxQuantile(order, [step / slices for step in range(1, slices)], 0.25 / slices)

@@ -1,7 +1,11 @@
-"""Joining rows back to what was aggregated from them, when one key may hold much of the data.
+"""Joining rows to a table with one row per key, when one key may hold much of the data.
 
 Adaptive execution looks for skew in compressed bytes, so it overlooks a hot key whose rows are near copies.
-An aggregate can count each key's rows for free, and that tells exactly which keys to split.
+Counting each key's rows tells exactly which keys to split. The rows of the hottest keys are spread by their
+``identity`` columns, and their partner is copied to match.
+
+At most one key per shuffle task is treated so, which bounds the only forced broadcast; any other key has less
+than a task's share of the rows. The copies are stored before the join, so that Spark sees their true size.
 """
 
 from collections.abc import Sequence
@@ -9,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.frames import local_frame
 from farebox.session import shuffle_partitions
+from farebox.workspace import Scratch
 
 KEY_ROWS = "key_rows"
 
@@ -28,25 +32,39 @@ def may_be_hot() -> Column:
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, key: str, identity: Sequence[str], how: str = "inner"
+    rows: DataFrame, per_key: DataFrame, key: str, identity: Sequence[str], work: Scratch, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a stored table that has one row per ``key`` and counts the key's rows in ``key_rows``.
+    """Join rows to a stored aggregate of theirs, which counts each key's rows in ``key_rows``.
 
-    ``per_key`` may leave out keys, but not those that ``may_be_hot``. The rows of the hottest keys are
-    spread by their ``identity`` columns, and their partner is copied to match. At most one key per shuffle
-    task is treated so, which bounds the broadcast; any other key has less than a task's share of the rows.
+    ``per_key`` may leave out keys, but not those that ``may_be_hot``. The result reads from ``work``.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    salts = F.least(F.ceil(F.col(KEY_ROWS) / _ROWS_PER_SALT), F.lit(4 * tasks)).alias("_salts")
-    ranked = per_key.where(may_be_hot()).orderBy(F.desc(KEY_ROWS)).select(key, salts)
-    if not (hottest := ranked.take(tasks)):
-        return rows.join(per_key.drop(KEY_ROWS), key, how)
-    hot = F.broadcast(local_frame(rows.sparkSession, hottest, dict(ranked.dtypes)))
+    return _join(rows, per_key.drop(KEY_ROWS), per_key, key, identity, work, how)
 
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        return table.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
 
-    width = F.coalesce("_salts", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*identity), width))
-    copied = salted(per_key.drop(KEY_ROWS), F.explode(F.sequence(F.lit(0), width - 1)))
+def salted_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    work: Scratch,
+    how: str = "inner",
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows to a stored table that does not count them. They are counted here, on ``keys`` if that is cheaper."""
+    counts = (rows if keys is None else keys).groupBy(key).agg(count_key_rows())
+    return _join(rows, lookup, counts, key, identity, work, how)
+
+
+def _join(
+    rows: DataFrame, partners: DataFrame, counts: DataFrame, key: str, identity: Sequence[str], work: Scratch, how: str
+) -> DataFrame:
+    tasks = shuffle_partitions(rows.sparkSession)
+    if not counts.where(may_be_hot()).count():
+        return rows.join(partners, key, how)
+    salts = F.least(F.ceil(F.col(KEY_ROWS) / _ROWS_PER_SALT), F.lit(4 * tasks)).alias("_salts")
+    hot = F.broadcast(work.keep(counts.where(may_be_hot()).orderBy(F.desc(KEY_ROWS)).limit(tasks).select(key, salts)))
+    salt = F.pmod(F.xxhash64(*identity), F.coalesce("_salts", F.lit(1)))
+    spread = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+    further = partners.join(hot, key).withColumn("_salt", F.explode(F.sequence(F.lit(1), F.col("_salts") - 1)))
+    copied = partners.withColumn("_salt", F.lit(0).cast("long")).unionByName(work.keep(further.drop("_salts")))
     return spread.join(copied, [key, "_salt"], how).drop("_salt")

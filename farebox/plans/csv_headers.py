@@ -10,7 +10,7 @@ from farebox.operators.salting import count_key_rows, salted_join
 from farebox.sinks.files import store
 from farebox.sources.csv_lines import field_sql, log_rejected, read_lines
 from farebox.sources.tables import table_path
-from farebox.workspace import new_folder
+from farebox.workspace import lasting_scratch, new_folder
 
 COMMON_FIELDS = {
     "pickup_datetime": "timestamp_ntz",
@@ -42,8 +42,9 @@ def unite_by_header(
     column and an unparsable field give null.
     """
     verdicts = store(locate_columns(lines, wanted, required), verdicts_path)
-    log_rejected(verdicts)
-    data = salted_join(lines, verdicts, "file_name", identity=["line_no"]).where("line_no <> 1 AND status = 'loaded'")
+    log_rejected(verdicts, verdicts_path)
+    judged = salted_join(lines, verdicts, "file_name", ["line_no"], lasting_scratch(lines.sparkSession))
+    data = judged.where("line_no <> 1 AND status = 'loaded'")
     typed = [parse_field(F.get("fields", f"positions.{name}"), wanted[name]).alias(name) for name in wanted]
     return data.withColumn("fields", F.split("line_text", ",")).select("file_name", "line_no", "service", *typed)
 

@@ -66,9 +66,9 @@ def merge_files(spark: SparkSession, source: str, folder: str, service: str, mon
         lines = read_monthly_lines(spark, source, work, [service], months)
         validated = work.keep(validate_lines(lines, layout).withColumn("unique_row_id", row_id))
         verdicts = store(judge_files(lines, validated, max_bad_lines=0), run_log)
-        rows = accepted_lines(validated, verdicts).withColumnRenamed("file_name", "filename")
+        rows = accepted_lines(validated, verdicts, work).withColumnRenamed("file_name", "filename")
         stored = target_table(spark, folder, service).insert_new(rows, key="unique_row_id", delivery="filename")
-    log_rejected(verdicts)
+    log_rejected(verdicts, run_log)
     report = verdicts.join(stored.groupBy(F.col("filename").alias("file_name")).count(), "file_name", "left")
     inserted = F.zeroifnull("count").alias("rows_inserted")
     return report.select("file_name", "service", "file_month", "status", "data_lines", inserted)

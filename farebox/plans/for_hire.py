@@ -21,7 +21,7 @@ from farebox.sources.csv_lines import (
     validate_lines,
 )
 from farebox.sources.tables import table_path
-from farebox.workspace import new_folder
+from farebox.workspace import new_folder, scratch
 
 MAX_BAD_LINES = 100
 
@@ -43,10 +43,12 @@ class RawLoad(NamedTuple):
 def load_raw(lines: DataFrame, folder: str, max_bad_lines: int = MAX_BAD_LINES) -> RawLoad:
     """Replace the raw table below ``folder`` with the good lines of the files within the budget."""
     validated = validate_lines(lines, FOR_HIRE_CSV)
-    verdicts = store(judge_files(lines, validated, max_bad_lines), f"{folder}/raw_fhv_files")
-    log_rejected(verdicts)
-    trips = accepted_lines(validated, verdicts).select("file_name", *FOR_HIRE_CSV)
-    return RawLoad(store(trips, f"{folder}/raw_fhv"), verdicts)
+    verdicts_path = f"{folder}/raw_fhv_files"
+    verdicts = store(judge_files(lines, validated, max_bad_lines), verdicts_path)
+    log_rejected(verdicts, verdicts_path)
+    with scratch(lines.sparkSession) as work:
+        trips = accepted_lines(validated, verdicts, work).select("file_name", *FOR_HIRE_CSV)
+        return RawLoad(store(trips, f"{folder}/raw_fhv"), verdicts)
 
 
 def stage_for_hire(raw: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def sharing_a_journey(trips: DataFrame, work: Scratch) -> DataFrame:
     """
     hashed = trips.withColumn("journey_hash", F.xxhash64(*JOURNEY))
     shared = work.keep(hashed.groupBy("journey_hash").agg(count_key_rows()).where(F.col(KEY_ROWS) > 1))
-    return salted_join(hashed, shared, "journey_hash", identity=["row_no"], how="left_semi").drop("journey_hash")
+    return salted_join(hashed, shared, "journey_hash", ["row_no"], work, "left_semi").drop("journey_hash")
 
 
 def repeated_keys(trips: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def group_identical_trips(trips: DataFrame, path: str) -> DataFrame:
     """
     with scratch(trips.sparkSession) as work:
         rows = work.keep(_with_both_keys(sharing_a_journey(trips.where("pickup_datetime IS NOT NULL"), work)))
-        grouped = salted_join(rows, _groups_of_trip_keys(rows, work), "trip_key", identity=["member"]).selectExpr(
+        grouped = salted_join(rows, _groups_of_trip_keys(rows, work), "trip_key", ["member"], work).selectExpr(
             "member.service_type AS taxi_type",
             "member.row_no",
             "lead.service_type AS lead_taxi_type",

@@ -1,7 +1,7 @@
 """Parquet folders that are rebuilt as a whole."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from pathlib import PurePosixPath
 from urllib.parse import unquote
@@ -80,21 +80,25 @@ def balance(rows: DataFrame, folders: Sequence[str], files: int | None, identity
     return rows.repartitionById(teams * files, task.cast("int"))
 
 
-def pack(rows: DataFrame, folder: str) -> DataFrame:
+def count_per_folder(rows: DataFrame, folder: str) -> dict:
+    """Count the rows of each value of the column ``folder``. There must be few enough values to be folders."""
+    return dict(rows.groupBy(folder).count().collect())
+
+
+def pack(rows: DataFrame, folder: str, expected: Mapping | None = None) -> DataFrame:
     """Give all writing tasks equal work, with as few files as that allows.
 
     The values of the column ``folder`` are lined up with their row counts, and the line is cut evenly: a
-    small folder goes to one task, a hot one to many. There must be few enough values to be folders.
-    Counting reads ``rows`` once more, though only that column.
+    small folder goes to one task, a hot one to many. Unless the counts are ``expected``, at least roughly,
+    counting reads ``rows`` once more, though only that column.
     """
     spark = rows.sparkSession
-    counted = rows.groupBy(F.col(folder).alias("_folder")).agg(F.count("*").alias("_rows"))
-    counts = counted.collect()
+    counts = list((count_per_folder(rows, folder) if expected is None else expected).items())
     *starts, total = accumulate((count + _FILE_COST_ROWS for _, count in counts), initial=0)
     worthwhile = min(spark.sparkContext.defaultParallelism, total // _MIN_TASK_ROWS)
     tasks = max(1, worthwhile, math.ceil(total / _MAX_TASK_ROWS))
     line = [(*entry, start) for entry, start in zip(counts, starts)]
-    places = local_frame(spark, line, {**dict(counted.dtypes), "_start": "bigint"})
+    places = local_frame(spark, line, {"_folder": dict(rows.dtypes)[folder], "_rows": "bigint", "_start": "bigint"})
     # Exact copies are spread by the task that they come from, which is the same when that task runs again.
     place = F.col("_start") + F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_rows")
     placed = rows.join(F.broadcast(places), F.col(folder).eqNullSafe(F.col("_folder")), "left")

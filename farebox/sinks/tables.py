@@ -6,7 +6,7 @@ is not atomic for readers, but a stop loses no stored row and repeating the chan
 """
 
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,7 +18,7 @@ from farebox.layouts import Layout, ddl
 from farebox.operators.frames import conform, empty_frame
 from farebox.operators.salting import KEY_ROWS, may_be_hot, salted_join
 from farebox.periods import Grain, Period, first_day
-from farebox.sinks.files import pack, save
+from farebox.sinks.files import count_per_folder, pack, save
 from farebox.workspace import scratch
 
 PARTITION = "partition_start"
@@ -104,9 +104,12 @@ class AppendOnlyTable(CalendarTable):
 
     def append(self, rows: DataFrame) -> str:
         """Add all rows, also if they are stored already, and return the id of the load."""
+        return self._append(rows, None)
+
+    def _append(self, rows: DataFrame, expected: Mapping[Partition, int] | None) -> str:
         load_id = uuid.uuid4().hex
         # Columns that won't be stored, such as a line number, still help to spread copies over tasks.
-        packed = pack(self._placed(conform(rows, {**dict(rows.dtypes), **self.layout})), PARTITION)
+        packed = pack(self._placed(conform(rows, {**dict(rows.dtypes), **self.layout})), PARTITION, expected)
         self._write_folders(packed.select(*self.layout, PARTITION, F.lit(load_id).alias(LOAD_ID)), LOAD_ID)
         return load_id
 
@@ -118,7 +121,8 @@ class AppendOnlyTable(CalendarTable):
         Equal keys must fall into the same partition, so that only the partitions of ``rows`` need to
         be searched and a stop can't separate them. ``rows`` is read several times.
         """
-        searched = self._partitions_around(rows)
+        delivered = count_per_folder(self._placed(rows), PARTITION)
+        searched = self.partitions() & set(delivered)
         elsewhere = self.partitions() - searched
         claims = rows.selectExpr(key, f"{delivery} AS _delivery", "false AS _stored")
         claims = claims.union(self._read_partitions(searched).selectExpr(key, "NULL", "true"))
@@ -132,8 +136,8 @@ class AppendOnlyTable(CalendarTable):
         with scratch(self.spark) as work:
             # Few keys are contested, so the wide rows usually pass this join without a shuffle.
             contested = work.keep(claimed.where(is_contested | may_be_hot()))
-            judged = salted_join(rows, contested, key, identity=rows.columns, how="left")
-            self.append(judged.where(f"_stored IS NULL OR (NOT _stored AND {delivery} = _first)"))
+            judged = salted_join(rows, contested, key, rows.columns, work, "left")
+            self._append(judged.where(f"_stored IS NULL OR (NOT _stored AND {delivery} = _first)"), delivered)
         return self._read_partitions(self.partitions() - elsewhere)
 
     def read_load(self, load_id: str) -> DataFrame:

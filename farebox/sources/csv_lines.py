@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from farebox.functions.parsing import parse_field
 from farebox.layouts import RAW_TABLES, Layout, ddl
 from farebox.operators.frames import empty_frame, local_frame, with_computed_once
-from farebox.operators.salting import KEY_ROWS, salted_join
 from farebox.periods import Period
 from farebox.workspace import Scratch, lasting_scratch
 
@@ -147,20 +146,25 @@ def judge_files(lines: DataFrame, validated: DataFrame, max_bad_lines: int) -> D
     return counts.withColumn("status", status)
 
 
-def accepted_lines(validated: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Keep the good lines of the files that ``judge_files`` did not reject."""
-    statuses = verdicts.select("file_name", "status", F.col("data_lines").alias(KEY_ROWS))
-    good = salted_join(validated.where("defect IS NULL"), statuses, "file_name", identity=["line_no"])
-    return good.where("status = 'loaded'").drop("defect", "status")
+def accepted_lines(validated: DataFrame, verdicts: DataFrame, work: Scratch) -> DataFrame:
+    """Keep the good lines of the files that ``judge_files`` did not reject.
+
+    The rejected names are stored apart. They are usually few, and then the lines pass without a shuffle.
+    """
+    good = validated.where("defect IS NULL").drop("defect")
+    return good.join(work.keep(_rejected_names(verdicts)), "file_name", "left_anti")
+
+
+def log_rejected(verdicts: DataFrame, path: str) -> None:
+    """Log how many files were rejected, the first of them, and the ``path`` of the verdicts that list them all."""
+    rejected = _rejected_names(verdicts)
+    if names := [row.file_name for row in rejected.orderBy("file_name").take(_NAMES_IN_LOG)]:
+        total = rejected.count() if len(names) == _NAMES_IN_LOG else len(names)
+        log.warning("Rejected %d files, which are all listed in %s: %s", total, path, ", ".join(names))
 
 
-def log_rejected(verdicts: DataFrame) -> None:
-    """Log the first rejected files by name. The table of verdicts lists them all."""
-    rejected = verdicts.where("status = 'rejected'").select("file_name").orderBy("file_name")
-    names = [row.file_name for row in rejected.take(_NAMES_IN_LOG + 1)]
-    if names:
-        more = " and more" if len(names) > _NAMES_IN_LOG else ""
-        log.warning("Rejected files: %s%s", ", ".join(names[:_NAMES_IN_LOG]), more)
+def _rejected_names(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where("status = 'rejected'").select("file_name")
 
 
 def field_sql(text: str, data_type: str) -> str:

@@ -75,7 +75,7 @@ class CapturedPages:
     def search_pages(self, terms: Sequence[str] | None, total_field: str, work: Scratch) -> DataFrame:
         """Select the pages of the given searches, or of all captured ones."""
         pages = self.pages if terms is None else self.pages.where(F.col("search_term").isin(*terms))
-        joined = salted_join(pages, work.keep(_totals(pages, total_field)), "search_term", identity=["page_offset"])
+        joined = salted_join(pages, work.keep(_totals(pages, total_field)), "search_term", ["page_offset"], work)
         return joined.where("page_offset < total").drop("total")
 
 

@@ -6,7 +6,7 @@ planner the true size of a result, so Spark broadcasts it in a join only when it
 otherwise shuffles.
 """
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,15 +18,14 @@ from farebox import storage
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared working folder. Only a single-machine session may go without naming one."""
+    """Return the shared working folder. If none is named, one below the warehouse serves if all executors see it."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="farebox-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/farebox-work"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

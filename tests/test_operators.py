@@ -90,7 +90,9 @@ def test_long_chains_in_any_order_become_one_component_each(spark, folder):
 def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, folder, no_broadcasts):
     rows = spark.range(90_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN nullif(id % 50, 0) ELSE -1 END AS key")
     per_key = rows.groupBy("key").agg(count_key_rows(), F.max("id").alias("last")).where("key <> 7")
-    joined = salted_join(rows, Scratch(spark, folder).keep(per_key), "key", identity=["id"], how="left")
+    work = Scratch(spark, folder)
+    joined = salted_join(rows, work.keep(per_key), "key", ["id"], work, "left")
+    assert "Generate" not in joined._jdf.queryExecution().executedPlan().toString()
     plain = rows.join(per_key.select("key", "last"), "key", "left")
     assert joined.count() == 90_000 and joined.exceptAll(plain).isEmpty()
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("last")).collect()

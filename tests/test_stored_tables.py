@@ -137,9 +137,13 @@ def test_scratch_removes_its_own_folder_and_nothing_else(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [neighbour]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert shared_root(named) == "hdfs:///shared"
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_needs_a_shared_folder(master):
+    def session(**settings):
+        conf = {f"spark.{name.replace('_', '.')}": value for name, value in settings.items()}
+        return SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf=conf)
+
+    assert shared_root(session(checkpoint_dir="hdfs:///shared/")) == "hdfs:///shared"
+    assert shared_root(session(sql_warehouse_dir="hdfs:///tables")) == "hdfs:///tables/farebox-work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        shared_root(session(sql_warehouse_dir="file:/home/tables"))
