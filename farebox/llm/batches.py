@@ -9,7 +9,6 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,37 +78,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def concatenated(parts: list[bytes], chosen: np.ndarray) -> tuple[memoryview, np.ndarray]:
-    """Join the ``chosen`` parts end to end. Return the bytes and the offset of each choice."""
-    taken = pa.array(parts, pa.large_binary()).take(chosen)
-    offsets = offsets_of(byte_lengths(taken))
-    return memoryview(taken.buffers()[2] or b"")[: offsets[-1]], offsets
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
-
-
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """Hash each string to 64 bits."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_pylist()), np.uint64, len(strings))
-
-
-class Words(NamedTuple):
-    """The words of several texts. Word ``i`` is ``distinct[codes[i]]``, and ``offsets`` says where texts start."""
-
-    distinct: pa.Array
-    codes: np.ndarray
-    offsets: np.ndarray
-
-
-def split_words(texts: pa.Array) -> Words:
-    """Split texts at ASCII white space."""
-    lists = pc.ascii_split_whitespace(texts)
-    words = lists.flatten()
-    filled = byte_lengths(words) > 0
-    encoded = words.dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy()[filled], offsets_of(filled)[lists.offsets.to_numpy()])

@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farebox.llm import batches
+from farebox.llm.words import TextBytes
 
 _SKETCH = "struct<n_shingles: long, digest: binary, signature: array<long>, buckets: array<long>>"
 _CACHED_SHINGLES = 1 << 15
@@ -83,12 +84,12 @@ class MinHash:
 
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Hash each text's distinct shingles to 64 bits. A text of too few words is one shingle."""
-        words = batches.split_words(pc.ascii_lower(texts))
+        words = TextBytes.of(pc.ascii_lower(texts)).split()
         counts = np.diff(words.offsets)
         # Zeros between the texts complete the shingle of a short text.
         starts = batches.offsets_of(counts + self.shingle_words)
         padded = np.zeros(starts[-1] + self.shingle_words, np.uint64)
-        padded[batches.ranges(starts[:-1], counts)] = batches.hash_strings(words.distinct)[words.codes]
+        padded[batches.ranges(starts[:-1], counts)] = words.hashes()
         shingles = padded[: starts[-1]]
         for word in range(1, self.shingle_words):
             shingles = batches.mix(shingles) + padded[word : word + starts[-1]]

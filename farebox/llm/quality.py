@@ -6,6 +6,7 @@ averages what the shards changed. Only that state, whose size is fixed, leaves t
 """
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,21 +15,24 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import batches
 from farebox.llm.corpus import bounded_sample, draw
+from farebox.llm.words import TextBytes
 from farebox.workspace import scratch
 
 FEATURES = 1 << 18
 
 _BIAS = FEATURES
 _SHARD_BYTES = 8 << 20
-# A word's shape keeps its punctuation and says where it has small letters, capitals and digits.
-_SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"))
+# A word's shape keeps its punctuation and marks its runs of capitals, of digits, and of small or non-ASCII letters.
+_SHAPES = bytes.maketrans(
+    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256)),
+    b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
+)
 
 
 class NGrams(NamedTuple):
@@ -55,7 +59,8 @@ def hash_ngrams(texts: pa.Array) -> NGrams:
     A shape also tells whether the word repeats the one before it or ends a trigram that the text already had.
     Shapes let the model recognise shouting, markup and repetition in words that it has never seen.
     """
-    words = batches.split_words(texts)
+    encoded = TextBytes.of(texts)
+    words = encoded.split()
     owners = batches.owners(words.offsets)
     continues = np.diff(owners, prepend=-1) == 0
 
@@ -65,17 +70,24 @@ def hash_ngrams(texts: pa.Array) -> NGrams:
     def extended(grams: np.ndarray, last: np.ndarray) -> np.ndarray:
         return batches.mix(previous(grams) + 1) + last
 
-    outlines = words.distinct
-    for pattern, mark in _SHAPE_RULES:
-        outlines = pc.replace_substring_regex(outlines, pattern, mark)
-    unigrams = batches.hash_strings(words.distinct)[words.codes]
+    unigrams = words.hashes()
     bigrams = extended(unigrams, unigrams)
     echoes = pd.Index(extended(bigrams, unigrams) + owners.astype(np.uint64)).duplicated()
-    shapes = batches.hash_strings(outlines)[words.codes] + echoes + np.uint64(2) * (unigrams == previous(unigrams))
+    shapes = _outlined(encoded).split().hashes() + echoes + np.uint64(2) * (unigrams == previous(unigrams))
     families = (unigrams, bigrams, shapes, extended(shapes, shapes))
     return NGrams(np.stack([(grams & (FEATURES - 1)).astype(np.int32) for grams in families], axis=1), words.offsets)
 
 
+def _outlined(texts: TextBytes) -> TextBytes:
+    """Replace every word by its shape, in which a run of equal marks counts once."""
+    marks = np.frombuffer(texts.data.tobytes().translate(_SHAPES), np.uint8)
+    is_new = np.ones(len(marks) + 1, bool)
+    is_new[1:-1] = marks[1:] != marks[:-1]
+    is_new[texts.offsets] = True
+    kept = np.flatnonzero(is_new[:-1])
+    return TextBytes(marks[kept], np.searchsorted(kept, texts.offsets))
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """Settings of the learner: the rate ``alpha / (beta + sqrt(n))``, both penalties, and the amount of training.

@@ -16,7 +16,7 @@ User-defined symbols of a model get no special treatment.
 import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +28,8 @@ from sentencepiece import SentencePieceProcessor
 
 from farebox.llm import batches
 from farebox.llm.suffix_array import SEPARATOR, Patterns, code_points
-from farebox.llm.word_cache import WordCache
+from farebox.llm.word_cache import Encoded, WordCache
+from farebox.llm.words import TextBytes, Words
 
 Edge = tuple[int, int, str]
 
@@ -38,7 +39,7 @@ _UNKNOWN_PENALTY = 10.0
 
 _LATTICE_CHARACTERS = 1 << 18
 _EDGES_AT_ONCE = 1 << 16
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 18
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -86,8 +87,8 @@ class PieceModel:
         self._scores = {piece: model.get_score(number) for piece, number in self._ids.items()}
         self._pieces = np.array(list(self._ids), object)
         self._patterns = Patterns(list(self._ids))
-        self._surfaces = [self._surface(number) for number in range(len(model))]
-        self._byte_ids = {self._surfaces[number][0]: number for number in range(len(model)) if model.is_byte(number)}
+        self._surfaces = pa.array(map(self._surface, range(len(model))), pa.large_binary())
+        self._byte_ids = {self._surface(number)[0]: number for number in range(len(model)) if model.is_byte(number)}
         self._words_stand_alone = not any(_SPACE in piece.lstrip(_SPACE) for piece in self._ids)
         self._adds_space = model.normalize("a").startswith(_SPACE)
         self._relax = self._relax_by_scores if _is_unigram(model) else self._relax_by_merges
@@ -102,7 +103,7 @@ class PieceModel:
         """Turn non-null lists of ids into texts."""
         ids = pc.fill_null(lists.flatten(), -1).to_numpy()
         known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unk_id())
-        data, offsets = batches.concatenated(self._surfaces, known)
+        data, offsets = TextBytes.of(self._surfaces.take(known))
         cuts = offsets[batches.offsets_of(lists.value_lengths().to_numpy())].tolist()
         added = " " if self._adds_space else ""
         texts = [str(data[start:end], "utf-8", "replace").removeprefix(added) for start, end in pairwise(cuts)]
@@ -116,28 +117,24 @@ class PieceModel:
             return self._model.decode([number]).encode()
         return piece.replace(_SPACE, " ").encode()
 
-    def _split(self, normalized: list[str]) -> batches.Words:
+    def _split(self, normalized: list[str]) -> Words:
         """Cut texts before each run of spaces, unless some piece could span such a cut."""
-        encoded = [text.encode() for text in normalized]
-        data = np.frombuffer(b"".join(encoded), np.uint8)
-        starts = batches.offsets_of(np.array([len(text) for text in encoded]))
+        data, starts = TextBytes.of(pa.array(normalized, pa.large_string()))
         is_cut = np.zeros(len(data) + 1, bool)
         if self._words_stand_alone:
             first, second, third = _SPACE.encode()
             spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-            is_cut[spaces[np.diff(spaces, prepend=-1) != 3]] = True
+            is_cut[spaces[np.diff(spaces, prepend=0) != 3]] = True
         is_cut[starts] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = words.dictionary_encode()
-        return batches.Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, starts))
+        return Words(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, starts))
 
-    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+    def _encode_words(self, words: list[str]) -> Iterator[Encoded]:
         for span in batches.spans(np.array([len(word) for word in words]), _LATTICE_CHARACTERS):
             text, starts = code_points(words[span])
             winners = self._relax(self._edges(text), len(text))
-            for start, following in pairwise(starts.tolist()):
-                yield self._walk_back(winners, start, following - 1)
+            paths = [self._walk_back(winners, start, following - 1) for start, following in pairwise(starts.tolist())]
+            yield list(chain.from_iterable(paths)), list(map(len, paths))
 
     def _edges(self, text: np.ndarray) -> Iterator[Edge]:
         """Yield the start, end and text of every piece, and of every character that is no piece, by position."""

@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 from farebox import storage
 from farebox.llm import batches
 from farebox.llm.seekable import FrameReader, FrameWriter
-from farebox.llm.word_cache import WordCache
+from farebox.llm.word_cache import Encoded, WordCache
+from farebox.llm.words import TextBytes
 from farebox.session import shuffle_partitions
 from farebox.workspace import scratch
 
@@ -66,18 +67,17 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cache:
-            return self._cache.encode(batches.split_words(texts))
+            return self._cache.encode(TextBytes.of(texts).split())
         return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+    def _encode_words(self, words: list[str]) -> Iterator[Encoded]:
         for first in range(0, len(words), _WORDS_PER_CALL):
             group = words[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids, cuts = encoding.ids, np.searchsorted(encoding.word_ids, range(len(group) + 1)).tolist()
-            yield from (ids[start:end] for start, end in zip(cuts, cuts[1:]))
+            yield encoding.ids, np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(group))
 
 
 @dataclass(frozen=True)

@@ -1,38 +1,60 @@
 """Tokenizing each distinct word once, for tokenizers whose tokens never span two words."""
 
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from farebox.llm.batches import Words, concatenated
+from farebox.llm.batches import offsets_of, ranges
+from farebox.llm.words import Words
 
-_LONGEST_CACHED_WORD = 40
+# The ids of some words end to end, and how many belong to each word.
+Encoded = tuple[Sequence[int], Sequence[int]]
+
+_ENTRY = np.dtype([("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
 
 
 class WordCache:
-    """Remembers the ids of up to ``capacity`` words, about 150 bytes each, and starts afresh when it is full."""
+    """Remembers the ids of words by their 64-bit hashes, in arrays of about 100 MB at most.
+
+    A word has two slots to choose from, and takes the place of another if both are in use. The cache starts afresh
+    when it holds more than ``max_ids`` ids.
+    """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = 600_000) -> None:
-        self._encode_words = encode_words
-        self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+    def __init__(
+        self, encode_words: Callable[[list[str]], Iterable[Encoded]], slots: int = 1 << 22, max_ids: int = 1 << 23
+    ) -> None:
+        self._encode_words, self._max_ids = encode_words, max_ids
+        self._entries = np.zeros(slots, _ENTRY)
+        self._ids, self._used = np.zeros(max_ids, np.int32), 0
 
     def encode(self, words: Words) -> pa.ListArray:
         """Return each text's ids: those of its words, end to end."""
-        data, offsets = concatenated(self._packed_ids(words.distinct.to_pylist()), words.codes)
-        ids = np.frombuffer(data, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets[words.offsets] // ids.itemsize, pa.int32()), ids)
-
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        if not (new := [index for index, ids in enumerate(packed) if ids is None]):
-            return packed
-        for index, ids in zip(new, self._encode_words([words[index] for index in new]), strict=True):
-            packed[index] = array("i", ids).tobytes()
-            if len(self._known) >= self._capacity:
-                self._known.clear()
-            if len(words[index]) <= _LONGEST_CACHED_WORD:
-                self._known[words[index]] = packed[index]
-        return packed
+        hashes = words.hashes()
+        entries = self._entries.take(self._slots(hashes))
+        elsewhere = np.flatnonzero(entries["hash"] != hashes)
+        entries[elsewhere] = self._entries.take(self._slots(hashes[elsewhere] >> 32))
+        if len(missing := np.flatnonzero(entries["hash"] != hashes)):
+            new, firsts, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            entries[missing] = self._admit(new, words.strings(missing[firsts])).take(which)
+        ids = self._ids[ranges(entries["start"], entries["length"])]
+        if self._used > self._max_ids:
+            self._entries.fill(0)
+            self._ids, self._used = np.zeros(self._max_ids, np.int32), 0
+        return pa.ListArray.from_arrays(pa.array(offsets_of(entries["length"])[words.offsets], pa.int32()), ids)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & (len(self._entries) - 1)).astype(np.intp)
+
+    def _admit(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
+        """Tokenize new words, and return the entries that now describe them."""
+        ids, lengths = (np.concatenate(parts).astype(np.int32) for parts in zip(*self._encode_words(words)))
+        entries = np.zeros(len(words), _ENTRY)
+        entries["hash"], entries["start"], entries["length"] = hashes, self._used + offsets_of(lengths)[:-1], lengths
+        end = self._used + len(ids)
+        if end > len(self._ids):
+            self._ids = np.resize(self._ids, end)
+        self._ids[self._used : end], self._used = ids, end
+        first, second = self._slots(hashes), self._slots(hashes >> 32)
+        self._entries[np.where(self._entries["hash"][first] == 0, first, second)] = entries
+        return entries
