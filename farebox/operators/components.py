@@ -4,9 +4,13 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 a logarithmic number of passes even for long chains, and never gathers a node's neighbours in a task.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.salting import KEY_ROWS, count_key_rows, may_be_hot, salted_lookup
 from farebox.workspace import Scratch
 
 
@@ -17,30 +21,37 @@ def connected_components(links: DataFrame, work: Scratch) -> DataFrame:
     """
     pairs = links.toDF("a", "b").where("a <> b")
     edges = work.keep(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
-    while not _only_stars(edges):
-        edges = work.keep(_small_star(work.keep(_large_star(edges))))
-    return edges.withColumnRenamed("parent", "root")
+    while True:
+        unfinished, hot = _inspect(edges)
+        if not unfinished:
+            return edges.withColumnRenamed("parent", "root")
+        join = partial(salted_lookup, identity=edges.columns, work=work) if hot else _plain_join
+        edges = work.keep(_small_star(work.keep(_large_star(edges, join)), join))
+
+
+def _plain_join(edges: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    return edges.join(lookup, key, how)
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Let every edge skip to the lowest parent of its parent."""
     grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    skipped = edges.join(grandparents, "parent", "left")
+    skipped = join(edges, grandparents, "parent", how="left")
     return skipped.selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Hang every node, and each of its other parents, on its lowest parent."""
-    joined = edges.join(_lowest_parents(edges), "node")
+    joined = join(edges, _lowest_parents(edges), "node", how="inner")
     return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Tell whether every node with a parent has no other edge."""
+def _inspect(edges: DataFrame) -> tuple[bool, bool]:
+    """Tell whether any node with a parent has another edge, and whether any has enough edges to be worth salting."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (id, has_parent)")
-    degrees = ends.groupBy("id").agg(F.count("*").alias("degree"), F.max("has_parent").alias("has_parent"))
-    return degrees.where("has_parent AND degree > 1").isEmpty()
+    degrees = ends.groupBy("id").agg(count_key_rows(), F.max("has_parent").alias("has_parent"))
+    return degrees.agg(F.some(F.col("has_parent") & (F.col(KEY_ROWS) > 1)), F.some(may_be_hot())).first()

@@ -32,13 +32,20 @@ def may_be_hot() -> Column:
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, key: str, identity: Sequence[str], work: Scratch, how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    work: Scratch,
+    how: str = "inner",
+    hint: str | None = None,
 ) -> DataFrame:
     """Join rows to a stored aggregate of theirs, which counts each key's rows in ``key_rows``.
 
-    ``per_key`` may leave out keys, but not those that ``may_be_hot``. The result reads from ``work``.
+    ``per_key`` may leave out keys, but not those that ``may_be_hot``. The result reads from ``work``. ``hint``
+    names a join strategy; without one Spark chooses by size.
     """
-    return _join(rows, per_key.drop(KEY_ROWS), per_key, key, identity, work, how)
+    return _join(rows, per_key.drop(KEY_ROWS), per_key, key, identity, work, how, hint)
 
 
 def salted_lookup(
@@ -48,23 +55,31 @@ def salted_lookup(
     identity: Sequence[str],
     work: Scratch,
     how: str = "inner",
+    hint: str | None = None,
     keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a stored table that does not count them. They are counted here, on ``keys`` if that is cheaper."""
     counts = (rows if keys is None else keys).groupBy(key).agg(count_key_rows())
-    return _join(rows, lookup, counts, key, identity, work, how)
+    return _join(rows, lookup, counts, key, identity, work, how, hint)
 
 
 def _join(
-    rows: DataFrame, partners: DataFrame, counts: DataFrame, key: str, identity: Sequence[str], work: Scratch, how: str
+    rows: DataFrame,
+    partners: DataFrame,
+    counts: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    work: Scratch,
+    how: str,
+    hint: str | None,
 ) -> DataFrame:
     tasks = shuffle_partitions(rows.sparkSession)
     if not counts.where(may_be_hot()).count():
-        return rows.join(partners, key, how)
+        return rows.join(partners.hint(hint) if hint else partners, key, how)
     salts = F.least(F.ceil(F.col(KEY_ROWS) / _ROWS_PER_SALT), F.lit(4 * tasks)).alias("_salts")
     hot = F.broadcast(work.keep(counts.where(may_be_hot()).orderBy(F.desc(KEY_ROWS)).limit(tasks).select(key, salts)))
     salt = F.pmod(F.xxhash64(*identity), F.coalesce("_salts", F.lit(1)))
     spread = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
     further = partners.join(hot, key).withColumn("_salt", F.explode(F.sequence(F.lit(1), F.col("_salts") - 1)))
     copied = partners.withColumn("_salt", F.lit(0).cast("long")).unionByName(work.keep(further.drop("_salts")))
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint(hint) if hint else copied, [key, "_salt"], how).drop("_salt")
