@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.joins import narrow_side, salted_join
 from farebox.operators.frames import with_computed_once
-from farebox.operators.salting import KEY_ROWS, count_key_rows, salted_join
+from farebox.operators.salting import KEY_ROWS, count_key_rows
 from farebox.workspace import Scratch, lasting_scratch, scratch
 
 
@@ -64,7 +65,7 @@ def _without_repeats(docs: DataFrame, length: RunLength) -> DataFrame:
         positions = work.keep(_fingerprint_positions(rows.where("doc_id IS NOT NULL"), length))
         extended = work.keep(_extend(_matches(positions, work), length))
         doomed = lasting_scratch(docs.sparkSession).keep(_later_lines(extended, work))
-    joined = rows.join(doomed, ["doc_id", "version"], "left")
+    joined = rows.join(narrow_side(doomed), ["doc_id", "version"], "left")
     split = with_computed_once(joined, "lines", F.when(F.isnotnull("doomed"), F.split("text", "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "doomed")
     shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
