@@ -9,7 +9,7 @@
    (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 3. The words at the item's full length are cut out at each hit and compared with it on weighted shingles.
 
-The corpus is only scanned, never shuffled. The index is broadcast in parts of bounded size, one scan per part.
+The search only scans the corpus. The index is broadcast in parts of bounded size, one scan per part.
 """
 
 import math
@@ -19,6 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.joins import narrow_side
 from farebox.operators.frames import union_all, with_computed_once
 from farebox.operators.salting import KEY_ROWS, count_key_rows, salted_join
 from farebox.workspace import Scratch, lasting_scratch, scratch
@@ -76,7 +77,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Keep, with all their columns, the rows whose ``doc_id`` has no leak. Null ids count as one id."""
     leaks = find_leaks(docs, benchmark, rules).select("doc_id")
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    return docs.join(narrow_side(leaks), docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
 @dataclass(frozen=True)

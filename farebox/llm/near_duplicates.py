@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.joins import narrow_side, salted_join, salted_lookup
 from farebox.llm.minhash import MinHash
 from farebox.operators.components import connected_components
-from farebox.operators.salting import KEY_ROWS, count_key_rows, salted_join, salted_lookup
+from farebox.operators.salting import KEY_ROWS, count_key_rows
 from farebox.workspace import Scratch, lasting_scratch, scratch
 
 
@@ -52,18 +53,18 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, minhash: MinHash = MinHash()) -> DataFrame:
     """Keep the rows with the least ``doc_id`` of each group of ``group_near_duplicates``, with all their columns."""
     surplus = group_near_duplicates(docs, percent, minhash).where("NOT kept").select("doc_id")
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    return docs.join(narrow_side(surplus), docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
 def _suspects(sketches: DataFrame, nodes: DataFrame, texts: DataFrame, work: Scratch) -> DataFrame:
     """Store the nodes that share ``buckets``, with their texts. ``centrality`` sums the sizes of those buckets."""
-    leading = sketches.withColumnRenamed("doc_id", "node").join(nodes.select("node"), "node", "left_semi")
+    leading = sketches.withColumnRenamed("doc_id", "node").join(narrow_side(nodes.select("node")), "node", "left_semi")
     entries = leading.select("node", F.explode("buckets").alias("bucket"))
     shared = work.keep(entries.groupBy("bucket").agg(count_key_rows()).where(F.col(KEY_ROWS) > 1))
     crowded = salted_join(entries, shared.withColumn("size", F.col(KEY_ROWS)), "bucket", ["node"], work)
     suspects = crowded.groupBy("node").agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality"))
-    described = suspects.join(sketches.selectExpr("doc_id AS node", "n_shingles", "signature"), "node")
-    return work.keep(described.join(texts.withColumnRenamed("doc_id", "node"), "node"))
+    described = suspects.hint("merge").join(sketches.selectExpr("doc_id AS node", "n_shingles", "signature"), "node")
+    return work.keep(narrow_side(described).join(texts.withColumnRenamed("doc_id", "node"), "node"))
 
 
 @dataclass(frozen=True)
