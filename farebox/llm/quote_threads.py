@@ -101,14 +101,14 @@ def _parsed(messages: DataFrame, min_sentence_chars: int) -> DataFrame:
 
 
 def _passages(min_sentence_chars: int) -> Column:
-    """Hash each of the ``levels``: sentence by sentence, as a whole, and as a whole with the level that it quotes.
+    """Hash each of the ``levels``: sentence by sentence, as a whole, and with the first sentence that it quotes.
 
     The last form tells apart equal short answers to different messages. A passage weighs its length.
     """
 
     def of_level(entry: Column) -> Column:
         whole = F.array_join(entry.sentences, "")
-        inner = F.array_join(F.flatten(F.filter("levels", lambda other: other.level == entry.level + 1).sentences), "")
+        inner = F.get(F.flatten(F.filter("levels", lambda other: other.level == entry.level + 1).sentences), 0)
         sentences = F.filter(entry.sentences, lambda sentence: F.length(sentence) >= min_sentence_chars)
         nested = F.concat_ws(">", whole, F.nullif(inner, F.lit("")))
         texts = F.when(whole != "", F.array_union(sentences, F.array(whole, nested))).otherwise(F.array())
