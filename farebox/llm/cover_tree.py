@@ -15,7 +15,6 @@ from farebox.llm import batches
 
 _SHRINK = 1.3
 _LEAF_POINTS = 64
-_POINTS_PER_PRODUCT = 2048
 _ROUNDING = 1e-9
 _LEAST_SCORE, _GREATEST_SCORE = -(2**63), 2**63 - 1
 
@@ -95,14 +94,15 @@ class DualTreeSearch:
         """Descend both trees from the query node ``group`` and the data ``nodes``, always on the side of wider balls."""
         rows, subgroups = self.queries.members([group]), self.queries.children([group])
         while True:
-            self._raise_floors(group, rows, nodes)
+            if len(subgroups):
+                self._raise_floors(group, rows, nodes)
             nodes = nodes[self._bounds(group, nodes) >= self.floors[rows].min()]
             wider = self.data.radii[nodes] >= (self.queries.radii[group] if len(subgroups) else 0)
             if not (opened := wider & (self.data.child_counts[nodes] > 0)).any():
                 break
             nodes = np.concatenate([nodes[~opened], self.data.children(nodes[opened])])
         if not len(subgroups):
-            yield self._scan_leaves(group, rows, nodes)
+            yield self._scan_leaves(rows, nodes)
         for subgroup in subgroups:
             yield from self.matches(subgroup, nodes)
 
@@ -120,14 +120,19 @@ class DualTreeSearch:
             kth = np.partition(self._scores(rows, sample), -self.k, axis=1)[:, -self.k]
             self.floors[rows] = np.maximum(self.floors[rows], kth)
 
-    def _scan_leaves(self, group: int, rows: np.ndarray, leaves: np.ndarray) -> Matches:
-        """Score the leaves from the highest bound down, until the rest cannot reach the rising floors."""
-        bounds = self._bounds(group, leaves)
-        order = np.argsort(-bounds)
-        best = Matches(*np.zeros((3, 0), np.int64))
-        for span in batches.spans(self.data.sizes[leaves[order]], _POINTS_PER_PRODUCT):
-            reachable = order[span][bounds[order[span]] >= self.floors[rows].min()]
-            points = self.data.members(leaves[reachable])
+    def _scan_leaves(self, rows: np.ndarray, leaves: np.ndarray) -> Matches:
+        """Score the most promising leaves first, in doubling portions, and prune the rest as the floors rise.
+
+        Here each query is a ball of its own, with radius 0.
+        """
+        products = self.queries.points[rows] @ self.data.centres[leaves].T
+        reach = self.data.radii[leaves] + (self.data.radii[leaves] + self.data.norms[leaves]) * _ROUNDING
+        bounds = products + np.outer(np.linalg.norm(self.queries.points[rows], axis=1), reach)
+        bounds = np.maximum(bounds, float(_LEAST_SCORE))
+        best, waiting, portion = Matches(*np.zeros((3, 0), np.int64)), np.argsort(-products.max(axis=0)), 2
+        while len(waiting := waiting[(bounds[:, waiting] >= self.floors[rows, None]).any(axis=0)]):
+            points = self.data.members(leaves[waiting[:portion]])
+            waiting, portion = waiting[portion:], 2 * portion
             scores = self._scores(rows, points)
             others = self.queries.ids[rows, None] != self.data.ids[points]
             down, across = np.nonzero(others & (scores >= self.floors[rows, None]))
