@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.names import quoted
 from farebox.llm.joins import narrow_side, salted_join
 from farebox.operators.frames import with_computed_once
 from farebox.operators.salting import KEY_ROWS, count_key_rows
@@ -32,6 +33,11 @@ class RunLength:
         if min(self.min_lines, self.min_words) < 1:
             raise ValueError("A run needs at least one line and one word")
 
+    @property
+    def window_lines(self) -> int:
+        """The longest window. It has two lines at least, so that the windows of a run overlap."""
+        return max(self.min_lines, 2)
+
 
 def remove_repeated_lines(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
     """Delete from ``text`` every run of lines that occurred before, and count them in ``n_lines_removed``.
@@ -59,7 +65,7 @@ def _restored(name: str) -> Column:
 
 def _without_repeats(docs: DataFrame, length: RunLength) -> DataFrame:
     """Return the shortened ``text`` and ``n_lines_removed``, with all other columns packed into ``row``."""
-    others = [docs[index] for index, name in enumerate(docs.columns) if name.lower() != "text"]
+    others = [quoted(name) for name in docs.columns if name.lower() != "text"]
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), "text", F.struct(*others).alias("row"))
     with scratch(docs.sparkSession) as work:
         positions = work.keep(_fingerprint_positions(rows.where("doc_id IS NOT NULL"), length))
@@ -85,13 +91,13 @@ def _fingerprint_positions(rows: DataFrame, length: RunLength) -> DataFrame:
     lines = with_computed_once(rows, "lines", F.transform(filled, lambda line, place: line.withField("place", place)))
     minima = F.array_distinct(F.transform(_windows(F.col("lines"), length), lambda window: F.array_min(window).place))
     selected = lines.select("doc_id", "version", "lines", F.explode(minima).alias("place"))
-    first = F.greatest(F.col("place") - length.min_lines + 1, F.lit(0))
+    first = F.greatest(F.col("place") - length.window_lines + 1, F.lit(0))
     return selected.select(
         "doc_id",
         "version",
         "place",
         F.get("lines", F.col("place")).hash.alias("fingerprint"),
-        F.slice("lines", first + 1, F.col("place") - first + length.min_lines).alias("around"),
+        F.slice("lines", first + 1, F.col("place") - first + length.window_lines).alias("around"),
     )
 
 
@@ -99,12 +105,12 @@ def _windows(lines: Column, length: RunLength) -> Column:
     """List the windows of an array of lines."""
 
     def ending_at(_: Column, last: Column) -> Column:
-        sizes = F.sequence(F.lit(1), F.least(last + 1, F.lit(length.min_lines)))
+        sizes = F.sequence(F.lit(1), F.least(last + 1, F.lit(length.window_lines)))
         return F.transform(sizes, lambda size: F.slice(lines, last - size + 2, size))
 
     def long_enough(stretch: Column) -> Column:
         words = F.aggregate(stretch, F.lit(0), lambda total, line: total + line.words)
-        return (F.size(stretch) == length.min_lines) | (words >= length.min_words)
+        return (F.size(stretch) >= length.min_lines) | (words >= length.min_words)
 
     return F.filter(F.flatten(F.transform(lines, ending_at)), long_enough)
 
