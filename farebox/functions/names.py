@@ -1,6 +1,7 @@
 """One spelling for column names that differ between services and drift between months."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,27 @@ def clean_name(name: str) -> str:
     return name.strip().translate(str.maketrans(" -", "__")).replace("__", "_").lower()
 
 
+def snake_case(name: str) -> str:
+    """Turn camel case into lowercase snake case, and leave every other character as it is."""
+    spaced = (
+        f"_{letter}" if letter.isupper() and (before.islower() or before.isdigit()) else letter
+        for before, letter in zip(f" {name}", name)
+    )
+    return "".join(spaced).lower()
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """Number a name if it is empty or, in any case of its letters, taken."""
+    avoided = {"", *map(str.lower, taken)}
+    candidates = (name if number == 1 else f"{name}_{number}" for number in count(1))
+    return next(candidate for candidate in candidates if candidate.lower() not in avoided)
+
+
+def quoted(name: str) -> str:
+    """Quote a column name, so that dots and spaces in it mean nothing to Spark."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def canonical_names(names: Sequence[str]) -> list[str]:
     """Clean the names, then fill in each missing canonical name from its best spelling."""
     cleaned = [clean_name(name) for name in names]

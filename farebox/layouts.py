@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 
+from farebox.functions.names import quoted
+
 Layout = Mapping[str, str]
 
 
 def ddl(layout: Layout) -> str:
     """Spell a layout as a Spark schema string."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in layout.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in layout.items())
 
 
 # The metered services, in the order in which they take precedence when both report a trip.

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.names import canonical_names
+from farebox.functions.names import canonical_names, quoted
 from farebox.layouts import Layout, ddl
 
 
@@ -22,8 +22,8 @@ def conform(rows: DataFrame, layout: Layout, *, lenient: bool = False) -> DataFr
 
     def typed(name: str, data_type: str) -> str:
         cast = "try_cast" if lenient or data_type == "timestamp_ntz" else "cast"
-        value = f"`{name}`" if name.lower() in present else "NULL"
-        return f"{cast}({value} AS {data_type}) AS `{name}`"
+        value = quoted(name) if name.lower() in present else "NULL"
+        return f"{cast}({value} AS {data_type}) AS {quoted(name)}"
 
     return rows.selectExpr(*[typed(name, data_type) for name, data_type in layout.items()])
 

@@ -4,19 +4,26 @@ Fields are taken by position, whatever the header says. No line is lost: a field
 becomes null. A row's folder is that of its file, never that of its pickup time.
 """
 
+import logging
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox import storage
+from farebox.functions.money import exact_sum
 from farebox.functions.names import SPELLINGS
-from farebox.layouts import GREEN_CSV, HIGH_VOLUME_CSV, MONTHLY_CSV, YELLOW_CSV
-from farebox.operators.frames import union_all
-from farebox.sinks.files import balance, store
+from farebox.layouts import GREEN_CSV, HIGH_VOLUME_CSV, MONTHLY_CSV, TAXI_SERVICES, YELLOW_CSV, Layout
+from farebox.operators.frames import conform, local_frame, union_all
+from farebox.periods import Period
+from farebox.sinks.files import balance, folder_values, read_subfolders, replace_folders, require_replaceable, subfolder
 from farebox.sources.csv_lines import parse_lines, parsed_lines_sql, read_monthly_lines
 from farebox.sources.tables import table_path
 from farebox.workspace import new_folder, scratch
 
+log = logging.getLogger(__name__)
+
 FOLDERS = ("service", "file_year", "file_month_no")
 TAXI_FILES_PER_MONTH = 4
 HIGH_VOLUME_FILES_PER_MONTH = 24
@@ -29,30 +36,75 @@ def convert_files(
     source: str,
     output: str,
     services: Sequence[str] = ("green", "yellow"),
+    months: Period | None = None,
     *,
     files: int | None = TAXI_FILES_PER_MONTH,
     compression: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write one folder of ``files`` Parquet files per service, year and month, and return them.
+    """Add one folder of ``files`` Parquet files per service, year and month to a tree, and return those folders.
 
-    ``source`` is a tree of plain or gzip CSV files, or a table of their lines. All months are converted
-    by one job. An existing ``output`` is refused unless ``overwrite`` is set.
+    ``source`` is a tree of plain or gzip CSV files, or a table of their lines. Only the files of the chosen services
+    and months are read, and one job converts them all. If any of their folders exists, nothing is written unless
+    ``overwrite`` is set. All other folders keep their very files.
     """
     with scratch(spark) as work:
-        trips = _typed_trips(read_monthly_lines(spark, source, work, services), services)
-        balanced = balance(trips, FOLDERS, files, identity=["file_name", "line_no"]).drop("file_name", "line_no")
-        return store(balanced, output, FOLDERS, overwrite=overwrite, compression=compression)
+        lines = read_monthly_lines(spark, source, work, services, months).where("line_no <> 1")
+        placed = lines.withColumns({"file_year": F.year("file_month"), "file_month_no": F.month("file_month")})
+        values = folder_values(placed, FOLDERS)
+        paths = [subfolder(output, FOLDERS, value) for value in values]
+        existing = [path for path in paths if storage.exists(spark, path)] if storage.exists(spark, output) else []
+        if existing and not overwrite:
+            raise FileExistsError(f"Output already exists and is left as it is: {', '.join(existing)}")
+        for path in existing:
+            require_replaceable(lines, path)
+        trips = union_all(
+            parse_lines(placed.where(F.col("service") == service), MONTHLY_CSV[service]).withColumnsRenamed(_TIME_NAMES)
+            for service in services
+        )
+        balanced = balance(trips, FOLDERS, values, files, identity=["file_name", "line_no"])
+        replace_folders(conform(balanced, tree_layout(services)), output, FOLDERS, compression)
+    return read_subfolders(spark, output, paths, tree_layout(services))
+
+
+def tree_layout(services: Sequence[str]) -> Layout:
+    """Give the columns of a converted tree. Both taxi services get the same ones, whichever is converted first."""
+    related = [*(("green", "yellow") if set(services) & set(TAXI_SERVICES) else ()), *services]
+    columns = {_TIME_NAMES.get(name, name): kind for service in related for name, kind in MONTHLY_CSV[service].items()}
+    return dict(zip(FOLDERS, ("string", "int", "int"))) | columns
+
+
+def csv_conversion_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill one tree in five runs, of which one redoes a month and one is refused, and measure each of its folders."""
+    source, output = table_path(data_dir, "trip_csv_lines"), new_folder(spark, "trips")
+    runs = [
+        ("green", None, False),
+        ("yellow", Period.between(date.min, "2021-01-01"), False),
+        ("yellow", Period.since(date(2021, 1, 1)), False),
+        ("green", Period.between("2020-01-01", "2020-02-01"), True),
+        ("yellow", Period.between("2021-01-01", "2021-02-01"), False),
+    ]
+    layout, first_seen = tree_layout(TAXI_SERVICES), {}
+    for run, (service, months, overwrite) in enumerate(runs, start=1):
+        try:
+            convert_files(spark, source, output, [service], months, overwrite=overwrite)
+        except FileExistsError as refusal:
+            log.warning("Run %d was refused. %s", run, refusal)
+        for path in read_subfolders(spark, output, [output], layout).inputFiles():
+            first_seen.setdefault(path.rpartition("/")[2], run)
+    origins = local_frame(spark, list(first_seen.items()), {"file_name": "string", "run": "int"})
+    trips = read_subfolders(spark, output, [output], layout).select("*", "_metadata.file_name").join(origins, "file_name")
+    return trips.groupBy("service", _file_month()).agg(
+        F.max("run").alias("written_in_run"),
+        F.count("*").alias("row_count"),
+        F.min("pickup_datetime").alias("first_pickup"),
+        F.max("pickup_datetime").alias("last_pickup"),
+        exact_sum("total_amount").alias("total_amount"),
+    )
 
 
-def _typed_trips(lines: DataFrame, services: Sequence[str]) -> DataFrame:
-    """Parse each service's lines by its own layout, and put the folder columns first."""
-    typed = union_all(
-        parse_lines(lines.where(F.col("service") == service), MONTHLY_CSV[service]).withColumnsRenamed(_TIME_NAMES)
-        for service in services
-    )
-    placed = typed.withColumns({"file_year": F.year("file_month"), "file_month_no": F.month("file_month")})
-    return placed.select(*FOLDERS, *typed.drop("service", "file_month").columns)
+def _file_month() -> Column:
+    return F.make_date("file_year", "file_month_no", F.lit(1)).alias("file_month")
 
 
 def taxi_csv_to_parquet(spark: SparkSession, data_dir: str, files: int | None = TAXI_FILES_PER_MONTH) -> DataFrame:
@@ -66,8 +118,7 @@ def fhvhv_csv_to_parquet(
     """Convert all high-volume for-hire CSV files, and return the written trips with their file's month."""
     source, output = table_path(data_dir, "trip_csv_lines"), new_folder(spark, "trips")
     written = convert_files(spark, source, output, ["fhvhv"], files=files, compression=compression)
-    month = F.make_date("file_year", "file_month_no", F.lit(1))
-    return written.select(month.alias("file_month"), *HIGH_VOLUME_CSV)
+    return written.select(_file_month(), *HIGH_VOLUME_CSV)
 
 
 TAXI_CSV_TO_PARQUET_SQL = f"""
@@ -82,6 +133,14 @@ FROM (
 )
 """
 
+CSV_CONVERSION_BY_MONTH_SQL = f"""
+SELECT service, make_date(file_year, file_month_no, 1) AS file_month,
+       if(service = 'green', if(file_month = '2020-01-01', 4, 1), if(file_year < 2021, 2, 3)) AS written_in_run,
+       count(*) AS row_count, min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup,
+       sum(total_amount) AS total_amount
+FROM ({TAXI_CSV_TO_PARQUET_SQL}) GROUP BY service, file_year, file_month_no
+"""
+
 FHVHV_CSV_TO_PARQUET_SQL = f"""
 SELECT file_month, {", ".join(HIGH_VOLUME_CSV)}
 FROM ({parsed_lines_sql("trip_csv_lines", HIGH_VOLUME_CSV)}) WHERE service = 'fhvhv'

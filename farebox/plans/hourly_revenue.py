@@ -29,7 +29,8 @@ def store_hourly_revenue(
     hourly = recent.groupBy(
         "service_type", hour_of("pickup_datetime").alias("hour"), F.col("pickup_location_id").alias("zone")
     ).agg(exact_sum("total_amount").alias("amount"), F.count("*").alias("number_records"))
-    return store(balance(hourly, ["service_type"], files, identity=["hour", "zone"]), path, ["service_type"])
+    balanced = balance(hourly, ["service_type"], [(service,) for service in trips], files, identity=["hour", "zone"])
+    return store(balanced, path, ["service_type"])
 
 
 def side_by_side(hourly: DataFrame) -> DataFrame:

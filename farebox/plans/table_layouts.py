@@ -1,31 +1,44 @@
 """Laying trips out for the way they are read: external, native, partitioned, or in even files."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.layouts import Layout
+from farebox import storage
+from farebox.layouts import RAW_TABLES, Layout
 from farebox.operators.frames import union_labelled
 from farebox.periods import Period
-from farebox.sinks.catalog import create_external_table, replace_table
-from farebox.sinks.files import balance, file_stats, store
+from farebox.sinks.catalog import create_external_table, new_database, replace_table
+from farebox.sinks.dataset import Dataset
+from farebox.sinks.files import balance, file_stats, folder_values, read_subfolders, replace_folders, subfolder
 from farebox.sinks.tables import MutableTable
 from farebox.sources.tables import read_table
 from farebox.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 DROPOFF = "tpep_dropoff_datetime"
 
 
 def set_up_tables(
-    spark: SparkSession, name: str, uri: str, patterns: Sequence[str], layout: Layout
+    spark: SparkSession, name: str, uri: str, patterns: Sequence[str], layout_if_empty: Layout
 ) -> dict[str, DataFrame]:
     """Expose the matching files as ``<name>_external``, and copy that into the native table ``name``."""
-    external = create_external_table(spark, f"{name}_external", uri, patterns, layout)
+    external = create_external_table(spark, f"{name}_external", uri, patterns, layout_if_empty)
     return {"external": external, "native": replace_table(external, name)}
 
 
+def keep_raw_tables(dataset: Dataset, name: str, patterns: Sequence[str]) -> None:
+    """Define ``external_<name>`` over the matching files and copy it to the native ``name``. Without any, do neither."""
+    if storage.visible_matches(dataset.spark, patterns):
+        dataset.replace_native(name, dataset.replace_external(f"external_{name}", patterns))
+    else:
+        log.warning("No tables were made for %s, because nothing matches %s", name, ", ".join(patterns))
+
+
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count the rows, distinct pickup locations and free trips of each table, to compare copies."""
     measures = [
@@ -37,8 +50,13 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def preview(spark: SparkSession, name: str, rows: int = 10) -> DataFrame:
-    """Return any few rows of a catalog table."""
-    return spark.table(name).limit(rows)
+    """Return any few rows of a catalog table or view, whole and numbered by ``preview_no``."""
+    return numbered_preview(spark.table(name), rows)
+
+
+def numbered_preview(table: DataFrame, rows: int = 10) -> DataFrame:
+    """Preview any table. Each task stops reading after ``rows`` rows, and only those that are shown get a number."""
+    return table.limit(rows).select(F.row_number().over(Window.orderBy(F.lit(0))).alias("preview_no"), "*")
 
 
 def partition_by_dropoff(trips: DataFrame, path: str) -> MutableTable:
@@ -49,9 +67,12 @@ def partition_by_dropoff(trips: DataFrame, path: str) -> MutableTable:
 
 
 def rebalance_months(trips: DataFrame, path: str, files: int | None = 4) -> DataFrame:
-    """Rewrite each ``file_month`` as a folder of even files, and measure what was written."""
-    stored = store(balance(trips, ["file_month"], files, identity=["row_no"]), path, ["file_month"])
-    return file_stats(stored, ["file_month"])
+    """Rewrite each ``file_month`` of the trips as a folder of even files, and measure those. Other months stay."""
+    folders = ["file_month"]
+    months = folder_values(trips, folders)
+    replace_folders(balance(trips, folders, months, files, identity=["row_no"]), path, folders)
+    written = [subfolder(path, folders, month) for month in months]
+    return file_stats(read_subfolders(trips.sparkSession, path, written, dict(trips.dtypes)), folders)
 
 
 def partitioned_trip_table(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
@@ -85,6 +106,13 @@ def rebalanced_file_stats(spark: SparkSession, data_dir: str, files: int | None
     return rebalance_months(read_table(spark, data_dir, "yellow_trips"), new_folder(spark, "balanced"), files)
 
 
+def table_preview(spark: SparkSession, data_dir: str, table: str = "yellow_trips", rows: int = 10) -> DataFrame:
+    """Expose a raw table as an external table, and preview any few of its rows by that name."""
+    name = f"{new_database(spark, 'preview')}.{table}"
+    create_external_table(spark, name, data_dir, [f"{table}.parquet"], RAW_TABLES[table])
+    return preview(spark, name, rows)
+
+
 def _yellow_files(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     return read_table(spark, data_dir, "yellow_trips").where(Period.year(year).holds("file_month"))
 

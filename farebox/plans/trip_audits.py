@@ -98,13 +98,14 @@ def _groups_of_trip_keys(rows: DataFrame, work: Scratch) -> DataFrame:
     """
     links = work.keep(rows.groupBy("trip_key", "fare_key").agg(F.min("member").alias("lead"), count_key_rows()))
     # Tying the trip keys of a fare key to the least of them connects them all without pairing them.
-    hubs = links.groupBy("fare_key").agg(F.min("trip_key").alias("hub"))
-    roots = connected_components(links.join(hubs, "fare_key").select("trip_key", "hub"), work)
+    hubs = work.keep(links.groupBy("fare_key").agg(F.min("trip_key").alias("hub"), count_key_rows()))
+    spokes = salted_join(links.select("trip_key", "fare_key"), hubs, "fare_key", ["trip_key"], work)
+    roots = connected_components(spokes.select("trip_key", "hub"), work)
     totals = [F.min("lead").alias("lead"), F.sum(KEY_ROWS).alias(KEY_ROWS)]
     keys = links.groupBy("trip_key").agg(*totals).join(roots.toDF("trip_key", "root"), "trip_key", "left")
-    keys = keys.withColumn("root", F.coalesce("root", "trip_key"))
-    groups = keys.groupBy("root").agg(*totals).withColumnRenamed(KEY_ROWS, "group_size")
-    return work.keep(keys.drop("lead").join(groups.where("group_size > 1"), "root").drop("root"))
+    keys = work.keep(keys.withColumn("root", F.coalesce("root", "trip_key")))
+    groups = keys.groupBy("root").agg(*totals).withColumn("group_size", F.col(KEY_ROWS)).where("group_size > 1")
+    return work.keep(salted_join(keys.drop("lead"), work.keep(groups), "root", ["trip_key"], work).drop("root"))
 
 
 def _with_both_keys(trips: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from farebox import storage
 from farebox.layouts import Layout, ddl
 from farebox.operators.frames import conform, local_frame
+from farebox.sinks.files import require_replaceable
+from farebox.sources.monthly import read_as_typed
 from farebox.workspace import new_folder
 
 # Formats whose tables the catalog keeps itself. Any other connector is told the table's name.
@@ -24,29 +26,37 @@ def new_database(spark: SparkSession, label: str) -> str:
 
 
 def create_external_table(
-    spark: SparkSession, name: str, uri: str, patterns: Sequence[str], layout: Layout
+    spark: SparkSession, name: str, uri: str, patterns: Sequence[str], layout_if_empty: Layout
 ) -> DataFrame:
     """Create or replace a table over the Parquet files below ``uri`` that match any of the patterns.
 
-    Nothing is copied, and dropping the table leaves the files. Without a match the table is empty.
+    Nothing is copied, and dropping the table leaves the files. Its columns are theirs, each with the widest type
+    that occurs. Without a match the table is empty.
     """
     any_pattern = f"{{{','.join(patterns)}}}"
     options = {"path": f"{uri}/{any_pattern}"}
-    if not storage.glob(spark, options["path"]):
+    if storage.glob(spark, options["path"]):
+        schema = read_as_typed(spark, [options["path"]]).schema
+    else:
         # Spark refuses a location that matches nothing, but accepts a filter that does.
         options = {"path": uri, "pathGlobFilter": any_pattern, "recursiveFileLookup": "true"}
+        schema = StructType.fromDDL(ddl(layout_if_empty))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.catalog.createTable(name, source="parquet", schema=StructType.fromDDL(ddl(layout)), **options)
+    return spark.catalog.createTable(name, source="parquet", schema=schema, **options)
 
 
 def replace_table(
     rows: DataFrame, name: str, connector: str = "parquet", options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Create or replace a named table through a Spark data source, and return it as read back."""
+    """Create or replace a named table through a Spark data source, and return it as read back.
+
+    A table of files is given its location, so it can also be replaced by a process whose catalog doesn't know it.
+    """
     spark = rows.sparkSession
     options = dict(options or {})
     writer = rows.write.format(connector).mode("overwrite")
     if connector in _FILE_FORMATS:
+        require_replaceable(rows, options.setdefault("path", _default_location(spark, name)))
         writer.options(**options).saveAsTable(name)
         return spark.table(name)
     options[_TABLE_OPTIONS.get(connector, "table")] = name
@@ -54,6 +64,11 @@ def replace_table(
     return spark.read.format(connector).options(**options).load()
 
 
+def _default_location(spark: SparkSession, name: str) -> str:
+    database, _, table = name.lower().rpartition(".")
+    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{table}"
+
+
 def ensure_table(spark: SparkSession, name: str, layout: Layout) -> None:
     """Create an empty typed table unless one of that name exists."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(layout)}) USING parquet")

@@ -1,4 +1,4 @@
-"""Parquet folders that are rebuilt as a whole."""
+"""Parquet folders that are rebuilt as a whole, or subfolder by subfolder."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -6,12 +6,16 @@ from itertools import accumulate
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import storage
+from farebox.functions.names import quoted
+from farebox.layouts import Layout, ddl
 from farebox.operators.frames import local_frame
-from farebox.session import shuffle_partitions
+
+# What Spark calls the folder of a null value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # How many rows a writing task takes at most, how many make one worth starting, and what a file costs in rows.
 _MAX_TASK_ROWS = 4_000_000
@@ -31,7 +35,7 @@ def store(
     error. With it, only an earlier table is replaced, so a mistyped path can't wipe other files or the input.
     """
     save(rows, path, folders, overwrite=overwrite, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def save(
@@ -39,14 +43,37 @@ def save(
 ) -> None:
     """Write like ``store``, without listing the result afterwards."""
     if overwrite:
-        _require_replaceable(rows, path, folders)
+        require_replaceable(rows, path, folders)
     writer = rows.write.option("partitionOverwriteMode", "static")
     mode = "overwrite" if overwrite else "errorifexists"
     writer.parquet(path, mode=mode, partitionBy=list(folders), compression=compression)
 
 
-def _require_replaceable(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
-    """Spark empties a path before it computes the rows, whatever the path holds."""
+def replace_folders(rows: DataFrame, path: str, folders: Sequence[str], compression: str | None = None) -> None:
+    """Write the subfolders that the rows fall into, and no others. Spark builds each aside and moves it in whole."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=list(folders), compression=compression)
+
+
+def folder_values(rows: DataFrame, folders: Sequence[str]) -> list[tuple]:
+    """List the combinations of the ``folders`` columns. There must be few enough of them to be folders."""
+    return sorted(map(tuple, rows.select(*folders).distinct().collect()), key=str)
+
+
+def subfolder(path: str, folders: Sequence[str], values: Sequence) -> str:
+    """Name the folder of plain values, such as words, numbers and dates, as Spark does."""
+    steps = (f"{name}={NULL_FOLDER if value is None else value}" for name, value in zip(folders, values))
+    return "/".join([path, *steps])
+
+
+def read_subfolders(spark: SparkSession, path: str, subfolders: Sequence[str], layout: Layout) -> DataFrame:
+    """Read some folders of the table at ``path``, without listing the others."""
+    reader = spark.read.schema(ddl(layout))
+    return (reader.option("basePath", path) if subfolders else reader).parquet(*subfolders).select(*layout)
+
+
+def require_replaceable(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+    """Refuse a path that holds anything but an earlier table, since Spark empties it before it computes the rows."""
     spark = rows.sparkSession
     if not storage.exists(spark, path) or not (entry := storage.any_entry(spark, path)):
         return
@@ -63,8 +90,12 @@ def store_single_file(report: DataFrame, path: str) -> DataFrame:
     return store(report.repartition(1), path)
 
 
-def balance(rows: DataFrame, folders: Sequence[str], files: int | None, identity: Sequence[str]) -> DataFrame:
-    """Spread rows so that storing them gives ``files`` evenly sized files in each folder.
+def balance(
+    rows: DataFrame, folders: Sequence[str], values: Sequence[tuple], files: int | None, identity: Sequence[str]
+) -> DataFrame:
+    """Spread rows so that storing them gives ``files`` even files in each folder, each written by its own task.
+
+    ``values`` lists the combinations of the ``folders`` columns that occur, which numbers the folders.
 
     ``identity`` names columns that tell rows apart. Their hash picks the file, so a task that runs again
     sends every row the same way. With ``files=None`` Spark cuts each folder into files of its advisory
@@ -74,10 +105,12 @@ def balance(rows: DataFrame, folders: Sequence[str], files: int | None, identity
         return rows.hint("rebalance", *folders)
     if files < 1:
         raise ValueError(f"A folder needs at least one file, not {files}")
-    # Each folder is written by one team of `files` tasks; there are as many teams as tasks allow.
-    teams = max(1, shuffle_partitions(rows.sparkSession) // files)
-    task = F.pmod(F.xxhash64(*folders), teams) * files + F.pmod(F.xxhash64(*identity), files)
-    return rows.repartitionById(teams * files, task.cast("int"))
+    layout = {"_number": "int", **{f"_{name}": dict(rows.dtypes)[name] for name in folders}}
+    numbers = local_frame(rows.sparkSession, [(number, *value) for number, value in enumerate(values)], layout)
+    numbered = rows.join(F.broadcast(numbers), [F.expr(f"{name} <=> _{name}") for name in folders], "left")
+    task = F.col("_number") * files + F.pmod(F.xxhash64(*identity), files)
+    assigned = numbered.select(*rows.columns, task.cast("int").alias("_task"))
+    return assigned.repartitionById(max(1, len(values)) * files, "_task").drop("_task")
 
 
 def count_per_folder(rows: DataFrame, folder: str) -> dict:

@@ -1,52 +1,49 @@
 """Parquet tables that are maintained run by run.
 
-A table is a plain folder, partitioned by the day, week, month or year of one of its times. A change reads and
-writes only the partitions it touches. A table has one writer at a time; a change that spans partitions
-is not atomic for readers, but a stop loses no stored row and repeating the change completes it.
+A table is a plain folder, partitioned by the day, week, month or year of one of its times, or by a hash of its key.
+A change reads and writes only the partitions it touches. A table has one writer at a time. A change that spans
+partitions is not atomic for readers, but a stop loses no row that was to stay, and repeating the change completes it.
 """
 
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import storage
+from farebox.functions.names import quoted
 from farebox.layouts import Layout, ddl
 from farebox.operators.frames import conform, empty_frame
 from farebox.operators.salting import KEY_ROWS, may_be_hot, salted_join
 from farebox.periods import Grain, Period, first_day
-from farebox.sinks.files import count_per_folder, pack, save
+from farebox.sinks.files import NULL_FOLDER, count_per_folder, pack, replace_folders, save
 from farebox.workspace import scratch
 
 PARTITION = "partition_start"
 LOAD_ID = "load_id"
 
-# The first day of a partition. Rows without a time share the partition None.
-Partition = date | None
-
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The first day of a partition, or the number of a bucket. Rows without a time share the partition None.
+Partition = date | int | None
 
 
 @dataclass(frozen=True)
-class CalendarTable:
-    """A typed table at ``path``, partitioned by ``time``, which is a column or a SQL expression."""
+class PartitionedTable:
+    """A typed table at ``path`` with one folder per partition. Subclasses say which partition a row belongs to."""
 
     spark: SparkSession
     path: str
     layout: Layout
-    time: str
-    grain: Grain = "month"
 
-    def read(self, period: Period | None = None) -> DataFrame:
-        """Read all rows, or those of a period without even listing other partitions. A missing table is empty."""
-        if period is None:
-            return self._scan([self.path] if storage.exists(self.spark, self.path) else [])
-        starts = Period.between(first_day(period.start, self.grain), period.end)
-        inside = starts.holds(PARTITION) & period.holds(F.expr(self.time))
-        return self._scan(map(self._folder, self._overlapping(period)), inside)
+    _column: ClassVar[str]
+    _column_type: ClassVar[str]
+
+    def read(self) -> DataFrame:
+        """Read all rows. A missing table is empty."""
+        return self._scan([self.path] if storage.exists(self.spark, self.path) else [])
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Read the stored rows of just the partitions that ``rows`` fall into."""
@@ -55,29 +52,34 @@ class CalendarTable:
     def truncate(self) -> None:
         """Remove all rows."""
         if storage.exists(self.spark, self.path):
-            save(empty_frame(self.spark, self._stored_layout()), self.path, [PARTITION])
+            save(empty_frame(self.spark, self._stored_layout()), self.path, [self._column])
 
     def partitions(self) -> set[Partition]:
         """List the stored partitions."""
-        return {_parse_partition(folder) for folder in storage.glob(self.spark, f"{self.path}/{PARTITION}=*")}
+        return set(map(self._partition_of, storage.glob(self.spark, f"{self.path}/{self._column}=*")))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column."""
+        raise NotImplementedError
+
+    def _parse(self, value: str) -> Partition:
+        """Read a partition from the end of its folder's name."""
+        raise NotImplementedError
 
     def _stored_layout(self) -> Layout:
-        return {**self.layout, PARTITION: "date"}
+        return {**self.layout, self._column: self._column_type}
 
     def _folder(self, partition: Partition) -> str:
-        return f"{self.path}/{PARTITION}={partition or _NULL_FOLDER}"
+        return f"{self.path}/{self._column}={NULL_FOLDER if partition is None else partition}"
 
-    def _overlapping(self, period: Period) -> list[date]:
-        return [day for day in self.partitions() if day and period.touches(day, self.grain)]
+    def _partition_of(self, folder: str) -> Partition:
+        value = folder.rpartition("=")[2]
+        return None if value == NULL_FOLDER else self._parse(value)
 
     def _partitions_around(self, rows: DataFrame) -> set[Partition]:
-        """Find the stored partitions that rows fall into. The calendar bounds what is collected."""
+        """Find the stored partitions that rows fall into. The calendar or the buckets bound what is collected."""
         stored = self.partitions()
-        return stored and stored & {day for (day,) in self._placed(rows).select(PARTITION).distinct().collect()}
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        day = F.to_date(F.expr(self.time))
-        return rows.withColumn(PARTITION, day if self.grain == "day" else F.trunc(day, self.grain))
+        return stored and stored & {value for (value,) in self._placed(rows).select(self._column).distinct().collect()}
 
     def _read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         return self._scan(map(self._folder, partitions))
@@ -86,17 +88,36 @@ class CalendarTable:
         if not (paths := sorted(folders)):
             return empty_frame(self.spark, self.layout)
         reader = self.spark.read.schema(ddl(self._stored_layout())).option("basePath", self.path)
-        return reader.parquet(*paths).where(condition).select(*self.layout)
+        return reader.parquet(*paths).where(condition).select(*map(quoted, self.layout))
+
+
+@dataclass(frozen=True)
+class CalendarTable(PartitionedTable):
+    """A table that is partitioned by ``time``, which is a column or a SQL expression."""
+
+    time: str
+    grain: Grain = "month"
+
+    _column = PARTITION
+    _column_type = "date"
 
-    def _write_folders(self, placed: DataFrame, *subfolders: str) -> None:
-        """Write the folders that the rows fall into. Spark builds each aside and moves it in whole."""
-        writer = placed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=[PARTITION, *subfolders])
+    def read(self, period: Period | None = None) -> DataFrame:
+        """Read all rows, or those of a period without even listing other partitions. A missing table is empty."""
+        if period is None:
+            return super().read()
+        starts = Period.between(first_day(period.start, self.grain), period.end)
+        inside = starts.holds(PARTITION) & period.holds(F.expr(self.time))
+        return self._scan(map(self._folder, self._overlapping(period)), inside)
 
+    def _overlapping(self, period: Period) -> list[date]:
+        return [day for day in self.partitions() if day and period.touches(day, self.grain)]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        day = F.to_date(F.expr(self.time))
+        return rows.withColumn(PARTITION, day if self.grain == "day" else F.trunc(day, self.grain))
 
-def _parse_partition(folder: str) -> Partition:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_FOLDER else date.fromisoformat(value)
+    def _parse(self, value: str) -> date:
+        return date.fromisoformat(value)
 
 
 class AppendOnlyTable(CalendarTable):
@@ -106,12 +127,11 @@ class AppendOnlyTable(CalendarTable):
         """Add all rows, also if they are stored already, and return the id of the load."""
         return self._append(rows, None)
 
-    def _append(self, rows: DataFrame, expected: Mapping[Partition, int] | None) -> str:
-        load_id = uuid.uuid4().hex
-        # Columns that won't be stored, such as a line number, still help to spread copies over tasks.
-        packed = pack(self._placed(conform(rows, {**dict(rows.dtypes), **self.layout})), PARTITION, expected)
-        self._write_folders(packed.select(*self.layout, PARTITION, F.lit(load_id).alias(LOAD_ID)), LOAD_ID)
-        return load_id
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose key, which must include the time, is not stored yet. Nulls match."""
+        delivered = count_per_folder(self._placed(rows), PARTITION)
+        stored = self._read_partitions(self.partitions() & set(delivered))
+        self._append(_join_on_keys(rows, stored, keys, "left_anti"), delivered)
 
     def insert_new(self, rows: DataFrame, key: str, delivery: str) -> DataFrame:
         """Add the rows whose non-null ``key`` is new, and return what their partitions hold then.
@@ -144,12 +164,61 @@ class AppendOnlyTable(CalendarTable):
         """Read the rows that one load added."""
         return self._scan(storage.glob(self.spark, f"{self.path}/{PARTITION}=*/{LOAD_ID}={load_id}"))
 
+    def _append(self, rows: DataFrame, expected: Mapping[Partition, int] | None) -> str:
+        load_id = uuid.uuid4().hex
+        # Columns that won't be stored, such as a line number, still help to spread copies over tasks.
+        packed = pack(self._placed(conform(rows, {**dict(rows.dtypes), **self.layout})), PARTITION, expected)
+        stamped = packed.select(*self.layout, PARTITION, F.lit(load_id).alias(LOAD_ID))
+        replace_folders(stamped, self.path, [PARTITION, LOAD_ID])
+        return load_id
+
     def _stored_layout(self) -> Layout:
         return {**super()._stored_layout(), LOAD_ID: "string"}
 
 
-class MutableTable(CalendarTable):
-    """A table whose rows are replaced by period or by key."""
+class RewritableTable(PartitionedTable):
+    """A table whose partitions are replaced by the rows that survive in them plus fresh ones."""
+
+    def finish_stopped_change(self) -> None:
+        """Put back the rows that a stopped change had saved. Every change starts with this."""
+        for change in storage.glob(self.spark, f"{self.path}/_changes/*"):
+            self._publish(change, None)
+
+    def _rewrite(self, partitions: Collection[Partition], survivors: DataFrame, fresh: DataFrame | None) -> None:
+        """Replace the stored ``partitions``. Fresh rows are written once and may also open new partitions.
+
+        The survivors exist nowhere else, so they are saved beside the table first, with a note of the partitions.
+        """
+        if not partitions:
+            self._write(survivors if fresh is None else fresh)
+            return
+        with scratch(self.spark, f"{self.path}/_changes") as change:
+            survivors.write.parquet(f"{change.folder}/rows")
+            storage.write_text(self.spark, f"{change.folder}/pending", "\n".join(map(self._folder, partitions)))
+            self._publish(change.folder, fresh)
+
+    def _publish(self, change: str, fresh: DataFrame | None) -> None:
+        if pending := storage.read_text(self.spark, f"{change}/pending").splitlines():
+            saved = self.spark.read.schema(ddl(self.layout)).parquet(f"{change}/rows")
+            rows = saved if fresh is None else saved.union(fresh)
+            self._overwrite(self.partitions() & set(map(self._partition_of, pending)), rows)
+            storage.write_text(self.spark, f"{change}/pending", "")
+
+    def _overwrite(self, partitions: Iterable[Partition], rows: DataFrame) -> None:
+        """Write the rows, then empty those of the stored partitions that got none and so kept an old file."""
+        old_files = {folder: storage.any_entry(self.spark, folder) for folder in map(self._folder, partitions)}
+        self._write(rows)
+        for folder, old_file in old_files.items():
+            if old_file and storage.exists(self.spark, old_file):
+                save(empty_frame(self.spark, self.layout), folder)
+
+    def _write(self, rows: DataFrame) -> None:
+        """Replace the rows' partitions. Rebalancing splits a hot one without computing the rows twice."""
+        replace_folders(self._placed(rows).hint("rebalance", self._column), self.path, [self._column])
+
+
+class MutableTable(CalendarTable, RewritableTable):
+    """A calendar table whose rows are replaced by period or by key."""
 
     def rebuild(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
         """Replace the whole table. Ordering each file by ``cluster_by`` lets readers skip most of it."""
@@ -163,7 +232,7 @@ class MutableTable(CalendarTable):
         fresh = conform(rows, self.layout).where(inside)
         touched = self._overlapping(period)
         if cut := [day for day in touched if not period.covers(Period.spanning(day, day, self.grain))]:
-            self.rewrite(touched, self._read_partitions(cut).where(~inside).union(fresh))
+            self._rewrite(touched, self._read_partitions(cut).where(~inside), fresh)
         else:
             self._overwrite(touched, fresh)
 
@@ -172,54 +241,53 @@ class MutableTable(CalendarTable):
         self.finish_stopped_change()
         self._write(conform(rows, self.layout))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Delete the stored rows whose key occurs in ``rows``, then insert ``rows``. Nulls match.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None, *, derived: bool = False
+    ) -> None:
+        """Delete the stored rows whose key occurs in ``rows`` or ``obsolete``, then insert ``rows``. Nulls match.
 
         With unique keys this is a merge; with repeated keys, a delete and insert. Unless the time is part
         of the key, a row may move, and the stored keys are searched to find from where. ``rows`` is read
-        several times.
+        several times. Rows that are ``derived`` from those they replace could not be computed again after
+        a stop, so they are saved with the survivors.
         """
         self.finish_stopped_change()
         fresh = conform(rows, self.layout)
-        fresh_keys = fresh.selectExpr(*[f"{key} AS _fresh_{key}" for key in keys])
-        same_key = F.expr(" AND ".join(f"{key} <=> _fresh_{key}" for key in keys))
-        changed = fresh if self.time in keys else fresh.union(self.read().join(fresh_keys, same_key, "left_semi"))
+        going = fresh.select(*keys) if obsolete is None else fresh.select(*keys).union(obsolete.select(*keys))
+        changed = going if self.time in keys else fresh.union(_join_on_keys(self.read(), going, keys, "left_semi"))
         touched = self._partitions_around(changed)
-        self.rewrite(touched, self._read_partitions(touched).join(fresh_keys, same_key, "left_anti").union(fresh))
+        survivors = _join_on_keys(self._read_partitions(touched), going, keys, "left_anti")
+        if derived:
+            self._rewrite(touched, survivors.union(fresh), None)
+        else:
+            self._rewrite(touched, survivors, fresh)
 
-    def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """Replace the stored ``partitions`` by rows derived from them, which may also open new ones.
 
-        The rows are saved beside the table first, with a note of the partitions. Whatever then happens to
-        those, ``finish_stopped_change`` can write them again.
-        """
-        if not partitions:
-            self._write(rows)
-            return
-        with scratch(self.spark, f"{self.path}/_changes") as change:
-            rows.write.parquet(f"{change.folder}/rows")
-            storage.write_text(self.spark, f"{change.folder}/pending", "\n".join(map(self._folder, partitions)))
-            self._publish(change.folder)
+@dataclass(frozen=True)
+class BucketedTable(RewritableTable):
+    """A table whose rows lie in a fixed number of ``buckets``, by a hash of the column ``key``."""
 
-    def finish_stopped_change(self) -> None:
-        """Complete a rewrite that was saved but not fully written. Every change starts with this."""
-        for change in storage.glob(self.spark, f"{self.path}/_changes/*"):
-            self._publish(change)
+    key: str
+    buckets: int
 
-    def _publish(self, change: str) -> None:
-        if pending := storage.read_text(self.spark, f"{change}/pending").splitlines():
-            saved = self.spark.read.schema(ddl(self.layout)).parquet(f"{change}/rows")
-            self._overwrite(self.partitions() & set(map(_parse_partition, pending)), saved)
-            storage.write_text(self.spark, f"{change}/pending", "")
+    _column = "_bucket"
+    _column_type = "int"
 
-    def _overwrite(self, partitions: Iterable[Partition], rows: DataFrame) -> None:
-        """Write the rows, then empty those of the stored partitions that got none and so kept an old file."""
-        old_files = {folder: storage.any_entry(self.spark, folder) for folder in map(self._folder, partitions)}
-        self._write(rows)
-        for folder, old_file in old_files.items():
-            if old_file and storage.exists(self.spark, old_file):
-                save(empty_frame(self.spark, self.layout), folder)
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table holds for the given ``keys``, among which must be those of the rows."""
+        self.finish_stopped_change()
+        touched = self._partitions_around(keys)
+        survivors = _join_on_keys(self._read_partitions(touched), keys, [self.key], "left_anti")
+        self._rewrite(touched, survivors, conform(rows, self.layout))
 
-    def _write(self, rows: DataFrame) -> None:
-        """Replace the rows' partitions. Rebalancing splits a hot one without computing the rows twice."""
-        self._write_folders(self._placed(rows).hint("rebalance", PARTITION))
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._column, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+
+    def _parse(self, value: str) -> int:
+        return int(value)
+
+
+def _join_on_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi-join or anti-join, with nulls matching."""
+    other_keys = others.selectExpr(*[f"{key} AS _other_{key}" for key in keys])
+    return rows.join(other_keys, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)

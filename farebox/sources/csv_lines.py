@@ -17,6 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox import storage
 from farebox.functions.parsing import parse_field
 from farebox.layouts import RAW_TABLES, Layout, ddl
 from farebox.operators.frames import empty_frame, local_frame, with_computed_once
@@ -29,7 +30,6 @@ _LINES = RAW_TABLES["trip_csv_lines"]
 _FILES = {"uri": "string", "file_name": "string", "service": "string", "file_month": "date"}
 _MONTHLY_NAME = re.compile(r"([a-z]+)_tripdata_(\d{4})[-_](0[1-9]|1[0-2])")
 _MONTHLY_FOLDER = re.compile(r"[/=]([a-z]+)/(?:\w+=)?(\d{4})/(?:\w+=)?(0?[1-9]|1[0-2])$")
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _LINES_PER_PIECE = 500_000
 _NAMES_IN_LOG = 20
 
@@ -56,7 +56,7 @@ def _read_files(spark: SparkSession, source: str, condition: Column, work: Scrat
         return empty_frame(spark, _LINES)
     if repeated := [name for name, count in Counter(file.file_name for file in files).items() if count > 1]:
         raise ValueError(f"Several files below {source} go by the name {repeated[0]}")
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file.uri)) for file in files]
+    paths = [storage.literal_pattern(unquote(file.uri)) for file in files]
     return _numbered_lines(spark.read.text(paths), chosen, work)
 
 

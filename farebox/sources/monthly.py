@@ -39,14 +39,22 @@ def read_matching(spark: SparkSession, pattern: str, layout: Layout | None = Non
     matches of equal schema share a scan. Absent columns are null. The types are those of ``layout``, or
     else the widest that occur.
     """
-    paths = [path for path in storage.glob(spark, pattern) if not path.rpartition("/")[2].startswith(("_", "."))]
-    if not paths:
-        raise MissingFilesError(f"Nothing matches {pattern}")
+    scans = map(with_canonical_names, _scans_by_schema(spark, [pattern]))
+    return union_all(conform(scan, layout) if layout else scan for scan in scans)
+
+
+def read_as_typed(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """Read like ``read_matching``, but from any of several patterns and under the files' own column names."""
+    return union_all(_scans_by_schema(spark, patterns))
+
+
+def _scans_by_schema(spark: SparkSession, patterns: Sequence[str]) -> list[DataFrame]:
+    if not (paths := storage.visible_matches(spark, patterns)):
+        raise MissingFilesError(f"Nothing matches {', '.join(patterns)}")
     paths_by_schema = defaultdict(list)
     for path, schema in for_each(spark, paths, lambda path: spark.read.parquet(path).schema).items():
         paths_by_schema[schema].append(path)
-    scans = [spark.read.schema(schema).parquet(*group) for schema, group in paths_by_schema.items()]
-    return union_all(conform(scan, layout) if layout else scan for scan in map(with_canonical_names, scans))
+    return [spark.read.schema(schema).parquet(*group) for schema, group in paths_by_schema.items()]
 
 
 @dataclass(frozen=True)

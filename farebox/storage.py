@@ -1,5 +1,10 @@
 """Metadata access to any file system that Spark can reach. Rows never pass through here."""
 
+import io
+import re
+from collections.abc import Iterable
+from typing import BinaryIO
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +26,23 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def visible_matches(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
+    """List what matches any of the glob patterns, without markers and checksums, whose names start with _ or a dot."""
+    paths = {path for pattern in patterns for path in glob(spark, pattern)}
+    return sorted(path for path in paths if not path.rpartition("/")[2].startswith(("_", ".")))
+
+
+def literal_pattern(path: str) -> str:
+    """Escape a path, so that a reader which takes it as a glob pattern finds just that path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def absolute(spark: SparkSession, uri: str) -> str:
+    """Complete a path with its file system and folder, so that it means the same to another process."""
+    file_system, path = resolve(spark, uri)
+    return file_system.makeQualified(path).toString()
+
+
 def any_entry(spark: SparkSession, folder: str) -> str | None:
     """Return the path of one entry of a folder, or None if it is empty."""
     file_system, path = resolve(spark, folder)
@@ -48,3 +70,26 @@ def write_text(spark: SparkSession, uri: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def open_bytes(spark: SparkSession, uri: str) -> BinaryIO:
+    """Open a file to read its beginning, such as a header."""
+    file_system, path = resolve(spark, uri)
+    return io.BufferedReader(_HadoopStream(file_system.open(path)))
+
+
+class _HadoopStream(io.RawIOBase):
+    def __init__(self, stream: object) -> None:
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._stream.readNBytes(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()

@@ -40,9 +40,13 @@ class Scratch:
     spark: SparkSession
     folder: str
 
+    def new_path(self) -> str:
+        """Name an unused place in the folder."""
+        return f"{self.folder}/{uuid.uuid4().hex}"
+
     def keep(self, rows: DataFrame, max_file_rows: int = 0) -> DataFrame:
         """Compute ``rows`` once and return the written copy, optionally cut into files of limited length."""
-        path = f"{self.folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.option("maxRecordsPerFile", max_file_rows).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
