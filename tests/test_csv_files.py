@@ -3,12 +3,13 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import AnalysisException
 
+from farebox.periods import Period
 from farebox.plans import csv_conversion, csv_merge, for_hire
+from farebox.plans.csv_landing import SOURCE_FILE, TextLanding
 from farebox.sinks.files import file_stats
 from farebox.sinks.tables import AppendOnlyTable
-from farebox.sources.csv_lines import read_lines, read_monthly_lines
+from farebox.sources.csv_lines import log_rejected, read_lines, read_monthly_lines
 from farebox.workspace import lasting_scratch
 from tests.builders import Stop, at, csv_line, write_csv
 from tests.comparison import assert_rows
@@ -101,7 +102,7 @@ def test_conversion_keeps_damaged_lines_and_refuses_an_existing_output(spark, ra
     written = csv_conversion.convert_files(spark, raw, f"{folder}/out")
     march = written.where("file_month_no = 3").select("service", "file_year", "pickup_datetime", "fare_amount")
     assert_rows(march, [("yellow", 2021, at("2021-03-05 10:00"), 7.0), ("yellow", 2021, at("2021-03-06 10:00"), None)])
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         csv_conversion.convert_files(spark, raw, f"{folder}/out")
     assert csv_conversion.convert_files(spark, raw, f"{folder}/out", overwrite=True).count() == 7
 
@@ -121,3 +122,35 @@ def test_repeated_headers_count_against_the_budget(spark, tmp_path, budget, outc
     write_csv(tmp_path / "raw" / "all.csv", ["base,pickup,dropoff,from,to,shared,affiliate", "B1,,,1,2,,"] * 3)
     load = for_hire.load_raw(read_lines(spark, str(tmp_path / "raw")), str(tmp_path), budget)
     assert_rows(load.report(), [("all.csv", 5, 2, *outcome)])
+
+
+def test_converting_one_service_or_month_leaves_all_other_files(spark, tmp_path):
+    for name in ("yellow_tripdata_2021-01", "yellow_tripdata_2021-02", "green_tripdata_2021-01"):
+        write_csv(tmp_path / "raw" / f"{name}.csv", ["header", "1"])
+
+    def convert(service, months=None, **options):
+        csv_conversion.convert_files(spark, str(tmp_path / "raw"), str(tmp_path / "out"), [service], months, **options)
+        return set(tmp_path.rglob("*.parquet"))
+
+    yellow, both = convert("yellow"), convert("green")
+    redone = convert("yellow", Period.between("2021-02-01", "2021-03-01"), overwrite=True)
+    assert yellow < both and len(redone) == len(both) == 3
+    assert [path.parts[-4:-1] for path in both - redone] == [("service=yellow", "file_year=2021", "file_month_no=2")]
+
+
+def test_the_log_counts_all_rejected_files_and_says_where_they_are_listed(spark, caplog):
+    log_rejected(spark.range(25).selectExpr("string(id) AS file_name", "'rejected' AS status"), "lake/verdicts")
+    assert "Rejected 25 files, which are all listed in lake/verdicts" in caplog.text
+
+
+def test_files_of_any_layout_land_as_text_under_their_own_headers(spark, tmp_path):
+    raw = tmp_path / "raw files"
+    write_csv(raw / "a+[1].csv", ['id,"No.te",ID,', '07," Ülm, ""Old""\nline ",NA', "", '"",\\, ,7.00,surplus'])
+    write_csv(raw / "b.csv.gz", ["\ufeffx,y", "#1,2", "#1,2"])
+    write_csv(raw / "c.csv", ["x,y"])
+    landing = TextLanding(spark, str(tmp_path / "landed"))
+    quoted = landing.table(landing.load([f"{raw}/*"]).orderBy("file_path").first().table_name).drop(SOURCE_FILE)
+    assert quoted.columns == ["id", "No.te", "ID_2", "_2"]
+    assert_rows(quoted, [("07", ' Ülm, "Old"\nline ', "NA", None), (None, "\\", " ", "7.00")])
+    firsts = landing.profile().where("column_index = 0").drop("file_path", "column_index")
+    assert_rows(firsts, [("id", 2, 1, 2, "07", "07"), ("x", 2, 2, 4, "#1", "#1"), ("x", 0, 0, 0, None, None)])
