@@ -37,5 +37,10 @@ def parse_json_field(text: Column, data_type: str) -> Column:
     number = text.try_cast("double")
     if data_type == "double":
         return F.when(text.rlike(_JSON_NUMBER) & (F.abs(number) < float("inf")), number)
-    is_whole = text.rlike(_JSON_NUMBER) & (number % 1 == 0) & (F.abs(number) < _LARGEST_EXACT_DOUBLE)
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type)).when(is_whole, number.try_cast(data_type))
+    is_whole = text.rlike(_JSON_NUMBER) & (number % 1 == 0)
+    beyond_doubles = text.try_cast("decimal(38, 19)")
+    return (
+        F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+        .when(is_whole & (F.abs(number) < _LARGEST_EXACT_DOUBLE), number.try_cast(data_type))
+        .when(is_whole & (beyond_doubles % 1 == 0), beyond_doubles.try_cast(data_type))
+    )

@@ -5,54 +5,99 @@ on the same folder, it goes on where it stopped.
 """
 
 import logging
+import threading
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from farebox.workspace import scratch
 
 log = logging.getLogger(__name__)
 
+_LISTENER_WAIT_SECONDS = 30
+
 
 class KeyedTable(Protocol):
     """Where a job keeps one row per key, such as a ``MutableTable`` or a ``DatabaseTable``."""
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows of the same keys and add the others."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None) -> None:
+        """Replace the stored rows of the same keys, add the others, and delete the keys in ``obsolete``."""
 
     def read(self) -> DataFrame:
         """Read all rows."""
 
 
+class _DropLog(StreamingQueryListener):
+    """Logs after every batch of the query ``name`` what its watermark dropped, until that query ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.name = f"farebox_{uuid.uuid4().hex}"
+        self.ended = threading.Event()
+        self._spark, self._run_id, self._total = spark, None, 0
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        if event.name == self.name:
+            self._run_id = event.runId
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        dropped = sum(state.numRowsDroppedByWatermark for state in event.progress.stateOperators)
+        if dropped and event.progress.name == self.name:
+            self._total += dropped
+            log.warning("Dropped %d updates to windows that the watermark had closed, %d in all", dropped, self._total)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if event.runId == self._run_id:
+            self._spark.streams.removeListener(self)
+            self.ended.set()
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, and the way to read its result."""
+    """A stream that is ready to start, and the way to read its result.
+
+    A stream with a watermark names its session as ``watched_in``, so that what it drops is logged.
+    """
 
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    watched_in: SparkSession | None = None
 
     def drain(self) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the result."""
-        query = self.writer.trigger(availableNow=True).start()
+        query, drops = self._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        states = [state for progress in query.recentProgress for state in progress.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            log.warning("Dropped %d updates to windows that the watermark had closed", dropped)
+        if drops:
+            drops.ended.wait(_LISTENER_WAIT_SECONDS)
         return self.result()
 
     def follow(self, interval: str = "10 seconds") -> StreamingQuery:
         """Keep processing new input in the background until the returned query is stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)[0]
 
+    def _start(self, **trigger: object) -> tuple[StreamingQuery, _DropLog | None]:
+        writer = self.writer.trigger(**trigger)
+        if not self.watched_in:
+            return writer.start(), None
+        drops = _DropLog(self.watched_in)
+        self.watched_in.streams.addListener(drops)
+        return writer.queryName(drops.name).start(), drops
 
-def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand the new or changed rows of each micro-batch, and its number, to ``handle``.
+
+def for_each_batch(
+    stream: DataFrame,
+    folder: str,
+    handle: Callable[[DataFrame, int], None],
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataStreamWriter:
+    """Hand the new or changed rows of each micro-batch, optionally reduced, and its number to ``handle``.
 
     The rows are written down first. So they are computed once however often ``handle`` reads them, and
     it works in the caller's session, where adaptive execution is on. After a stop the last batch comes
@@ -62,12 +107,18 @@ def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame,
 
     def handle_written(batch: DataFrame, batch_id: int) -> None:
         with scratch(spark) as work:
-            handle(work.keep(batch), batch_id)
+            handle(work.keep(reduce(batch) if reduce else batch), batch_id)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     return writer.foreachBatch(handle_written)
 
 
-def upsert_job(totals: DataFrame, folder: str, table: KeyedTable, keys: Sequence[str]) -> StreamJob:
+def slot(folder: str, name: str, batch_id: int) -> str:
+    """Name one of two alternating places, so that a batch that is repeated finds its predecessor's state intact."""
+    return f"{folder}/{name}/{batch_id % 2}"
+
+
+def upsert_job(totals: DataFrame, folder: str, table: KeyedTable, keys: Sequence[str], watermarked: bool) -> StreamJob:
     """Keep a table equal to a streaming aggregate. Updates are whole totals, so a repeat does no harm."""
-    return StreamJob(for_each_batch(totals, folder, lambda rows, _: table.upsert(rows, keys)), table.read)
+    writer = for_each_batch(totals, folder, lambda rows, _: table.upsert(rows, keys))
+    return StreamJob(writer, table.read, totals.sparkSession if watermarked else None)

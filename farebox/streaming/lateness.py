@@ -21,10 +21,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from farebox import storage
 from farebox.functions.times import as_instant, seconds_between, time_literal
 from farebox.layouts import ddl
+from farebox.operators.frames import empty_frame, union_labelled
 from farebox.operators.ordering import greater, with_earlier_max
-from farebox.sinks.files import store
+from farebox.sinks.files import save
 from farebox.sinks.tables import MutableTable
-from farebox.streaming.jobs import KeyedTable, StreamJob, for_each_batch
+from farebox.streaming.jobs import KeyedTable, StreamJob, for_each_batch, slot
 from farebox.streaming.messages import DECODED_MESSAGES_SQL, decode_messages
 from farebox.streaming.sessions import SESSION, SESSION_KEY, merge_sessions, session_table, sessions_sql, stretches
 from farebox.streaming.topics import FolderTopic
@@ -55,10 +56,6 @@ class Progress(NamedTuple):
         storage.write_text(spark, path, json.dumps(self, default=datetime.isoformat))
 
 
-def _slot(folder: str, name: str, batch_id: int) -> str:
-    return f"{folder}/{name}/{batch_id % 2}"
-
-
 def _in_one_order(messages: DataFrame) -> DataFrame:
     """Fail on a topic with several partitions, whose offsets say nothing about which message came first."""
     if "msg_partition" not in messages.columns:
@@ -75,7 +72,7 @@ def _in_arrival_order(
     decoded = decode_messages(_in_one_order(messages), ["event_time", "pulocationid"]).where("event_time IS NOT NULL")
 
     def stamp(events: DataFrame, batch_id: int) -> None:
-        before = Progress.load(spark, _slot(folder, "progress", batch_id - 1)) if batch_id else Progress()
+        before = Progress.load(spark, slot(folder, "progress", batch_id - 1)) if batch_id else Progress()
         first, last, newest = events.agg(F.min("msg_offset"), F.max("msg_offset"), F.max("event_time")).first()
         if None not in (first, before.offset) and first <= before.offset:
             raise ValueError(f"Offset {first} arrived after offset {before.offset}")
@@ -83,7 +80,7 @@ def _in_arrival_order(
         ordered = with_earlier_max(events, "newest", "event_time", "msg_offset", before.newest)
         watermark = after.newest - lateness if after.newest else datetime.min
         handle(ordered.withColumn("watermark", F.col("newest") - lateness), batch_id, watermark)
-        after.save(spark, _slot(folder, "progress", batch_id))
+        after.save(spark, slot(folder, "progress", batch_id))
 
     return for_each_batch(decoded.select("msg_offset", "event_time", "pulocationid"), folder, stamp)
 
@@ -107,7 +104,7 @@ def late_counts_job(messages: DataFrame, folder: str, lateness: timedelta = LATE
                 *[f"new.{name} + zeroifnull(stored.{name}) AS {name}" for name in _COUNTS],
                 f"{batch_id} AS last_batch",
             )
-            table.upsert(totals, list(PICKUP_KEY))
+            table.upsert(totals, list(PICKUP_KEY), derived=True)
 
     return StreamJob(_in_arrival_order(messages, folder, lateness, add), lambda: table.read().drop("last_batch"))
 
@@ -129,25 +126,48 @@ def closed_sessions_job(
     """Emit each pickup session once the watermark has passed its end, and drop messages behind the watermark.
 
     No accepted message can reach an emitted session, so rows are final and never overlap. The only state
-    is the sessions still open, about one per location.
+    is the sessions still open, about one per location. What was dropped is noted for ``account_for_messages``.
     """
     spark = messages.sparkSession
     closed = table or session_table(spark, f"{folder}/table")
 
     def emit(events: DataFrame, batch_id: int, watermark: datetime) -> None:
-        on_time = events.where("pulocationid IS NOT NULL AND (watermark IS NULL OR event_time >= watermark)")
-        parts = stretches(on_time).select(*SESSION)
-        if batch_id:
-            parts = parts.union(spark.read.schema(ddl(SESSION)).parquet(_slot(folder, "open", batch_id - 1)))
         is_closed = F.col("session_end") < time_literal(watermark)
         with scratch(spark) as work:
+            located = events.where("pulocationid IS NOT NULL")
+            judged = work.keep(located.withColumn("late", F.expr("(event_time < watermark) IS TRUE")))
+            parts = stretches(judged.where("NOT late")).select(*SESSION)
+            if batch_id:
+                parts = parts.union(_read_sessions(spark, slot(folder, "open", batch_id - 1)))
             sessions = work.keep(merge_sessions(parts))
             closed.upsert(sessions.where(is_closed), list(SESSION_KEY))
-            store(sessions.where(~is_closed), _slot(folder, "open", batch_id))
+            save(sessions.where(~is_closed), slot(folder, "open", batch_id))
+            save(stretches(judged.where("late")).select(*SESSION), f"{folder}/dropped/{batch_id}")
+        storage.write_text(spark, f"{folder}/last_batch", str(batch_id))
 
     return StreamJob(_in_arrival_order(messages, folder, lateness, emit), closed.read)
 
 
+def account_for_messages(closed: DataFrame, folder: str) -> DataFrame:
+    """Complete the result of ``closed_sessions_job``, so that every usable message is counted in exactly one row.
+
+    ``status`` is ``closed`` for an emitted session and ``open`` for one that the watermark has not passed yet. The
+    ``dropped`` messages are shown as the sessions that they form among themselves.
+    """
+    spark = closed.sparkSession
+    last_batch = int(storage.read_text(spark, f"{folder}/last_batch") or 0)
+    still_open = _read_sessions(spark, slot(folder, "open", last_batch))
+    dropped = merge_sessions(_read_sessions(spark, f"{folder}/dropped"))
+    rows = union_labelled("status", {"closed": closed, "open": still_open, "dropped": dropped})
+    return rows.select(*SESSION, "status")
+
+
+def _read_sessions(spark: SparkSession, path: str) -> DataFrame:
+    if not storage.exists(spark, path):
+        return empty_frame(spark, SESSION)
+    return spark.read.schema(ddl(SESSION)).parquet(path, recursiveFileLookup=True)
+
+
 def lateness_profile(messages: DataFrame) -> DataFrame:
     """Count the messages by the least of ``LATENESS_STEPS`` that lets them in; null if none does."""
     decoded = decode_messages(_in_one_order(messages), ["event_time"]).where("event_time IS NOT NULL")
@@ -167,9 +187,9 @@ def stream_late_drop_counts(spark: SparkSession, data_dir: str, lateness: timede
 
 
 def stream_late_drop_sessions(spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS) -> DataFrame:
-    """Replay the captured topic as if live, and return the pickup sessions that the watermark closes."""
-    messages = FolderTopic.in_data_folder(data_dir).stream(spark)
-    return closed_sessions_job(messages, new_folder(spark, "closed-sessions"), lateness).drain()
+    """Replay the captured topic as if live, and return the closed sessions, the open ones and what was dropped."""
+    messages, folder = FolderTopic.in_data_folder(data_dir).stream(spark), new_folder(spark, "closed-sessions")
+    return account_for_messages(closed_sessions_job(messages, folder, lateness).drain(), folder)
 
 
 def message_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,12 +209,20 @@ SELECT window_start, pulocationid, count(*) FILTER (window_start + INTERVAL 5 MI
 FROM ({_STAMPED_SQL}) WHERE pulocationid IS NOT NULL GROUP BY window_start, pulocationid
 """
 
-STREAM_LATE_DROP_SESSIONS_SQL = f"""
+CLOSED_SESSIONS_SQL = f"""
 WITH stamped AS ({_STAMPED_SQL})
 SELECT * FROM ({sessions_sql("FROM stamped WHERE watermark IS NULL OR event_time >= watermark")})
 WHERE session_end < (SELECT max(event_time) - INTERVAL 5 SECOND FROM stamped)
 """
 
+STREAM_LATE_DROP_SESSIONS_SQL = f"""
+WITH stamped AS ({_STAMPED_SQL})
+SELECT *, if(session_end < (SELECT max(event_time) - INTERVAL 5 SECOND FROM stamped), 'closed', 'open') AS status
+FROM ({sessions_sql("FROM stamped WHERE watermark IS NULL OR event_time >= watermark")})
+UNION ALL
+SELECT *, 'dropped' FROM ({sessions_sql("FROM stamped WHERE event_time < watermark")})
+"""
+
 MESSAGE_LATENESS_PROFILE_SQL = f"""
 SELECT list_min([step FOR step IN {list(LATENESS_STEPS)} IF step >= behind]) AS lateness_seconds,
        count(*) AS messages, max(behind) AS max_seconds_behind

@@ -49,12 +49,14 @@ def decode_messages(messages: DataFrame, columns: Sequence[str] = tuple(FIELDS))
     """
     sources = {name: FIELDS[name] for name in columns}
     texts = ddl({field: "string" for field, _ in sources.values()})
-    # Spark's parser ignores what follows the first value. Inside an envelope, the closing mark is reached
-    # only if the payload is exactly one whole value.
-    envelope = F.concat(F.lit('{"message":'), "payload", F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"message struct<{texts}>, closed boolean", _STANDARD_JSON)
+    # Spark's parser ignores what follows the first value. In this list the seal is the second and last item only
+    # if the payload is exactly one whole value, and no payload can forge a seal that is its own hash.
+    seal = F.xxhash64("payload")
+    envelope = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(envelope, f"array<struct<{texts}, seal string>>", _STANDARD_JSON)
+    is_sealed = (F.array_size("_envelope") == 2) & (F.get("_envelope", 1).seal.try_cast("bigint") == seal)
     opened = with_computed_once(messages, "_envelope", parsed).withColumn(
-        "_message", F.expr("if(_envelope.closed, _envelope.message, NULL)")
+        "_message", F.when(is_sealed, F.get("_envelope", 0))
     )
     typed = [parse_json_field(F.col(f"_message.{field}"), kind).alias(name) for name, (field, kind) in sources.items()]
     decoded = with_computed_once(opened, "_typed", F.struct(F.isnotnull("_message").alias("is_object"), *typed))

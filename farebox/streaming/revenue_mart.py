@@ -14,6 +14,7 @@ from farebox.operators.frames import union_labelled, with_canonical_names
 from farebox.plans.warehouse_models import MART_KEY, monthly_totals, with_pickup_zones, zone_dimension
 from farebox.sinks.tables import MutableTable
 from farebox.streaming.jobs import StreamJob, for_each_batch
+from farebox.streaming.topics import ANY_FILE_AGE
 
 
 def landing_files(spark: SparkSession, path: str, service: str) -> DataFrame:
@@ -22,8 +23,7 @@ def landing_files(spark: SparkSession, path: str, service: str) -> DataFrame:
     A file without a ``file_month`` column gets the last month in its path, as in ``trips_2020-04.parquet``.
     """
     reader = spark.readStream.schema(ddl(RAW_TABLES[f"{service}_trips"])).option("recursiveFileLookup", True)
-    # By default a stream overlooks files a week older than the newest, which a copied backfill may well be.
-    trips = reader.option("maxFileAge", "36500d").parquet(path)
+    trips = reader.option("maxFileAge", ANY_FILE_AGE).parquet(path)
     named_month = F.regexp_extract("_metadata.file_path", r".*[/_=](\d{4}-\d\d)[/._]", 1).try_cast("date")
     return with_canonical_names(trips.withColumn("file_month", F.coalesce("file_month", named_month)))
 

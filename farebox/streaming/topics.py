@@ -11,6 +11,9 @@ from farebox import storage
 from farebox.layouts import MESSAGE, ddl
 from farebox.sources.tables import table_path
 
+# By default a stream overlooks files a week older than the newest, which a copied file may well be.
+ANY_FILE_AGE = "36500d"
+
 
 class Topic(Protocol):
     """A log of messages whose offsets rise with arrival."""
@@ -39,7 +42,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Read the files as a stream."""
-        reader = spark.readStream.schema(ddl(MESSAGE))
+        reader = spark.readStream.schema(ddl(MESSAGE)).option("maxFileAge", ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A stream refuses the path of a single file, but accepts a pattern that matches just that file.

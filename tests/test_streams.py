@@ -1,21 +1,25 @@
 """Stream jobs across several batches, stops and repeated batches."""
 
 import json
-from datetime import date
+import os
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
-from farebox.layouts import GREEN_CSV, ZONES
+from farebox.layouts import GREEN_CSV, MESSAGE, ZONES
 from farebox.operators.frames import conform, local_frame
+from farebox.questions import ask
 from farebox.sinks.database import Database, DatabaseTable
 from farebox.sinks.tables import PARTITION, MutableTable
 from farebox.sources.tables import table_path
 from farebox.streaming import events, lateness, replay, sessions, windows
-from farebox.streaming.messages import FIELDS, encode_trips
+from farebox.streaming.messages import FIELDS, decode_messages, encode_trips
 from farebox.streaming.revenue_mart import revenue_mart_job
 from farebox.streaming.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
+from farebox.streaming.unique_trips import unique_trips_job
 from tests.builders import Stop, at, send, write_month
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -24,7 +28,7 @@ KEYED_JOBS = {
     "hourly_tips": (windows.hourly_tips_job, None, windows.STREAM_HOURLY_TIPS_SQL),
     "pickup_sessions": (sessions.pickup_sessions_job, None, sessions.STREAM_PICKUP_SESSIONS_SQL),
     "late_counts": (lateness.late_counts_job, windows.LATENESS, lateness.STREAM_LATE_DROP_COUNTS_SQL),
-    "closed_sessions": (lateness.closed_sessions_job, windows.LATENESS, lateness.STREAM_LATE_DROP_SESSIONS_SQL),
+    "closed_sessions": (lateness.closed_sessions_job, windows.LATENESS, lateness.CLOSED_SESSIONS_SQL),
 }
 
 
@@ -199,3 +203,58 @@ def test_the_mart_takes_each_file_once_and_rewrites_only_affected_months(spark,
     ]
     assert_rows(update(), expected)
     assert february and all(file.exists() for file in february)
+
+
+def test_a_copied_file_counts_however_old_its_modification_time(messages, topic, folder):
+    send(topic, ("2025-10-01 00:00:00", 1))
+    events.event_table_job(messages, folder).drain()
+    send(topic, ("2025-10-01 00:00:01", 1))
+    os.utime(topic / "1000.parquet", (86_400, 86_400))
+    assert events.event_table_job(messages, folder).drain().count() == 2
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    forged = ['{},"x":1', '{},"closed":true} junk', '1,"message":{}', '{},{"seal":0}]', "{},{}", "{}]", "[{}]", "null", ""]
+    locations = {'"9007199254740993.0"': 2**53 + 1, '"9007199254740993.5"': None, "1e18": 10**18, "1e19": None}
+    sound = {f' {{"seal": {{}}, "PULocationID": {text}}} ': number for text, number in locations.items()}
+    decoded = decode_messages(local_frame(spark, [*enumerate([*forged, *sound])], MESSAGE))
+    expected = [(payload, False, None) for payload in forged] + [(payload, True, n) for payload, n in sound.items()]
+    assert_rows(decoded.select("payload", "is_object", "pulocationid"), expected)
+
+
+def test_a_gapless_zone_does_not_make_a_batch_read_old_sessions(messages, topic, tmp_path):
+    start = at("2025-10-06")
+    gapless = [(str(start + timedelta(minutes=5 * step)), 1) for step in range(4 * 7 * 288)]
+    send(topic, *gapless, ("2025-10-07 12:00:00", 2))
+    sessions.pickup_sessions_job(messages, str(tmp_path)).drain()
+    (old,) = tmp_path.glob(f"table/{PARTITION}=2025-10-06/*.parquet")
+    content = old.read_bytes()
+    # The old week is corrupted on purpose, so that reading it would fail the batch.
+    old.write_bytes(bytes(len(content)))
+    send(topic, ("2025-11-03 00:00:00", 1), ("2025-11-03 00:00:00", 2))
+    result = sessions.pickup_sessions_job(messages, str(tmp_path)).drain()
+    old.write_bytes(content)
+    expected = [(start, 1, len(gapless) + 1), (at("2025-10-07 12:00"), 2, 1), (at("2025-11-03"), 2, 1)]
+    assert_rows(result.drop("session_end"), expected)
+
+
+def test_live_sessions_in_a_database_lose_their_superseded_keys(spark, messages, topic, folder, caplog):
+    table, day = DatabaseTable(spark, Database.embedded(f"{folder}/database"), "sessions"), "2025-10-01"
+    send(topic, (f"{day} 00:00:00", 1), (f"{day} 00:10:00", 1), (f"{day} 00:09:00", 2))
+    sessions.pickup_sessions_job(messages, folder, table=table).drain()
+    send(topic, (f"{day} 00:05:00", 1), (f"{day} 00:04:59", 1), (f"{day} 00:09:00", 2))
+    expected = [(at(day), at(f"{day} 00:15"), 1, 3), (at(f"{day} 00:09"), at(f"{day} 00:14"), 2, 2)]
+    assert_rows(sessions.pickup_sessions_job(messages, folder, table=table).drain(), expected)
+    assert "Dropped 1 messages" in caplog.text
+    assert_rows(ask(spark, f"{folder}/table", "longest_sessions", count=1), [(1, 3, at(day), at(f"{day} 00:15"))])
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        table._execute("INSERT INTO sessions SELECT * FROM sessions")
+
+
+def test_a_trip_is_stored_once_however_late_it_is_sent_again(messages, topic, folder):
+    first, later = "2025-10-01 00:00:00", "2025-12-01 00:00:00"
+    send(topic, (first, 1, 2), (first, "1.0", "2.00"), (first, None), (later, 1), ("never", 1))
+    unique_trips_job(messages, folder).drain()
+    send(topic, (first, 1.0, 2), (first, "unfit"), (first, 1, 3))
+    trips = unique_trips_job(messages, folder).drain().select("msg_offset", "pulocationid", "tip_amount")
+    assert_rows(trips, [(0, 1, 2.0), (2, None, None), (3, 1, None), (1002, 1, 3.0)])

@@ -11,6 +11,8 @@ from farebox.operators.frames import local_frame
 from farebox.plans import database_load, table_layouts, warehouse, zone_reports
 from farebox.sinks.catalog import ensure_table, insert_rows, new_database, replace_table
 from farebox.sinks.database import Database, DatabaseTable
+from farebox.sinks.dataset import Dataset
+from farebox.sinks.files import balance
 from farebox.sources.seeds import read_seed
 from farebox.sources.tables import read_table
 from tests.builders import at, write_csv, write_month
@@ -115,3 +117,58 @@ def test_a_database_load_that_inserted_rows_twice_is_done_again(spark, folder, m
 def test_a_table_can_be_saved_through_another_connector(spark, folder):
     url = Database.embedded(f"{folder}/database").url
     assert_rows(replace_table(spark.range(2), "exported", "jdbc", {"url": url}), [(0,), (1,)])
+
+
+def test_every_file_has_its_own_task(spark):
+    rows = balance(spark.range(6000).selectExpr("id", "id % 12 AS month"), ["month"], [*zip(range(12))], 4, ["id"])
+    tasks = rows.selectExpr("spark_partition_id() AS task", "month").distinct().collect()
+    assert sorted(task for task, _ in tasks) == list(range(48))
+
+
+def test_rebalancing_one_month_leaves_the_others(spark, tmp_path):
+    def rebalance(month):
+        trips = spark.range(9).selectExpr("id AS row_no", f"make_date(2020, {month}, 1) AS file_month")
+        assert table_layouts.rebalance_months(trips, str(tmp_path)).count() == 1
+        return set(tmp_path.rglob("*.parquet"))
+
+    assert rebalance(1) < rebalance(2)
+
+
+def test_tables_take_the_widest_types_of_their_files_and_replace_what_another_process_left(spark, folder):
+    for name, data_type, count in [("a", "int", 1), ("b", "bigint", 2**40)]:
+        write_rows(f"{folder}/{name}.parquet", {"passenger_count": data_type}, [(count,)])
+    # Two databases at one location stand for two processes, neither of whose catalogs knows the other's table.
+    for database in ("first_process", "second_process"):
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}/warehouse'")
+        for table in table_layouts.set_up_tables(spark, f"{database}.trips", folder, ["*.parquet"], {}).values():
+            assert_rows(table, [(1,), (2**40,)])
+
+
+def test_a_dataset_is_opened_by_its_location_alone(spark, folder):
+    write_rows(f"{folder}/a.parquet", {"Fare": "bigint"}, [(1,)])
+    table_layouts.keep_raw_tables(Dataset(spark, f"{folder}/dataset"), "trips", [f"{folder}/*.parquet"])
+    table_layouts.keep_raw_tables(Dataset(spark, f"{folder}/dataset"), "absent", [f"{folder}/*.none"])
+    write_rows(f"{folder}/b.parquet", {"Fare": "double"}, [(2.5,), (None,)])
+    later = Dataset(spark.newSession(), f"{folder}/dataset")
+    expected = [("external_trips", "Fare", "external", "double", 3, 2), ("trips", "Fare", "native", "bigint", 1, 1)]
+    assert_rows(later.describe(), expected)
+    assert_rows(later.sql("SELECT sum(fare) FROM external_trips"), [(3.5,)])
+    with pytest.raises(ValueError, match="no table name"):
+        later.replace_native("../elsewhere", spark.range(1))
+
+
+def test_a_preview_numbers_ten_whole_rows(spark, odd_dir):
+    shown = table_layouts.table_preview(spark, odd_dir).collect()
+    assert sorted(row.preview_no for row in shown) == list(range(1, 11))
+    assert len({row[1:] for row in shown} & set(map(tuple, read_table(spark, odd_dir, "yellow_trips").collect()))) == 10
+
+
+def test_times_are_not_sent_to_a_database_from_a_jvm_outside_utc(spark, folder):
+    zones = spark._jvm.java.util.TimeZone
+    usual, times = zones.getDefault(), spark.sql("SELECT TIMESTAMP_NTZ '2020-01-01 12:00:00' AS noon")
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        with pytest.raises(RuntimeError, match="user.timezone=UTC"):
+            DatabaseTable(spark, Database.embedded(f"{folder}/database"), "times").replace(times)
+    finally:
+        zones.setDefault(usual)
