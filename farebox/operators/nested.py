@@ -3,24 +3,31 @@
 Objects flatten into columns named ``parent__field``. Every list becomes a table of its own, named
 after its path, with one row per item; scalar items go into the column ``value``. Each row has a
 ``_row_id``. A child row also has its parent's id in ``_parent_id``, its own position in
-``_list_index`` and the position of the enclosing list item, if any, in ``_parent_index``.
+``_list_index`` and the position of the enclosing list item, if any, in ``_parent_index``. Beside the typed
+``value``, ``_value_text`` keeps a scalar item's spelling.
+
+Names only have camel case turned into snake case. One is numbered if another field or the loader took it first.
 """
 
 import re
 import uuid
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.functions.names import snake_case, unused_name
+
 DOCUMENT = "_document"
 ROW_ID = "_row_id"
 PARENT_ID = "_parent_id"
 LIST_INDEX = "_list_index"
 PARENT_INDEX = "_parent_index"
+VALUE_TEXT = "_value_text"
+LOAD_ID = "_load_id"
+LOADER_COLUMNS = (ROW_ID, PARENT_ID, LIST_INDEX, PARENT_INDEX, VALUE_TEXT, LOAD_ID)
 
 _COLUMN_TYPES = {
     T.BooleanType: "boolean",
@@ -41,6 +48,18 @@ class Shape:
     scalar: str | None = None
     fields: dict[str, "Shape"] = field(default_factory=dict)
     items: "Shape | None" = None
+    mixed: bool = False
+
+    def needs_spelling(self, in_list: bool = False) -> bool:
+        """Tell whether a number such as 1.50 may be stored as text, for which parsing must keep its spelling."""
+        here = self.scalar == "double" and in_list or self.scalar == "string" and self.mixed
+        below = self.items is not None and self.items.needs_spelling(in_list=True)
+        return here or below or any(inner.needs_spelling() for inner in self.fields.values())
+
+    def as_text(self) -> "Shape":
+        """Return the same places with every scalar as text."""
+        fields = {name: inner.as_text() for name, inner in self.fields.items()}
+        return Shape(self.scalar and "string", fields, self.items and self.items.as_text())
 
 
 def discover_shape(documents: DataFrame) -> Shape:
@@ -97,6 +116,7 @@ def _mixed_shape(documents: DataFrame, path: Path) -> Shape:
         scalar=_column_type(scalars),
         fields=_shape_of(objects, documents, path).fields,
         items=_shape_of(lists, documents, path).items,
+        mixed=True,
     )
 
 
@@ -133,22 +153,27 @@ def _add_table(
 ) -> None:
     places = list(_places(F.col(DOCUMENT), shape, ()))
     columns = {column: F.col(column) for column in rows.columns if column != DOCUMENT}
-    for path, value, place in places:
-        if place.scalar:
-            scalar = F.when(_kind(value) == "", value) if place.fields or place.items else value
-            columns[_unused(path or "value", columns)] = scalar.try_cast(place.scalar)
+    scalars = [(path, _scalar(value, place), place.scalar) for path, value, place in places if place.scalar]
+    if shape.scalar:
+        columns[VALUE_TEXT] = _scalar(F.col(DOCUMENT), shape).try_cast("string")
+    for path, scalar, data_type in scalars:
+        columns[unused_name(path or "value", [*columns, *LOADER_COLUMNS])] = scalar.try_cast(data_type)
     tables[name] = rows.select(*[value.alias(column) for column, value in columns.items()])
     for path, value, place in places:
         if place.items:
-            child = _unused(f"{name}__{path or 'list'}", tables)
+            child = unused_name(f"{name}__{path or 'list'}", tables)
             _add_table(tables, child, _child_rows(rows, child, value, keys), place.items, keys)
 
 
+def _scalar(value: Column, place: Shape) -> Column:
+    return F.when(_kind(value) == "", value) if place.mixed else value
+
+
 def _places(value: Column, shape: Shape, path: tuple[str, ...]) -> Iterator[tuple[str, Column, Shape]]:
     """Walk down through objects, but not into lists."""
     yield "__".join(path), value, shape
     for name, inner in shape.fields.items():
-        yield from _places(_field(value, name), inner, (*path, _snake_case(name)))
+        yield from _places(_field(value, name), inner, (*path, snake_case(name) or "_"))
 
 
 def _child_rows(parents: DataFrame, table: str, value: Column, keys: Sequence[str]) -> DataFrame:
@@ -160,15 +185,3 @@ def _child_rows(parents: DataFrame, table: str, value: Column, keys: Sequence[st
         F.posexplode(_items(value)).alias(LIST_INDEX, DOCUMENT),
     )
     return items.withColumn(ROW_ID, F.md5(F.concat_ws("/", PARENT_ID, F.lit(table), LIST_INDEX)))
-
-
-def _snake_case(name: str) -> str:
-    """Reduce a field name to lowercase words, which are safe as a column and as a folder name."""
-    spaced = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", name)
-    return "_".join(re.findall(r"[a-z0-9]+", spaced.lower())) or "field"
-
-
-def _unused(name: str, taken: Container[str]) -> str:
-    """Number a name if another field was already reduced to it."""
-    candidates = (name if number == 1 else f"{name}_{number}" for number in count(1))
-    return next(candidate for candidate in candidates if candidate not in taken)

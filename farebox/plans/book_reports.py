@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.labels import translate_code
+from farebox.layouts import ddl
 from farebox.operators.frames import union_labelled
 from farebox.operators.nested import DOCUMENT, PARENT_ID, ROW_ID, Shape, split_documents
-from farebox.plans.books import DOCUMENTS_SQL, ROOT, captured_search, search_documents
+from farebox.plans.books import DOCUMENTS_SQL, ROOT, TOTAL_FIELD, captured_search, documents_of
+from farebox.sources.json_pages import store_parsed
 from farebox.workspace import lasting_scratch
 
 # Library language codes and their English names.
@@ -34,16 +36,7 @@ LAST_YEAR = 2025
 _COUNTED_LISTS = {"author_name": "total_authors", "language": "total_languages"}
 _TEXT = Shape(scalar="string")
 _TEXTS = Shape(items=_TEXT)
-_EDITION = Shape(fields={"key": _TEXT, "language": _TEXTS})
-_REPORTED_FIELDS = Shape(
-    fields={
-        "key": _TEXT,
-        "first_publish_year": Shape(scalar="bigint"),
-        "author_name": _TEXTS,
-        "language": _TEXTS,
-        "editions": Shape(fields={"docs": Shape(items=_EDITION)}),
-    }
-)
+_EDITIONS = Shape(fields={"docs": Shape(items=Shape(fields={"key": _TEXT, "language": _TEXTS}))})
 
 
 @dataclass(frozen=True)
@@ -100,42 +93,49 @@ def _summarize(entries: DataFrame) -> DataFrame:
 
 def top_authors(spark: SparkSession, data_dir: str, count: int = TOP_AUTHORS) -> DataFrame:
     """Find the authors with the most books in the captured searches."""
-    return _captured_reports(spark, data_dir).authors(count)
+    return _captured_reports(spark, data_dir, author_name=_TEXTS).authors(count)
 
 
 def top_languages(spark: SparkSession, data_dir: str, count: int = TOP_LANGUAGES) -> DataFrame:
     """Find the commonest book languages in the captured searches."""
-    return _captured_reports(spark, data_dir).languages(count)
+    return _captured_reports(spark, data_dir, language=_TEXTS).languages(count)
 
 
 def books_per_year(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
     """Count the books of the captured searches per year of first publication."""
-    return _captured_reports(spark, data_dir).years(first, last)
+    return _captured_reports(spark, data_dir, first_publish_year=Shape(scalar="bigint")).years(first, last)
 
 
 def book_edition_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the languages that each book of the captured searches has editions in."""
-    return _captured_reports(spark, data_dir).editions()
+    return _captured_reports(spark, data_dir, key=_TEXT, editions=_EDITIONS).editions()
 
 
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the captured books, authors and languages. Skipping the three tables parses each page only once."""
-    lists = [f"'{kind}', try_variant_get({DOCUMENT}, '$.{kind}', 'array<string>')" for kind in _COUNTED_LISTS]
-    entries = F.explode(F.expr(f"map('{ROOT}', array(''), {', '.join(lists)})")).alias("kind", "items")
-    return _summarize(_documents(spark, data_dir).select(entries).select("kind", F.explode("items").alias("value")))
+    """Count the captured books, authors and languages."""
+    return _captured_reports(spark, data_dir, **dict.fromkeys(_COUNTED_LISTS, _TEXTS)).summary()
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search_documents(captured_search(spark, data_dir), None, lasting_scratch(spark))
+def _captured_reports(spark: SparkSession, data_dir: str, **fields: Shape) -> BookReports:
+    """Plan the tables that a load would store, for just the fields that one report uses.
 
+    The pages are parsed once, and only those fields are stored. Naming them saves the scan that discovers them,
+    and gives a table even to a list that is never filled.
+    """
+    work, shape = lasting_scratch(spark), Shape(fields=fields)
 
-def _captured_reports(spark: SparkSession, data_dir: str) -> BookReports:
-    """Plan the tables that a load would store, for just the fields that the reports use.
+    def narrowed(pages: DataFrame) -> DataFrame:
+        return documents_of(pages).withColumn(DOCUMENT, F.col(DOCUMENT).try_cast(_data_type(shape)))
 
-    Naming the fields saves the scan that discovers them, and gives a table even to a list that is never
-    filled.
-    """
-    return BookReports(split_documents(_documents(spark, data_dir), ROOT, _REPORTED_FIELDS).get)
+    pages = captured_search(spark, data_dir).search_pages(None, TOTAL_FIELD, work)
+    documents = store_parsed(pages, narrowed, work.new_path()).withColumn(DOCUMENT, F.to_variant_object(DOCUMENT))
+    return BookReports(split_documents(documents, ROOT, shape).get)
+
+
+def _data_type(shape: Shape) -> str:
+    if shape.items:
+        return f"array<{_data_type(shape.items)}>"
+    return shape.scalar or f"struct<{ddl({name: _data_type(inner) for name, inner in shape.fields.items()})}>"
 
 
 def _items_sql(field: str) -> str:

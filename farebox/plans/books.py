@@ -1,8 +1,10 @@
 """Loading nested book documents from an offset-paged search into a root table and child tables."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,38 +12,62 @@ from pyspark.sql import functions as F
 from farebox import storage
 from farebox.concurrency import for_each
 from farebox.layouts import ddl
-from farebox.operators.frames import cached, conform, empty_frame, row_counts, union_all
-from farebox.operators.nested import DOCUMENT, LIST_INDEX, PARENT_INDEX, ROW_ID, discover_shape, split_documents
+from farebox.operators.frames import conform, empty_frame, row_counts, union_labelled
+from farebox.operators.nested import (
+    DOCUMENT,
+    LIST_INDEX,
+    LOAD_ID,
+    LOADER_COLUMNS,
+    PARENT_INDEX,
+    ROW_ID,
+    VALUE_TEXT,
+    discover_shape,
+    split_documents,
+)
 from farebox.sinks.catalog import describe_tables
 from farebox.sinks.files import store
+from farebox.sources.json_pages import parsed, with_numbers_as_text
 from farebox.sources.pages import CapturedPages, PageSource
 from farebox.sources.tables import read_table
-from farebox.workspace import Scratch, new_folder, scratch
+from farebox.workspace import new_folder, scratch
 
 ROOT = "books"
-LOAD_ID = "_load_id"
+TOTAL_FIELD = "numFound"
+POSITION = {"_search_term": "string", "_page_offset": "bigint", "_doc_index": "int"}
 
-_POSITION = {"search_term": "string", "page_offset": "bigint", "doc_index": "int"}
 _HISTORY = {"load_no": "int", "table_name": "string", "row_count": "bigint", "load_id": "string"}
 _BOOK = {
-    **_POSITION,
-    "book_key": "string",
+    **POSITION,
+    "key": "string",
     "title": "string",
     "first_publish_year": "bigint",
     "editions__num_found": "bigint",
     "rating__average": "double",
     "rating__verified": "boolean",
-    "row_id": "string",
-    "load_id": "string",
+    ROW_ID: "string",
+    LOAD_ID: "string",
 }
-_LIST_ITEM = {"table_name": "string", **_POSITION, "parent_index": "int", "list_index": "int", "item_value": "string"}
+_LIST_ITEM = {**POSITION, PARENT_INDEX: "int", LIST_INDEX: "int", VALUE_TEXT: "string"}
+
+
+def documents_of(pages: DataFrame) -> DataFrame:
+    """Return each document in the ``body`` of parsed pages, as a variant, with its search, page and position."""
+    documents = F.posexplode(F.try_variant_get("body", "$.docs", "array<variant>"))
+    return pages.select("search_term", "page_offset", documents).toDF(*POSITION, DOCUMENT)
+
+
+def with_plain_position(rows: DataFrame) -> DataFrame:
+    """Name the position columns without the underscore that keeps them apart from the documents' own fields."""
+    return rows.withColumnsRenamed({name: name.lstrip("_") for name in POSITION})
 
 
-def search_documents(source: PageSource, terms: Sequence[str] | None, work: Scratch) -> DataFrame:
-    """Return each document that the searches find, as a variant, with its search, page and position."""
-    pages = source.search_pages(terms, "numFound", work)
-    documents = F.try_variant_get(F.try_parse_json("response"), "$.docs", "array<variant>")
-    return pages.select("search_term", "page_offset", F.posexplode(documents).alias("doc_index", DOCUMENT))
+@contextmanager
+def _planned_tables(pages: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """Derive the tables of some pages, which are parsed again only if numbers have to keep their spelling."""
+    with parsed(pages) as bodies:
+        shape = discover_shape(documents_of(bodies))
+        with parsed(with_numbers_as_text(pages)) if shape.needs_spelling() else nullcontext(bodies) as spelled:
+            yield split_documents(documents_of(spelled), ROOT, shape)
 
 
 @dataclass(frozen=True)
@@ -57,8 +83,7 @@ class BookCatalog:
         A load enters the history only once all its tables are written; a stopped one is just repeated.
         """
         load_id = uuid.uuid4().hex
-        with scratch(self.spark) as work, cached(search_documents(source, terms, work)) as documents:
-            planned = split_documents(documents, ROOT, discover_shape(documents))
+        with scratch(self.spark) as work, _planned_tables(source.search_pages(terms, TOTAL_FIELD, work)) as planned:
             planned[ROOT] = planned[ROOT].withColumn(LOAD_ID, F.lit(load_id))
             vanished = {name: self._emptied(name) for name in self.table_names() if name not in planned}
             tables = planned | vanished
@@ -68,7 +93,8 @@ class BookCatalog:
 
     def table_names(self) -> list[str]:
         """List the stored tables."""
-        return [path.rpartition("/")[2] for path in storage.glob(self.spark, self._path(f"{{{ROOT},{ROOT}__*}}"))]
+        paths = storage.glob(self.spark, f"{self.folder}/{{{ROOT},{ROOT}__*}}")
+        return [unquote(path.rpartition("/")[2]) for path in paths]
 
     def table(self, name: str) -> DataFrame:
         """Read a stored table."""
@@ -81,7 +107,8 @@ class BookCatalog:
         return self.spark.read.schema(ddl(_HISTORY)).parquet(self._path("load_history"))
 
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        """Escape the name, which comes from the documents, so that it is one harmless folder name."""
+        return f"{self.folder}/{quote(name, safe='')}"
 
     def _emptied(self, name: str) -> DataFrame:
         return empty_frame(self.spark, dict(self.table(name).dtypes))
@@ -101,20 +128,16 @@ def captured_search(spark: SparkSession, data_dir: str) -> CapturedPages:
 def books_api_load(spark: SparkSession, data_dir: str, terms: Sequence[str] | None = None) -> DataFrame:
     """Load the documents of the captured searches, and return the stored root table of books."""
     books = BookCatalog(spark, new_folder(spark, "books")).load(captured_search(spark, data_dir), terms)[ROOT]
-    named = books.withColumnsRenamed({"key": "book_key", ROW_ID: "row_id", LOAD_ID: "load_id"})
-    return conform(named, _BOOK, lenient=True)
+    names = {"key": "book_key", ROW_ID: "row_id", LOAD_ID: "load_id"}
+    return with_plain_position(conform(books, _BOOK, lenient=True)).withColumnsRenamed(names)
 
 
 def books_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the captured searches, and return the items of all stored child tables together."""
     tables = BookCatalog(spark, new_folder(spark, "books")).load(captured_search(spark, data_dir))
-    names = {PARENT_INDEX: "parent_index", LIST_INDEX: "list_index", "value": "item_value"}
-    children = [
-        conform(rows.withColumnsRenamed(names).withColumn("table_name", F.lit(name)), _LIST_ITEM)
-        for name, rows in tables.items()
-        if name != ROOT
-    ]
-    return union_all([empty_frame(spark, _LIST_ITEM), *children])
+    items = {name: conform(rows.limit(0) if name == ROOT else rows, _LIST_ITEM) for name, rows in tables.items()}
+    names = {PARENT_INDEX: "parent_index", LIST_INDEX: "list_index", VALUE_TEXT: "item_value"}
+    return with_plain_position(union_labelled("table_name", items)).withColumnsRenamed(names)
 
 
 def books_load_audit(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
@@ -127,11 +150,9 @@ def books_load_audit(spark: SparkSession, data_dir: str, loads: int = 2) -> Data
 
 def books_schema_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tables, data columns and types that a load derives from the captured documents."""
-    with scratch(spark) as work:
-        documents = search_documents(captured_search(spark, data_dir), None, work)
-        tables = split_documents(documents, ROOT, discover_shape(documents))
-    name = F.col("column_name")
-    return describe_tables(spark, tables).where(~name.startswith("_") & ~name.isin(*_POSITION))
+    source = captured_search(spark, data_dir)
+    with scratch(spark) as work, _planned_tables(source.search_pages(None, TOTAL_FIELD, work)) as tables:
+        return describe_tables(spark, tables).where(~F.col("column_name").isin(*POSITION, *LOADER_COLUMNS))
 
 
 DOCUMENTS_SQL = """

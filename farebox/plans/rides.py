@@ -1,20 +1,23 @@
-"""Loading rides from a page-numbered JSON service that doesn't say how many pages it has."""
+"""Loading rides from a page-numbered JSON service that doesn't say how many pages it has.
+
+This loader stores the six fields that the reports need. ``farebox.plans.record_feeds`` stores every field.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.money import exact_sum
-from farebox.functions.parsing import parse_field
+from farebox.functions.parsing import parse_json_field
 from farebox.layouts import ddl
-from farebox.sinks.files import store
 from farebox.sources.csv_lines import field_sql
+from farebox.sources.json_pages import store_parsed
 from farebox.sources.pages import CapturedPages, PageSource, pages_until_empty
 from farebox.sources.tables import read_table
 from farebox.workspace import new_folder, scratch
 
-_TIMES = ("trip_pickup_date_time", "trip_dropoff_date_time")
-_RIDE_JSON = {
-    **dict.fromkeys(_TIMES, "string"),
+_RIDE = {
+    "trip_pickup_date_time": "timestamp_ntz",
+    "trip_dropoff_date_time": "timestamp_ntz",
     "payment_type": "string",
     "trip_distance": "double",
     "fare_amount": "double",
@@ -22,18 +25,18 @@ _RIDE_JSON = {
 }
 
 
-def parse_rides(pages: DataFrame) -> DataFrame:
-    """Give each ride of each page a typed row. An unfit field is null; an unreadable page has no rides."""
-    rides = F.try_parse_json("response").try_cast(f"array<struct<{ddl(_RIDE_JSON)}>>")
+def typed_rides(pages: DataFrame) -> DataFrame:
+    """Give each ride in the ``body`` of parsed pages a typed row. An unfit field is null."""
+    rides = F.col("body").try_cast(f"array<struct<{ddl(dict.fromkeys(_RIDE, 'string'))}>>")
     listed = pages.select("page_no", F.posexplode(rides).alias("ride_index", "ride"))
-    times = {name: parse_field(F.col(name), "timestamp_ntz") for name in _TIMES}
-    return listed.select("page_no", "ride_index", "ride.*").withColumns(times)
+    typed = {name: parse_json_field(F.col(name), kind) for name, kind in _RIDE.items() if kind != "string"}
+    return listed.select("page_no", "ride_index", "ride.*").withColumns(typed)
 
 
 def load_rides(spark: SparkSession, source: PageSource, path: str) -> DataFrame:
     """Replace the table at ``path`` with the rides of all pages before the first empty one."""
     with scratch(spark) as work:
-        return store(parse_rides(pages_until_empty(source, work)), path)
+        return store_parsed(pages_until_empty(source, work), typed_rides, path)
 
 
 def summarize_rides(rides: DataFrame) -> DataFrame:

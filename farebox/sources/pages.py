@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from farebox.layouts import ddl
 from farebox.operators.frames import local_frame, union_all
-from farebox.operators.salting import count_key_rows, salted_join
+from farebox.operators.salting import KEY_ROWS, salted_join
+from farebox.sources.json_pages import store_parsed
 from farebox.workspace import Scratch
 
 PAGE_SIZE = 100
@@ -55,11 +56,19 @@ def _answered(pages: DataFrame) -> DataFrame:
     return pages.drop("error")
 
 
-def _totals(pages: DataFrame, total_field: str) -> DataFrame:
-    """Give each search the ``total`` that its first page states. Other pages are only counted."""
-    stated = F.try_variant_get(F.try_parse_json("response"), f"$.{total_field}", "bigint")
-    total = F.max(F.when(F.col("page_offset") == 0, stated))
-    return pages.groupBy("search_term").agg(total.alias("total"), count_key_rows())
+def page_numbers(spark: SparkSession, connections: int = 8) -> Iterator[DataFrame]:
+    """Count ``page_no`` from 1 without end, in waves that double, so a feed of any length takes few jobs."""
+    first, size = 1, connections
+    while True:
+        yield spark.range(first, first + size, numPartitions=connections).toDF("page_no")
+        first, size = first + size, 2 * size
+
+
+def _totals(pages: DataFrame, total_field: str, work: Scratch) -> DataFrame:
+    """Store for each search the ``total`` that its first page states."""
+    stated = F.try_variant_get("body", f"$.{total_field}", "bigint").alias("total")
+    first_pages = pages.where("page_offset = 0").select("search_term", "page_offset", "response")
+    return store_parsed(first_pages, lambda parsed: parsed.select("search_term", stated), work.new_path())
 
 
 @dataclass(frozen=True)
@@ -75,7 +84,9 @@ class CapturedPages:
     def search_pages(self, terms: Sequence[str] | None, total_field: str, work: Scratch) -> DataFrame:
         """Select the pages of the given searches, or of all captured ones."""
         pages = self.pages if terms is None else self.pages.where(F.col("search_term").isin(*terms))
-        joined = salted_join(pages, work.keep(_totals(pages, total_field)), "search_term", ["page_offset"], work)
+        # The total also says how many pages a search has, and so whether they need more than one task.
+        totals = _totals(pages, total_field, work).withColumn(KEY_ROWS, F.expr(f"total DIV {PAGE_SIZE}"))
+        joined = salted_join(pages, totals, "search_term", ["page_offset"], work)
         return joined.where("page_offset < total").drop("total")
 
 
@@ -92,11 +103,8 @@ class LivePages:
     connections: int = 8
 
     def numbered_waves(self, work: Scratch) -> Iterator[DataFrame]:
-        """Request pages from 1 in waves that double, so a feed of any length takes few jobs."""
-        first, size = 1, self.connections
-        while True:
-            yield self._request(self.spark.range(first, first + size).toDF("page_no"), work)
-            first, size = first + size, 2 * size
+        """Request pages from 1 on."""
+        return (self._request(wave, work) for wave in page_numbers(self.spark, self.connections))
 
     def search_pages(self, terms: Sequence[str] | None, total_field: str, work: Scratch) -> DataFrame:
         """Request the first page of every search, and then all their other pages at once."""
@@ -105,7 +113,7 @@ class LivePages:
         request = {"search_term": "string", "page_offset": "bigint", "page_size": "int"}
         openings = local_frame(self.spark, [(term, 0, PAGE_SIZE) for term in set(terms)], request)
         first_pages = _answered(self._request(openings, work))
-        longer = _totals(first_pages, total_field).where(f"total > {PAGE_SIZE}")
+        longer = _totals(first_pages, total_field, work).where(f"total > {PAGE_SIZE}")
         rest = longer.selectExpr(
             "search_term",
             f"explode(sequence({PAGE_SIZE}L, total - 1, {PAGE_SIZE})) AS page_offset",

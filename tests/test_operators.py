@@ -171,12 +171,14 @@ def test_a_field_of_mixed_kinds_loses_none_of_them(spark):
     assert data_of(tables["docs__f"]) == [{"n": 3, "value": 2.5}, {"n": 3, "h": 3}]
 
 
-def test_awkward_field_names_are_made_safe_and_kept_apart(spark):
-    tables = split(spark, {"numFound": 1, "num_found": 2, "n": 3, "a.b `OBJECT<": 4, "": 5, "../up": [6]})
-    assert data_of(tables["docs"]) == [
-        {"n": 0, "num_found": 1, "num_found_2": 2, "n_2": 3, "a_b_object": 4, "field": 5}
-    ]
-    assert data_of(tables["docs__up"]) == [{"n": 0, "value": 6}]
+def test_awkward_field_names_are_kept_and_kept_apart(spark):
+    plain = {"año": 7, "書名": 8, "version_": 9}
+    odd = {"a.b `OBJECT<": 4}
+    tables = split(spark, {"numFound": 1, "num_found": 2, "n": 3, "": 5, "../up": [6], "_row_id": 0, **plain} | odd)
+    expected = {"n": 0, "num_found": 1, "num_found_2": 2, "n_2": 3, "a.b `object<": 4, **plain}
+    assert data_of(tables["docs"]) == [expected]
+    assert_rows(tables["docs"].select("_", "_row_id_2"), [(5, 0)])
+    assert data_of(tables["docs__../up"]) == [{"n": 0, "value": 6}]
 
 
 def test_fields_that_differ_only_in_case_are_both_kept(spark):

@@ -7,9 +7,14 @@ import pytest
 
 from farebox.layouts import RAW_TABLES
 from farebox.operators.frames import local_frame
-from farebox.plans import book_reports, books, rides
-from farebox.sources.pages import CapturedPages, LivePages, UrlTemplate
+from farebox.plans import book_reports, books, record_feeds, rides
+from farebox.plans.book_merge import MergedCatalog
+from farebox.sinks.tables import BucketedTable
+from farebox.sources.pages import CapturedPages, LivePages, UrlTemplate, page_numbers
+from farebox.sources.tables import table_path
+from tests.builders import Stop
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.odd_tables import write_rows
 
 
 def ride_service(spark, folder, pages):
@@ -52,7 +57,7 @@ def test_a_search_requests_each_page_below_its_total_once(spark, tmp_path):
     tables = books.BookCatalog(spark, str(tmp_path / "catalog")).load(
         LivePages(spark, search), ["none", "exact", "long"]
     )
-    assert_rows(tables["books"].groupBy("search_term").count(), [("exact", 100), ("long", 201)])
+    assert_rows(tables["books"].groupBy("_search_term").count(), [("exact", 100), ("long", 201)])
     assert {path.stem for path in tmp_path.glob("*.request")} == {"none-0", "exact-0", "long-0", "long-100", "long-200"}
 
 
@@ -92,3 +97,75 @@ def test_reports_over_stored_tables_match_their_sql(spark, odd_dir, folder):
     reports = book_reports.BookReports(catalog.table)
     assert_matches_sql(reports.summary(), book_reports.CATALOG_SUMMARY_SQL, odd_dir)
     assert_matches_sql(reports.editions(), book_reports.BOOK_EDITION_LANGUAGES_SQL, odd_dir)
+
+
+def capture(folder, table, *pages):
+    write_rows(table_path(folder, table), RAW_TABLES[table], list(pages))
+    return folder
+
+
+def test_valid_pages_that_spark_refuses_load_and_unreadable_ones_are_counted(spark, folder, caplog):
+    pages = [
+        '[{"tip_amount": 1, "x": 1, "x": 1}]',
+        json.dumps([{"tip_amount": 2, "note": "n" * 21_000_000}]),
+        '[{"tip_amount": 4}',
+        '[{"tip_amount": true}, {"tip_amount": "NaN"}, {"tip_amount": 0.5}]',
+        '[{"tip_amount": NaN}]',
+    ]
+    loaded = rides.rides_api_load(spark, capture(folder, "ride_pages", *enumerate(pages, 1)))
+    assert_rows(loaded.select("page_no", "tip_amount"), [(1, 1.0), (2, 2.0), (4, None), (4, None), (4, 0.5)])
+    assert "Skipped 2 unreadable pages, the first being {'page_no': 3}" in caplog.text
+
+
+def test_a_first_page_with_a_repeated_key_keeps_its_search(spark, folder):
+    first = '{"numFound": 101, "x": 1, "x": 1, "docs": [{"author_name": ["b", "a", null]}]}'
+    capture(folder, "book_pages", ("s", 0, first), ("s", 100, '{"docs": [{"author_name": ["c", "c", "B"]}]}'))
+    assert book_reports.top_authors(spark, folder, count=3).collect() == [("c", 2), ("B", 1), ("a", 1)]
+
+
+def test_list_items_and_field_names_stay_as_they_were_delivered(spark, folder):
+    items = ["1", "2.5", "12345678.5", "9007199254740993", "1.50", "1e3", "-0.0"]
+    document = f'{{"año": [{", ".join(items)}], "書名": "x \\"7\\", 8]", "_version_": 1, "doc_index": 2.5, "_version_": 2}}'
+    capture(folder, "book_pages", ("s", 0, f'{{"numFound": 1, "docs": [{document}]}}'))
+    children = books.books_child_tables(spark, folder).select("table_name", "list_index", "item_value")
+    assert_rows(children, [("books__año", *item) for item in enumerate(items)])
+    columns = [("books", "書名", "string"), ("books", "_version_", "bigint"), ("books", "doc_index", "double")]
+    assert_rows(books.books_schema_listing(spark, folder), [*columns, ("books__año", "value", "double")])
+
+
+def test_a_page_function_fills_a_table_with_every_field(spark, folder, caplog):
+    def page(page_no):
+        if page_no == 1:
+            yield from [{"tipAmount": 1, "tip_amount": 2, "paid": True, "zone": 7}, "junk", {"zone": {"b": 1, "a": "é"}}]
+        if page_no == 2:
+            raise ValueError("cut off")
+        if page_no in (3, 5):
+            yield {"tip_amount": 0.5, "rare.id": 2**62, "never": None}
+
+    loaded = record_feeds.load_records(spark, page_numbers(spark, 2), page, folder)
+    types = {"never": "string", "paid": "boolean", "rare.id": "bigint", "tip_amount": "double", "zone": "string"}
+    assert dict(loaded.dtypes[2:]) == types and "Skipped 1 unreadable pages" in caplog.text
+    rows = [(1, 0, None, True, None, 2.0, "7"), (1, 2, None, None, None, None, '{"b":1,"a":"é"}')]
+    assert_rows(loaded, [*rows, (3, 0, None, None, 2**62, 0.5, None)])
+
+
+def test_merged_books_are_replaced_whole_also_after_a_stop(spark, folder, monkeypatch):
+    def merge(*documents):
+        page = ("s", 0, json.dumps({"numFound": 9, "docs": documents}))
+        return MergedCatalog(spark, folder, buckets=len(documents)).merge(
+            CapturedPages(local_frame(spark, [page], RAW_TABLES["book_pages"]))
+        )
+
+    def write_and_stop(table, rows):
+        write(table, rows)
+        raise Stop
+
+    merge({"key": "a", "size": 1, "parts": [{"tags": ["x", None]}]}, {"key": "A", "size": 2, "parts": [{"tags": ["y"]}]})
+    second, write = [{"key": "a", "size": 9}, {"title": "keyless"}, {"key": "a", "size": 1.5}], BucketedTable._write
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(BucketedTable, "_write", write_and_stop)
+        merge(*second)
+    assert_rows(merge(*second), [("s", 0, 1)])
+    catalog = MergedCatalog(spark, folder)
+    assert_rows(catalog.table("books").select("key", "size"), [("a", 1.5), ("A", 2.0)])
+    assert_rows(catalog.books_with_child_counts().select("book_key", "child_rows"), [("a", 0), ("A", 2)])

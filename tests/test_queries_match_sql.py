@@ -20,6 +20,7 @@ from farebox.plans import (
     hourly_revenue,
     ingestion,
     mart_reports,
+    record_feeds,
     revenue_report,
     rides,
     table_layouts,
@@ -41,6 +42,7 @@ STATED_IN_SQL = {
     books.books_schema_listing: books.BOOKS_SCHEMA_LISTING_SQL,
     csv_conversion.taxi_csv_to_parquet: csv_conversion.TAXI_CSV_TO_PARQUET_SQL,
     csv_conversion.fhvhv_csv_to_parquet: csv_conversion.FHVHV_CSV_TO_PARQUET_SQL,
+    csv_conversion.csv_conversion_by_month: csv_conversion.CSV_CONVERSION_BY_MONTH_SQL,
     csv_headers.csv_union_by_header: csv_headers.CSV_UNION_BY_HEADER_SQL,
     csv_headers.csv_schema_inference: csv_headers.CSV_SCHEMA_INFERENCE_SQL,
     csv_merge.yellow_csv_merge_load: csv_merge.YELLOW_CSV_MERGE_LOAD_SQL,
@@ -75,6 +77,7 @@ STATED_IN_SQL = {
     ingestion.month_file_coverage: ingestion.MONTH_FILE_COVERAGE_SQL,
     mart_reports.top_revenue_zones: mart_reports.TOP_REVENUE_ZONES_SQL,
     mart_reports.monthly_trip_total: mart_reports.MONTHLY_TRIP_TOTAL_SQL,
+    record_feeds.rides_all_fields_load: record_feeds.RIDES_ALL_FIELDS_LOAD_SQL,
     revenue_report.monthly_revenue_report: revenue_report.MONTHLY_REVENUE_REPORT_SQL,
     revenue_report.revenue_report_to_warehouse: revenue_report.REVENUE_REPORT_TO_WAREHOUSE_SQL,
     rides.rides_api_load: rides.RIDES_API_LOAD_SQL,
