@@ -5,13 +5,14 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farebox.cli.commands import COMMANDS, Outcome
 from farebox.cli.options import add_subcommand
 from farebox.queries import Query, ready_made_queries
 from farebox.session import build_session
 from farebox.sinks.files import store
+from farebox.workspace import new_folder
 
 _ROWS_SHOWN = 50
 
@@ -23,10 +24,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("farebox").setLevel(logging.INFO)
     outcome = options.pop("command")(spark or build_session(), **options)
     if outcome.report is not None:
-        outcome.report.show(_ROWS_SHOWN, truncate=False)
+        _show(outcome.report, outcome.stored_at)
     return 0 if outcome.succeeded else 1
 
 
+def _show(report: DataFrame, stored_at: str | None) -> None:
+    """Print the first rows of a report, and where all of them are stored."""
+    if stored_at is None:
+        stored_at = new_folder(report.sparkSession, "report")
+        report = store(report, stored_at)
+    report.show(_ROWS_SHOWN, truncate=False)
+    print(f"The whole result is in {stored_at}")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Offer the commands and, below ``query``, the ready-made queries."""
     parser = argparse.ArgumentParser(prog="farebox", description="Loads, reports and stream jobs for taxi data.")
@@ -44,4 +54,4 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _run_query(query: Query, spark: SparkSession, output: str | None, **arguments: object) -> Outcome:
     result = query(spark, **arguments)
-    return Outcome(store(result, output, overwrite=False) if output else result)
+    return Outcome(store(result, output, overwrite=False) if output else result, stored_at=output)

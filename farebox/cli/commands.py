@@ -8,9 +8,10 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox import questions
 from farebox.layouts import PAYMENT_TYPES, RAW_TABLES, TAXI_SERVICES, ZONES
 from farebox.operators.quality import all_passed, run_checks
-from farebox.periods import Period
+from farebox.periods import Period, next_first_day
 from farebox.plans import (
     book_reports,
     books,
@@ -23,20 +24,24 @@ from farebox.plans import (
     for_hire,
     hourly_revenue,
     ingestion,
+    record_feeds,
     revenue_report,
     rides,
     table_layouts,
     trip_audits,
     warehouse,
 )
+from farebox.plans.book_merge import MergedCatalog
+from farebox.plans.csv_landing import TextLanding
 from farebox.plans.daily_fare import DailyFareJob
 from farebox.plans.daily_volume import DailyVolumeJob
 from farebox.plans.warehouse_models import MODEL_PERIOD
 from farebox.sinks.database import Database, DatabaseTable
+from farebox.sinks.dataset import Dataset
 from farebox.sinks.files import file_stats, store
 from farebox.sources.csv_lines import read_lines
 from farebox.sources.monthly import MissingFilesError, MonthlySource, read_matching
-from farebox.sources.pages import CapturedPages, LivePages, PageSource, UrlTemplate
+from farebox.sources.pages import CapturedPages, LivePages, PageSource, UrlTemplate, pages_until_empty
 from farebox.sources.seeds import read_seed
 from farebox.streaming import events, lateness, replay, revenue_mart, sessions, windows
 from farebox.streaming.jobs import StreamJob
@@ -47,10 +52,11 @@ TaxiService = Literal["yellow", "green"]
 
 
 class Outcome(NamedTuple):
-    """What a command has to show, and whether it ends with a success status."""
+    """What a command has to show, whether it ends with a success status, and where the report is stored, if it is."""
 
     report: DataFrame | None = None
     succeeded: bool = True
+    stored_at: str | None = None
 
 
 COMMANDS: list[Callable[..., Outcome]] = []
@@ -88,11 +94,15 @@ def _page_source(spark: SparkSession, source: str, connections: int) -> PageSour
     return CapturedPages(spark.read.parquet(source))
 
 
-def _streamed(job: StreamJob, follow: bool) -> Outcome:
+def _database_table(spark: SparkSession, url: str | None, properties_file: str | None, name: str) -> DatabaseTable | None:
+    return DatabaseTable(spark, Database(url, _json_file(properties_file)), name) if url else None
+
+
+def _streamed(job: StreamJob, follow: bool, folder: str, table: DatabaseTable | None = None) -> Outcome:
     if follow:
         job.follow().awaitTermination()
         return Outcome()
-    return Outcome(job.drain())
+    return Outcome(job.drain(), stored_at=f"the database table {table.name}" if table else f"{folder}/table")
 
 
 @command
@@ -158,19 +168,23 @@ def convert_csv(
     source: str,
     output: str,
     services: Sequence[Literal["yellow", "green", "fhvhv"]] = TAXI_SERVICES,
+    first_month: date | None = None,
+    last_month: date | None = None,
     files: int | None = None,
     size_files: bool = False,
     compression: str | None = None,
     overwrite: bool = False,
 ) -> Outcome:
-    """Convert monthly CSV files to Parquet folders by service, year and month.
+    """Add monthly CSV files, of all or some months, to a tree of Parquet folders by service, year and month.
 
+    Folders that exist already are refused, or replaced with --overwrite. Other folders are never touched.
     A folder gets 4 files, or 24 for fhvhv, unless --files is given. With --size-files, size decides.
     """
     usual = csv_conversion.HIGH_VOLUME_FILES_PER_MONTH if "fhvhv" in services else csv_conversion.TAXI_FILES_PER_MONTH
     count = None if size_files else files or usual
+    months = Period.between(first_month or date.min, next_first_day(last_month, "month") if last_month else date.max)
     written = csv_conversion.convert_files(
-        spark, source, output, services, files=count, compression=compression, overwrite=overwrite
+        spark, source, output, services, months, files=count, compression=compression, overwrite=overwrite
     )
     return Outcome(file_stats(written, csv_conversion.FOLDERS).orderBy(*csv_conversion.FOLDERS))
 
@@ -183,6 +197,12 @@ def unite_csv(spark: SparkSession, source: str, folder: str) -> Outcome:
     return _judged(spark.read.parquet(f"{folder}/files"))
 
 
+@command
+def land_csv(spark: SparkSession, patterns: Sequence[str], folder: str) -> Outcome:
+    """Land CSV files of any layout, quoted or not, as Parquet with every value as text."""
+    return Outcome(TextLanding(spark, folder).load(patterns), stored_at=f"{folder}/files")
+
+
 @command
 def infer_schema(
     spark: SparkSession, source: str, output: str, sample_lines: int = csv_headers.SAMPLE_LINES
@@ -190,7 +210,7 @@ def infer_schema(
     """Propose column types for CSV files, and store them as a table."""
     with scratch(spark) as work:
         types = store(csv_headers.infer_types(read_lines(spark, source, work), sample_lines), output)
-    return Outcome(types.orderBy("file_name", "column_index"))
+    return Outcome(types.orderBy("file_name", "column_index"), stored_at=output)
 
 
 @command
@@ -221,6 +241,46 @@ def set_up_tables(
     return Outcome(table_layouts.preview(spark, name) if preview else table_layouts.profile_tables(tables))
 
 
+@command
+def keep_tables(spark: SparkSession, dataset: str, name: str, patterns: Sequence[str]) -> Outcome:
+    """Create or replace an external and a native table in a dataset folder, which later commands can open."""
+    table_layouts.keep_raw_tables(Dataset(spark, dataset), name, patterns)
+    return Outcome()
+
+
+@command
+def list_tables(spark: SparkSession, dataset: str) -> Outcome:
+    """Describe every table and column of a dataset."""
+    return Outcome(Dataset(spark, dataset).describe())
+
+
+@command
+def preview_table(spark: SparkSession, dataset: str, name: str, rows: int = 10) -> Outcome:
+    """Show any few rows of a dataset's table."""
+    return Outcome(table_layouts.numbered_preview(Dataset(spark, dataset).table(name), rows))
+
+
+@command
+def query_tables(spark: SparkSession, dataset: str, sql: str) -> Outcome:
+    """Run SQL over the tables of a dataset."""
+    return Outcome(Dataset(spark, dataset).sql(sql))
+
+
+@command
+def ask(
+    spark: SparkSession,
+    table: str,
+    question: questions.Question,
+    count: int | None = None,
+    service: str | None = None,
+    year: int | None = None,
+) -> Outcome:
+    """Answer a ranking or roll-up from a stream job's stored table or from a stored mart."""
+    given = {"count": count, "service": service, "year": year}
+    parameters = {name: value for name, value in given.items() if value is not None}
+    return Outcome(questions.ask(spark, table, question, **parameters))
+
+
 @command
 def partition_trips(spark: SparkSession, trips: str, output: str) -> Outcome:
     """Copy yellow trips into a table that is partitioned by dropoff date and clustered by vendor."""
@@ -237,10 +297,14 @@ def rebalance(
     end: datetime,
     service: TaxiService = "yellow",
     files: int = 4,
+    size_files: bool = False,
 ) -> Outcome:
-    """Rewrite monthly Parquet files as folders of even files. See ingest for the source."""
+    """Rewrite a period's monthly Parquet files as folders of even files. See ingest for the source.
+
+    Other months in the output stay. With --size-files, size decides the number of files.
+    """
     trips = _monthly_trips(spark, source, service, Period(start, end))
-    return Outcome(table_layouts.rebalance_months(trips, output, files))
+    return Outcome(table_layouts.rebalance_months(trips, output, None if size_files else files))
 
 
 @command
@@ -333,7 +397,7 @@ def quarantine(spark: SparkSession, trips: str, output: str) -> Outcome:
 @command
 def report_revenue(spark: SparkSession, green: str, yellow: str, output: str) -> Outcome:
     """Write the monthly revenue report as one Parquet file. The inputs may be glob patterns."""
-    return Outcome(revenue_report.write_report(spark, green, yellow, output))
+    return Outcome(revenue_report.write_report(spark, green, yellow, output), stored_at=output)
 
 
 @command
@@ -348,7 +412,8 @@ def export_revenue(
 ) -> Outcome:
     """Save one year's revenue report through a connector. The inputs are paths like green/{year}/{month}."""
     inputs = MonthlySource(green), MonthlySource(yellow)
-    return Outcome(revenue_report.export_report(spark, *inputs, year, table, connector, _json_file(options_file)))
+    report = revenue_report.export_report(spark, *inputs, year, table, connector, _json_file(options_file))
+    return Outcome(report, stored_at=f"the table {table}")
 
 
 @command
@@ -360,10 +425,13 @@ def compare_services(
     folder: str,
     since: datetime = hourly_revenue.SINCE,
     files: int = hourly_revenue.FILES_PER_SERVICE,
+    size_files: bool = False,
 ) -> Outcome:
-    """Store each service's hourly revenue per zone, and both side by side."""
+    """Store each service's hourly revenue per zone, and both side by side. With --size-files, size cuts the files."""
     trips = {"green": read_matching(spark, green), "yellow": read_matching(spark, yellow)}
-    return Outcome(hourly_revenue.compare_services(trips, read_seed(spark, zones, ZONES), folder, since, files))
+    count = None if size_files else files
+    compared = hourly_revenue.compare_services(trips, read_seed(spark, zones, ZONES), folder, since, count)
+    return Outcome(compared, stored_at=f"{folder}/with_zones")
 
 
 @command
@@ -377,9 +445,19 @@ def train_durations(
 
 
 @command
-def load_rides(spark: SparkSession, source: str, output: str, connections: int = LivePages.connections) -> Outcome:
-    """Load rides from a URL with the placeholder {page_no}, or from a table of captured pages."""
-    return Outcome(rides.summarize_rides(rides.load_rides(spark, _page_source(spark, source, connections), output)))
+def load_rides(
+    spark: SparkSession, source: str, output: str, all_fields: bool = False, connections: int = LivePages.connections
+) -> Outcome:
+    """Load rides from a URL with the placeholder {page_no}, or from a table of captured pages.
+
+    With --all-fields the table gets a column for every delivered field, and not only the six of the summary.
+    """
+    pages = _page_source(spark, source, connections)
+    if not all_fields:
+        return Outcome(rides.summarize_rides(rides.load_rides(spark, pages, output)))
+    with scratch(spark) as work:
+        loaded = record_feeds.load_records(spark, [pages_until_empty(pages, work)], record_feeds.json_array, output)
+    return Outcome(loaded, stored_at=output)
 
 
 @command
@@ -400,12 +478,30 @@ def load_books(
     return Outcome(catalog.history().orderBy(["load_no", "table_name"], ascending=[False, True]))
 
 
+@command
+def merge_books(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    terms: Sequence[str] | None = None,
+    buckets: int = MergedCatalog.buckets,
+    connections: int = LivePages.connections,
+) -> Outcome:
+    """Merge a book search into a catalogue on the book key, and list the documents without one. See load-books."""
+    rejected = MergedCatalog(spark, folder, buckets).merge(_page_source(spark, source, connections), terms)
+    return Outcome(rejected, stored_at=f"{folder}/rejected_documents")
+
+
 @command
 def report_books(
-    spark: SparkSession, report: Literal["authors", "languages", "years", "editions", "summary"], folder: str
+    spark: SparkSession,
+    report: Literal["authors", "languages", "years", "editions", "summary"],
+    folder: str,
+    merged: bool = False,
 ) -> Outcome:
-    """Report on the tables that load-books stored."""
-    return Outcome(getattr(book_reports.BookReports(books.BookCatalog(spark, folder).table), report)())
+    """Report on the tables that load-books stored or, with --merged, on those of merge-books."""
+    catalog = MergedCatalog(spark, folder) if merged else books.BookCatalog(spark, folder)
+    return Outcome(getattr(book_reports.BookReports(catalog.table), report)())
 
 
 @command
@@ -418,7 +514,7 @@ def publish(spark: SparkSession, trips: str, topic: str) -> Outcome:
 @command
 def stream_events(spark: SparkSession, topic: str, folder: str, follow: bool = False) -> Outcome:
     """Decode a topic into a typed event table. Without --follow, stop when the topic is drained."""
-    return _streamed(events.event_table_job(open_topic(topic).stream(spark), folder), follow)
+    return _streamed(events.event_table_job(open_topic(topic).stream(spark), folder), follow, folder)
 
 
 @command
@@ -438,11 +534,9 @@ def stream_windows(
     With --backlog no message is dropped as late.
     """
     start = {"pickup-counts": windows.pickup_counts_job, "hourly-tips": windows.hourly_tips_job}[job]
-    table = None
-    if database_url:
-        table = DatabaseTable(spark, Database(database_url, _json_file(properties_file)), job.replace("-", "_"))
+    table = _database_table(spark, database_url, properties_file, job.replace("-", "_"))
     allowed = None if backlog else allowed_lateness
-    return _streamed(start(open_topic(topic).stream(spark), folder, allowed, table), follow)
+    return _streamed(start(open_topic(topic).stream(spark), folder, allowed, table), follow, folder, table)
 
 
 @command
@@ -453,10 +547,15 @@ def stream_sessions(
     allowed_lateness: timedelta = windows.LATENESS,
     backlog: bool = False,
     follow: bool = False,
+    database_url: str | None = None,
+    database_table: str = "pickup_sessions",
+    properties_file: str | None = None,
 ) -> Outcome:
-    """Keep pickup sessions in a keyed table. With --backlog no message is dropped as late."""
+    """Keep pickup sessions in a keyed table, and optionally in a database. With --backlog none is dropped as late."""
+    table = _database_table(spark, database_url, properties_file, database_table)
     allowed = None if backlog else allowed_lateness
-    return _streamed(sessions.pickup_sessions_job(open_topic(topic).stream(spark), folder, allowed), follow)
+    job = sessions.pickup_sessions_job(open_topic(topic).stream(spark), folder, allowed, table)
+    return _streamed(job, follow, folder, table)
 
 
 @command
@@ -470,7 +569,7 @@ def stream_in_order(
 ) -> Outcome:
     """Run a job that judges lateness message by message, on a topic with one order of offsets."""
     start = {"late-counts": lateness.late_counts_job, "closed-sessions": lateness.closed_sessions_job}[job]
-    return _streamed(start(open_topic(topic).stream(spark), folder, allowed_lateness), follow)
+    return _streamed(start(open_topic(topic).stream(spark), folder, allowed_lateness), follow, folder)
 
 
 @command
@@ -483,7 +582,7 @@ def count_long_trips(spark: SparkSession, topic: str, miles: float = 5.0) -> Out
 def update_mart(spark: SparkSession, yellow: str, green: str, zones: str, folder: str, follow: bool = False) -> Outcome:
     """Add the files that are new in two landing folders to the monthly revenue mart."""
     landing = {"yellow": yellow, "green": green}
-    return _streamed(revenue_mart.revenue_mart_job(landing, read_seed(spark, zones, ZONES), folder), follow)
+    return _streamed(revenue_mart.revenue_mart_job(landing, read_seed(spark, zones, ZONES), folder), follow, folder)
 
 
 @command

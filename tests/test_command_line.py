@@ -1,5 +1,6 @@
 """Each command runs its job, and its exit status tells whether the data was sound."""
 
+import re
 import shlex
 from datetime import date
 
@@ -35,7 +36,7 @@ def run(spark, odd_dir, folder):
         ("load-for-hire --source DATA/fhv_csv_lines.parquet --folder OUT --max-bad-lines 101", 0, "beyond.csv"),
         (f"load-month {LINES} --folder OUT --service green --year 2021 --month 7", 0, "loaded"),
         (f"backfill {LINES} --folder OUT --first-month 2021-01 --last-month 2021-07 --services green", 1, "rejected"),
-        (f"convert-csv {LINES} --output OUT --services fhvhv --size-files", 0, "avg_mb"),
+        (f"convert-csv {LINES} --output OUT --services fhvhv --last-month 2021-01 --size-files", 0, "avg_mb"),
         (f"unite-csv {LINES} --folder OUT", 1, "rejected"),
         (f"infer-schema {LINES} --output OUT", 0, "timestamp"),
         ("load-database --url 'jdbc:derby:memory:commands;create=true' --trips DATA/green_trips.parquet", 0, ""),
@@ -50,6 +51,8 @@ def run(spark, odd_dir, folder):
         (f"compare-services {TRIPS} {ZONES} --folder OUT --files 2", 0, "Quay"),
         (f"train-durations {MONTHS} {PERIOD} --model OUT --first-scored-month 2022-02", 0, "predicted_duration"),
         ("load-rides --source DATA/ride_pages.parquet --output OUT", 0, "65"),
+        ("load-rides --source DATA/ride_pages.parquet --output OUT --all-fields", 0, "_record_index"),
+        ("merge-books --source DATA/book_pages.parquet --folder OUT --terms 'rare list'", 0, "rejected_documents"),
         ("publish --trips DATA/green_trips.parquet --topic OUT", 0, ""),
         (f"stream-events {TOPIC} --folder OUT", 0, "status"),
         (f"stream-windows --job hourly-tips {TOPIC} --folder OUT --allowed-lateness 0.5", 0, "total_tip_amount"),
@@ -98,3 +101,17 @@ def test_a_query_takes_its_parameters_as_options(run, spark, folder):
 def test_helpers_are_not_offered_as_queries():
     names = ready_made_queries()
     assert "monthly_zone_revenue" in names and not {"united", "raw_inputs", "read_services"} & set(names)
+
+
+def test_a_result_that_is_too_long_to_print_is_stored_whole(run, spark, capsys):
+    assert run("keep-tables --dataset OUT --name trips --patterns DATA/green_*") == 0
+    assert run("query-tables --dataset OUT --sql 'SELECT row_no FROM trips'") == 0
+    assert spark.read.parquet(capsys.readouterr().out.split("The whole result is in ")[1].strip()).count() == 600
+    assert run("list-tables --dataset OUT") == run("preview-table --dataset OUT --name external_trips --rows 2") == 0
+
+
+def test_a_stored_mart_answers_questions(run, capsys):
+    run(f"update-mart --yellow DATA/yellow_* --green DATA/green_* {ZONES} --folder OUT")
+    assert run("ask --table OUT/table --question top_revenue_zones --service yellow --year 2020 --count 1") == 0
+    assert run("ask --table OUT/table --question monthly_trip_total") == 0
+    assert {"total_revenue", "total_trips"} <= set(re.findall(r"\w+", capsys.readouterr().out))
