@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +20,12 @@ def ready_made_queries() -> dict[str, Query]:
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
-    return {
-        name: query
-        for module in modules
-        for name, query in inspect.getmembers(module, _is_query)
-        if query.__module__ == module.__name__
-    }
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """Collect the ready-made queries that one module defines."""
+    return {name: query for name, query in inspect.getmembers(module, _is_query) if query.__module__ == module.__name__}
 
 
 def _is_query(member: object) -> bool:
