@@ -4,10 +4,10 @@ Documents that share a band's bucket are candidates. Their packed signatures giv
 hopeless ones, and the full shingle sets confirm the rest. Three steps keep large groups from being compared in pairs:
 
 1. Documents with equal shingle sets become one *node*.
-2. Every node of a bucket is compared with the bucket's most central node. Those that it is confirmed with become
-   its *hub*, and nodes of one hub are connected without being compared with each other.
-3. Only the *strays* of a bucket, which its central node's hub did not take in, are compared with the bucket's other
-   nodes, in tiles of bounded size. No bucket is capped, so no link between two groups is lost.
+2. Every node is compared with the most central node of each of its buckets. The most central one that it is
+   confirmed with becomes its *hub*, and nodes of one hub are connected without being compared with each other.
+3. Only the *strays* of a bucket, which are outside its largest hub, are compared with the bucket's other nodes, in
+   tiles of bounded size. No bucket is capped, so no link between two groups is lost.
 """
 
 from dataclasses import dataclass
@@ -37,7 +37,7 @@ def group_near_duplicates(
     """
     texts = docs.select("doc_id", "text")
     with scratch(docs.sparkSession) as work:
-        sketches = work.keep(texts.select("doc_id", minhash.sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
+        sketches = work.keep(texts.withColumn("sketch", minhash.sketch("text")).select("doc_id", "sketch.*"))
         linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
         copies = sketches.where(linkable).select("doc_id", "n_shingles", "digest")
         nodes = work.keep(copies.groupBy("digest").agg(F.min("doc_id").alias("node"), count_key_rows()))
@@ -94,10 +94,7 @@ class _Search:
 
     def _stray_candidates(self, placed: DataFrame) -> DataFrame:
         """Pair the strays of each bucket with its nodes of other hubs, one tile of the bucket per join key."""
-        seats = self._unsettled_seats(placed)
-        strays = F.count_if(F.expr("hub <> main")).alias("strays")
-        sizes = self.work.keep(seats.groupBy("bucket").agg(strays, F.count("*").alias("size"), count_key_rows()))
-        sized = salted_join(seats, sizes, "bucket", ["node"], self.work)
+        sized = self._unsettled_seats(placed)
         rows, columns = F.ceil(F.col("strays") / self.tile_nodes), F.ceil(F.col("size") / self.tile_nodes)
 
         def one_of(count: Column) -> Column:
@@ -116,19 +113,19 @@ class _Search:
             F.col("card").alias("other"),
             F.nullif("hub", "main").alias("stray_hub"),
         )
-        pairs = left.join(right.hint("merge"), ["bucket", "row", "column"]).where("stray_hub IS NULL OR stray_hub < hub")
-        return pairs.where(self._promising()).selectExpr("card.node", "other.node AS partner").distinct()
+        pairs = left.join(right.hint("merge"), ["bucket", "row", "column"])
+        apart = pairs.where("stray_hub IS NULL OR stray_hub < hub")
+        return apart.where(self._promising()).selectExpr("card.node", "other.node AS partner").distinct()
 
     def _unsettled_seats(self, placed: DataFrame) -> DataFrame:
-        """Store the members of the buckets that hold several hubs. ``main`` is the hub of the most central one."""
+        """Store the members of the buckets that hold several hubs, with the largest, ``main``, and the counts."""
         seats = placed.select("node", "card", "hub", F.explode("buckets").alias("bucket"))
-        buckets = seats.groupBy("bucket").agg(
-            F.max(F.struct("card.centrality", "node", "hub")).hub.alias("main"),
-            (F.min("hub") < F.max("hub")).alias("mixed"),
-            count_key_rows(),
+        hubs = seats.groupBy("bucket", "hub").count()
+        buckets = hubs.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "hub")).alias("top"))
+        mixed = buckets.where("size > top.count").selectExpr(
+            "bucket", "size", "top.hub AS main", "size - top.count AS strays", f"size AS {KEY_ROWS}"
         )
-        mixed = self.work.keep(buckets.where("mixed").drop("mixed"))
-        return self.work.keep(salted_join(seats, mixed, "bucket", ["node"], self.work))
+        return self.work.keep(salted_join(seats, self.work.keep(mixed), "bucket", ["node"], self.work))
 
     def _promising(self) -> Column:
         """Test whether the set sizes and signatures of ``card`` and ``other`` leave room for a link."""
