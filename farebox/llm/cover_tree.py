@@ -36,7 +36,8 @@ class CoverTree:
             sizes = self._split(slice(start, start + size), radius) if size > _LEAF_POINTS else []
             nodes.append((start, size, centre, radius, len(nodes) + len(waiting) + 1, len(sizes)))
             waiting.extend(zip(start + batches.offsets_of(sizes), sizes))
-        self.starts, self.sizes, self.centres, self.radii, self.first_child, self.child_counts = map(np.array, zip(*nodes))
+        columns = map(np.array, zip(*nodes))
+        self.starts, self.sizes, self.centres, self.radii, self.first_child, self.child_counts = columns
         self.norms = np.linalg.norm(self.centres, axis=1)
 
     def children(self, nodes: np.ndarray) -> np.ndarray:
@@ -90,8 +91,12 @@ class DualTreeSearch:
         self.scored = 0
         self._fits_doubles = (queries.norms[0] + queries.radii[0]) * (data.norms[0] + data.radii[0]) < 2.0**52
 
-    def matches(self, group: int = 0, nodes: np.ndarray = np.zeros(1, np.int64)) -> Iterator[Matches]:
-        """Descend both trees from the query node ``group`` and the data ``nodes``, always on the side of wider balls."""
+    def matches(self) -> Iterator[Matches]:
+        """Yield the best matches of one leaf of queries after the other."""
+        return self._descend(0, np.array([0]))
+
+    def _descend(self, group: int, nodes: np.ndarray) -> Iterator[Matches]:
+        """Descend both trees from the query node ``group`` and the data ``nodes``, opening the wider balls."""
         rows, subgroups = self.queries.members([group]), self.queries.children([group])
         while True:
             if len(subgroups):
@@ -104,7 +109,7 @@ class DualTreeSearch:
         if not len(subgroups):
             yield self._scan_leaves(rows, nodes)
         for subgroup in subgroups:
-            yield from self.matches(subgroup, nodes)
+            yield from self._descend(subgroup, nodes)
 
     def _bounds(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """Bound the products between two balls by those of their centres and radii, with room for rounding."""

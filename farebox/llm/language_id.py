@@ -119,7 +119,8 @@ def train_language_model(
 def _sample(usable: DataFrame, per_language: int, max_languages: int, work: Scratch) -> tuple[list[str], DataFrame]:
     """Store the examples. ``rank`` estimates a text's place among its language's, in the order of their hashes."""
     drawn = usable.withColumn("draw", draw("text"))
-    sizes = work.keep(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"), F.min("draw").alias("least")))
+    measures = [F.approx_count_distinct("draw").alias("texts"), F.min("draw").alias("least")]
+    sizes = work.keep(drawn.groupBy("lang").agg(*measures))
     languages = sorted(row.lang for row in sizes.take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages; give each fewer landmarks")

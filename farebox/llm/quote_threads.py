@@ -12,9 +12,10 @@ conversation does so slice by slice, so a greeting that everyone writes or a gia
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.llm.joins import salted_lookup
+from farebox.operators.dedup import keep_least
 from farebox.operators.frames import with_computed_once
 from farebox.operators.ordering import with_slice
-from farebox.operators.salting import salted_lookup
 from farebox.workspace import Scratch, lasting_scratch, scratch
 
 _MARKERS = r"^[ \t]*>[> \t]*"
@@ -35,9 +36,9 @@ def link_replies(messages: DataFrame, min_sentence_chars: int = 12) -> DataFrame
     left out, and of several rows with one id the least in role and text stays.
     """
     rows = messages.select(F.col("message_id").cast("long"), "role", F.coalesce("text", F.lit("")).alias("text"))
-    unique = rows.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min(F.struct("role", "text")).alias("row"))
+    unique = keep_least(rows.where("message_id IS NOT NULL"), ["message_id"], ["role", "text"])
     with scratch(messages.sparkSession) as work:
-        parsed = work.keep(_parsed(unique.select("message_id", "row.*"), min_sentence_chars))
+        parsed = work.keep(_parsed(unique, min_sentence_chars))
         parents = work.keep(_parents(with_slice(parsed, "message_id"), work))
         replies = _rooted(parents, work).join(parsed, "message_id", "right")
         return lasting_scratch(messages.sparkSession).keep(
@@ -65,7 +66,8 @@ def format_chats(replies: DataFrame, max_turns: int = 512) -> DataFrame:
     offsets = sliced.groupBy(*cell).count().select(*cell, before.alias("before"))
     turn = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy("message_id")) - 1
     parts = sliced.join(offsets, cell).withColumn("part", F.floor(turn / max_turns)).groupBy("conversation_id", "part")
-    chats = parts.agg(F.sort_array(F.collect_list(F.struct("message_id", "parent_id", "role", "text"))).alias("messages"))
+    entry = F.struct("message_id", "parent_id", "role", "text")
+    chats = parts.agg(F.sort_array(F.collect_list(entry)).alias("messages"))
 
     def rendered(message: Column) -> Column:
         return F.concat(F.lit("<|"), F.coalesce(message.role, F.lit("unknown")), F.lit("|>\n"), message.text)
@@ -127,16 +129,19 @@ def _parents(parsed: DataFrame, work: Scratch) -> DataFrame:
     passages = parsed.select("message_id", "_slice", F.inline("passages"))
     cell = ["passage", "_slice"]
     author = F.when(F.col("level") == 0, F.col("message_id"))
-    earlier_slices = Window.partitionBy("passage").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = preceding.partitionBy("passage").orderBy("_slice")
     cells = passages.groupBy(*cell).agg(F.max(author).alias("latest"), F.max("level").alias("level"))
     inheriting = cells.withColumn("inherited", F.max("latest").over(earlier_slices))
     inherited = work.keep(inheriting.where("inherited IS NOT NULL AND level > 0").select(*cell, "inherited"))
     # Within a message quotes come first, so that it cannot be the origin of its own quote.
-    earlier = Window.partitionBy(*cell).orderBy("message_id", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
-    traced = passages.join(inherited, cell, "left").withColumn("origin", F.coalesce(F.max(author).over(earlier), "inherited"))
+    earlier = preceding.partitionBy(*cell).orderBy("message_id", F.desc("level"))
+    origin = F.coalesce(F.max(author).over(earlier), "inherited")
+    traced = passages.join(inherited, cell, "left").withColumn("origin", origin)
     quotes = traced.where("level > 0 AND origin IS NOT NULL")
     votes = quotes.groupBy("message_id", "level", "origin").agg(F.sum("weight").alias("weight"))
-    return votes.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "weight", "origin")).origin.alias("parent_id"))
+    best = F.max(F.struct(-F.col("level"), "weight", "origin"))
+    return votes.groupBy("message_id").agg(best.origin.alias("parent_id"))
 
 
 def _rooted(parents: DataFrame, work: Scratch) -> DataFrame:

@@ -63,5 +63,5 @@ class Words(NamedTuple):
 
     def strings(self, chosen: np.ndarray) -> list[str]:
         """Spell out the words of the given numbers."""
-        data = self.data.tobytes()
-        return [data[start:end].decode() for start, end in zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())]
+        data, starts, ends = self.data.tobytes(), self.starts[chosen].tolist(), self.ends[chosen].tolist()
+        return [data[start:end].decode() for start, end in zip(starts, ends)]

@@ -32,7 +32,8 @@ def test_the_sample_has_all_its_verbatim_leaks_found_and_no_clean_document(spark
 def test_items_of_every_size_are_found_at_every_alignment_in_several_passes(docs):
     lengths = [5, 6, 7, 8, 10, 11, 23, 63, 64]
     places = [(length, before) for length in lengths for before in (0, 1, 2, 3, 2045, 2048)]
-    texts = [f"{sentence(0, before)} {sentence(length, length).upper().replace(' ', ', ')}" for length, before in places]
+    disguised = {length: sentence(length, length).upper().replace(" ", ", ") for length in lengths}
+    texts = [f"{sentence(0, before)} {disguised[length]}" for length, before in places]
     items = as_items(docs(*[(length, sentence(length, length)) for length in lengths]))
     expected = [(doc_id, length, 1.0, before, length) for doc_id, (length, before) in enumerate(places)]
     assert_rows(find_leaks(docs(*texts), items, LeakRules(max_index_rows=700)), expected)
@@ -46,7 +47,7 @@ def test_edits_long_items_and_odd_rows(docs):
         " ".join(prose(2, 200)[40:110]),
     ]
     clean = [None, *ODD_TEXTS, " ".join(reversed(words)), sentence(1, 30), "too short to tell"]
-    items = as_items(docs(None, "", "too short to tell", (7, sentence(1, 60)), (7, sentence(1, 60)), (None, sentence(2, 200))))
+    items = as_items(docs(None, "", "too short to tell", *[(7, sentence(1, 60))] * 2, (None, sentence(2, 200))))
     rows = with_clashes(docs(*clean, *leaking, (0, None), (None, sentence(1, 60))), "words", "start", "item_id")
     left = drop_contaminated(rows, with_clashes(items, "passage", "doc_id"))
     assert_rows(left.select("doc_id", "words"), [(doc_id, "extra") for doc_id in [0, *range(len(clean))]])

@@ -38,9 +38,10 @@ def test_no_run_escapes_among_few_distinct_lines(docs, min_lines, min_words):
 
 
 def test_a_hot_line_nulls_and_repeated_rows(docs):
-    rows = docs((1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc"), (2, "x\na\n\nb\nc"), (3, None), (4, "hot\n" * 25_000))
+    unchanged = [(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc"), (3, None)]
+    rows = docs(*unchanged, (2, "x\na\n\nb\nc"), (4, "hot\n" * 25_000))
     result = remove_repeated_lines(with_clashes(rows, "row", "lines", "doomed", "n_lines_removed"))
-    expected = [(1, "a\nb\nc", 0), (1, "a\nb\nc", 0), (None, "a\nb\nc", 0), (2, "x", 4), (3, None, 0), (4, "hot\n", 24_999)]
+    expected = [(*row, 0) for row in unchanged] + [(2, "x", 4), (4, "hot\n", 24_999)]
     assert_rows(result.where("lines = 'extra'").select("doc_id", "text", "n_lines_removed"), expected)
 
 

@@ -35,7 +35,8 @@ def test_held_out_labels_of_both_classes_are_predicted(spark, sample_dir, sample
     labels, rows = sample_column("labels", "quality"), queries.quality_scores(spark, sample_dir).collect()
     assert len(rows) == len(sample_column("documents", "lang")) and all(0 <= row.score <= 1 for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        held_out = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in held_out]) > 0.9
 
 
 def test_unseen_junk_is_rejected_and_odd_rows_are_scored(spark, docs):

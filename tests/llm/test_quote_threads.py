@@ -21,7 +21,7 @@ def test_quotes_link_replies_however_they_are_wrapped_trimmed_or_nested(mails):
     archive = mails(
         (1, "user", QUESTION),
         (2, "user", "Is the ferry free for children?"),
-        (3, "assistant", "On Monday, Kim wrote:\r\n\r\n> does the night bus\r\n> still run? I could\r\n> not find it\r\nYes."),
+        (3, "assistant", "On Monday, Kim wrote:\r\n\r\n> does the night bus\r\n> still run? I could\r\n> not\r\nYes."),
         (4, "assistant", "Yes.\n\n>Is the ferry free for children?"),
         (5, "user", f"Thanks\n> Yes.\n> > {QUESTION}"),
         (6, "user", "> This answer is not in the archive.\n>> Is the ferry free for children?\nMe too"),

@@ -36,7 +36,8 @@ def model(path):
 @given(st.lists(st.text("ab😀", max_size=30), min_size=1), st.lists(st.text("ab😀", min_size=1, max_size=6)))
 def test_the_suffix_array_finds_every_occurrence(texts, patterns):
     joined = "|".join(texts)
-    expected = [(at, n) for at in range(len(joined)) for n, pattern in enumerate(patterns) if joined.startswith(pattern, at)]
+    places = range(len(joined))
+    expected = [(at, n) for at in places for n, pattern in enumerate(patterns) if joined.startswith(pattern, at)]
     assert sorted(zip(*Patterns(patterns).find(code_points(texts)[0]))) == expected
 
 
@@ -58,7 +59,8 @@ def test_a_unigram_model_takes_the_path_of_the_greatest_score(path):
 
 def test_the_sample_is_encoded_as_by_the_library_and_comes_back(spark, sample_dir, sample_column, library):
     encoded = {doc_id: library.encode(text) for doc_id, text in sample_column("documents", "text").items()}
-    assert_rows(queries.piece_ids(spark, sample_dir), [(doc_id, len(ids), True, ids) for doc_id, ids in encoded.items()])
+    expected = [(doc_id, len(ids), True, ids) for doc_id, ids in encoded.items()]
+    assert_rows(queries.piece_ids(spark, sample_dir), expected)
 
 
 def test_odd_rows_make_the_round_trip(docs, path, library):

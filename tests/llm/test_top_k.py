@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from farebox.llm import queries
+from farebox.llm.__main__ import main
 from farebox.llm.cover_tree import CoverTree, DualTreeSearch
 from farebox.llm.top_k import top_inner_products
 from farebox.operators.frames import local_frame
@@ -16,9 +17,10 @@ from tests.llm.texts import with_clashes
 LAYOUT = {"vec_id": "bigint", "embedding": "array<double>"}
 
 
-def test_the_sample_matches_its_sql(spark, sample_dir):
+def test_the_sample_matches_its_sql_through_the_command_line(spark, sample_dir, folder):
+    main(["nearest_embeddings", "--data-dir", sample_dir, "--output", f"{folder}/nearest"], spark)
     view = f"CREATE VIEW embeddings AS FROM '{table_path(sample_dir, 'embeddings')}';"
-    assert_matches_sql(queries.nearest_embeddings(spark, sample_dir), view + queries.NEAREST_EMBEDDINGS_SQL, sample_dir)
+    assert_matches_sql(spark.read.parquet(f"{folder}/nearest"), view + queries.NEAREST_EMBEDDINGS_SQL, sample_dir)
 
 
 @pytest.mark.parametrize(("spread", "most_scored"), [(20, 0.35), (2000, 1.0)])
