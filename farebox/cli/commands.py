@@ -94,7 +94,9 @@ def _page_source(spark: SparkSession, source: str, connections: int) -> PageSour
     return CapturedPages(spark.read.parquet(source))
 
 
-def _database_table(spark: SparkSession, url: str | None, properties_file: str | None, name: str) -> DatabaseTable | None:
+def _database_table(
+    spark: SparkSession, url: str | None, properties_file: str | None, name: str
+) -> DatabaseTable | None:
     return DatabaseTable(spark, Database(url, _json_file(properties_file)), name) if url else None
 
 

@@ -94,8 +94,7 @@ class MergedCatalog:
         for name, layout in delivered.items():
             known = layouts.setdefault(name, {})
             for column, data_type in layout.items():
-                types = {known.get(column, data_type), data_type}
-                known[column] = data_type if len(types) == 1 else "double" if types == {"bigint", "double"} else "string"
+                known[column] = _wider_type(known.get(column, data_type), data_type)
         if layouts != self.layouts():
             version = f"{self.folder}/_layouts/{len(self._layout_files()):09d}.json"
             storage.write_text(self.spark, version, json.dumps(layouts))
@@ -122,6 +121,12 @@ class MergedCatalog:
         return rejected
 
 
+def _wider_type(one: str, other: str) -> str:
+    if one == other:
+        return one
+    return "double" if {one, other} == {"bigint", "double"} else "string"
+
+
 def _keyed(bodies: DataFrame) -> DataFrame:
     return documents_of(bodies).withColumn(BOOK_KEY, F.try_variant_get(DOCUMENT, "$.key", "string"))
 

@@ -93,8 +93,8 @@ def csv_conversion_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         for path in read_subfolders(spark, output, [output], layout).inputFiles():
             first_seen.setdefault(path.rpartition("/")[2], run)
     origins = local_frame(spark, list(first_seen.items()), {"file_name": "string", "run": "int"})
-    trips = read_subfolders(spark, output, [output], layout).select("*", "_metadata.file_name").join(origins, "file_name")
-    return trips.groupBy("service", _file_month()).agg(
+    trips = read_subfolders(spark, output, [output], layout).select("*", "_metadata.file_name")
+    return trips.join(origins, "file_name").groupBy("service", _file_month()).agg(
         F.max("run").alias("written_in_run"),
         F.count("*").alias("row_count"),
         F.min("pickup_datetime").alias("first_pickup"),

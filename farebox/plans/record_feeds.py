@@ -34,7 +34,9 @@ _PAGES = pa.schema(
 )
 
 
-def load_records(spark: SparkSession, requests: Iterable[DataFrame], page: Callable[..., Iterable], path: str) -> DataFrame:
+def load_records(
+    spark: SparkSession, requests: Iterable[DataFrame], page: Callable[..., Iterable], path: str
+) -> DataFrame:
     """Replace the table at ``path`` with the records of all pages before the first empty one.
 
     ``requests`` yields tables with ever higher ``page_no`` and may be endless, as ``page_numbers`` is. Executors call

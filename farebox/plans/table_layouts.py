@@ -32,7 +32,7 @@ def set_up_tables(
 
 
 def keep_raw_tables(dataset: Dataset, name: str, patterns: Sequence[str]) -> None:
-    """Define ``external_<name>`` over the matching files and copy it to the native ``name``. Without any, do neither."""
+    """Define ``external_<name>`` over the matching files, if there are any, and copy it to the native ``name``."""
     if storage.visible_matches(dataset.spark, patterns):
         dataset.replace_native(name, dataset.replace_external(f"external_{name}", patterns))
     else:

@@ -125,7 +125,8 @@ def test_a_first_page_with_a_repeated_key_keeps_its_search(spark, folder):
 
 def test_list_items_and_field_names_stay_as_they_were_delivered(spark, folder):
     items = ["1", "2.5", "12345678.5", "9007199254740993", "1.50", "1e3", "-0.0"]
-    document = f'{{"año": [{", ".join(items)}], "書名": "x \\"7\\", 8]", "_version_": 1, "doc_index": 2.5, "_version_": 2}}'
+    fields = '"書名": "x \\"7\\", 8]", "_version_": 1, "doc_index": 2.5, "_version_": 2'
+    document = f'{{"año": [{", ".join(items)}], {fields}}}'
     capture(folder, "book_pages", ("s", 0, f'{{"numFound": 1, "docs": [{document}]}}'))
     children = books.books_child_tables(spark, folder).select("table_name", "list_index", "item_value")
     assert_rows(children, [("books__año", *item) for item in enumerate(items)])
@@ -136,7 +137,8 @@ def test_list_items_and_field_names_stay_as_they_were_delivered(spark, folder):
 def test_a_page_function_fills_a_table_with_every_field(spark, folder, caplog):
     def page(page_no):
         if page_no == 1:
-            yield from [{"tipAmount": 1, "tip_amount": 2, "paid": True, "zone": 7}, "junk", {"zone": {"b": 1, "a": "é"}}]
+            yield {"tipAmount": 1, "tip_amount": 2, "paid": True, "zone": 7}
+            yield from ["junk", {"zone": {"b": 1, "a": "é"}}]
         if page_no == 2:
             raise ValueError("cut off")
         if page_no in (3, 5):
@@ -160,7 +162,8 @@ def test_merged_books_are_replaced_whole_also_after_a_stop(spark, folder, monkey
         write(table, rows)
         raise Stop
 
-    merge({"key": "a", "size": 1, "parts": [{"tags": ["x", None]}]}, {"key": "A", "size": 2, "parts": [{"tags": ["y"]}]})
+    staying = {"key": "A", "size": 2, "parts": [{"tags": ["y"]}]}
+    merge({"key": "a", "size": 1, "parts": [{"tags": ["x", None]}]}, staying)
     second, write = [{"key": "a", "size": 9}, {"title": "keyless"}, {"key": "a", "size": 1.5}], BucketedTable._write
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(BucketedTable, "_write", write_and_stop)

@@ -39,7 +39,8 @@ def tables(tmp_path_factory):
         (" B3", None, MONDAY, 3, 1),
         (" B3", at("2020-03-05"), None, 1, 99),
     ]
-    documents = [{"language": ["ger", "ENG", None, "ger"]}, {"language": ["eng"], "editions": {"docs": [{"language": ["eng"]}]}}]
+    english = {"language": ["eng"]}
+    documents = [{"language": ["ger", "ENG", None, "ger"]}, {**english, "editions": {"docs": [english]}}]
     rows = {
         "taxi_zones": [{"locationid": number, "zone_name": name} for number, name in ZONE_NAMES.items()],
         "green_trips": [dict(zip(GREEN, trip)) for trip in green],
@@ -81,9 +82,10 @@ def test_rankings_come_in_order(spark, tables, query, expected):
 
 
 def test_each_day_and_each_zone_has_one_winner(spark, tables):
-    assert_rows(zone_reports.top_pickup_zone(spark, tables), [(MONDAY.date(), "Quay", 0.3), (TUESDAY.date(), "abbey", -5.0)])
-    march = date(2020, 3, 1)
-    assert_rows(zone_reports.largest_tip_dropoff(spark, tables), [(march, "Quay", "Zoo", 2.0), (march, "Zoo", None, 1.0)])
+    richest = [(MONDAY.date(), "Quay", 0.3), (TUESDAY.date(), "abbey", -5.0)]
+    assert_rows(zone_reports.top_pickup_zone(spark, tables), richest)
+    best_tipped = [(date(2020, 3, 1), "Quay", "Zoo", 2.0), (date(2020, 3, 1), "Zoo", None, 1.0)]
+    assert_rows(zone_reports.largest_tip_dropoff(spark, tables), best_tipped)
 
 
 def test_stream_rankings_prefer_the_lower_location_and_then_the_earlier_time(spark):

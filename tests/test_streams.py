@@ -214,7 +214,8 @@ def test_a_copied_file_counts_however_old_its_modification_time(messages, topic,
 
 
 def test_only_one_whole_json_object_is_a_message(spark):
-    forged = ['{},"x":1', '{},"closed":true} junk', '1,"message":{}', '{},{"seal":0}]', "{},{}", "{}]", "[{}]", "null", ""]
+    forged = ['{},"x":1', '{},"closed":true} junk', '1,"message":{}', '{},{"seal":0}]']
+    forged += ["{},{}", "{}]", "[{}]", "null", ""]
     locations = {'"9007199254740993.0"': 2**53 + 1, '"9007199254740993.5"': None, "1e18": 10**18, "1e19": None}
     sound = {f' {{"seal": {{}}, "PULocationID": {text}}} ': number for text, number in locations.items()}
     decoded = decode_messages(local_frame(spark, [*enumerate([*forged, *sound])], MESSAGE))
