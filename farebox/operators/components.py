@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.frames import cached
 from farebox.operators.salting import KEY_ROWS, count_key_rows, may_be_hot, salted_lookup
 from farebox.workspace import Scratch
 
@@ -26,7 +27,8 @@ def connected_components(links: DataFrame, work: Scratch) -> DataFrame:
         if not unfinished:
             return edges.withColumnRenamed("parent", "root")
         join = partial(salted_lookup, identity=edges.columns, work=work) if hot else _plain_join
-        edges = work.keep(_small_star(work.keep(_large_star(edges, join)), join))
+        with cached(_large_star(edges, join)) as skipped:
+            edges = work.keep(_small_star(skipped, join))
 
 
 def _plain_join(edges: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:

@@ -10,7 +10,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +39,7 @@ class Scratch:
 
     spark: SparkSession
     folder: str
+    held: list[DataFrame] = field(default_factory=list, repr=False, compare=False)
 
     def new_path(self) -> str:
         """Name an unused place in the folder."""
@@ -50,6 +51,15 @@ class Scratch:
         rows.write.option("maxRecordsPerFile", max_file_rows).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Cache ``rows`` until the ``scratch`` block ends.
+
+        This writes no files and keeps the lineage, from which Spark recomputes what is lost with an executor. It suits
+        narrow results that are a few steps from a written one.
+        """
+        self.held.append(rows)
+        return rows.persist()
+
 
 def lasting_scratch(spark: SparkSession) -> Scratch:
     """Return a folder that stays, for intermediate results that a lazily returned query still reads."""
@@ -62,5 +72,10 @@ def scratch(spark: SparkSession, parent: str | None = None) -> Iterator[Scratch]
     folder = f"{parent or shared_root(spark)}/scratch-{uuid.uuid4().hex}"
     file_system, path = storage.resolve(spark, folder)
     file_system.mkdirs(path)
-    yield Scratch(spark, folder)
+    work = Scratch(spark, folder)
+    try:
+        yield work
+    finally:
+        for rows in reversed(work.held):
+            rows.unpersist()
     file_system.delete(path, True)
