@@ -1,7 +1,7 @@
 """Word shingles and their b-bit MinHash sketches (Li and König, "b-Bit Minwise Hashing", 2010)."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -67,22 +67,17 @@ class MinHash:
         """Test on the full shingle sets of two texts whether their Jaccard similarity is at least ``percent``."""
 
         def similar(one: np.ndarray, other: np.ndarray) -> bool:
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            return common > 0 and 100 * common >= percent * (len(one) + len(other) - common)
+            return _is_link(len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other), percent)
 
         def run(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for ones, others in pairs:
                 sizes = batches.byte_lengths(ones) + batches.byte_lengths(others)
                 for span in batches.spans(sizes, batches.CHUNK_BYTES):
-                    yield pa.array(list(map(similar, self._sets(ones[span]), self._sets(others[span]))))
+                    yield pa.array(map(similar, self.shingle_sets(ones[span]), self.shingle_sets(others[span])))
 
         return F.arrow_udf(run, "boolean")(batches.readable(left), batches.readable(right))
 
-    @property
-    def _chance(self) -> float:
-        return 0.5**self.bits
-
-    def _sets(self, texts: pa.Array) -> list[np.ndarray]:
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Hash each text's distinct shingles to 64 bits. A text of too few words is one shingle."""
         words = TextBytes.of(pc.ascii_lower(texts)).split()
         counts = np.diff(words.offsets)
@@ -97,6 +92,10 @@ class MinHash:
         ordered = (np.sort(shingles[start : start + length]) for start, length in zip(starts, lengths))
         return [np.concatenate([row[:1], row[1:][row[1:] != row[:-1]]]) for row in ordered]
 
+    @property
+    def _chance(self) -> float:
+        return 0.5**self.bits
+
     def _minima(self, sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
         """Take each set's minimum under every permutation, scrambled so that its low bits are uniform."""
         seeds = batches.mix(np.arange(1, self.hashes + 1, dtype=np.uint64))
@@ -111,7 +110,7 @@ class MinHash:
         return batches.mix(minima.T + seeds)
 
     def _sketches(self, texts: pa.Array) -> pa.StructArray:
-        sets = self._sets(texts)
+        sets = self.shingle_sets(texts)
         sizes = np.array([len(shingles) for shingles in sets])
         minima = self._minima(sets, sizes)
         fields = (minima & (2**self.bits - 1)).reshape(len(sets), -1, 64 // self.bits)
@@ -123,5 +122,25 @@ class MinHash:
         return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "signature", "buckets"])
 
 
+class ShingleIndex:
+    """An inverted index over a few shingle sets, which intersects another set with all of them at once."""
+
+    def __init__(self, sets: Sequence[np.ndarray]) -> None:
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles)
+        self._shingles, self._owners = shingles[order], batches.owners(batches.offsets_of(self._sizes))[order]
+
+    def similar_to(self, shingles: np.ndarray, percent: int) -> np.ndarray:
+        """Mark the sets whose Jaccard similarity with ``shingles`` is at least ``percent``."""
+        low, high = (np.searchsorted(self._shingles, shingles, side) for side in ("left", "right"))
+        common = np.bincount(self._owners[batches.ranges(low, high - low)], minlength=len(self._sizes))
+        return _is_link(common, self._sizes + len(shingles), percent)
+
+
+def _is_link(common: int | np.ndarray, both_sizes: int | np.ndarray, percent: int) -> bool | np.ndarray:
+    return (common > 0) & (100 * common >= percent * (both_sizes - common))
+
+
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(matrix.ravel().view(np.int64), matrix.shape[1]).cast(pa.list_(pa.int64()))

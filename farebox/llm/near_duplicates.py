@@ -6,24 +6,41 @@ hopeless ones, and the full shingle sets confirm the rest. Three steps keep larg
 1. Documents with equal shingle sets become one *node*.
 2. Every node is compared with the most central node of each of its buckets. The most central one that it is
    confirmed with becomes its *hub*, and nodes of one hub are connected without being compared with each other.
-3. Only the *strays* of a bucket, which are outside its largest hub, are compared with the bucket's other nodes, in
-   tiles of bounded size. No bucket is capped, so no link between two groups is lost.
+3. Only the *strays* of a bucket, which are outside its largest hub, have their signatures compared with those of the
+   bucket's other nodes. Nodes around one centre form *blocks* of bounded size, and a stray's text is sent once to each
+   block that holds a promising partner. There an inverted index confirms it against the whole block.
+
+No bucket is capped, so no link between two groups is lost.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm import batches
 from farebox.llm.joins import narrow_side, salted_join, salted_lookup
-from farebox.llm.minhash import MinHash
+from farebox.llm.minhash import MinHash, ShingleIndex
 from farebox.operators.components import connected_components
+from farebox.operators.frames import union_labelled
 from farebox.operators.salting import KEY_ROWS, count_key_rows
 from farebox.workspace import Scratch, lasting_scratch, scratch
 
+# Starting a Python task costs about as much as reading this many texts.
+_TEXTS_WORTH_A_TASK = 1000
+# In a block, a longer text counts as several nodes.
+_SHINGLES_PER_NODE = 2000
+_MEETING = ("block", "shift", "visiting")
+
 
 def group_near_duplicates(
-    docs: DataFrame, percent: int = 75, minhash: MinHash = MinHash(), tile_nodes: int = 500
+    docs: DataFrame, percent: int = 75, minhash: MinHash = MinHash(), block_nodes: int = 500
 ) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -40,11 +57,11 @@ def group_near_duplicates(
         sketches = work.keep(texts.withColumn("sketch", minhash.sketch("text")).select("doc_id", "sketch.*"))
         linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
         copies = sketches.where(linkable).select("doc_id", "n_shingles", "digest")
-        nodes = work.keep(copies.groupBy("digest").agg(F.min("doc_id").alias("node"), count_key_rows()))
-        search = _Search(_suspects(sketches, nodes, texts, work), percent, minhash, tile_nodes, work)
+        nodes = work.hold(copies.groupBy("digest").agg(F.min("doc_id").alias("node"), count_key_rows()))
+        search = _Search(_suspects(sketches, nodes, texts, work), percent, minhash, block_nodes, work)
         roots = connected_components(search.links(), work)
         classes = nodes.join(roots, "node", "left").select("digest", KEY_ROWS, F.coalesce("root", "node").alias("root"))
-        members = salted_join(copies, work.keep(classes), "digest", ["doc_id"], work)
+        members = salted_join(copies, work.hold(classes), "digest", ["doc_id"], work)
         loners = sketches.where(~linkable).selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
         groups = members.selectExpr("doc_id", "n_shingles", "root AS component_id").unionByName(loners)
         return lasting_scratch(docs.sparkSession).keep(groups.withColumn("kept", F.expr("doc_id <=> component_id")))
@@ -60,7 +77,7 @@ def _suspects(sketches: DataFrame, nodes: DataFrame, texts: DataFrame, work: Scr
     """Store the nodes that share ``buckets``, with their texts. ``centrality`` sums the sizes of those buckets."""
     leading = sketches.withColumnRenamed("doc_id", "node").join(narrow_side(nodes.select("node")), "node", "left_semi")
     entries = leading.select("node", F.explode("buckets").alias("bucket"))
-    shared = work.keep(entries.groupBy("bucket").agg(count_key_rows()).where(F.col(KEY_ROWS) > 1))
+    shared = work.hold(entries.groupBy("bucket").agg(count_key_rows()).where(F.col(KEY_ROWS) > 1))
     crowded = salted_join(entries, shared.withColumn("size", F.col(KEY_ROWS)), "bucket", ["node"], work)
     suspects = crowded.groupBy("node").agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality"))
     described = suspects.hint("merge").join(sketches.selectExpr("doc_id AS node", "n_shingles", "signature"), "node")
@@ -74,71 +91,124 @@ class _Search:
     suspects: DataFrame
     percent: int
     minhash: MinHash
-    tile_nodes: int
+    block_nodes: int
     work: Scratch
 
     def links(self) -> DataFrame:
-        """Return enough confirmed pairs of ``node`` and ``partner`` to connect all that is linked."""
+        """Return enough pairs of ``node`` and ``partner`` to connect all that is linked, and nothing else."""
         cards = self.suspects.selectExpr("node", "buckets", "struct(centrality, node, n_shingles, signature) AS card")
         spokes = self._confirmed(self._central_candidates(cards))
-        hubs = spokes.groupBy("node").agg(F.max(F.struct("centrality", "partner")).partner.alias("hub"))
-        placed = self.work.keep(cards.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node")))
-        return spokes.select("node", "partner").unionByName(self._confirmed(self._stray_candidates(placed)))
+        placed = self._placed(cards, spokes)
+        strays = self._stray_links(self.work.hold(self._visits(placed)), placed)
+        return spokes.where("linked").select("node", "partner").unionByName(strays)
 
     def _central_candidates(self, cards: DataFrame) -> DataFrame:
-        """Pair each node with the most central nodes of its buckets."""
+        """Pair each node with the most central nodes of its buckets, where that is promising."""
         seats = cards.select("node", "card", F.explode("buckets").alias("bucket"))
-        centres = self.work.keep(seats.groupBy("bucket").agg(F.max("card").alias("other"), count_key_rows()))
-        pairs = salted_join(seats, centres, "bucket", ["node"], self.work).where("node <> other.node")
-        return pairs.where(self._promising()).selectExpr("node", "other.node AS partner", "other.centrality").distinct()
-
-    def _stray_candidates(self, placed: DataFrame) -> DataFrame:
-        """Pair the strays of each bucket with its nodes of other hubs, one tile of the bucket per join key."""
-        sized = self._unsettled_seats(placed)
-        rows, columns = F.ceil(F.col("strays") / self.tile_nodes), F.ceil(F.col("size") / self.tile_nodes)
-
-        def one_of(count: Column) -> Column:
-            return F.pmod(F.xxhash64("node"), count)
-
-        def each_of(count: Column) -> Column:
-            return F.explode(F.sequence(F.lit(0), count - 1))
+        centres = self.work.hold(seats.groupBy("bucket").agg(F.max("card").alias("centre"), count_key_rows()))
+        pairs = salted_join(seats, centres, "bucket", ["node"], self.work).where("node <> centre.node")
+        promising = pairs.where(self._promising(F.col("centre")))
+        return promising.selectExpr("node", "centre.node AS partner", "centre.centrality").distinct()
 
-        left = sized.where("hub <> main").select(
-            "bucket", one_of(rows).alias("row"), each_of(columns).alias("column"), "card", "hub"
+    def _confirmed(self, candidates: DataFrame) -> DataFrame:
+        """Store the candidates with ``linked``, which tells whether their full shingle sets are similar enough."""
+        pairs, texts = self.work.hold(candidates), self.suspects.select("node", "text")
+        half = salted_lookup(pairs, texts.toDF("partner", "partner_text"), "partner", ["node"], self.work)
+        whole = half.join(texts.hint("merge"), "node").coalesce(self._tasks(pairs))
+        linked = self.minhash.reaches("text", "partner_text", self.percent).alias("linked")
+        return self.work.keep(whole.select(*pairs.columns, linked))
+
+    def _placed(self, cards: DataFrame, spokes: DataFrame) -> DataFrame:
+        """Add each node's ``hub``, and its ``block`` among the nodes whose most central candidate is the same."""
+        centre = F.struct("centrality", "partner")
+        best = spokes.groupBy("node").agg(
+            F.max(F.when(F.col("linked"), centre)).partner.alias("hub"), F.max(centre).partner.alias("home")
+        )
+        own_if_none = {name: F.coalesce(name, "node") for name in ("hub", "home")}
+        nodes = self.work.hold(cards.join(best, "node", "left").withColumns(own_if_none))
+        weight = F.sum(F.ceil(F.col("card.n_shingles") / _SHINGLES_PER_NODE))
+        homes = nodes.groupBy("home").agg(F.ceil(weight / self.block_nodes).alias("blocks"), count_key_rows())
+        housed = salted_join(nodes, homes, "home", ["node"], self.work)
+        return self.work.keep(housed.withColumn("block", F.xxhash64("home", _one_of("node", F.col("blocks")))))
+
+    def _visits(self, placed: DataFrame) -> DataFrame:
+        """Find for each stray the blocks with a promising node of another hub, one tile of a bucket per join key."""
+        seats = self._unsettled_seats(placed)
+        rows, columns = F.ceil(F.col("strays") / self.block_nodes), F.ceil(F.col("size") / self.block_nodes)
+        strays = seats.where("hub <> main").select(
+            "bucket", _one_of("node", rows).alias("row"), _each_of(columns).alias("column"), "node", "card", "hub"
         )
-        right = sized.select(
-            "bucket",
-            each_of(rows).alias("row"),
-            one_of(columns).alias("column"),
-            F.col("card").alias("other"),
-            F.nullif("hub", "main").alias("stray_hub"),
+        members = F.collect_list(F.struct("card", F.nullif("hub", "main").alias("stray_hub"))).alias("members")
+        blocks = seats.groupBy("bucket", "block", "strays", "size").agg(members)
+        tiles = blocks.select(
+            "bucket", _each_of(rows).alias("row"), _one_of("block", columns).alias("column"), "block", "members"
         )
-        pairs = left.join(right.hint("merge"), ["bucket", "row", "column"])
-        apart = pairs.where("stray_hub IS NULL OR stray_hub < hub")
-        return apart.where(self._promising()).selectExpr("card.node", "other.node AS partner").distinct()
+
+        def worth_a_visit(member: Column) -> Column:
+            return (member.stray_hub.isNull() | (member.stray_hub < F.col("hub"))) & self._promising(member.card)
+
+        met = strays.join(tiles.hint("merge"), ["bucket", "row", "column"]).where(F.exists("members", worth_a_visit))
+        return met.select("node", "hub", "block").distinct()
 
     def _unsettled_seats(self, placed: DataFrame) -> DataFrame:
-        """Store the members of the buckets that hold several hubs, with the largest, ``main``, and the counts."""
-        seats = placed.select("node", "card", "hub", F.explode("buckets").alias("bucket"))
+        """List the members of the buckets that hold several hubs, with the largest, ``main``, and the counts."""
+        seats = placed.select("node", "card", "hub", "block", F.explode("buckets").alias("bucket"))
         hubs = seats.groupBy("bucket", "hub").count()
         buckets = hubs.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "hub")).alias("top"))
         mixed = buckets.where("size > top.count").selectExpr(
             "bucket", "size", "top.hub AS main", "size - top.count AS strays", f"size AS {KEY_ROWS}"
         )
-        return self.work.keep(salted_join(seats, self.work.keep(mixed), "bucket", ["node"], self.work))
-
-    def _promising(self) -> Column:
-        """Test whether the set sizes and signatures of ``card`` and ``other`` leave room for a link."""
-        sizes = F.col("card.n_shingles"), F.col("other.n_shingles")
-        estimate = self.minhash.estimate(F.col("card.signature"), F.col("other.signature"))
+        return self.work.hold(salted_join(seats, self.work.hold(mixed), "bucket", ["node"], self.work))
+
+    def _stray_links(self, visits: DataFrame, placed: DataFrame) -> DataFrame:
+        """Bring each block's texts together with those of its visitors, who come in shifts if they are many."""
+        shifts = F.ceil(F.count("*") / _TEXTS_WORTH_A_TASK).alias("shifts")
+        visited = visits.groupBy("block").agg(shifts, count_key_rows())
+        residents = placed.join(visited, "block").withColumn("shift", _each_of(F.col("shifts")))
+        visitors = salted_join(visits, visited, "block", ["node"], self.work)
+        visitors = visitors.withColumn("shift", _one_of("node", F.col("shifts")))
+        parties = union_labelled("visiting", {False: residents, True: visitors})
+        meetings = narrow_side(parties.select("node", "hub", "block", "shift", "visiting"))
+        texts = meetings.join(self.suspects.select("node", batches.readable("text").alias("text")), "node")
+        ordered = texts.repartition(self._tasks(visits), "block", "shift").sortWithinPartitions(*_MEETING)
+        return ordered.mapInArrow(partial(_link_visitors, self.minhash, self.percent), "node long, partner long")
+
+    def _promising(self, other: Column) -> Column:
+        """Test whether the set sizes and signatures of ``card`` and another card leave room for a link."""
+        sizes = F.col("card.n_shingles"), other.n_shingles
+        estimate = self.minhash.estimate(F.col("card.signature"), other.signature)
         fitting = 100 * F.least(*sizes) >= self.percent * F.greatest(*sizes)
         return fitting & (estimate >= self.minhash.lowest_estimate(self.percent / 100))
 
-    def _confirmed(self, candidates: DataFrame) -> DataFrame:
-        """Store the candidates whose full shingle sets are similar enough."""
-        pairs = self.work.keep(candidates)
-        texts = self.suspects.select("node", "text")
-        half = salted_lookup(pairs, texts, "node", ["partner"], self.work)
-        whole = salted_lookup(half, texts.toDF("partner", "partner_text"), "partner", ["node"], self.work, keys=pairs)
-        linked = whole.where(self.minhash.reaches("text", "partner_text", self.percent))
-        return self.work.keep(linked.select(*pairs.columns))
+    def _tasks(self, held: DataFrame) -> int:
+        return max(self.work.spark.sparkContext.defaultParallelism, held.count() // _TEXTS_WORTH_A_TASK)
+
+
+def _one_of(key: str, count: Column) -> Column:
+    return F.pmod(F.xxhash64(key), count)
+
+
+def _each_of(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _link_visitors(minhash: MinHash, percent: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index each block's residents, and link its visitors to them one at a time.
+
+    Residents that are known to be connected share a label, so a visitor needs one link to all of them.
+    """
+    for (_, _, visiting), nodes in groupby(_with_shingles(minhash, rows), itemgetter(0)):
+        if not visiting:
+            _, hubs, sets = zip(*nodes)
+            index, labels = ShingleIndex(sets), np.array(hubs)
+            continue
+        for _, hub, shingles in nodes:
+            if len(reached := np.unique(labels[index.similar_to(shingles, percent)])):
+                labels[np.isin(labels, reached)] = hub
+                yield pa.record_batch({"node": np.full(len(reached), hub), "partner": reached})
+
+
+def _with_shingles(minhash: MinHash, rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, int, np.ndarray]]:
+    for batch in rows:
+        sets = (shingles for texts in batches.chunks(batch["text"]) for shingles in minhash.shingle_sets(texts))
+        yield from zip(zip(*[batch[name].to_pylist() for name in _MEETING]), batch["hub"].to_pylist(), sets)

@@ -43,7 +43,7 @@ def test_crowded_buckets_chains_ties_and_odd_texts_lose_no_link(docs):
     ties = [sentence(3, 7), sentence(3, 8), sentence(4, 78), sentence(4, 103)]
     short = ["A b", "a\tB ", "a b c", "É", "é", None, None, "x " * 9, "x " * 5, "x " * 4]
     texts = [*crowd, *chain, *ties, *short, *ODD_TEXTS, *ODD_TEXTS, sentence(5, 60_000), sentence(5, 50_000)]
-    assert_rows(group_near_duplicates(docs(*texts), tile_nodes=7), brute_force(dict(enumerate(texts))))
+    assert_rows(group_near_duplicates(docs(*texts), block_nodes=7), brute_force(dict(enumerate(texts))))
 
 
 def test_dropping_keeps_all_columns_repeated_rows_and_rows_without_an_id(docs):
