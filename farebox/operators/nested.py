@@ -3,8 +3,8 @@
 Objects flatten into columns named ``parent__field``. Every list becomes a table of its own, named
 after its path, with one row per item; scalar items go into the column ``value``. Each row has a
 ``_row_id``. A child row also has its parent's id in ``_parent_id``, its own position in
-``_list_index`` and the position of the enclosing list item, if any, in ``_parent_index``. Beside the typed
-``value``, ``_value_text`` keeps a scalar item's spelling.
+``_list_index`` and the position of the enclosing list item, if any, in ``_parent_index``. Unless ``value``
+holds the scalar items as text, ``_value_text`` keeps their spelling.
 
 Names only have camel case turned into snake case. One is numbered if another field or the loader took it first.
 """
@@ -154,8 +154,8 @@ def _add_table(
     places = list(_places(F.col(DOCUMENT), shape, ()))
     columns = {column: F.col(column) for column in rows.columns if column != DOCUMENT}
     scalars = [(path, _scalar(value, place), place.scalar) for path, value, place in places if place.scalar]
-    if shape.scalar:
-        columns[VALUE_TEXT] = _scalar(F.col(DOCUMENT), shape).try_cast("string")
+    if LIST_INDEX in columns and shape.scalar != "string":
+        columns[VALUE_TEXT] = (_scalar(F.col(DOCUMENT), shape) if shape.scalar else F.lit(None)).try_cast("string")
     for path, scalar, data_type in scalars:
         columns[unused_name(path or "value", [*columns, *LOADER_COLUMNS])] = scalar.try_cast(data_type)
     tables[name] = rows.select(*[value.alias(column) for column, value in columns.items()])

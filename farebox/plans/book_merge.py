@@ -18,7 +18,7 @@ from farebox import storage
 from farebox.concurrency import for_each
 from farebox.layouts import Layout
 from farebox.operators.frames import cached, conform, union_all
-from farebox.operators.nested import DOCUMENT, LOADER_COLUMNS, discover_shape, split_documents
+from farebox.operators.nested import DOCUMENT, LOADER_COLUMNS, VALUE_TEXT, discover_shape, split_documents
 from farebox.operators.salting import count_key_rows, salted_join
 from farebox.plans.books import POSITION, ROOT, TOTAL_FIELD, documents_of, with_plain_position
 from farebox.sinks.files import store
@@ -64,7 +64,8 @@ class MergedCatalog:
             with parsed(pages) as bodies:
                 shape = discover_shape(_keyed(bodies).where(F.isnotnull(BOOK_KEY)))
             with parsed(with_numbers_as_text(pages)) as bodies, cached(_last_per_key(_keyed(bodies), work)) as books:
-                self._widen({name: dict(rows.dtypes) for name, rows in split_documents(books, ROOT, shape).items()})
+                typed = split_documents(books, ROOT, shape)
+                self._widen({name: dict(rows.drop(VALUE_TEXT).dtypes) for name, rows in typed.items()})
                 self._replace(work.keep(books.select(BOOK_KEY)), split_documents(books, ROOT, shape.as_text()))
                 return self._reject(_keyed(bodies).where(F.isnull(BOOK_KEY)))
 

@@ -135,11 +135,15 @@ def books_api_load(spark: SparkSession, data_dir: str, terms: Sequence[str] | No
 def books_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the captured searches, and return the items of all stored child tables together."""
     tables = BookCatalog(spark, new_folder(spark, "books")).load(captured_search(spark, data_dir))
-    items = {name: conform(rows.limit(0) if name == ROOT else rows, _LIST_ITEM) for name, rows in tables.items()}
+    items = {name: _list_items(rows.limit(0) if name == ROOT else rows) for name, rows in tables.items()}
     names = {PARENT_INDEX: "parent_index", LIST_INDEX: "list_index", VALUE_TEXT: "item_value"}
     return with_plain_position(union_labelled("table_name", items)).withColumnsRenamed(names)
 
 
+def _list_items(table: DataFrame) -> DataFrame:
+    return conform(table if VALUE_TEXT in table.columns else table.withColumnRenamed("value", VALUE_TEXT), _LIST_ITEM)
+
+
 def books_load_audit(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Load the captured searches repeatedly, and return the history of row counts per load and table."""
     catalog = BookCatalog(spark, new_folder(spark, "books"))

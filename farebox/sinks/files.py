@@ -13,6 +13,7 @@ from farebox import storage
 from farebox.functions.names import quoted
 from farebox.layouts import Layout, ddl
 from farebox.operators.frames import local_frame
+from farebox.session import shuffle_partitions
 
 # What Spark calls the folder of a null value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -95,7 +96,8 @@ def balance(
 ) -> DataFrame:
     """Spread rows so that storing them gives ``files`` even files in each folder, each written by its own task.
 
-    ``values`` lists the combinations of the ``folders`` columns that occur, which numbers the folders.
+    ``values`` lists the combinations of the ``folders`` columns that occur, which numbers the folders. Only if there
+    are more of them than the session has shuffle partitions do they take turns on the same tasks.
 
     ``identity`` names columns that tell rows apart. Their hash picks the file, so a task that runs again
     sends every row the same way. With ``files=None`` Spark cuts each folder into files of its advisory
@@ -109,8 +111,9 @@ def balance(
     numbers = local_frame(rows.sparkSession, [(number, *value) for number, value in enumerate(values)], layout)
     numbered = rows.join(F.broadcast(numbers), [F.expr(f"{name} <=> _{name}") for name in folders], "left")
     task = F.col("_number") * files + F.pmod(F.xxhash64(*identity), files)
+    teams = min(len(values), shuffle_partitions(rows.sparkSession))
     assigned = numbered.select(*rows.columns, task.cast("int").alias("_task"))
-    return assigned.repartitionById(max(1, len(values)) * files, "_task").drop("_task")
+    return assigned.repartitionById(max(1, teams) * files, "_task").drop("_task")
 
 
 def count_per_folder(rows: DataFrame, folder: str) -> dict:

@@ -120,9 +120,11 @@ def test_a_table_can_be_saved_through_another_connector(spark, folder):
 
 
 def test_every_file_has_its_own_task(spark):
-    rows = balance(spark.range(6000).selectExpr("id", "id % 12 AS month"), ["month"], [*zip(range(12))], 4, ["id"])
-    tasks = rows.selectExpr("spark_partition_id() AS task", "month").distinct().collect()
-    assert sorted(task for task, _ in tasks) == list(range(48))
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", 200)
+    rows = balance(cluster.range(6000).selectExpr("id", "id % 12 AS month"), ["month"], [*zip(range(12))], 4, ["id"])
+    tasks = rows.selectExpr("spark_partition_id() AS task", "month").collect()
+    assert sorted(task for task, _ in set(tasks)) == list(range(48))
 
 
 def test_rebalancing_one_month_leaves_the_others(spark, tmp_path):
