@@ -57,8 +57,8 @@ def test_batch_boundaries_and_a_repeated_batch_change_nothing(messages, topic, o
     job, allowed, sql = KEYED_JOBS[name]
     upsert = MutableTable.upsert
 
-    def stop_before_the_batch_is_committed(*arguments):
-        upsert(*arguments)
+    def stop_before_the_batch_is_committed(*arguments, **options):
+        upsert(*arguments, **options)
         raise Stop
 
     for step in arrive_in_thirds(odd_dir, topic):
