@@ -99,7 +99,7 @@ class _Search:
         cards = self.suspects.selectExpr("node", "buckets", "struct(centrality, node, n_shingles, signature) AS card")
         spokes = self._confirmed(self._central_candidates(cards))
         placed = self._placed(cards, spokes)
-        strays = self._stray_links(self.work.hold(self._visits(placed)), placed)
+        strays = self._stray_links(self.work.keep(self._visits(placed)), placed)
         return spokes.where("linked").select("node", "partner").unionByName(strays)
 
     def _central_candidates(self, cards: DataFrame) -> DataFrame:
@@ -180,8 +180,8 @@ class _Search:
         fitting = 100 * F.least(*sizes) >= self.percent * F.greatest(*sizes)
         return fitting & (estimate >= self.minhash.lowest_estimate(self.percent / 100))
 
-    def _tasks(self, held: DataFrame) -> int:
-        return max(self.work.spark.sparkContext.defaultParallelism, held.count() // _TEXTS_WORTH_A_TASK)
+    def _tasks(self, rows: DataFrame) -> int:
+        return max(self.work.spark.sparkContext.defaultParallelism, rows.count() // _TEXTS_WORTH_A_TASK)
 
 
 def _one_of(key: str, count: Column) -> Column:
