@@ -42,7 +42,7 @@ _MEETING = ("block", "shift", "visiting")
 def group_near_duplicates(
     docs: DataFrame, percent: int = 75, minhash: MinHash = MinHash(), block_nodes: int = 500
 ) -> DataFrame:
-    """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+    """Return the integer ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     Words are split at ASCII white space, with A-Z in lower case. Two documents are linked if their shingle sets have
     a Jaccard similarity of at least ``percent``, a tie included. ``component_id`` is the least id that links reach,
@@ -81,7 +81,8 @@ def _suspects(sketches: DataFrame, nodes: DataFrame, texts: DataFrame, work: Scr
     crowded = salted_join(entries, shared.withColumn("size", F.col(KEY_ROWS)), "bucket", ["node"], work)
     suspects = crowded.groupBy("node").agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality"))
     described = suspects.hint("merge").join(sketches.selectExpr("doc_id AS node", "n_shingles", "signature"), "node")
-    return work.keep(narrow_side(described).join(texts.withColumnRenamed("doc_id", "node"), "node"))
+    # Both joins leave a node's rows in one partition, so dropping repeated rows takes no further shuffle.
+    return work.keep(narrow_side(described.distinct()).join(texts.toDF("node", "text"), "node").distinct())
 
 
 @dataclass(frozen=True)

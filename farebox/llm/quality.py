@@ -155,8 +155,7 @@ def train_quality_model(
     """Fit a model to the whole texts of at most ``max_examples`` labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and ``quality``. Labels other than 0 and 1,
-    and those without a document, teach nothing; repeated rows count as often as they occur. Without any example
-    every text scores 0.5.
+    and those without a document, teach nothing; repeated rows count once. Without any example every text scores 0.5.
     """
     spark = docs.sparkSession
     usable = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
@@ -164,7 +163,7 @@ def train_quality_model(
     state = np.zeros((2, FEATURES + 1))
     with scratch(spark) as work:
         examples = work.keep(
-            labelled.select(draw("doc_id").alias("draw"), batches.readable("text").alias("text"), "quality")
+            labelled.select(draw("doc_id").alias("draw"), batches.readable("text").alias("text"), "quality").distinct()
         )
         shards = 1 + (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SHARD_BYTES
         dealt = examples.repartitionById(shards, (F.col("draw") * shards).cast("int")).sortWithinPartitions("draw")
