@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import batches
-from farebox.llm.corpus import bounded_sample, draw
+from farebox.llm.corpus import bounded_sample
 from farebox.llm.words import TextBytes
 from farebox.workspace import scratch
 
@@ -162,20 +162,24 @@ def train_quality_model(
     labelled = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(usable, "doc_id", max_examples)), "doc_id")
     state = np.zeros((2, FEATURES + 1))
     with scratch(spark) as work:
-        examples = work.keep(
-            labelled.select(draw("doc_id").alias("draw"), batches.readable("text").alias("text"), "quality").distinct()
-        )
+        examples = work.keep(labelled.withColumn("text", batches.readable("text")).distinct())
         shards = 1 + (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SHARD_BYTES
-        dealt = examples.repartitionById(shards, (F.col("draw") * shards).cast("int")).sortWithinPartitions("draw")
+        dealt = work.hold(deal(examples, shards))
         for _ in range(learner.epochs):
             shared = spark.sparkContext.broadcast(state)
-            changes = dealt.mapInArrow(partial(_train_shard, learner, shared), "feature long, z double, n double")
+            changes = dealt.mapInArrow(partial(_train_shard, learner, shared), "feature int, z float, n float")
             totals = changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
             state[:, totals["feature"].to_numpy()] += np.stack([totals["z"], totals["n"]]) / shards
             shared.unpersist()
     return QualityModel(learner.weights(*state).astype(np.float32))
 
 
+def deal(examples: DataFrame, shards: int) -> DataFrame:
+    """Shuffle examples into even partitions. The hash is not the one that chose the sample, whose values are small."""
+    lot = F.xxhash64(F.lit("shard"), "doc_id")
+    return examples.repartitionById(shards, F.pmod(lot, F.lit(shards)).cast("int")).sortWithinPartitions(lot)
+
+
 def _train_shard(learner: Ftrl, shared: Broadcast, shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Learn from one shard and report the changes of z and n."""
     parts, labels = [], []
@@ -185,6 +189,6 @@ def _train_shard(learner: Ftrl, shared: Broadcast, shard: Iterator[pa.RecordBatc
     if labels:
         offsets = batches.offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
         examples = NGrams(np.concatenate([part.indices for part in parts]), offsets)
-        z, n = learner.learn(shared.value, examples, np.array(labels)) - shared.value
-        changed = np.flatnonzero(z)
+        z, n = (learner.learn(shared.value, examples, np.array(labels)) - shared.value).astype(np.float32)
+        changed = np.flatnonzero(z).astype(np.int32)
         yield pa.record_batch({"feature": changed, "z": z[changed], "n": n[changed]})

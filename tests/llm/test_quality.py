@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.llm import queries
 from farebox.llm.corpus import bounded_sample
-from farebox.llm.quality import FEATURES, Ftrl, NGrams, train_quality_model
+from farebox.llm.quality import FEATURES, Ftrl, NGrams, deal, train_quality_model
 from farebox.operators.frames import local_frame
 from tests.comparison import assert_rows
 from tests.llm.texts import sentence, with_clashes
@@ -59,3 +60,9 @@ def test_without_examples_every_text_scores_a_half(spark, docs):
 @pytest.mark.parametrize(("rows", "expected"), [(5000, 100), (100, 100), (3, 3)])
 def test_a_sample_keeps_its_bound(spark, rows, expected):
     assert bounded_sample(spark.range(rows), "id", 100).count() == expected
+
+
+def test_a_small_share_of_the_labels_still_fills_all_shards(spark):
+    dealt = deal(bounded_sample(spark.range(50_000).toDF("doc_id"), "doc_id", 400), 4)
+    sizes = [count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and min(sizes) > 70
