@@ -86,19 +86,17 @@ def _fingerprint_positions(rows: DataFrame, length: RunLength) -> DataFrame:
         words = F.when(line == "", 0).otherwise(F.size(F.split(line, r"\s+", length.min_words)))
         return F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), words.alias("words"))
 
+    def position(place: Column) -> Column:
+        first = F.greatest(place - length.window_lines + 1, F.lit(0))
+        around = F.slice("lines", first + 1, place - first + length.window_lines)
+        return F.struct(place.alias("place"), F.get("lines", place).hash.alias("fingerprint"), around.alias("around"))
+
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     filled = F.filter(F.transform(trimmed, described), lambda line: line.words > 0)
     lines = with_computed_once(rows, "lines", F.transform(filled, lambda line, place: line.withField("place", place)))
     minima = F.array_distinct(F.transform(_windows(F.col("lines"), length), lambda window: F.array_min(window).place))
-    selected = lines.select("doc_id", "version", "lines", F.explode(minima).alias("place"))
-    first = F.greatest(F.col("place") - length.window_lines + 1, F.lit(0))
-    return selected.select(
-        "doc_id",
-        "version",
-        "place",
-        F.get("lines", F.col("place")).hash.alias("fingerprint"),
-        F.slice("lines", first + 1, F.col("place") - first + length.window_lines).alias("around"),
-    )
+    # Positions are cut out before they become rows, or each row would carry a copy of all the document's lines.
+    return lines.select("doc_id", "version", F.inline(F.transform(minima, position)))
 
 
 def _windows(lines: Column, length: RunLength) -> Column:

@@ -45,6 +45,12 @@ def test_a_hot_line_nulls_and_repeated_rows(docs):
     assert_rows(result.where("lines = 'extra'").select("doc_id", "text", "n_lines_removed"), expected)
 
 
+def test_a_run_is_found_at_the_end_of_a_document_of_very_many_lines(docs):
+    unique = "\n".join(f"line {number}" for number in range(200_000))
+    result = remove_repeated_lines(docs("a\nb\nc", f"{unique}\na\nb\nc"))
+    assert_rows(result, [(0, "a\nb\nc", 0), (1, unique, 3)])
+
+
 def test_only_documents_that_lose_all_their_text_are_dropped(docs):
     assert_rows(keep_unrepeated_lines(docs("a\nb\nc", "a\nb\nc\n", "", None)), [(0, "a\nb\nc"), (2, ""), (3, None)])
     assert keep_unrepeated_lines(docs()).isEmpty()
