@@ -75,9 +75,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Keep, with all their columns, the rows whose ``doc_id`` has no leak. Null ids count as one id."""
-    leaks = find_leaks(docs, benchmark, rules).select("doc_id")
-    return docs.join(narrow_side(leaks), docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    """Keep, with all their columns, the rows whose ``text`` has no leak.
+
+    Each row is judged on its own text, so a clean one stays even if its id is null or is that of a leaking row.
+    """
+    version = F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("hash"))
+    leaks = find_leaks(docs.select(version.alias("doc_id"), "text"), benchmark, rules).select("doc_id")
+    return docs.join(narrow_side(leaks), version == leaks["doc_id"], "left_anti")
 
 
 @dataclass(frozen=True)

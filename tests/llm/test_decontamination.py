@@ -53,6 +53,11 @@ def test_edits_long_items_and_odd_rows(docs):
     assert_rows(left.select("doc_id", "words"), [(doc_id, "extra") for doc_id in [0, *range(len(clean))]])
 
 
+def test_a_clean_row_stays_when_another_with_its_id_leaks(docs):
+    item, clean = sentence(1, 20), [(None, sentence(2, 20)), (None, None), (5, sentence(3, 20))]
+    assert_rows(drop_contaminated(docs(*clean, (None, item), (5, item)), as_items(docs(item))), clean)
+
+
 def test_empty_tables_have_no_leaks(docs):
     assert find_leaks(docs(sentence(1, 9)), as_items(docs())).isEmpty()
     assert find_leaks(docs(), as_items(docs(sentence(1, 9)))).isEmpty()
