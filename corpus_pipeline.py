@@ -44,7 +44,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of ``benchmark``.
 
-    Null and empty texts stay, and rows with one id stay or go together.
+    Null and empty texts stay. Rows with a null or repeated id are each judged on their own text.
     """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
