@@ -39,11 +39,15 @@ class LeakRules:
 
     Similarity is the share of a passage's shingle weight that the window has. A shingle weighs its inverse
     frequency among the passages, so the wording of a template counts for less than a question's own.
+
+    The index finds every fingerprint within ``radius``, and most that lie just beyond it. Those up to ``slack`` bits
+    further are verified too, which catches more edited items without a larger index.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.75
     radius: int = 7
+    slack: int = 2
     max_index_rows: int = 2_000_000
 
 
@@ -136,7 +140,7 @@ def _search(texts: DataFrame, passages: DataFrame, grid: _Grid, rules: LeakRules
     """Scan all texts for a set of passages that is small enough to broadcast."""
     probes = _with_block_keys(_with_fingerprints(_window_starts(texts, grid), grid))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted")))
-    hits = probes.join(F.broadcast(_index(passages, grid, rules)), "key").where(distance <= rules.radius)
+    hits = probes.join(F.broadcast(_index(passages, grid, rules)), "key").where(distance <= rules.radius + rules.slack)
     first = F.greatest(F.col("start") - F.col("alignment"), F.lit(0))
     candidates = hits.select(
         "doc_id",

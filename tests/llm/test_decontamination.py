@@ -53,6 +53,13 @@ def test_edits_long_items_and_odd_rows(docs):
     assert_rows(left.select("doc_id", "words"), [(doc_id, "extra") for doc_id in [0, *range(len(clean))]])
 
 
+def test_nearly_all_items_are_found_after_one_word_was_replaced(docs):
+    items = [prose(seed, 40) for seed in range(200)]
+    edited = [" ".join([*prose(999, seed), *words[:20], "edited", *words[21:]]) for seed, words in enumerate(items)]
+    leaks = find_leaks(docs(*edited), as_items(docs(*map(" ".join, items)))).collect()
+    assert len(leaks) >= 190 and all(leak.doc_id == leak.item_id for leak in leaks)
+
+
 def test_a_clean_row_stays_when_another_with_its_id_leaks(docs):
     item, clean = sentence(1, 20), [(None, sentence(2, 20)), (None, None), (5, sentence(3, 20))]
     assert_rows(drop_contaminated(docs(*clean, (None, item), (5, item)), as_items(docs(item))), clean)
