@@ -1,12 +1,14 @@
 """Declarative data-quality checks.
 
-A row check judges each row alone; all row checks of a table share one scan. A table check needs its
-own aggregation. Checks only report: they never remove a row.
+A row check judges each row alone, and a key check the rows that share a key. A table's row checks and the checks of
+its first key share one scan. A table check needs its own aggregation. Checks only report: they never remove a row.
 """
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,16 @@ class RowCheck:
         return self.violated(F.col(self.column))
 
 
+@dataclass(frozen=True)
+class KeyCheck:
+    """Fails for each value of ``key`` as often as ``failures`` says, given the number of rows that have it."""
+
+    name: str
+    column: str
+    key: tuple[str, ...]
+    failures: Callable[[Column], Column]
+
+
 @dataclass(frozen=True)
 class TableCheck:
     """Fails as often as ``measure`` says in the column ``failures`` of its single row."""
@@ -40,7 +52,7 @@ class TableCheck:
     measure: Callable[[DataFrame], DataFrame]
 
 
-Check = RowCheck | TableCheck
+Check = RowCheck | KeyCheck | TableCheck
 
 
 def not_null(column: str) -> RowCheck:
@@ -70,25 +82,18 @@ def valid_duration(start: str, end: str) -> RowCheck:
     return RowCheck("valid_duration", end, lambda value: value <= F.col(start))
 
 
-def unique(column: str) -> TableCheck:
+def unique(column: str) -> KeyCheck:
     """Fail once for each non-null value that occurs more than once."""
+    return KeyCheck("unique", column, (column,), lambda copies: F.when(F.isnotnull(column) & (copies > 1), 1))
 
-    def measure(rows: DataFrame) -> DataFrame:
-        copies = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("_copies"))
-        return copies.selectExpr("count_if(_copies > 1) AS failures")
-
-    return TableCheck("unique", column, measure)
 
-
-def primary_key(*columns: str) -> TableCheck:
+def primary_key(*columns: str) -> KeyCheck:
     """Fail for each row whose key holds a null or recurs."""
 
-    def measure(rows: DataFrame) -> DataFrame:
-        copies = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-        broken = " OR ".join(["_copies > 1", *[f"`{column}` IS NULL" for column in columns]])
-        return copies.where(broken).selectExpr("coalesce(sum(_copies), 0) AS failures")
+    def failures(copies: Column) -> Column:
+        return F.when(reduce(or_, map(F.isnull, columns), copies > 1), copies)
 
-    return TableCheck("primary_key", WHOLE_ROW, measure)
+    return KeyCheck("primary_key", WHOLE_ROW, columns, failures)
 
 
 def custom(name: str, query: str, expected: object) -> TableCheck:
@@ -118,19 +123,31 @@ def evaluate_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequen
 
 
 def _measure(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One scan gives every check its row count; table checks add their failures in a second row."""
+    """One scan per key gives every check its row count; table checks add their failures in a second row."""
+    by_key = {check.key: [] for check in checks if isinstance(check, KeyCheck)} or {(): []}
+    for check in checks:
+        by_key[check.key if isinstance(check, KeyCheck) else next(iter(by_key))].append(check)
+    table_checks = [check for check in checks if isinstance(check, TableCheck)]
+    extra = [check.measure(rows).select(*_identity(check), "failures") for check in table_checks]
+    return union_all([*[_scan(rows, key, sharing) for key, sharing in by_key.items()], *extra])
 
-    def identity(check: Check) -> list[Column]:
-        return [F.lit(check.column).alias("column_name"), F.lit(check.name).alias("check_name")]
 
-    def scanned(check: Check) -> Column:
-        failures = F.count_if(check.fails()) if isinstance(check, RowCheck) else F.lit(0)
-        return F.struct(*identity(check), failures.alias("failures"))
+def _scan(rows: DataFrame, key: Sequence[str], checks: Sequence[Check]) -> DataFrame:
+    """Count the rows and their failures for each value of ``key``, and add them up into one row per check."""
+    counted = {check: f"_failures{number}" for number, check in enumerate(checks) if isinstance(check, RowCheck)}
+    counts = [F.count_if(check.fails()).alias(name) for check, name in counted.items()]
+    groups = rows.groupBy(*key).agg(F.count("*").alias("_copies"), *counts)
 
-    scan = rows.agg(F.count("*").alias("rows_checked"), F.array(*map(scanned, checks)).alias("checks"))
-    table_checks = [check for check in checks if isinstance(check, TableCheck)]
-    extra = [check.measure(rows).select(*identity(check), "failures") for check in table_checks]
-    return union_all([scan.select("rows_checked", F.inline("checks")), *extra])
+    def verdict(check: Check) -> Column:
+        failures = check.failures(F.col("_copies")) if isinstance(check, KeyCheck) else counted.get(check, F.lit(0))
+        return F.struct(*_identity(check), F.zeroifnull(F.sum(failures)).alias("failures"))
+
+    total = F.zeroifnull(F.sum("_copies")).alias("rows_checked")
+    return groups.agg(total, F.array(*map(verdict, checks)).alias("checks")).select("rows_checked", F.inline("checks"))
+
+
+def _identity(check: Check) -> list[Column]:
+    return [F.lit(check.column).alias("column_name"), F.lit(check.name).alias("check_name")]
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:

@@ -142,6 +142,13 @@ def test_each_check_counts_its_planted_failures(spark, caplog):
     assert "positive on things.amount failed 3 times" in caplog.text
 
 
+def test_an_empty_table_passes_its_row_and_key_checks(spark):
+    checks = [quality.not_null("id"), quality.unique("id"), quality.primary_key("id", "name")]
+    table = local_frame(spark, [], {"id": "int", "name": "string"})
+    verdicts = quality.run_checks({"things": table}, {"things": checks})
+    assert_rows(verdicts, [("things", check.column, check.name, 0, 0, True) for check in checks])
+
+
 def split(spark, *documents):
     rows = local_frame(spark, [*enumerate(map(json.dumps, documents))], {"n": "int", "text": "string"})
     parsed = rows.select("n", F.parse_json("text").alias(DOCUMENT))

@@ -10,8 +10,9 @@ from pyspark import cloudpickle
 
 from farebox.layouts import FOR_HIRE_CSV
 from farebox.operators.ordering import with_position
+from farebox.operators.quality import evaluate_checks
 from farebox.periods import Period
-from farebox.plans import durations, high_volume_reports, mart_reports, table_layouts
+from farebox.plans import durations, high_volume_reports, mart_reports, table_layouts, warehouse
 from farebox.plans.daily_volume import stage_latest
 from farebox.sources.csv_lines import validate_lines
 from farebox.sources.pages import UrlTemplate
@@ -42,6 +43,11 @@ def test_a_period_of_file_months_reaches_the_scan(spark, odd_dir):
     assert "LessThan(file_month,2025-01-01)" in detail(plan_of(files), "PushedFilters")
 
 
+def test_the_row_and_key_checks_of_a_table_share_one_scan(spark, odd_dir):
+    verdicts = evaluate_checks({"taxi_zones": read_table(spark, odd_dir, "taxi_zones")}, warehouse.MODEL_TESTS)
+    assert plan_of(verdicts).count("ReadSchema") == 1
+
+
 def test_a_date_range_prunes_partitions(spark, odd_dir, folder):
     table = table_layouts.partition_by_dropoff(read_table(spark, odd_dir, "yellow_trips"), folder)
     listed = table.read(Period.between("2024-03-01 12:00", "2024-03-15")).inputFiles()
