@@ -30,6 +30,7 @@ _LINES = RAW_TABLES["trip_csv_lines"]
 _FILES = {"uri": "string", "file_name": "string", "service": "string", "file_month": "date"}
 _MONTHLY_NAME = re.compile(r"([a-z]+)_tripdata_(\d{4})[-_](0[1-9]|1[0-2])")
 _MONTHLY_FOLDER = re.compile(r"[/=]([a-z]+)/(?:\w+=)?(\d{4})/(?:\w+=)?(0?[1-9]|1[0-2])$")
+_PLACEHOLDER = re.compile(r"\{(service|year|month|month_no)\}")
 _LINES_PER_PIECE = 500_000
 _NAMES_IN_LOG = 20
 
@@ -45,17 +46,17 @@ def read_lines(spark: SparkSession, source: str, work: Scratch | None = None, fi
     files = F.lit(True) if files is None else files
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(ddl(_LINES)).parquet(source).where(files)
-    return _read_files(spark, source, files, work or lasting_scratch(spark))
+    return _read_files(spark, [source], files, work or lasting_scratch(spark))
 
 
-def _read_files(spark: SparkSession, source: str, condition: Column, work: Scratch) -> DataFrame:
-    found = spark.read.text(source, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}").inputFiles()
+def _read_files(spark: SparkSession, patterns: list[str], condition: Column, work: Scratch) -> DataFrame:
+    found = spark.read.text(patterns, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}").inputFiles()
     chosen = local_frame(spark, [_describe_file(uri) for uri in found], _FILES).where(condition)
     files = chosen.collect()
     if not files:
         return empty_frame(spark, _LINES)
     if repeated := [name for name, count in Counter(file.file_name for file in files).items() if count > 1]:
-        raise ValueError(f"Several files below {source} go by the name {repeated[0]}")
+        raise ValueError(f"Several files below {', '.join(patterns)} go by the name {repeated[0]}")
     paths = [storage.literal_pattern(unquote(file.uri)) for file in files]
     return _numbered_lines(spark.read.text(paths), chosen, work)
 
@@ -94,9 +95,27 @@ def _without_scheme(uri: str) -> Column:
 def read_monthly_lines(
     spark: SparkSession, source: str, work: Scratch, services: Sequence[str], months: Period | None = None
 ) -> DataFrame:
-    """Read the lines of the services' monthly files, optionally only those of some months."""
-    files = F.col("service").isin(*services)
-    return read_lines(spark, source, work, files & months.holds("file_month") if months else files)
+    """Read the lines of the services' monthly files, optionally only those of some months.
+
+    A tree of CSV files is listed whole, unless ``source`` says where to look, as ``raw/{service}/{year}/{month}``
+    does. ``{month}`` has two digits and ``{month_no}`` is unpadded. A month without files has no lines.
+    """
+    of_services = F.col("service").isin(*services)
+    files = of_services & months.holds("file_month") if months else of_services
+    if not _PLACEHOLDER.search(source):
+        return read_lines(spark, source, work, files)
+    wanted = months.months() if months else [None]
+    places = storage.visible_matches(spark, {_place(source, name, month) for name in services for month in wanted})
+    if not places:
+        log.warning("%s has no files of the chosen services and months", source)
+        return empty_frame(spark, _LINES)
+    return _read_files(spark, [storage.literal_pattern(place) for place in places], files, work)
+
+
+def _place(template: str, service: str, month: date | None) -> str:
+    """Fill in a template's placeholders. Without a month the result is a glob pattern for all months."""
+    dated = {"year": f"{month:%Y}", "month": f"{month:%m}", "month_no": str(month.month)} if month else {}
+    return _PLACEHOLDER.sub(lambda name: {"service": service, **dated}.get(name[1], "*"), template)
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -63,6 +63,21 @@ def test_files_of_other_services_are_never_opened(spark, tmp_path):
     assert_rows(lines, [("green_tripdata_2020-04_part.csv", 1, "header", "green", date(2020, 4, 1))])
 
 
+def test_a_source_with_placeholders_lists_only_the_chosen_months(spark, tmp_path):
+    for month in ("04", "05"):
+        write_csv(tmp_path / "green" / "2020" / month / "part.csv", [month])
+    # Listing May's folder would find this file, and take it for April's by its name.
+    write_csv(tmp_path / "green" / "2020" / "05" / "green_tripdata_2020-04.csv", ["misplaced"])
+
+    def texts(months):
+        source = f"{tmp_path}/{{service}}/{{year}}/{{month}}"
+        return read_monthly_lines(spark, source, lasting_scratch(spark), ["green", "fhv"], months).select("line_text")
+
+    assert_rows(texts(Period.between("2020-03-01", "2020-05-01")), [("04",)])
+    assert_rows(texts(None), [("04",), ("05",), ("misplaced",)])
+    assert texts(Period.year(2021)).isEmpty()
+
+
 def test_a_file_beside_its_own_archive_is_not_loaded_twice(spark, tmp_path):
     for name in ("trips.csv", "trips.csv.gz"):
         write_csv(tmp_path / name, ["header"])
