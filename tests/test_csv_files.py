@@ -1,5 +1,6 @@
 """The CSV jobs on real files. The damaged lines are made up for the tests."""
 
+import re
 from datetime import date
 
 import pytest
@@ -94,22 +95,26 @@ def test_monthly_loads_skip_redelivered_trips_and_reject_damaged_files(spark, ra
         ("loaded", 3, 3), ("loaded", 2, 1), ("rejected", 2, 0), ("loaded", 3, 3)
     ]
     assert csv_merge.target_table(spark, folder, "yellow").read().count() == 4
-    assert "Rejected files: yellow_tripdata_2021-03.csv" in caplog.text
+    (listed_in,) = re.findall(r"Rejected 1 files, .* in (\S+): yellow_tripdata_2021-03\.csv", caplog.text)
+    verdicts = spark.read.parquet(listed_in).select("file_name", "status")
+    assert_rows(verdicts, [("yellow_tripdata_2021-03.csv", "rejected")])
 
 
 def test_a_backfill_stopped_between_partitions_restarts_to_the_same_result(spark, raw, folder, monkeypatch):
-    append = AppendOnlyTable.append
+    append = AppendOnlyTable._append
 
-    def append_one_partition(table, rows):
-        append(table, rows.where("month(tpep_pickup_datetime) = 1"))
-        raise Stop
+    def append_one_partition(table, rows, expected):
+        if "tpep_pickup_datetime" in rows.columns:
+            append(table, rows.where("month(tpep_pickup_datetime) = 1"), expected)
+            raise Stop
 
     def backfill():
         return csv_merge.backfill(spark, raw, folder, ["yellow", "green"], date(2021, 1, 1), date(2021, 3, 1))
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(AppendOnlyTable, "append", append_one_partition)
+        patch.setattr(AppendOnlyTable, "_append", append_one_partition)
         backfill()
+    assert csv_merge.target_table(spark, folder, "yellow").read().count() == 2
     assert_rows(backfill().selectExpr("month(file_month)", "rows_inserted"), [(1, 3), (2, 1), (3, 0)])
 
 
