@@ -101,6 +101,15 @@ def test_a_database_load_replaces_the_table_and_nulls_invalid_times(spark, folde
     assert_rows(table.read(), [(at("2020-03-08 02:30"), " n"), (None, None)])
 
 
+@pytest.mark.parametrize("scheme", ["file:", "file://"])
+def test_a_file_uri_names_the_same_embedded_database_as_its_path(spark, folder, scheme):
+    write_rows(f"{folder}/green_trips.parquet", {"row_no": "bigint", "flag": "string"}, [(1, "N"), (2, None)])
+    loaded = database_load.green_database_load(spark, folder, Database.embedded(f"{scheme}{folder}/database"))
+    assert_rows(loaded, [(1, "N"), (2, None)])
+    by_path = DatabaseTable(spark, Database.embedded(f"{folder}/database"), database_load.DEFAULT_TABLE)
+    assert_rows(by_path.read(), [(1, "N"), (2, None)])
+
+
 def test_a_database_load_that_inserted_rows_twice_is_done_again(spark, folder, monkeypatch):
     write, loads = DatabaseTable._write, []
 
