@@ -252,6 +252,17 @@ def test_live_sessions_in_a_database_lose_their_superseded_keys(spark, messages,
         table._execute("INSERT INTO sessions SELECT * FROM sessions")
 
 
+def test_sessions_resume_into_an_embedded_database_below_a_file_uri(spark, messages, topic, folder):
+    uri, day = f"file://{folder}", "2025-10-01"
+    table = DatabaseTable(spark, Database.embedded(f"{uri}/database"), "sessions")
+    send(topic, (f"{day} 00:00:00", 1), (f"{day} 00:10:00", 1))
+    apart = sessions.pickup_sessions_job(messages, uri, lateness=None, table=table).drain()
+    assert_rows(apart, [(at(day), at(f"{day} 00:05"), 1, 1), (at(f"{day} 00:10"), at(f"{day} 00:15"), 1, 1)])
+    send(topic, (f"{day} 00:05:00", 1))
+    bridged = sessions.pickup_sessions_job(messages, uri, lateness=None, table=table).drain()
+    assert_rows(bridged, [(at(day), at(f"{day} 00:15"), 1, 3)])
+
+
 def test_a_trip_is_stored_once_however_late_it_is_sent_again(messages, topic, folder):
     first, later = "2025-10-01 00:00:00", "2025-12-01 00:00:00"
     send(topic, (first, 1, 2), (first, "1.0", "2.00"), (first, None), (later, 1), ("never", 1))
