benchmark_leaks: verify hits in the scan that finds them

Symptom: The leak search shuffled 0.82 times its input to report a few matches.
Evidence: On 0.51 GB, 414 of 416 shuffled MB were a distinct over 2,298,589 candidate windows with all their word hashes; 71,808 of them matched.
Fix: Keep a hit only in the first fingerprint block that joins it, which needs no shuffle, and verify it on the spot. The best-match aggregation already removes any other repeats. Nothing new is broadcast.
Effect: at 0.6 GB of input CPU 454 -> 368 s, shuffle 0.41 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 114 -> 34 MB; at 6 GB of input CPU 2689 -> 2358 s, shuffle 4.25 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 49 -> 55 s, peak JVM execution memory of a task 240 -> 38 MB; with hot keys, at 0.6 GB of input CPU 238 -> 227 s, shuffle 0.12 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 41 -> 34 MB.

@@ -9,7 +9,8 @@
    (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 3. The words at the item's full length are cut out at each hit and compared with it on weighted shingles.
 
-The search only scans the corpus. The index is broadcast in parts of bounded size, one scan per part.
+The search only scans the corpus: hits are verified where they are found, and only matches are shuffled. The index is
+broadcast in parts of bounded size, one scan per part.
 """
 
 import math
@@ -137,17 +138,16 @@ def _passages(benchmark: DataFrame, rules: LeakRules, work: Scratch) -> DataFram
 
 
 def _search(texts: DataFrame, passages: DataFrame, grid: _Grid, rules: LeakRules) -> DataFrame:
-    """Scan all texts for a set of passages that is small enough to broadcast."""
+    """Scan all texts for a set of passages that is small enough to broadcast. A match may be listed repeatedly."""
     probes = _with_block_keys(_with_fingerprints(_window_starts(texts, grid), grid))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted")))
-    hits = probes.join(F.broadcast(_index(passages, grid, rules)), "key").where(distance <= rules.radius + rules.slack)
+    hits = probes.join(F.broadcast(_index(passages, grid, rules)), "key").where(_is_first_hit(rules))
     first = F.greatest(F.col("start") - F.col("alignment"), F.lit(0))
     candidates = hits.select(
         "doc_id",
         "passage",
         (F.col("base") + first).alias("first_word"),
         F.slice("words", first + 1, F.col("length")).alias("window"),
-    ).distinct()
+    )
     compared = with_computed_once(candidates, "present", _shingles("window", rules))
 
     def weight(shingles: Column) -> Column:
@@ -160,6 +160,16 @@ def _search(texts: DataFrame, passages: DataFrame, grid: _Grid, rules: LeakRules
     return matches.select("doc_id", "item_id", "similarity", "first_word", F.size("window").alias("n_words"))
 
 
+def _is_first_hit(rules: LeakRules) -> Column:
+    """Test whether ``fingerprint`` is near ``wanted``, and ``block`` is the first in which the index joins the two."""
+    difference = F.col("fingerprint").bitwiseXOR(F.col("wanted"))
+    joining = [
+        F.when(F.bit_count(_block_bits(difference, block)) <= rules.radius // _BLOCKS, block)
+        for block in range(_BLOCKS)
+    ]
+    return (F.bit_count(difference) <= rules.radius + rules.slack) & (F.col("block") == F.coalesce(*joining))
+
+
 def _window_starts(texts: DataFrame, grid: _Grid) -> DataFrame:
     """List each ``start`` within ``words``, an overlapping segment of the text that begins at word ``base``."""
     span = _SEGMENT_STARTS * grid.stride
@@ -215,10 +225,13 @@ def _with_fingerprints(starts: DataFrame, grid: _Grid) -> DataFrame:
 
 
 def _with_block_keys(windows: DataFrame) -> DataFrame:
-    """Repeat each window for its blocks, with a ``key`` made of its size, the block's number and the block's bits."""
+    """Repeat each window per ``block``, with a ``key`` made of its size, the block's number and the block's bits."""
 
     def key(block: int) -> Column:
-        bits = F.shiftrightunsigned("fingerprint", block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
-        return F.shiftleft(F.col("size") * _BLOCKS + block, _BLOCK_BITS) + bits
+        return F.shiftleft(F.col("size") * _BLOCKS + block, _BLOCK_BITS) + _block_bits(F.col("fingerprint"), block)
+
+    return windows.select("*", F.posexplode(F.array(*map(key, range(_BLOCKS)))).alias("block", "key"))
+
 
-    return windows.withColumn("key", F.explode(F.array(*map(key, range(_BLOCKS)))))
+def _block_bits(fingerprint: Column, block: int) -> Column:
+    return F.shiftrightunsigned(fingerprint, block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)

@@ -3,11 +3,13 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.llm import decontamination, queries
 from farebox.llm.decontamination import LeakRules, drop_contaminated, find_leaks
 from farebox.operators.frames import local_frame
+from farebox.workspace import scratch
 from tests.comparison import assert_rows
 from tests.llm.texts import ODD_TEXTS, prose, sentence, with_clashes
 
@@ -70,6 +72,37 @@ def test_empty_tables_have_no_leaks(docs):
     assert find_leaks(docs(), as_items(docs(sentence(1, 9)))).isEmpty()
 
 
+def test_repeated_rows_and_null_ids_have_one_best_match_each(docs):
+    item = sentence(1, 20)
+    late, twice = f"{sentence(2, 9)} {item}", f"{item} {item}"
+    rows = docs(*[(1, late), (None, late), (2, twice)] * 2, (2, late), (3, None), (3, ""), (None, None))
+    expected = [(1, 0, 1.0, 9, 20), (None, 0, 1.0, 9, 20), (2, 0, 1.0, 0, 20)]
+    assert_rows(find_leaks(rows, as_items(docs(item))), expected)
+
+
+def test_hits_are_verified_without_a_shuffle(spark, docs, capsys):
+    rows, rules = docs(sentence(1, 9)), LeakRules()
+    with scratch(spark) as work:
+        passages = decontamination._passages(as_items(rows), rules, work)
+        decontamination._search(rows, passages, decontamination._Grid.for_lengths([9]), rules).explain()
+    assert set(re.findall(r"\w*Exchange", capsys.readouterr().out)) == {"BroadcastExchange"}
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(radius=3), LeakRules(radius=8, slack=0)])
+def test_a_near_fingerprint_is_one_hit_however_many_blocks_find_it(spark, rules):
+    pick = random.Random(4)
+    flipped = {sum(1 << bit for bit in pick.sample(range(64), bits)) for bits in range(12) for _ in range(30)}
+    rows = local_frame(spark, [(4, value - 2**63) for value in flipped], {"size": "int", "fingerprint": "bigint"})
+    probes = decontamination._with_block_keys(rows)
+    variants = probes.where(probes.fingerprint == -(2**63)).withColumn(
+        "flip", F.explode(F.lit(decontamination._flips(rules)))
+    )
+    joined = probes.join(variants.selectExpr("key ^ flip AS key", "fingerprint AS wanted"), "key")
+    near = joined.where(f"bit_count(fingerprint ^ wanted) <= {rules.radius + rules.slack}").select("fingerprint")
+    assert near.count() > near.distinct().count()
+    assert_rows(joined.where(decontamination._is_first_hit(rules)).select("fingerprint"), near.distinct().collect())
+
+
 def test_fingerprints_are_the_majority_of_each_bit(spark):
     hashes = [random.Random(seed).getrandbits(64) - 2**63 for seed in range(14)]
     rows = local_frame(spark, [(hashes, 2)], {"words": "array<bigint>", "start": "int"})
