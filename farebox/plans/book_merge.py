@@ -108,9 +108,10 @@ class MergedCatalog:
     def _replace(self, keys: DataFrame, fresh: dict[str, DataFrame]) -> None:
         """Take the delivered books out of every table, also of those that this load has no rows for."""
         layouts = self.layouts()
+        untouched = self._stored(ROOT, layouts[ROOT]).untouched_by(keys)
 
         def replace(name: str) -> None:
-            self._stored(name, layouts[name]).replace_keys(keys, fresh.get(name, keys.limit(0)))
+            self._stored(name, layouts[name]).replace_keys(keys, fresh.get(name, keys.limit(0)), untouched)
 
         for_each(self.spark, layouts, replace)
 

@@ -273,10 +273,18 @@ class BucketedTable(RewritableTable):
     _column = "_bucket"
     _column_type = "int"
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` all that the table holds for the given ``keys``, among which must be those of the rows."""
+    def untouched_by(self, keys: DataFrame) -> set[Partition]:
+        """Find the stored buckets that none of the ``keys`` falls into."""
+        return self.partitions() - self._partitions_around(keys)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, untouched: set[Partition] | None = None) -> None:
+        """Make ``rows`` all that the table holds for the given ``keys``, among which must be those of the rows.
+
+        All stored buckets but the ``untouched`` ones are rewritten. Tables with the same key and number of buckets can
+        share one answer of ``untouched_by``, which spares each of them a scan of the keys.
+        """
         self.finish_stopped_change()
-        touched = self._partitions_around(keys)
+        touched = self.partitions() - (self.untouched_by(keys) if untouched is None else untouched)
         survivors = _join_on_keys(self._read_partitions(touched), keys, [self.key], "left_anti")
         self._rewrite(touched, survivors, conform(rows, self.layout))
 

@@ -172,3 +172,39 @@ def test_merged_books_are_replaced_whole_also_after_a_stop(spark, folder, monkey
     catalog = MergedCatalog(spark, folder)
     assert_rows(catalog.table("books").select("key", "size"), [("a", 1.5), ("A", 2.0)])
     assert_rows(catalog.books_with_child_counts().select("book_key", "child_rows"), [("a", 0), ("A", 2)])
+
+
+def book_pages(spark, *documents, copies=1):
+    page = ("s", 0, json.dumps({"numFound": 9, "docs": documents}))
+    return local_frame(spark, [page] * copies, RAW_TABLES["book_pages"])
+
+
+def test_a_load_finds_its_buckets_once_and_leaves_the_others_alone(spark, tmp_path, monkeypatch):
+    def note_and_search(table, keys):
+        searched.append(search(table, keys))
+        return searched[-1]
+
+    catalog, searched, search = MergedCatalog(spark, str(tmp_path), buckets=4), [], BucketedTable._partitions_around
+    catalog.merge_pages(book_pages(spark, *[{"key": key, "tags": [1], "notes": [2]} for key in "abcdefgh"]))
+    files = set(tmp_path.glob("books*/*/*.parquet"))
+    monkeypatch.setattr(BucketedTable, "_partitions_around", note_and_search)
+    catalog.merge_pages(book_pages(spark, {"key": "a", "tags": [3]}))
+    ((bucket,),) = searched
+    assert {file.parent.name for file in files if not file.exists()} == {f"_bucket={bucket}"}
+    counts = catalog.books_with_child_counts().select("book_key", "child_rows")
+    assert_rows(counts, [("a", 1), *[(key, 2) for key in "bcdefgh"]])
+
+
+def test_child_rows_stored_before_their_book_are_not_doubled_after_a_stop(spark, folder, monkeypatch):
+    def stop_at_the_root(table, rows):
+        if table.path.endswith("/books"):
+            raise Stop
+        write(table, rows)
+
+    catalog, write = MergedCatalog(spark, folder), BucketedTable._write
+    pages = book_pages(spark, {"key": "a", "tags": ["x", "y"]})
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(BucketedTable, "_write", stop_at_the_root)
+        catalog.merge_pages(pages)
+    catalog.merge_pages(pages)
+    assert_rows(catalog.books_with_child_counts().select("book_key", "child_rows"), [("a", 2)])
