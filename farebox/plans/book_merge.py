@@ -19,7 +19,7 @@ from farebox.concurrency import for_each
 from farebox.layouts import Layout
 from farebox.operators.frames import cached, conform, union_all
 from farebox.operators.nested import DOCUMENT, LOADER_COLUMNS, VALUE_TEXT, discover_shape, split_documents
-from farebox.operators.salting import count_key_rows, salted_join
+from farebox.operators.salting import KEY_ROWS, count_key_rows, salted_join
 from farebox.plans.books import POSITION, ROOT, TOTAL_FIELD, documents_of, with_plain_position
 from farebox.sinks.files import store
 from farebox.sinks.tables import BucketedTable
@@ -134,7 +134,12 @@ def _keyed(bodies: DataFrame) -> DataFrame:
 
 
 def _last_per_key(documents: DataFrame, work: Scratch) -> DataFrame:
-    """Choose on the positions alone, which an aggregation reduces however often a book repeats."""
+    """Choose on the positions alone, which an aggregation reduces however often a book repeats.
+
+    Only repeated keys need a choice. While they are few, the wide documents pass the join without a shuffle.
+    """
     position = F.struct(*POSITION)
-    lasts = work.keep(documents.groupBy(BOOK_KEY).agg(F.max(position).alias("_last"), count_key_rows()))
-    return salted_join(documents, lasts, BOOK_KEY, list(POSITION), work).where(position == F.col("_last")).drop("_last")
+    lasts = documents.groupBy(BOOK_KEY).agg(F.max(position).alias("_last"), count_key_rows())
+    repeated = work.keep(lasts.where(F.col(KEY_ROWS) > 1))
+    judged = salted_join(documents.where(F.isnotnull(BOOK_KEY)), repeated, BOOK_KEY, list(POSITION), work, "left")
+    return judged.where(F.isnull("_last") | (position == F.col("_last"))).drop("_last")

@@ -7,7 +7,8 @@ import pytest
 
 from farebox.layouts import RAW_TABLES
 from farebox.operators.frames import local_frame
-from farebox.plans import book_reports, books, record_feeds, rides
+from farebox.operators.salting import salted_join
+from farebox.plans import book_merge, book_reports, books, record_feeds, rides
 from farebox.plans.book_merge import MergedCatalog
 from farebox.sinks.tables import BucketedTable
 from farebox.sources.pages import CapturedPages, LivePages, UrlTemplate, page_numbers
@@ -208,3 +209,25 @@ def test_child_rows_stored_before_their_book_are_not_doubled_after_a_stop(spark,
         catalog.merge_pages(pages)
     catalog.merge_pages(pages)
     assert_rows(catalog.books_with_child_counts().select("book_key", "child_rows"), [("a", 2)])
+
+
+@pytest.mark.parametrize("repeats", [2, 10_001])
+def test_only_repeated_keys_are_joined_back_to_choose_their_last_document(spark, folder, monkeypatch, repeats):
+    def note_and_join(rows, per_key, key, *rest):
+        joined.extend(row[key] for row in per_key.collect())
+        return salted_join(rows, per_key, key, *rest)
+
+    catalog, joined = MergedCatalog(spark, folder), []
+    versions = [{"key": "a", "version": version} for version in range(1, repeats + 1)]
+    monkeypatch.setattr(book_merge, "salted_join", note_and_join)
+    catalog.merge_pages(book_pages(spark, *versions, {"key": "b", "version": 0}))
+    assert_rows(catalog.table("books").select("key", "version"), [("a", repeats), ("b", 0)])
+    assert joined == ["a"]
+
+
+def test_a_page_delivered_twice_keeps_both_copies_and_rejects_every_keyless_document(spark, folder):
+    catalog = MergedCatalog(spark, folder)
+    pages = book_pages(spark, {"key": "a"}, {"key": None}, {"key": ""}, None, {"key": "a"}, {}, copies=2)
+    assert_rows(catalog.merge_pages(pages).select("doc_index"), [(1,), (3,), (5,)] * 2)
+    counts = catalog.books_with_child_counts().select("book_key", "doc_index", "child_rows")
+    assert_rows(counts, [("", 2, 0), ("a", 4, 0)] * 2)
