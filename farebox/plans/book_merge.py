@@ -81,10 +81,12 @@ class MergedCatalog:
 
     def books_with_child_counts(self) -> DataFrame:
         """List each book with ``child_rows``, the number of stored rows that belong to it at any depth."""
-        entries = [self.table(name).select(BOOK_KEY, F.lit(name != ROOT).alias("is_child")) for name in self.layouts()]
-        counts = union_all(entries).groupBy(BOOK_KEY).agg(F.count_if("is_child").alias("child_rows"))
-        books = conform(self._stored(ROOT, self.layouts()[ROOT]).read(), _BOOK, lenient=True)
-        return with_plain_position(books.join(counts, BOOK_KEY)).withColumnRenamed(BOOK_KEY, "book_key")
+        layouts = self.layouts()
+        books = conform(self._stored(ROOT, layouts[ROOT]).read(), _BOOK, lenient=True)
+        children = [self.table(name).select(BOOK_KEY) for name in layouts if name != ROOT]
+        counts = union_all(children or [books.limit(0)]).groupBy(BOOK_KEY).agg(F.count("*").alias("child_rows"))
+        counted = books.join(counts, BOOK_KEY, "left").fillna({"child_rows": 0})
+        return with_plain_position(counted).withColumnRenamed(BOOK_KEY, "book_key")
 
     def _layout_files(self) -> list[str]:
         return storage.glob(self.spark, f"{self.folder}/_layouts/*.json")

@@ -231,3 +231,16 @@ def test_a_page_delivered_twice_keeps_both_copies_and_rejects_every_keyless_docu
     assert_rows(catalog.merge_pages(pages).select("doc_index"), [(1,), (3,), (5,)] * 2)
     counts = catalog.books_with_child_counts().select("book_key", "doc_index", "child_rows")
     assert_rows(counts, [("", 2, 0), ("a", 4, 0)] * 2)
+
+
+def test_counting_child_rows_scans_each_table_once_and_keeps_childless_books(spark, folder, capsys):
+    catalog = MergedCatalog(spark, folder)
+    catalog.merge_pages(book_pages(spark))
+    assert catalog.books_with_child_counts().isEmpty()
+    catalog.merge_pages(book_pages(spark, {"key": "a"}))
+    assert_rows(catalog.books_with_child_counts().select("book_key", "child_rows"), [("a", 0)])
+    catalog.merge_pages(book_pages(spark, {"key": "b", "tags": [None, "x", "x"]}, {"key": "c", "tags": []}))
+    counted = catalog.books_with_child_counts()
+    assert_rows(counted.select("book_key", "child_rows"), [("a", 0), ("b", 3), ("c", 0)])
+    counted.explain()
+    assert capsys.readouterr().out.count("FileScan") == len(catalog.layouts()) == 2
