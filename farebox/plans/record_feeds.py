@@ -1,6 +1,7 @@
 """Loading the records that a caller's own code yields, page by page, into a table with every delivered field."""
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache, partial
@@ -105,21 +106,30 @@ def _as_text(items: list, column_of: Callable[[str], str]) -> dict:
         for name, value in {column_of(field): value for field, value in record.items()}.items():
             kinds[name] |= _kind(value)
             if value is not None:
-                text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+                text = value if isinstance(value, str) else _compact_json(value)
                 yield name, text.encode(errors="replace")
 
     records = [list(spelled(item)) if isinstance(item, Mapping) else None for item in items]
     return {"items": len(items), "kinds": list(kinds.items()), "records": records}
 
 
+def _compact_json(value: object) -> str:
+    """Spell a value as JSON. For a plain number that is its ``repr``, which spares setting up an encoder."""
+    if (type(value) is float and math.isfinite(value)) or type(value) is int:
+        return repr(value)
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
 def _kind(value: object) -> int:
-    if value is None:
-        return 0
+    if isinstance(value, str):
+        return _OTHER
+    if isinstance(value, float):
+        return _NUMBER
     if isinstance(value, bool):
         return _BOOLEAN
-    if isinstance(value, int) and -(2**63) <= value < 2**63:
-        return _INTEGER
-    return _NUMBER if isinstance(value, int | float) else _OTHER
+    if isinstance(value, int):
+        return _INTEGER if -(2**63) <= value < 2**63 else _NUMBER
+    return 0 if value is None else _OTHER
 
 
 def rides_all_fields_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The ride and book loaders on live page sources. The pages are made up for the tests."""
 
 import json
+import math
+from http import HTTPStatus
 from urllib.error import HTTPError
 
 import pytest
@@ -152,6 +154,28 @@ def test_a_page_function_fills_a_table_with_every_field(spark, folder, caplog):
     assert_rows(loaded, [*rows, (3, 0, None, None, 2**62, 0.5, None)])
 
 
+def test_plain_numbers_are_spelled_without_a_json_encoder(monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(json, "JSONEncoder")
+        described = record_feeds._as_text([{"fare": 2.5, "zone": 7}], str)
+    assert described["records"] == [[("fare", b"2.5"), ("zone", b"7")]]
+
+
+def test_odd_numbers_keep_their_json_spelling_in_a_text_column(spark, folder):
+    values = [0, -0.0, 0.1 + 0.2, 1e16, 1e-7, 2**64, math.inf, -math.inf, math.nan, True, HTTPStatus.OK, [1.0, None]]
+    page = [{"note": value} for value in ["", *values]]
+    loaded = record_feeds.load_records(spark, [spark.range(1).toDF("page_no")], lambda page_no: page, folder)
+    assert_rows(loaded.drop(record_feeds.PAGE_NO), enumerate(["", *[json.dumps(v).replace(" ", "") for v in values]]))
+
+
+def test_null_and_repeated_pages_and_the_widest_integers_keep_their_rows_and_types(spark, folder):
+    page = json.dumps([{"fits": -(2**63), "over": 2**63}, None, {}, {"fits": 2**63 - 1, "over": None}])
+    pages = local_frame(spark, [(1, page), (1, page), (2, None), (3, "")], RAW_TABLES["ride_pages"])
+    loaded = record_feeds.load_records(spark, [pages], record_feeds.json_array, folder)
+    assert loaded.dtypes[2:] == [("fits", "bigint"), ("over", "double")]
+    assert_rows(loaded, [(1, 0, -(2**63), 2.0**63), (1, 2, None, None), (1, 3, 2**63 - 1, None)] * 2)
+
+
 def test_merged_books_are_replaced_whole_also_after_a_stop(spark, folder, monkeypatch):
     def merge(*documents):
         page = ("s", 0, json.dumps({"numFound": 9, "docs": documents}))
